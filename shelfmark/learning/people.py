@@ -3,7 +3,7 @@
 1. Names are parsed, so that titles, case, accents, mojibake and "Family, Given" no longer tell spellings apart.
 2. Mentions of one name form a career where their documents share a co-author, a journal or a telling phrase.
 3. A career with several documents is a person of its own. Stray mentions go to the name's largest career.
-4. A career under a mere initial goes to the fully named person that it shares most with, or to the only one it fits.
+4. A career under a mere initial goes to the fully named person that it shares most with, or else to a clear favourite.
 
 Mentions are never compared in pairs: they meet by grouping on a name and a clue.
 """
@@ -31,6 +31,11 @@ CLUES_PER_KIND = 5
 # Fewer connected documents than this aren't enough to claim a second person of the same name.
 CAREER_DOCUMENTS = 3
 
+# Among the people that an initial fits, a clue points to one who has more than this share of its mentions. Without
+# any clue, a person must have a far larger share of all their mentions.
+_CLUE_SHARE = 0.5
+_NAME_SHARE = 0.9
+
 
 def _parsed_names(authors: DataFrame) -> DataFrame:
     """Each distinct piece's names: as ``written``, reduced to ``name``, and reduced to an initial as ``short_name``."""
@@ -75,16 +80,18 @@ def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
     return counts.groupBy(group).agg(F.min(F.struct(-F.col("count"), value))[value].alias(value))
 
 
-def _sole_person(rows: DataFrame, *keys: str) -> DataFrame:
-    ends = rows.groupBy(*keys).agg(F.min("person").alias("person"), F.max("person").alias("last"))
-    return ends.where("person = last").drop("last")
+def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float) -> DataFrame:
+    """The person who has more than ``share`` of a group's weight, for the groups that have one."""
+    weights = rows.groupBy(group, "person").agg(F.sum(weight).alias("weight"))
+    groups = weights.groupBy(group).agg(F.max(F.struct("weight", "person")).alias("top"), F.sum("weight").alias("total"))
+    return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
 
 
 def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
 
     ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
-    a full name ``initial_and_shared_work`` or ``only_fitting_name``.
+    a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
     """
     authors = stash(document_authors(metadata))
     mention = F.md5(F.to_json(F.array("dkey", "name")))
@@ -108,17 +115,17 @@ def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     career_clues = by_career.join(by_mention.join(clued, roots), careers)
     shared = salted_join(
         career_clues.where(~in_full).select("career", "short_name_clue").distinct(),
-        _sole_person(career_clues.where(in_full), "short_name_clue"),
+        _dominant_person(career_clues.where(in_full), "short_name_clue", F.lit(1), _CLUE_SHARE),
         "short_name_clue",
         probe=clued,
     )
     by_work = _commonest(shared, "career", "person").withColumnRenamed("person", "by_work")
-    by_fit = _sole_person(careers.where(in_full), "short_name").withColumnRenamed("person", "by_fit")
+    by_fit = _dominant_person(careers.where(in_full), "short_name", F.col("documents"), _NAME_SHARE)
     # Only a career under an initial has a name that equals a short name.
     decided = salted_join(careers.join(by_work, "career", "left"), by_fit.toDF("name", "by_fit"), "name", "left", careers)
     basis = (
         F.when(F.isnotnull("by_work"), "initial_and_shared_work")
-        .when(F.isnotnull("by_fit"), "only_fitting_name")
+        .when(F.isnotnull("by_fit"), "likeliest_full_name")
         .when(F.expr("person = career AND documents > 1"), "shared_work")
         .otherwise("same_name")
     )

@@ -30,6 +30,13 @@ def _store_merged(warehouse: Warehouse, records: DataFrame, rejects: DataFrame)
     return merged
 
 
+def _store_derived(warehouse: Warehouse, merged: DataFrame, as_of_year: int | None) -> DataFrame:
+    recent, _ = concurrently(
+        warehouse.spark, lambda: store_recent(merged, warehouse, as_of_year), lambda: store_clean(merged, warehouse)
+    )
+    return recent
+
+
 def merge_slices(spark: SparkSession, dump_paths: str | Sequence[str], output_folder: str) -> DataFrame:
     """Replace the merged table, laid out for lookup by key, by the records of plain dump slices, and return it.
 
@@ -53,10 +60,7 @@ def build_metadata(
     rejects = parsed.rejects().unionByName(unreadable_archives(lines.rows), allowMissingColumns=True)
     merged = _store_merged(warehouse, parsed.records(), rejects)
     lines.discard()
-    recent, _ = concurrently(
-        spark, lambda: store_recent(merged, warehouse, as_of_year), lambda: store_clean(merged, warehouse)
-    )
-    return recent
+    return _store_derived(warehouse, merged, as_of_year)
 
 
 def _load_batch(warehouse: Warehouse, archives: Sequence[Archive]) -> None:
@@ -109,6 +113,13 @@ def load_new_archives(
     return sum(map(len, batches))
 
 
+def publish_loaded(spark: SparkSession, output_folder: str, as_of_year: int | None = None) -> DataFrame:
+    """Rebuild the tables that ``build_metadata`` makes from the archives loaded so far; return the recent one."""
+    warehouse = Warehouse(spark, output_folder)
+    merged = write_clustered(warehouse[LOADED_TABLE].read().drop("file_name"), "dkey", warehouse[METADATA_TABLE])
+    return _store_derived(warehouse, merged, as_of_year)
+
+
 def archive_load_report(spark: SparkSession, output_folder: str) -> DataFrame:
     """Per finished archive, its status and the ``records``, ``documents`` and ``rejected`` lines that are stored."""
     warehouse = Warehouse(spark, output_folder)

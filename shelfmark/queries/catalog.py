@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,18 @@ from shelfmark.queries import (
     tables,
 )
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (tables, deliveries, publications, journals, authors, metadata_quality, keywords, phrases, estimates)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define themselves."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(tables, deliveries, publications, journals, authors, metadata_quality, keywords, phrases, estimates)
 
 
 def sql_definition(name: str) -> str | None:

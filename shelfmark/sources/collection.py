@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark import schemas
+from shelfmark.sources.tables import Table
 
 
 class Collection:
-    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files.
+    """A folder with tables that the jobs stored, or else with each as a plain ``<name>.parquet`` file or folder.
 
     Tables are read with their declared schemas, which saves the job that would infer them.
     """
@@ -20,6 +21,9 @@ class Collection:
         self.folder = str(folder).rstrip("/")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        stored = Table(self.spark, self.folder, name)
+        if stored.current():
+            return stored.read()
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     @property

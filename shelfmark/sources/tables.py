@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ _BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
 
+_Filter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -94,8 +97,11 @@ class Table:
         if key is None:
             raise ValueError(f"{self.path} is not laid out for lookup.")
         buckets = [row[0] for row in keys.select(version.layout.bucket_of("entry")).distinct().collect()]
-        rows = self._scan(version).where(F.col(_BUCKET).isin(buckets)).select(*self._columns(version))
-        return equal_to_any(rows, key, keys)
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        listed_files = [path for path in version.paths if wanted.intersection(path.split("/"))]
+        folders = [f"{path}/{bucket}" for path in version.paths if "/" not in path for bucket in sorted(wanted)]
+        present = [folder for folder in folders if files.exists(self.spark, f"{self.path}/data/{folder}")]
+        return equal_to_any(self._rows(replace(version, paths=listed_files + present)), key, keys)
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
@@ -103,12 +109,12 @@ class Table:
         emptied = Version(before.number, rows.schema.jsonValue(), layout or before.layout)
         return self._rows(self._add(emptied, rows))
 
-    def append(self, rows: DataFrame, batch: int | None = None, layout: Layout | None = None) -> DataFrame:
-        """Add ``rows`` and return them as read back. ``layout`` applies if this creates the table.
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add ``rows`` and return them as read back.
 
         Appending a ``batch`` number again replaces the earlier attempt, which makes retries safe.
         """
-        before = self.current() or Version(0, rows.schema.jsonValue(), layout or Layout())
+        before = self.current() or Version(0, rows.schema.jsonValue(), Layout())
         label = "" if batch is None else f"batch{batch}-"
         kept = [path for path in before.paths if batch is None or not path.startswith(f"write={label}")]
         after = self._add(replace(before, paths=kept), rows, label)
@@ -119,16 +125,20 @@ class Table:
     ) -> DataFrame:
         """Replace all stored rows of some keys by ``rows``, and return the table as read back.
 
-        The keys are those of ``rows``, unless ``keys`` names them. ``layout`` applies if this creates the table.
+        The keys are those of ``rows``, unless ``keys`` names them. An existing table takes only the options of ``layout``.
         """
-        if self.current() is None:
+        before = self.current()
+        if before is None:
             return self.replace(rows, layout)
-        keys = rows if keys is None else keys
-        return self._rewrite(lambda held: having_key(held, keys, key), lambda held: lacking_key(held, keys, key), rows)
+        if layout:
+            before = replace(before, layout=replace(before.layout, options=layout.options))
+        by_key = {"keys": rows if keys is None else keys, "key": key}
+        return self._rewrite(before, partial(having_key, **by_key), partial(lacking_key, **by_key), rows)
 
     def replace_where(self, outdated: Column, rows: DataFrame) -> DataFrame:
         """Replace the stored rows for which ``outdated`` holds by ``rows``, and return the table as read back."""
-        return self._rewrite(lambda held: held.where(outdated), lambda held: held.where(~outdated.eqNullSafe(True)), rows)
+        stays = ~outdated.eqNullSafe(True)
+        return self._rewrite(self._existing(), lambda held: held.where(outdated), lambda held: held.where(stays), rows)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and unfinished writes. They can be deleted once nothing reads or writes them."""
@@ -165,15 +175,12 @@ class Table:
         files.publish_text(self.spark, f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
         return version
 
-    def _rewrite(
-        self, outdated: Callable[[DataFrame], DataFrame], surviving: Callable[[DataFrame], DataFrame], rows: DataFrame
-    ) -> DataFrame:
+    def _rewrite(self, before: Version, outdated: _Filter, surviving: _Filter, rows: DataFrame) -> DataFrame:
         """Copy the surviving rows out of the files that hold outdated ones, and leave all other files in place."""
 
         def relative(paths: Iterable[str]) -> set[str]:
             return {path[path.rindex("/write=") + 1 :] for path in paths}
 
-        before = self._existing()
         stored = self._scan(before)
         touched = held = relative(files.input_paths(stored))
         if held and not is_small(stored):

@@ -14,7 +14,9 @@ import tarfile
 import uuid
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 from typing import IO, NamedTuple
 
 import pyarrow as pa
@@ -26,6 +28,9 @@ ZIP_SUFFIX = ".zip"
 
 BLOCK_BYTES = 4 << 20
 
+_MAX_PATH_BYTES = 255
+_RENAMED = "renamed-members"
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
@@ -176,21 +181,26 @@ def write_file(filesystem: pyarrow.fs.FileSystem, path: str, blocks: Iterable[by
         filesystem.move(draft, path)
 
 
-def _places(names: Iterable[str]) -> list[str]:
-    """Relative paths for members. None leads out of the archive's folder, and no two are the same."""
-    places: dict[str, None] = {}
-    for name in names:
-        place = "/".join("__" if step == ".." else step for step in name.split("/") if step not in ("", ".")) or "_"
-        while place in places:
-            place += "~"
-        places[place] = None
-    return list(places)
+def _places(names: list[str]) -> list[str]:
+    """Where members go within the archive's folder: to their own path, or to a numbered file if that won't do.
+
+    A path won't do if it leads out of the folder, is too long, or is also another member's path or folder.
+    """
+    paths = [PurePosixPath(name) for name in names]
+    claims = Counter(place for path in paths for place in (path, *path.parents))
+
+    def will_do(path: PurePosixPath) -> bool:
+        stays_inside = bool(path.parts) and not path.is_absolute() and ".." not in path.parts
+        is_free = claims[path] == 1 and not path.is_relative_to(_RENAMED)
+        return stays_inside and is_free and len(str(path).encode()) <= _MAX_PATH_BYTES
+
+    return [str(path) if will_do(path) else f"{_RENAMED}/{number}" for number, path in enumerate(paths, 1)]
 
 
 def unpack(uri: str, expected: list[Member], folder_uri: str) -> list[bool]:
     """Write the members that the folder doesn't hold in full yet. Returns for each whether it was written."""
     filesystem, folder = filesystem_for(folder_uri)
-    paths = [f"{folder}/{place}" for place in _places(member.name for member in expected)]
+    paths = [f"{folder}/{place}" for place in _places([member.name for member in expected])]
     needed = [held.size != member.size_bytes for held, member in zip(filesystem.get_file_info(paths), expected)]
     if any(needed):
         for (_, blocks), path, is_needed in zip(members(uri), paths, needed):

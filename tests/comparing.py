@@ -1,5 +1,7 @@
 """Comparing Spark's results with DuckDB's and with plain Python's."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -55,3 +57,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def table_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
