@@ -2,41 +2,64 @@
 
 These functions build SQL text: a wide table needs hundreds of small expressions, and Spark parses them much faster
 than it can be handed them one by one.
+
+Escapes are read once from left to right, in two steps. ``half_decoded`` does what can be done before a line is
+split at its tabs. It parks a full stop behind each escaped backslash, so that the second half of that escape can't
+pair with a following letter. ``field_value`` does the rest. This keeps the code that Spark generates for a wide
+table small enough for the JVM to compile.
 """
 
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 NULL_MARK = r"\N"
 
-# The letters that follow a backslash in the dump format, and the characters they stand for.
-ESCAPES = {"t": "\t", "n": "\n", "r": "\r", "b": "\b", "f": "\f", "v": "\v"}
+# The letters that follow a backslash in the dump format, apart from t for tab, and the characters they stand for.
+ESCAPES = {"n": "\n", "r": "\r", "b": "\b", "f": "\f", "v": "\v"}
 
-# Spark's casts also accept padding, signs and partial dates, so the written form is checked first.
-INTEGER_PATTERN = r"^-?[0-9]+\z"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
-DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# How a value of each type must be written. Spark's casts alone would also accept padding, signs and partial dates.
+WRITTEN_FORMS = {
+    "int": r"-?[0-9]+",
+    "bigint": r"-?[0-9]+",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
 
+# Narrower forms that are sure to convert: too short to overflow, or a day that every year has.
+SAFE_FORMS = {
+    "string": r"[^\t]*",
+    "int": r"-?[0-9]{1,9}",
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]{1,2})?",
+    "date": r"[1-9][0-9]{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])",
+}
 
-def _unescaped(raw: str) -> str:
-    """Escapes are read once from left to right.
 
-    A full stop is parked behind each escaped backslash, so that its second half can't pair with a following letter.
-    """
+def half_decoded(raw: str) -> str:
+    """SQL for the line or field that the SQL ``raw`` yields, with all escapes decoded but for tabs and backslashes."""
     text = rf"replace({raw}, r'\\', r'\\.')"
     for letter, character in ESCAPES.items():
         text = f"replace({text}, r'\\{letter}', chr({ord(character)}))"
-    return rf"replace({text}, r'\\.', r'\')"
+    return rf"if(contains({raw}, r'\') AND contains(replace({raw}, r'{NULL_MARK}'), r'\'), {text}, {raw})"
 
 
-def converted_field(raw: str, kind: DataType) -> str:
-    """SQL for the value of the field that the SQL ``raw`` yields. It is null for the null mark and for junk."""
+def field_value(field: str, kind: DataType) -> str:
+    """SQL for the value of a half-decoded field. It is null for the null mark."""
     if isinstance(kind, StringType):
-        return rf"CASE WHEN NOT contains({raw}, r'\') THEN {raw} WHEN {raw} != r'{NULL_MARK}' THEN {_unescaped(raw)} END"
-    value = f"try_cast({raw} AS {kind.simpleString()})"
-    if isinstance(kind, IntegralType):
-        return f"CASE WHEN {raw} RLIKE r'{INTEGER_PATTERN}' THEN {value} END"
-    if isinstance(kind, DoubleType):
-        return f"CASE WHEN {raw} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('inf') THEN {value} END"
-    if isinstance(kind, DateType):
-        return f"CASE WHEN {raw} RLIKE r'{DATE_PATTERN}' THEN {value} END"
-    raise TypeError(f"Dumps can't hold columns of type {kind.simpleString()}.")
+        decoded = rf"replace(replace({field}, r'\t', chr(9)), r'\\.', r'\')"
+        return rf"CASE WHEN NOT contains({field}, r'\') THEN {field} WHEN {field} != r'{NULL_MARK}' THEN {decoded} END"
+    name = kind.simpleString()
+    if name not in WRITTEN_FORMS:
+        raise TypeError(f"Dumps can't hold columns of type {name}.")
+    return rf"CASE WHEN {field} RLIKE r'^{WRITTEN_FORMS[name]}\z' THEN try_cast({field} AS {name}) END"
+
+
+def is_junk(field: str, value: str, kind: DataType) -> str:
+    """SQL for whether a number or date field failed to convert, given its ``value``."""
+    failed = f"{value} IS NULL AND {field} != r'{NULL_MARK}'"
+    return f"{failed} OR abs({value}) = double('inf')" if isinstance(kind, DoubleType) else failed
+
+
+def safe_record_pattern(schema: StructType) -> str:
+    """A regular expression that nearly all records match, and no other line does."""
+    fields = [rf"(?:{SAFE_FORMS[column.dataType.simpleString()]}|\\N)" for column in schema]
+    return "^" + r"\t".join(fields) + r"\z"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.operators.joins import Salting, salted_join
+from shelfmark.operators.joins import Salting, on_all_tasks, salted_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
 
@@ -23,11 +23,12 @@ def _tiles(members: DataFrame, width: int) -> DataFrame:
     partners = placed.groupBy("dkey", "block").agg(F.collect_list("member").alias("partners"))
     openers = (
         placed.where("member.open")
-        .groupBy("dkey", "blocks", "block")
+        .groupBy("dkey", "blocks", F.col("block").alias("own_block"))
         .agg(F.collect_list("member").alias("openers"))
-        .select("dkey", "openers", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    return openers.join(partners, ["dkey", "block"]).select("openers", "partners")
+    tiles = openers.join(partners, ["dkey", "block"])
+    return on_all_tasks(tiles, "dkey", "own_block", "block").select("openers", "partners")
 
 
 def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfmark.plans.warehouse import KEYWORD_TABLE, METADATA_TABLE, Warehouse
 from shelfmark.schemas import KEYWORDS, METADATA
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
-from shelfmark.sources.dumps import Parsed, parse_lines
+from shelfmark.sources.dumps import dump_records, parse_lines, rejected_lines
+from shelfmark.sources.tables import Table
 
 REJECT_TABLE = "delivery_rejects"
 METADATA_QUARANTINE_TABLE = "metadata_delivery_quarantine"
@@ -20,20 +21,18 @@ KEYWORD_QUARANTINE_TABLE = "keyword_delivery_quarantine"
 
 def quarantine_rejects(metadata_lines: DataFrame, keyword_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return every line of both deliveries that can't be loaded, without loading the others."""
-    metadata = parse_lines(metadata_lines, METADATA).rejects().withColumn("kind", F.lit("metadata"))
-    keywords = parse_lines(keyword_lines, KEYWORDS).rejects().withColumn("kind", F.lit("keywords"))
+    metadata = rejected_lines(metadata_lines, METADATA).withColumn("kind", F.lit("metadata"))
+    keywords = rejected_lines(keyword_lines, KEYWORDS).withColumn("kind", F.lit("keywords"))
     columns = ("kind", "file_name", "line_no", "field_count", "reason", "column_name", "line_text")
     return warehouse[REJECT_TABLE].replace(metadata.union(keywords).select(*columns))
 
 
-def _sort_out(lines: DataFrame, parsed: Parsed, warehouse: Warehouse, quarantine: str) -> ScratchTable:
+def _sort_out(lines: DataFrame, records: DataFrame, rejects: DataFrame, quarantine: Table) -> ScratchTable:
     """Set the records aside and quarantine the rest, replacing what the same files left there before."""
-    records, _ = concurrently(
-        warehouse.spark,
-        lambda: ScratchTable(parsed.records()),
-        lambda: warehouse[quarantine].upsert(parsed.rejects(), "file_name", keys=lines),
+    set_aside, _ = concurrently(
+        lines.sparkSession, lambda: ScratchTable(records), lambda: quarantine.upsert(rejects, "file_name", keys=lines)
     )
-    return records
+    return set_aside
 
 
 def upsert_metadata(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -45,7 +44,7 @@ def upsert_metadata(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     parsed = parse_lines(lines, METADATA)
     reason = F.coalesce("reason", F.when(~is_known("dkey"), "missing_key"))
     parsed = replace(parsed, rows=parsed.rows.withColumn("reason", reason))
-    records = _sort_out(lines, parsed, warehouse, METADATA_QUARANTINE_TABLE)
+    records = _sort_out(lines, parsed.records(), parsed.rejects(), warehouse[METADATA_QUARANTINE_TABLE])
     merged = warehouse[METADATA_TABLE].upsert(records.rows, "dkey")
     records.discard()
     return merged
@@ -53,8 +52,8 @@ def upsert_metadata(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def append_keywords(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append, once each, the delivered keyword rows that the stored table lacks, and return them as read back."""
-    table = warehouse[KEYWORD_TABLE]
-    records = _sort_out(lines, parse_lines(lines, KEYWORDS), warehouse, KEYWORD_QUARANTINE_TABLE)
+    table, quarantine = warehouse[KEYWORD_TABLE], warehouse[KEYWORD_QUARANTINE_TABLE]
+    records = _sort_out(lines, dump_records(lines, KEYWORDS), rejected_lines(lines, KEYWORDS), quarantine)
     appended = table.append(new_rows(table.read(), records.rows))
     records.discard()
     return appended

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.cleaning import union_slices
 from shelfmark.plans.warehouse import KEYWORD_TABLE, Warehouse
 from shelfmark.schemas import KEYWORDS
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
 from shelfmark.sources import files
-from shelfmark.sources.archives import list_archives, read_archived_lines, unreadable_archives
-from shelfmark.sources.dumps import COPY_PREFIX, parse_lines, read_lines
+from shelfmark.sources.archives import list_archives, read_archived_lines, rejected_lines_and_archives
+from shelfmark.sources.dumps import COPY_PREFIX, doubtful_lines, dump_records, read_lines, rejected_lines
 from shelfmark.sources.stage import parse_staged, read_chunks
 from shelfmark.sources.tables import Layout
 from shelfmark.sources.unpacking import ZIP_SUFFIX
@@ -33,16 +34,13 @@ _PROBLEMS_TO_LOG = 20
 log = logging.getLogger(__name__)
 
 
-def _dump_report(names: DataFrame, lines: DataFrame, rejects: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    seen = lines.select("file_name", text.startswith(COPY_PREFIX).alias("copy"), text.contains("\t").alias("data"))
-    for further in (rejects.select("file_name", F.lit(True).alias("reject")), names):
-        seen = seen.unionByName(further, allowMissingColumns=True)
-    records = F.count_if("data") - F.count_if("reject")
-    status = F.when(F.count_if("copy") == 0, "no_copy").when(records == 0, "no_records").otherwise("ok")
-    return seen.groupBy("file_name").agg(
-        status.alias("status"), records.alias("records"), F.count_if("reject").alias("rejected")
-    )
+def _dump_report(names: DataFrame, **lines: DataFrame) -> DataFrame:
+    """Each named file's status, from its lines of the kinds ``copy``, ``records`` and ``rejected``."""
+    kinds = [rows.select("file_name", F.lit(kind).alias("kind")) for kind, rows in {"name": names, **lines}.items()]
+    counts = union_slices(kinds).groupBy("file_name")
+    counts = counts.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("name", *lines)))
+    status = F.when(F.col("copy") == 0, "no_copy").when(F.col("records") == 0, "no_records").otherwise("ok")
+    return counts.where(F.col("name") > 0).select("file_name", status.alias("status"), "records", "rejected")
 
 
 def dump_to_parquet(
@@ -62,20 +60,22 @@ def dump_to_parquet(
     lines = read_lines(spark, dump_paths)
     listed = pa.array([path.rpartition("/")[2] for path in files.input_paths(lines)], pa.string())
     names = spark.createDataFrame(pa.table({"file_name": listed}))
-    parsed = parse_lines(lines, schema)
 
-    def report_problems() -> None:
-        rejects = warehouse[DUMP_QUARANTINE_TABLE].upsert(parsed.rejects(), "file_name", names)
-        report = _dump_report(names, lines, rejects).join(names, "file_name", "left_semi")
-        report = warehouse[DUMP_REPORT_TABLE].upsert(report, "file_name", names)
-        for problem in report.where(F.col("status") != "ok").take(_PROBLEMS_TO_LOG):
-            log.warning("%s: %s (the table %s lists all files)", problem.file_name, problem.status, DUMP_REPORT_TABLE)
+    def quarantine() -> tuple[ScratchTable, DataFrame]:
+        doubtful = ScratchTable(doubtful_lines(lines, schema))
+        rejects = rejected_lines(doubtful.rows, schema)
+        return doubtful, warehouse[DUMP_QUARANTINE_TABLE].upsert(rejects, "file_name", names)
 
-    chunks, _ = concurrently(
-        spark,
-        lambda: warehouse[DUMP_CHUNK_TABLE].upsert(parsed.records("file_name"), "file_name", names, layout),
-        report_problems,
+    records = dump_records(lines, schema, "file_name")
+    chunks, (others, rejected) = concurrently(
+        spark, lambda: warehouse[DUMP_CHUNK_TABLE].upsert(records, "file_name", names, layout), quarantine
     )
+    copy_lines = others.rows.where(F.col("line_text").startswith(COPY_PREFIX))
+    report = _dump_report(names, copy=copy_lines, records=chunks, rejected=rejected)
+    report = warehouse[DUMP_REPORT_TABLE].upsert(report, "file_name", names)
+    others.discard()
+    for problem in report.where(F.col("status") != "ok").take(_PROBLEMS_TO_LOG):
+        log.warning("%s: %s (the table %s lists all files)", problem.file_name, problem.status, DUMP_REPORT_TABLE)
     return chunks
 
 
@@ -90,12 +90,10 @@ def build_keywords(
     warehouse = Warehouse(spark, output_folder)
     layout = Layout.in_chunks(chunk_rows)
     lines = ScratchTable(read_archived_lines(spark, list_archives(spark, archive_folder, ZIP_SUFFIX)))
-    parsed = parse_lines(lines.rows, KEYWORDS)
-    rejects = parsed.rejects().unionByName(unreadable_archives(lines.rows), allowMissingColumns=True)
     chunks, _ = concurrently(
         spark,
-        lambda: warehouse[CHUNK_TABLE].replace(parsed.records(), layout),
-        lambda: warehouse[QUARANTINE_TABLE].replace(rejects),
+        lambda: warehouse[CHUNK_TABLE].replace(dump_records(lines.rows, KEYWORDS), layout),
+        lambda: warehouse[QUARANTINE_TABLE].replace(rejected_lines_and_archives(lines.rows, KEYWORDS)),
     )
     lines.discard()
     return warehouse[KEYWORD_TABLE].replace(chunks)

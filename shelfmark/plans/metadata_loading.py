@@ -10,8 +10,14 @@ from shelfmark.plans.warehouse import METADATA_TABLE, Warehouse
 from shelfmark.schemas import METADATA
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
-from shelfmark.sources.archives import Archive, archive_frame, list_archives, read_archived_lines, unreadable_archives
-from shelfmark.sources.dumps import parse_lines, read_lines
+from shelfmark.sources.archives import (
+    Archive,
+    archive_frame,
+    list_archives,
+    read_archived_lines,
+    rejected_lines_and_archives,
+)
+from shelfmark.sources.dumps import dump_records, read_lines, rejected_lines
 from shelfmark.sources.tables import write_clustered
 from shelfmark.sources.unpacking import TAR_SUFFIX
 
@@ -21,10 +27,10 @@ LOADED_QUARANTINE_TABLE = "metadata_by_archive_quarantine"
 LEDGER_TABLE = "finished_archives"
 
 
-def _store_merged(warehouse: Warehouse, records: DataFrame, rejects: DataFrame) -> DataFrame:
+def _store_merged(warehouse: Warehouse, lines: DataFrame, rejects: DataFrame) -> DataFrame:
     merged, _ = concurrently(
         warehouse.spark,
-        lambda: write_clustered(records, "dkey", warehouse[METADATA_TABLE]),
+        lambda: write_clustered(dump_records(lines, METADATA), "dkey", warehouse[METADATA_TABLE]),
         lambda: warehouse[QUARANTINE_TABLE].replace(rejects),
     )
     return merged
@@ -42,8 +48,8 @@ def merge_slices(spark: SparkSession, dump_paths: str | Sequence[str], output_fo
 
     All slices are read in one scan. Lines that can't be loaded go to the quarantine with their file's name.
     """
-    parsed = parse_lines(read_lines(spark, dump_paths), METADATA)
-    return _store_merged(Warehouse(spark, output_folder), parsed.records(), parsed.rejects())
+    warehouse, lines = Warehouse(spark, output_folder), read_lines(spark, dump_paths)
+    return _store_merged(warehouse, lines, rejected_lines(lines, METADATA))
 
 
 def build_metadata(
@@ -56,9 +62,7 @@ def build_metadata(
     """
     warehouse = Warehouse(spark, output_folder)
     lines = ScratchTable(read_archived_lines(spark, list_archives(spark, archive_folder, TAR_SUFFIX)))
-    parsed = parse_lines(lines.rows, METADATA)
-    rejects = parsed.rejects().unionByName(unreadable_archives(lines.rows), allowMissingColumns=True)
-    merged = _store_merged(warehouse, parsed.records(), rejects)
+    merged = _store_merged(warehouse, lines.rows, rejected_lines_and_archives(lines.rows, METADATA))
     lines.discard()
     return _store_derived(warehouse, merged, as_of_year)
 
@@ -73,13 +77,12 @@ def _load_batch(warehouse: Warehouse, archives: Sequence[Archive]) -> None:
     finished = ledger.current()
     batch = finished.number if finished else 0
 
-    lines = ScratchTable(read_archived_lines(spark, archives), broken=F.collect_set(F.expr("nvl2(error, file_name, NULL)")))
-    parsed = parse_lines(lines.rows, METADATA)
-    rejects = parsed.rejects().unionByName(unreadable_archives(lines.rows), allowMissingColumns=True)
+    broken = F.collect_set(F.when(F.isnotnull("error"), F.col("file_name")))
+    lines = ScratchTable(read_archived_lines(spark, archives), broken=broken)
     concurrently(
         spark,
-        lambda: warehouse[LOADED_TABLE].append(parsed.records("file_name"), batch),
-        lambda: warehouse[LOADED_QUARANTINE_TABLE].append(rejects, batch),
+        lambda: warehouse[LOADED_TABLE].append(dump_records(lines.rows, METADATA, "file_name"), batch),
+        lambda: warehouse[LOADED_QUARANTINE_TABLE].append(rejected_lines_and_archives(lines.rows, METADATA), batch),
     )
     status = F.when(F.col("file_name").isin(lines.metrics["broken"]), "unreadable").otherwise("loaded")
     ledger.append(archive_frame(spark, archives).select("file_name", status.alias("status")).coalesce(1))

@@ -7,10 +7,10 @@ from shelfmark.operators.cleaning import union_slices
 from shelfmark.operators.deliveries import delivery_diff
 from shelfmark.plans import deliveries
 from shelfmark.plans.warehouse import KEYWORD_TABLE, METADATA_TABLE, Warehouse
-from shelfmark.queries.sql_parts import KNOWN, dump_records, judged_lines
+from shelfmark.queries.sql_parts import KNOWN, judged_lines, records_of
 from shelfmark.schemas import KEYWORDS, METADATA
 from shelfmark.sources.collection import Collection
-from shelfmark.sources.dumps import audit_dump_files, parse_lines
+from shelfmark.sources.dumps import audit_dump_files, dump_records
 from shelfmark.sources.tables import write_clustered
 
 DUMP_FILE_AUDIT_SQL = r"""
@@ -53,16 +53,16 @@ def dump_rejects(spark: SparkSession, data_dir: str, output_folder: str | None =
     return deliveries.quarantine_rejects(collection.metadata_delivery, collection.keyword_delivery, warehouse)
 
 
-METADATA_WITH_DELIVERY_SQL = f"SELECT * FROM pub_metadata UNION ALL {dump_records('meta_dump_lines', METADATA)}"
+METADATA_WITH_DELIVERY_SQL = f"SELECT * FROM pub_metadata UNION ALL {records_of('meta_dump_lines', METADATA)}"
 
 
 def metadata_with_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table with the delivered slices simply appended, repeats and all."""
     collection = Collection(spark, data_dir)
-    return union_slices([collection.metadata, parse_lines(collection.metadata_delivery, METADATA).records()])
+    return union_slices([collection.metadata, dump_records(collection.metadata_delivery, METADATA)])
 
 
-_DELIVERED = f"delivered AS (SELECT * FROM ({dump_records('meta_dump_lines', METADATA)}) WHERE dkey {KNOWN})"
+_DELIVERED = f"delivered AS (SELECT * FROM ({records_of('meta_dump_lines', METADATA)}) WHERE dkey {KNOWN})"
 METADATA_DELIVERY_DIFF_SQL = f"""
 WITH {_DELIVERED},
 gained AS (SELECT * FROM delivered EXCEPT SELECT * FROM pub_metadata),
@@ -82,7 +82,7 @@ FROM counts
 def metadata_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the metadata delivery would add, change or leave as they are."""
     collection = Collection(spark, data_dir)
-    return delivery_diff(collection.metadata, parse_lines(collection.metadata_delivery, METADATA).records())
+    return delivery_diff(collection.metadata, dump_records(collection.metadata_delivery, METADATA))
 
 
 METADATA_DELIVERY_UPSERT_SQL = f"""
@@ -99,7 +99,7 @@ def metadata_delivery_upsert(spark: SparkSession, data_dir: str, output_folder:
     return deliveries.upsert_metadata(collection.metadata_delivery, warehouse)
 
 
-KEYWORD_DELIVERY_APPEND_SQL = f"{dump_records('keyword_dump_lines', KEYWORDS)} EXCEPT SELECT * FROM pub_keywords"
+KEYWORD_DELIVERY_APPEND_SQL = f"{records_of('keyword_dump_lines', KEYWORDS)} EXCEPT SELECT * FROM pub_keywords"
 
 
 def keyword_delivery_append(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:

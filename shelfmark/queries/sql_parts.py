@@ -82,5 +82,5 @@ def judged_lines(table: str, schema: StructType) -> str:
     return judged_fields(split, schema)
 
 
-def dump_records(table: str, schema: StructType, *origin: str) -> str:
+def records_of(table: str, schema: StructType, *origin: str) -> str:
     return f"SELECT {', '.join([*origin, *schema.names])} FROM {judged_lines(table, schema)} WHERE reason IS NULL"

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to only a few partition folders needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmark.sources import files, unpacking
-from shelfmark.sources.dumps import parse_lines
+from shelfmark.sources.dumps import dump_records, rejected_lines
 from shelfmark.sources.unpacking import examine, filesystem_for, members, split_lines, unpack
 
 cloudpickle.register_pickle_by_value(unpacking)
@@ -115,14 +115,15 @@ def read_archived_lines(spark: SparkSession, archives: Sequence[Archive]) -> Dat
     return _distributed(spark, archives).mapInArrow(read, from_arrow_schema(schema))
 
 
-def unreadable_archives(lines: DataFrame) -> DataFrame:
-    """The broken archives among the result of ``read_archived_lines``, in the shape of rejected lines."""
-    return lines.where(F.isnotnull("error")).withColumn("reason", F.lit("unreadable_archive"))
+def rejected_lines_and_archives(lines: DataFrame, schema: StructType) -> DataFrame:
+    """All that can't be loaded from the result of ``read_archived_lines``: bad lines and broken archives."""
+    broken = lines.where(F.isnotnull("error")).withColumn("reason", F.lit("unreadable_archive"))
+    return rejected_lines(lines, schema).unionByName(broken, allowMissingColumns=True)
 
 
 def read_archived_dump(spark: SparkSession, folder: str, schema: StructType, suffix: str = "") -> DataFrame:
     """The records of all dumps in the readable archives of a folder whose names end in ``suffix``."""
-    return parse_lines(read_archived_lines(spark, list_archives(spark, folder, suffix)), schema).records()
+    return dump_records(read_archived_lines(spark, list_archives(spark, folder, suffix)), schema)
 
 
 def unpacked_members(spark: SparkSession, archives: Sequence[Archive], target_folder: str) -> DataFrame:

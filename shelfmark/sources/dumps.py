@@ -5,14 +5,14 @@ line feeds inside values are escaped, so every line can be judged alone and a fi
 a line without a tab is framing, and any other line is a record or a reject.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shelfmark.functions.dump_fields import NULL_MARK, converted_field
+from shelfmark.functions.dump_fields import field_value, half_decoded, is_junk, safe_record_pattern
 from shelfmark.operators.joins import salted_join
 from shelfmark.sources import files
 
@@ -37,18 +37,23 @@ class Parsed:
         return self.rows.where("reason IS NOT NULL").select(*self.origin, "reason", "column_name")
 
 
-def convert_fields(rows: DataFrame, schema: StructType, malformed: str, reason: str) -> Parsed:
-    """Convert the array column ``_fields`` by position. Rows for which the SQL ``malformed`` holds get ``reason``."""
-    raw = {column.name: f"get(_fields, {position})" for position, column in enumerate(schema)}
-    values = {column.name: f"{converted_field(raw[column.name], column.dataType)} AS `{column.name}`" for column in schema}
-    typed = [column.name for column in schema if not isinstance(column.dataType, StringType)]
-    origin = [name for name in rows.columns if name != "_fields"]
+def _computed_once(columns: Iterable[str]) -> str:
+    """SQL that adds columns by way of a generator. As plain columns, they would be inlined wherever they are used."""
+    return f"inline(array(struct({', '.join(columns)})))"
 
-    # Values that come out of a generator are computed once. As plain columns they would be inlined into each filter.
+
+def convert_fields(rows: DataFrame, schema: StructType, fields: Sequence[str], malformed: str, reason: str) -> Parsed:
+    """Convert half-decoded ``fields``, given as SQL. Rows for which the SQL ``malformed`` holds get ``reason``."""
+    origin = [name for name in rows.columns if not name.startswith("_")]
+    raw = {column.name: f"_field_{position}" for position, column in enumerate(schema)}
+    rows = rows.selectExpr(*origin, _computed_once(f"{field} AS {name}" for field, name in zip(fields, raw.values())))
+
+    values = {column.name: f"{field_value(raw[column.name], column.dataType)} AS `{column.name}`" for column in schema}
+    typed = {column.name: column.dataType for column in schema if not isinstance(column.dataType, StringType)}
     if typed:
-        rows = rows.selectExpr("*", f"inline(array(struct({', '.join(values.pop(name) for name in typed)})))")
-    failures = "".join(f" WHEN `{name}` IS NULL AND {raw[name]} != r'{NULL_MARK}' THEN '{name}'" for name in typed)
-    judged = rows.selectExpr("*", f"CASE WHEN {malformed} THEN string(NULL){failures} END AS column_name").selectExpr(
+        rows = rows.selectExpr("*", _computed_once(values.pop(name) for name in typed))
+    junk = "".join(f" WHEN {is_junk(raw[name], f'`{name}`', kind)} THEN '{name}'" for name, kind in typed.items())
+    judged = rows.selectExpr("*", f"CASE WHEN {malformed} THEN string(NULL){junk} END AS column_name").selectExpr(
         *origin,
         f"CASE WHEN {malformed} THEN '{reason}' WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason",
         "column_name",
@@ -61,10 +66,25 @@ def parse_lines(lines: DataFrame, schema: StructType) -> Parsed:
     """Split each ``line_text`` that has a tab and convert its fields. The other columns of ``lines`` are kept."""
     if len(schema) < 2:
         raise ValueError("Records of a single column have no tab and can't be told from the dump's SQL.")
-    fields = F.explode(F.array(F.split("line_text", "\t")))
-    split = lines.where(F.col("line_text").contains("\t")).withColumn("_fields", fields)
-    counted = split.withColumn("field_count", F.size("_fields"))
-    return convert_fields(counted, schema, f"field_count != {len(schema)}", "field_count")
+    split = _computed_once([f"split({half_decoded('line_text')}, chr(9)) AS _fields"])
+    rows = lines.where("contains(line_text, chr(9))").selectExpr("*", split).withColumn("field_count", F.size("_fields"))
+    fields = [f"get(_fields, {position})" for position in range(len(schema))]
+    return convert_fields(rows, schema, fields, f"field_count != {len(schema)}", "field_count")
+
+
+def doubtful_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """All framing and rejects, and hardly any records. One pattern finds them at a fraction of the cost of parsing."""
+    return lines.where(~F.col("line_text").rlike(safe_record_pattern(schema)))
+
+
+def dump_records(lines: DataFrame, schema: StructType, *origin: str) -> DataFrame:
+    """The typed records among ``lines``, after any of the ``origin`` columns."""
+    return parse_lines(lines, schema).records(*origin)
+
+
+def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that can't be loaded, with their ``field_count``, ``reason`` and first bad ``column_name``."""
+    return parse_lines(doubtful_lines(lines, schema), schema).rejects()
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -75,7 +95,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_dump(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """The records of plain dump files as one typed table."""
-    return parse_lines(read_lines(spark, paths), schema).records()
+    return dump_records(read_lines(spark, paths), schema)
 
 
 def audit_dump_files(lines: DataFrame) -> DataFrame:

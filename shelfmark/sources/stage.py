@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfmark.functions.dump_fields import half_decoded
 from shelfmark.sources import files
 from shelfmark.sources.dumps import Parsed, convert_fields
 
@@ -23,13 +24,14 @@ def parse_staged(staged: DataFrame, schema: StructType) -> Parsed:
     A row with nothing beyond its first field is the dump's framing and is dropped. One that lacks any other field
     is rejected as ``incomplete``. The last field still has its line's line feed, which is removed.
     """
-    *leading, last = schema.names
-    rows = staged.where(F.coalesce(*schema.names[1:]).isNotNull()).select(
-        "chunk_name",
-        F.struct(*schema.names).alias("staged"),
-        F.array(*leading, F.regexp_replace(last, r"\n\z", "")).alias("_fields"),
-    )
-    return convert_fields(rows, schema, " OR ".join(f"staged.`{name}` IS NULL" for name in schema.names), "incomplete")
+    rows = staged.where(F.coalesce(*schema.names[1:]).isNotNull())
+    rows = rows.select("chunk_name", F.struct(*schema.names).alias("staged"))
+    fields = [f"staged.`{name}`" for name in schema.names]
+    incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
+    fields[-1] = "if(endswith({0}, chr(10)), left({0}, length({0}) - 1), {0})".format(fields[-1])
+    is_text = [isinstance(column.dataType, StringType) for column in schema]
+    fields = [half_decoded(field) if text else field for field, text in zip(fields, is_text)]
+    return convert_fields(rows, schema, fields, incomplete, "incomplete")
 
 
 def load_typed(spark: SparkSession, folder: str, schema: StructType, pattern: str = CHUNK_PATTERN) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfmark.operators.keyword_quality import has_bad_key
 from shelfmark.plans.warehouse import Warehouse
 from shelfmark.schemas import KEYWORDS, RECORD_COLUMNS
 from shelfmark.session import concurrently
-from shelfmark.sources.dumps import parse_lines
+from shelfmark.sources.dumps import dump_records, rejected_lines
 from shelfmark.streaming.running import Pace, start, upserting
 
 INGESTED_TABLE = "ingested_records"
@@ -37,11 +37,10 @@ def ingest_dump_lines(
     origin = [name for name in lines.columns if name != "line_text"]
 
     def write(batch: DataFrame, number: int) -> None:
-        parsed = parse_lines(batch, schema)
         concurrently(
             batch.sparkSession,
-            lambda: records.append(parsed.records(*origin), number),
-            lambda: quarantine.append(parsed.rejects(), number),
+            lambda: records.append(dump_records(batch, schema, *origin), number),
+            lambda: quarantine.append(rejected_lines(batch, schema), number),
         )
 
     return start(lines, "append", records, write, pace)

@@ -2,14 +2,16 @@
 
 import itertools
 import random
+import re
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from shelfmark.schemas import DUMP_LINES, KEYWORDS, METADATA
-from shelfmark.sources.dumps import parse_lines, read_dump, read_lines
+from shelfmark.sources.dumps import dump_records, read_dump, read_lines, rejected_lines
 from shelfmark.sources.stage import load_typed
 from tests import brute_force
 from tests.building import JUNK_FIELDS, dump_file, dump_line, frame, framed, numbered, write_files
@@ -17,7 +19,8 @@ from tests.comparing import assert_rows, physical_plan, table_rows
 
 
 def parsed(spark, lines, schema=KEYWORDS):
-    return parse_lines(frame(spark, numbered({"a.sql": lines}), DUMP_LINES), schema)
+    rows = frame(spark, numbered({"a.sql": lines}), DUMP_LINES)
+    return SimpleNamespace(records=dump_records(rows, schema), rejects=rejected_lines(rows, schema))
 
 
 def test_nulls_empty_text_escapes_and_rejects(spark):
@@ -30,14 +33,14 @@ def test_nulls_empty_text_escapes_and_rejects(spark):
     ]
     result = parsed(spark, framed(lines))
     assert_rows(
-        result.records(),
+        result.records,
         [
             ("k1", "Red Widget", " red ", 2, 0.03125, 1, date(2021, 3, 4)),
             ("k2", "", None, 0, 1e-05, -1, None),
             ("k3", "a\tb", "c\\td\\q\\", 1, 5.0, 1, date(1, 1, 1)),
         ],
     )
-    rejects = result.rejects().select("line_no", "field_count", "reason", "column_name")
+    rejects = result.rejects.select("line_no", "field_count", "reason", "column_name")
     assert_rows(rejects, [(7, 2, "field_count", None), (8, 7, "bad_value", "keyword_score")])
 
 
@@ -45,17 +48,18 @@ def test_every_short_run_of_backslashes_and_letters_is_read_left_to_right(spark)
     schema = StructType.fromDDL("first string, second string")
     fields = ["".join(letters) for length in range(6) for letters in itertools.product("\\tnN.", repeat=length)]
     lines = [f"{field}\t\\r\\b\\f\\v{field}" for field in fields]
-    assert_rows(parsed(spark, lines, schema).records(), brute_force.parse_dump(lines, schema)[0])
+    assert_rows(parsed(spark, lines, schema).records, brute_force.parse_dump(lines, schema)[0])
 
 
 def test_only_strictly_written_numbers_and_dates_convert(spark):
     edges = ["-0", "007", "2147483647", "2147483648", "-2147483648", "1.", ".5", "1E+3", "1e", "1d", "0x1", "Infinity"]
     edges += ["1e-999", "2024-02-29", "2024-2-9", "1582-10-10", "9999-12-31", "2024-02-29 ", "2024-02-29T00", "\\N", "\\n"]
+    edges += [f"2023-{month:02}-{day:02}" for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
     sound = ["k", "a", "a", "1", "0.5", "1", "2022-01-01"]
     lines = ["\t".join([*sound[:at], raw, *sound[at + 1 :]]) for raw in JUNK_FIELDS + edges for at in range(3, 7)]
     records, rejects = brute_force.parse_dump(lines, KEYWORDS)
-    assert_rows(parsed(spark, lines).records(), records)
-    assert_rows(parsed(spark, lines).rejects().select("line_text"), zip(rejects))
+    assert_rows(parsed(spark, lines).records, records)
+    assert_rows(parsed(spark, lines).rejects.select("line_text"), zip(rejects))
 
 
 def test_a_table_survives_being_dumped_and_read_in_many_splits(spark, awkward_dir, tmp_path, configure):
@@ -67,6 +71,8 @@ def test_a_table_survives_being_dumped_and_read_in_many_splits(spark, awkward_di
     assert_rows(records, rows)
     plan = physical_plan(records)
     assert plan.count("split(") == 1 and "Exchange" not in plan and "Python" not in plan
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(records, "codegen")))) < 8000
 
 
 def test_only_line_feeds_end_lines_and_file_names_are_unescaped(spark, tmp_path):
