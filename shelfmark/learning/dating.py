@@ -42,7 +42,8 @@ def _year_summary(labels: DataFrame, *keys: str) -> DataFrame:
 
 def estimate_years(metadata: DataFrame, keywords: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Each document's known year as ``label``, and the year ``predicted`` without looking at any date column."""
-    features = metadata_features(metadata, "journal", "doi_stem", "author", "team_size").union(phrase_features(keywords))
+    features = metadata_features(metadata, "journal", "doi_stem", "author", "team_size")
+    features = features.union(phrase_features(keywords))
     documents, features = concurrently(
         metadata.sparkSession,
         lambda: stash(with_role(document_years(metadata, last_year).withColumnRenamed("year", "label"))),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.encodings import repaired_mojibake
 from shelfmark.functions.folding import plain_form
 from shelfmark.functions.text import lower_case
-from shelfmark.operators.components import component_roots
+from shelfmark.operators.components import connected_components
 from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
 from shelfmark.operators.joins import Salting, salted_join
 from shelfmark.operators.ranking import top_per_group
@@ -56,6 +56,10 @@ def _parsed_names(authors: DataFrame) -> DataFrame:
     )
 
 
+def _clue(kind: str, value: Column | str) -> Column:
+    return F.xxhash64(F.lit(kind), value)
+
+
 def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     """A sketch of each document: its most telling phrases, and its co-authors and journals with the lowest hashes.
 
@@ -63,8 +67,8 @@ def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFram
     """
 
     def of_kind(rows: DataFrame, kind: str, value: Column | str, order: Column) -> DataFrame:
-        clue = F.xxhash64(F.lit(kind), value)
-        return rows.select("dkey", F.concat(F.lit(kind[0]), "dkey").alias("sketch"), clue.alias("clue"), order.alias("order"))
+        sketch = F.concat(F.lit(kind[0]), "dkey")
+        return rows.select("dkey", sketch.alias("sketch"), _clue(kind, value).alias("clue"), order.alias("order"))
 
     clues = (
         of_kind(phrase_rows(keywords).where(F.col("keyword_score") >= 0), "phrase", "phrase", F.col("keyword_score"))
@@ -83,55 +87,67 @@ def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
 def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float) -> DataFrame:
     """The person who has more than ``share`` of a group's weight, for the groups that have one."""
     weights = rows.groupBy(group, "person").agg(F.sum(weight).alias("weight"))
-    groups = weights.groupBy(group).agg(F.max(F.struct("weight", "person")).alias("top"), F.sum("weight").alias("total"))
+    groups = weights.groupBy(group).agg(
+        F.max(F.struct("weight", "person")).alias("top"), F.sum("weight").alias("total")
+    )
     return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
 
 
-def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
-
-    ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
-    a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
-    """
-    authors = stash(document_authors(metadata))
-    mention = F.md5(F.to_json(F.array("dkey", "name")))
-    mentions = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
+def _mention_clues(mentions: DataFrame, document_clues: DataFrame) -> DataFrame:
+    """Each mention with the clues of its document, other than itself, combined with its name and its short name."""
+    clues = salted_join(mentions, document_clues, "dkey")
+    return clues.where(F.col("clue") != _clue("author", "short_name")).select(
+        "mention", F.xxhash64("name", "clue").alias("name_clue"), F.xxhash64("short_name", "clue").alias("short_clue")
+    )
 
-    clued = salted_join(mentions, _document_clues(mentions, metadata, keywords), "dkey")
-    clued = clued.where(F.col("clue") != F.xxhash64(F.lit("author"), "short_name"))
-    clued = stash(clued.select("mention", *(F.xxhash64(key, "clue").alias(f"{key}_clue") for key in ("name", "short_name"))))
-    ties = clued.select("mention", F.hex("name_clue").alias("tie")).union(mentions.select("mention", F.lit(None)))
-    roots = component_roots(ties, "tie", "mention").withColumnRenamed("root", "career")
-    by_mention = Salting.measure(mentions, "mention")
-    mentions = stash(by_mention.join(mentions, roots))
 
+def _careers(mentions: DataFrame) -> DataFrame:
+    """Each career's names, its number of ``documents``, and the career that stands for its ``person``."""
     careers = mentions.groupBy("career", "name", "short_name").agg(F.count_distinct("mention").alias("documents"))
     largest = careers.groupBy("name").agg(F.max(F.struct("documents", "career"))["career"].alias("largest"))
     person = F.when(F.col("documents") >= CAREER_DOCUMENTS, F.col("career")).otherwise(F.col("largest"))
-    careers = stash(salted_join(careers, largest, "name", probe=mentions).withColumn("person", person))
+    return salted_join(careers, largest, "name", probe=mentions).withColumn("person", person)
+
 
+def _resolve_initials(careers: DataFrame, career_clues: DataFrame, by_clue: Salting) -> DataFrame:
+    """Each career's final ``person_id`` and the ``basis`` for it."""
     in_full = F.col("name") != F.col("short_name")
-    by_career = Salting.measure(mentions, "career")
-    career_clues = by_career.join(by_mention.join(clued, roots), careers)
-    shared = salted_join(
-        career_clues.where(~in_full).select("career", "short_name_clue").distinct(),
-        _dominant_person(career_clues.where(in_full), "short_name_clue", F.lit(1), _CLUE_SHARE),
-        "short_name_clue",
-        probe=clued,
-    )
-    by_work = _commonest(shared, "career", "person").withColumnRenamed("person", "by_work")
-    by_fit = _dominant_person(careers.where(in_full), "short_name", F.col("documents"), _NAME_SHARE)
+    owners = _dominant_person(career_clues.where(in_full), "short_clue", F.lit(1), _CLUE_SHARE)
+    shared = by_clue.join(career_clues.where(~in_full).select("career", "short_clue").distinct(), owners)
+    by_work = _commonest(shared, "career", "person").toDF("career", "by_work")
     # Only a career under an initial has a name that equals a short name.
-    decided = salted_join(careers.join(by_work, "career", "left"), by_fit.toDF("name", "by_fit"), "name", "left", careers)
+    by_name = _dominant_person(careers.where(in_full), "short_name", F.col("documents"), _NAME_SHARE)
+    decided = salted_join(careers, by_name.toDF("name", "by_name"), "name", "left").join(by_work, "career", "left")
     basis = (
         F.when(F.isnotnull("by_work"), "initial_and_shared_work")
-        .when(F.isnotnull("by_fit"), "likeliest_full_name")
+        .when(F.isnotnull("by_name"), "likeliest_full_name")
         .when(F.expr("person = career AND documents > 1"), "shared_work")
         .otherwise("same_name")
     )
-    decided = decided.select("career", F.coalesce("by_work", "by_fit", "person").alias("person_id"), basis.alias("basis"))
+    return decided.select("career", F.coalesce("by_work", "by_name", "person").alias("person_id"), basis.alias("basis"))
+
+
+def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
+
+    ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
+    a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
+    """
+    authors = stash(document_authors(metadata))
+    mention = F.md5(F.to_json(F.array("dkey", "name")))
+    mentions = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
+    clues = stash(_mention_clues(mentions, _document_clues(mentions, metadata, keywords)))
+
+    ties = clues.select("mention", F.hex("name_clue").alias("tie")).union(mentions.select("mention", F.lit(None)))
+    connected = stash(connected_components(ties, "tie", "mention", name="career").select("mention", "career"))
+    by_mention, by_career = Salting.measure(mentions, "mention"), Salting.measure(connected, "career")
+    mentions = by_mention.join(mentions, connected)
+    careers = stash(_careers(mentions))
+    career_clues = by_career.join(by_mention.join(clues, connected), careers)
+    decided = _resolve_initials(careers, career_clues, Salting.measure(clues, "short_clue"))
 
     people = stash(by_career.join(mentions, decided))
     own_spellings = people.where(F.col("basis").isin("shared_work", "same_name"))
     usual = _commonest(own_spellings, "person_id", "written").withColumnRenamed("written", "person_name")
-    return salted_join(people, usual, "person_id").select("dkey", "author", "person_id", "person_name", "basis").distinct()
+    named = salted_join(people, usual, "person_id")
+    return named.select("dkey", "author", "person_id", "person_name", "basis").distinct()

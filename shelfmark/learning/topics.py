@@ -16,6 +16,7 @@ from shelfmark.operators.documents import document_phrases
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import ScratchTable
+from shelfmark.session import full_width
 
 SLOTS = 1 << 18
 
@@ -78,7 +79,7 @@ def keyword_topics(keywords: DataFrame, topics: int = 20, passes: int = 5) -> Da
     documents = document_phrases(keywords).groupBy("dkey")
     documents = documents.agg(F.count("*").alias("phrases"), F.sort_array(F.collect_set(slot)).alias("slots"))
     stored = ScratchTable(documents.withColumn("hash", F.xxhash64("slots")), documents=F.count("*"))
-    vectors = stored.rows.select("slots", "hash")
+    vectors = stored.rows.select("slots", "hash").coalesce(full_width(keywords.sparkSession))
 
     counts = _centre_sums(vectors, None, topics)
     holders = counts.sum(axis=0)

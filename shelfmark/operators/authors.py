@@ -17,7 +17,8 @@ def author_profiles(metadata: DataFrame, last_year: int = LAST_YEAR) -> DataFram
     authors, journals = stash(document_authors(metadata)), document_journals(metadata)
     by_document = Salting.measure(authors, "dkey")
 
-    documents = authors.groupBy("dkey").agg(F.count("*").alias("team")).join(document_years(metadata, last_year), "dkey")
+    teams = authors.groupBy("dkey").agg(F.count("*").alias("team"))
+    documents = teams.join(document_years(metadata, last_year), "dkey")
     profiles = (
         by_document.join(authors, documents)
         .groupBy("author")
@@ -32,7 +33,8 @@ def author_profiles(metadata: DataFrame, last_year: int = LAST_YEAR) -> DataFram
     pairs = journal_pairs(journals, authors, "author", "journal", by_document)
     counts = pairs.listed.where(~F.col("in_deferred")).select("author", F.lit(1).alias("count"))
     if pairs.deferred is not None:
-        counts = counts.union(salted_join(pairs.deferred, journals.groupBy("dkey").count(), "dkey").drop("dkey"))
+        implied = salted_join(pairs.deferred, pairs.wide_targets.groupBy("dkey").count(), "dkey")
+        counts = counts.union(implied.select("author", "count"))
     profiles = profiles.join(counts.groupBy("author").agg(F.sum("count").alias("journals")), "author", "left")
     return profiles.fillna({"journals": 0}).select(
         "author", "documents", "solo_documents", "journals", "first_year", "last_year"

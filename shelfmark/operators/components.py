@@ -55,7 +55,7 @@ def _local_roots(rows: DataFrame, tasks: int, seed: int) -> DataFrame:
     return drawn.mapInArrow(merge, "is_member boolean, name string, root string")
 
 
-def component_roots(memberships: DataFrame, link: str, member: str) -> DataFrame:
+def _component_roots(memberships: DataFrame, link: str, member: str) -> DataFrame:
     """Each ``member`` with a ``root``: some member that is the same throughout its component.
 
     Both columns are text. A row with a null link only says that the member exists.
@@ -89,6 +89,6 @@ def component_roots(memberships: DataFrame, link: str, member: str) -> DataFrame
 
 def connected_components(memberships: DataFrame, link: str, member: str, name: str = "component") -> DataFrame:
     """Each ``member`` with the smallest member of its component as ``name``, and their number as ``<name>_size``."""
-    roots = component_roots(memberships, link, member)
+    roots = _component_roots(memberships, link, member)
     components = roots.groupBy("root").agg(F.min(member).alias(name), F.count("*").alias(f"{name}_size"))
     return salted_join(roots, components, "root").drop("root")

@@ -107,7 +107,7 @@ def author_coverage_with_initials(clean: DataFrame, names: DataFrame) -> DataFra
     """Documents per selected author under the full name, under the form "A. Surname", and under either."""
     short_form = F.concat(F.substring("entry", 1, 1), F.lit(". "), F.substring_index("entry", " ", -1))
     selected = names.select(F.col("entry").alias("name"), short_form.alias("short_form")).distinct()
-    forms = selected.withColumn("full_name", F.col("name")).unpivot("name", ["full_name", "short_form"], "form", "entry")
+    forms = selected.unpivot("name", [F.col("name").alias("full_name"), "short_form"], "form", "entry")
 
     pieces = with_contained_entry(explode_authors(clean.where(F.isnotnull("dkey"))), "author", forms.select("entry"))
     in_full = F.col("form") == "full_name"

@@ -37,7 +37,7 @@ def delivery_diff(held: DataFrame, delivered: DataFrame) -> DataFrame:
         F.count_if(F.col("held") == 0).alias("added"),
         F.count_if(F.col("delivered") == 0).alias("dropped"),
     )
-    status = F.when(F.col("held_rows") == 0, "new").when(F.expr("added + dropped = 0"), "unchanged").otherwise("changed")
+    status = F.when(F.col("held_rows") == 0, "new").when(F.expr("added + dropped = 0"), "unchanged")
     return documents.where(F.col("delivered_rows") > 0).select(
-        "dkey", status.alias("status"), "held_rows", "delivered_rows", "added", "dropped"
+        "dkey", status.otherwise("changed").alias("status"), "held_rows", "delivered_rows", "added", "dropped"
     )

@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 from shelfmark.functions.authors import author_pieces, is_name
 from shelfmark.functions.missing import is_known
 from shelfmark.operators.cleaning import with_year
+from shelfmark.session import full_width
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
-# A HyperLogLog sketch with 2**k registers has a standard error of about 1.04 / 2**(k / 2): 0.4% and 1.6% here.
-_TABLE_SKETCH_BITS = 16
+# A HyperLogLog sketch with 2**k registers has a standard error of about 1.04 / 2**(k / 2): 0.6% and 1.6% here.
+_TABLE_SKETCH_BITS = 15
 _GROUP_SKETCH_BITS = 12
 
 _BYTES_PER_COUNT = 32 << 20
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """One task has to merge all sketches of a group, so there mustn't be a sketch for every split of the input."""
+    return rows.coalesce(full_width(rows.sparkSession))
+
+
 def approx_distinct_values(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null rows and an estimate of the distinct values among them."""
     # Values are hashed first because the sketch would ignore empty text.
-    sketches = {name: F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _TABLE_SKETCH_BITS) for name in columns}
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     summaries = [
         F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_null_rows"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _TABLE_SKETCH_BITS)).alias("approx_distinct"),
         )
-        for name, sketch in sketches.items()
+        for name, hashed in hashes.items()
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return _in_long_tasks(rows).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def approx_journal_authors(metadata: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def approx_score_quantiles(
 ) -> DataFrame:
     """Percentiles of the known scores per phrase length. A score's rank is off by at most ``n / accuracy``."""
     scores = F.percentile_approx("keyword_score", [percentile / 100 for percentile in percentiles], accuracy)
-    groups = keywords.where(F.col("keyword_score") >= 0).groupBy("keyword_tokens")
+    groups = _in_long_tasks(keywords.where(F.col("keyword_score") >= 0)).groupBy("keyword_tokens")
     rows = groups.agg(F.count("*").alias("n"), scores.alias("scores")).select("*", F.posexplode("scores"))
     percentile = F.get(F.lit(list(percentiles)), "pos")
     return rows.select("keyword_tokens", percentile.alias("percentile"), "n", F.col("col").alias("score"))

@@ -38,13 +38,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def on_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply. Adaptive execution would merge them into a few tasks by their size."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
-
-
 @dataclass(frozen=True)
 class Salting:
     """The hot values of a key column, and the number of tasks that each is spread over."""

@@ -10,7 +10,7 @@ from shelfmark.functions.missing import is_known, known
 from shelfmark.functions.ratios import percent
 from shelfmark.operators.cleaning import count_copies
 from shelfmark.operators.completeness import missing_flags
-from shelfmark.schemas import METADATA
+from shelfmark.schemas import METADATA, RECORD_COLUMNS
 
 # Rows that agree on these columns are duplicates, whatever their ids and their file's or catalogue's DOI and title.
 DUPLICATE_KEY = (
@@ -67,7 +67,7 @@ def multi_row_flag_audit(metadata: DataFrame) -> DataFrame:
     keyed = is_known("dkey")
     flags = metadata.groupBy("multi_row_flag").agg(F.count("*").alias("n"), F.count_if(keyed).alias("keyed"))
     keys = metadata.where(keyed).groupBy("dkey").agg(F.count("*").alias("rows"), F.max("multi_row_flag").alias("flag"))
-    singles = keys.where(F.col("rows") == 1).select(F.col("flag").alias("multi_row_flag"), F.col("rows").alias("single"))
+    singles = keys.where(F.col("rows") == 1).select("flag", "rows").toDF("multi_row_flag", "single")
     counts = flags.unionByName(singles, allowMissingColumns=True).groupBy("multi_row_flag")
     return counts.agg(*(_total(name).alias(name) for name in ("n", "keyed", "single"))).select(
         "multi_row_flag",
@@ -92,7 +92,8 @@ def quality_summary(metadata: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), *(F.count_if(tests["missing", name]).alias(name) for name in others)
     )
     copies = F.col("copies")
-    counts = {(section, name): name if name in others else F.when(test, copies) for (section, name), test in tests.items()}
+    counts = {line: F.when(test, copies) for line, test in tests.items()}
+    counts.update({("missing", name): F.col(name) for name in others})
     counts["duplicate", None] = copies - 1
     lines = [
         F.struct(F.lit(section).alias("section"), F.lit(name).alias("column_name"), _total(count).alias("n"))
@@ -129,7 +130,7 @@ def source_field_agreement(metadata: DataFrame, fields: Sequence[str] = SOURCED_
 
 def journal_quality_scorecard(metadata: DataFrame) -> DataFrame:
     """Duplicates, missing values and invalid dates per journal. Rows without a journal share the null journal."""
-    records = count_copies(metadata.select(known("journal").alias("journal"), "dkey", "title", "doi", "author", "pub_date"))
+    records = count_copies(metadata.withColumn("journal", known("journal")).select(*RECORD_COLUMNS))
     problems = {f"pct_missing_{name}": ~is_known(name) for name in ("doi", "title", "author")}
     problems["pct_invalid_date"] = extract_year().isNull()
     copies = F.col("copies")

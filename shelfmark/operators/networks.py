@@ -21,7 +21,8 @@ from shelfmark.session import concurrently, sibling_session
 
 DAMPING = 0.85
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
+_MIN_TASK_EDGES = 10_000
 
 
 class _Network:
@@ -34,21 +35,24 @@ class _Network:
     def __init__(self, metadata: DataFrame):
         spark = metadata.sparkSession
         named = ScratchTable(document_authors(metadata), rows=F.count("*"))
+        self.authorships = named.metrics["rows"]
         number = F.monotonically_increasing_id()
+        authors = named.rows.groupBy("author").count().withColumn("person", number)
         self.authors, documents = concurrently(
             spark,
-            lambda: ScratchTable(named.rows.groupBy("author").count().withColumn("person", number)),
+            lambda: ScratchTable(authors, people=F.count("*")),
             lambda: ScratchTable(named.rows.select("dkey").distinct().withColumn("document", number)),
         )
-        numbered = salted_join(salted_join(named.rows, self.authors.rows, "author"), documents.rows, "dkey", probe=named.rows)
+        numbered = salted_join(named.rows, self.authors.rows, "author")
+        numbered = salted_join(numbered, documents.rows, "dkey", probe=named.rows)
         private = self.authors.rows.select("person", -1 - F.col("person"))
         self._edges = ScratchTable(numbered.select("person", "document").union(private))
         named.discard()
         documents.discard()
 
         # With a fixed number of partitions, each aggregation's output lines up with the cached side of the next join.
-        tasks = math.ceil(named.metrics["rows"] / settings.TASK_EDGES.of(spark))
-        tasks = max(tasks, min(spark.sparkContext.defaultParallelism, 1 + named.metrics["rows"] // 10_000))
+        needed = math.ceil(self.authorships / settings.TASK_EDGES.of(spark))
+        tasks = max(needed, min(spark.sparkContext.defaultParallelism, 1 + self.authorships // _MIN_TASK_EDGES))
         self.session = sibling_session(
             spark,
             {
@@ -87,12 +91,35 @@ class _Network:
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """Given to two decimals they soon repeat, which lets Spark reuse the code that it compiled for a step."""
     spread = (damping / (2 - damping)) ** 2
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - spread * weight / 4)
-        yield weight
+        yield min(round(weight, 2), 1.99)
+
+
+def _rank_step(network: _Network, state: DataFrame, damping: float, weight: float) -> DataFrame:
+    """From each person's ``value`` and ``earlier`` value to the next two, and to the result of a ``plain`` step."""
+    value, earlier, private = F.col("value"), F.col("earlier"), network.is_private()
+    received = network.step(state, F.lit(True), F.avg(value).alias("value"), F.max(earlier).alias("earlier")).agg(
+        F.max(F.when(private, value)).alias("value"),
+        F.max(F.when(private, earlier)).alias("earlier"),
+        F.sum(F.when(~private, value)).alias("inflow"),
+        F.count_if(~private).alias("documents"),
+    )
+    plain = (1 - damping + damping * F.col("inflow")) / F.col("documents")
+    stretched = value + (plain - value) * 2 / (2 - damping)
+    following = {"plain": plain, "value": earlier + weight * (stretched - earlier), "earlier": value}
+    return received.withColumns(following).drop("inflow")
+
+
+def _error_bound(damping: float) -> Column:
+    """The smaller of two bounds on the relative error of every ``plain`` value, both from how far it just moved."""
+    moved = F.abs(F.col("plain") - F.col("earlier")) / (1 - damping)
+    slack, smallest = damping * F.max(moved), F.min("plain")
+    return F.least(F.max(moved * F.col("documents")), F.when(smallest > slack, slack / (smallest - slack)))
 
 
 def author_rank(metadata: DataFrame, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
@@ -100,43 +127,26 @@ def author_rank(metadata: DataFrame, damping: float = DAMPING, tolerance: float
 
     With probability ``damping`` the walker moves to any author of any of the current author's documents, and
     otherwise to any author at all. Steps go on until every score is provably within ``tolerance`` of its true value,
-    relatively. The walk is reversible, so Chebyshev acceleration applies and saves two thirds of the steps.
+    relatively. The walk is reversible, so Chebyshev acceleration applies and about ten steps are enough.
     """
-    if not (0 <= damping < 1 and tolerance >= 1e-9):
-        raise ValueError("Damping must be at least 0 and below 1, and the tolerance no finer than 1e-9.")
+    if not (0 <= damping < 1 and tolerance >= 1e-6):
+        raise ValueError("Damping must be at least 0 and below 1, and the tolerance no finer than 1e-6.")
     with _Network(metadata) as network:
         # A person's value is their score per document, on a scale where the scores average 1.
-        value, earlier, documents = F.col("value"), F.col("earlier"), F.col("documents")
-        private = network.is_private()
-        sent = (F.avg(value).alias("value"), F.max(earlier).alias("earlier"))
-        received = (
-            F.max(F.when(private, value)).alias("value"),
-            F.max(F.when(private, earlier)).alias("earlier"),
-            F.sum(F.when(~private, value)).alias("inflow"),
-            F.count_if(~private).alias("documents"),
-        )
-        plain = (1 - damping + damping * F.col("inflow")) / documents
-        stretched = value + (plain - value) * 2 / (2 - damping)
-        residual = F.abs(F.col("plain") - earlier) / (1 - damping)
-        # Either term bounds the relative error of the plain step's result.
-        slack = damping * F.max(residual)
-        bound = F.least(F.max(residual * documents), F.when(F.min("plain") > slack, slack / (F.min("plain") - slack)))
-
-        start = 1 / F.col("count")
+        people = max(network.authors.metrics["people"], 1)
+        start = (1 - damping) / F.col("count") + damping * people / max(network.authorships, 1)
         state = network.authors.read(network.session).select("person", start.alias("value"), start.alias("earlier"))
         weights, saved = _chebyshev_weights(damping), None
         while saved is None or (saved.metrics["error"] or 0) > tolerance:
             for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-                state = network.step(state, F.lit(True), *sent).agg(*received)
-                accelerated = earlier + weight * (stretched - earlier)
-                state = state.select("person", documents, plain.alias("plain"), accelerated.alias("value"), value.alias("earlier"))
-            previous, saved = saved, ScratchTable(state, error=bound, authors=F.count("*"))
+                state = _rank_step(network, state, damping, weight)
+            previous, saved = saved, ScratchTable(state, error=_error_bound(damping))
             state = saved.rows
             if previous:
                 previous.discard()
 
-    score = F.col("plain") * documents / max(saved.metrics["authors"], 1)
-    return saved.read(metadata.sparkSession).join(network.authors.rows, "person").select("author", documents, score.alias("score"))
+    named = saved.read(metadata.sparkSession).join(network.authors.rows, "person")
+    return named.select("author", "documents", (F.col("plain") * F.col("documents") / people).alias("score"))
 
 
 def collaboration_distance(metadata: DataFrame, names: DataFrame) -> DataFrame:
@@ -150,9 +160,8 @@ def collaboration_distance(metadata: DataFrame, names: DataFrame) -> DataFrame:
     with _Network(metadata) as network:
         authors, private = network.authors.rows, network.is_private()
         selected = authors.join(names, F.col("author") == F.col("entry"), "left_semi")
-        saved = ScratchTable(
-            selected.select("person", F.lit(0).alias("distance"), F.col("author").alias("nearest")), reach=F.max(distance)
-        )
+        start = selected.select("person", F.lit(0).alias("distance"), F.col("author").alias("nearest"))
+        saved = ScratchTable(start, reach=F.max(distance))
         sent = (F.min(distance).alias("distance"), F.min(nearest).alias("nearest"))
         received = (
             F.min(F.when(private, distance).otherwise(distance + 1)).alias("distance"),

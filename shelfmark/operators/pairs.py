@@ -5,21 +5,23 @@ is added afterwards by looking them up. This is the prefix filter of set-similar
 Kaushik, 2006) with the documents ordered by size.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.operators.joins import Salting, on_all_tasks, salted_join
+from shelfmark.operators.joins import Salting, salted_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
+from shelfmark.session import concurrently, full_width
 
 
 def _tiles(members: DataFrame, width: int) -> DataFrame:
     """Cut wide documents into blocks, and meet each block's ``openers`` with every block of ``partners``."""
     blocks = F.ceil(F.col("size") / width).cast("int")
-    placed = members.select("dkey", "member", blocks.alias("blocks"), F.pmod(F.hash("member.id"), blocks).alias("block"))
+    placed = members.withColumns({"blocks": blocks, "block": F.pmod(F.hash("member.id"), blocks)})
     partners = placed.groupBy("dkey", "block").agg(F.collect_list("member").alias("partners"))
     openers = (
         placed.where("member.open")
@@ -27,8 +29,10 @@ def _tiles(members: DataFrame, width: int) -> DataFrame:
         .agg(F.collect_list("member").alias("openers"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
+    # Tiles are small but much work. Left to itself, adaptive execution would merge them into a few tasks.
     tiles = openers.join(partners, ["dkey", "block"])
-    return on_all_tasks(tiles, "dkey", "own_block", "block").select("openers", "partners")
+    tiles = tiles.repartition(full_width(members.sparkSession), "dkey", "own_block", "block")
+    return tiles.select("openers", "partners")
 
 
 def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> DataFrame:
@@ -89,15 +93,19 @@ class JournalPairs(NamedTuple):
     """Which targets each owner shares a document with.
 
     ``listed`` has the owner, the target, their shared ``documents`` and whether the target is ``in_deferred``, the
-    document that the owner deferred. ``deferred`` has the owner and that ``dkey``, or is None if no document is wide.
-    A target of the deferred document that isn't listed shares exactly that one document with the owner.
+    document that the owner deferred. ``deferred`` has the owner and that ``dkey``, and ``wide_targets`` the targets
+    of all wide documents; both are None if there is no wide document. A target of the deferred document that isn't
+    listed shares exactly that one document with the owner.
     """
 
     listed: DataFrame
-    deferred: DataFrame | None
+    deferred: DataFrame | None = None
+    wide_targets: DataFrame | None = None
 
 
-def journal_pairs(journals: DataFrame, others: DataFrame, owner: str, target: str, by_document: Salting) -> JournalPairs:
+def journal_pairs(
+    journals: DataFrame, others: DataFrame, owner: str, target: str, by_document: Salting
+) -> JournalPairs:
     """Pair the journals of each document with its authors or phrases.
 
     ``journals`` and ``others`` are distinct rows of ``dkey`` and one of ``owner`` and ``target``, and ``by_document``
@@ -110,11 +118,12 @@ def journal_pairs(journals: DataFrame, others: DataFrame, owner: str, target: st
     limit = settings.FAN_OUT.of(journals.sparkSession)
     wide = journals.groupBy("dkey").count().where(F.col("count") > limit).select("dkey")
     if wide.isEmpty():
-        return JournalPairs(multiplied(journals, others).withColumn("in_deferred", F.lit(False)), None)
+        return JournalPairs(multiplied(journals, others).withColumn("in_deferred", F.lit(False)))
 
     wide = stash(wide)
     owners, targets = (journals, others) if owner == "journal" else (others, journals)
-    wide_owners, wide_targets = (stash(by_document.join(side, wide, "left_semi")) for side in (owners, targets))
+    wide_sides = [partial(stash, by_document.join(side, wide, "left_semi")) for side in (owners, targets)]
+    wide_owners, wide_targets = concurrently(journals.sparkSession, *wide_sides)
     sized = salted_join(wide_owners, wide_targets.groupBy("dkey").count(), "dkey")
     deferred = stash(sized.groupBy(owner).agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
 
@@ -124,5 +133,5 @@ def journal_pairs(journals: DataFrame, others: DataFrame, owner: str, target: st
     listed = salted_join(listed, deferred, owner, "left")
     looked_up = listed.where(F.isnotnull("dkey")).join(found, ["dkey", target], "left")
     listed = looked_up.unionByName(listed.where(F.isnull("dkey")), allowMissingColumns=True).fillna(False)
-    documents = F.col("documents") + F.col("in_deferred").cast("int")
-    return JournalPairs(listed.select(owner, target, documents.alias("documents"), "in_deferred"), deferred)
+    listed = listed.withColumn("documents", F.col("documents") + F.col("in_deferred").cast("int"))
+    return JournalPairs(listed.select(owner, target, "documents", "in_deferred"), deferred, wide_targets)

@@ -54,16 +54,15 @@ def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int
 
     A phrase's ``weight`` is the journal's ``documents`` that hold it, times the log of how rare it is among journals.
     """
-    phrases = document_phrases(keywords)
     by_document = Salting.measure(keywords, "dkey")
-    pairs = journal_pairs(document_journals(metadata), phrases, "journal", "phrase", by_document)
+    pairs = journal_pairs(document_journals(metadata), document_phrases(keywords), "journal", "phrase", by_document)
     listed = stash(pairs.listed)
 
     candidates = listed.drop("in_deferred")
     holders = listed.where(~F.col("in_deferred")).select("phrase", F.lit(1).alias("count"))
     journals = listed.select("journal")
     if pairs.deferred is not None:
-        implied = stash(by_document.join(phrases, pairs.deferred.groupBy("dkey").count()))
+        implied = salted_join(pairs.wide_targets, pairs.deferred.groupBy("dkey").count(), "dkey")
         holders = holders.union(implied.select("phrase", "count"))
         journals = journals.union(pairs.deferred.select("journal"))
     spread = holders.groupBy("phrase").agg(F.sum("count").alias("journals"))
@@ -86,4 +85,5 @@ def keyword_cooccurrence(keywords: DataFrame, min_documents: int = 3) -> DataFra
     phrases = stash(document_phrases(keywords))
     all_documents = phrases.agg(F.count_distinct("dkey")).scalar()
     lift = ratio(F.col("documents").cast("double") * all_documents, F.expr("double(documents_a) * documents_b"))
-    return frequent_pairs(phrases, "phrase", min_documents).select("phrase_a", "phrase_b", "documents", lift.alias("lift"))
+    pairs = frequent_pairs(phrases, "phrase", min_documents)
+    return pairs.select("phrase_a", "phrase_b", "documents", lift.alias("lift"))

@@ -37,4 +37,5 @@ def record_search(records: DataFrame, terms: DataFrame) -> DataFrame:
     all_text = F.concat_ws("\n", *(f"{name}_lwr" for name in TEXT_COLUMNS))
     flags = {f"in_{name}": F.coalesce(F.contains(f"{name}_lwr", "entry"), F.lit(False)) for name in TEXT_COLUMNS}
     hits = with_contained_entry(lowered, all_text, _in_lower_case(terms)).withColumns(flags)
-    return hits.where(any_of(map(F.col, flags))).select(F.col("entry").alias("term"), *RECORD_COLUMNS, *flags).distinct()
+    hits = hits.where(any_of(map(F.col, flags)))
+    return hits.select(F.col("entry").alias("term"), *RECORD_COLUMNS, *flags).distinct()

@@ -67,7 +67,8 @@ def roll_recent_over(
         added = before.limit(0)
         if lacking:
             added = cleaning.recent_metadata(metadata, lacking[-1], lacking[-1] - lacking[0]).where(year.isin(lacking))
-            added = cleaning.lowercase_columns(added, [name for name in TEXT_COLUMNS if f"{name}_lwr" in before.columns])
+            lowered = [name for name in TEXT_COLUMNS if f"{name}_lwr" in before.columns]
+            added = cleaning.lowercase_columns(added, lowered)
         after = table.replace_where(year.isin(outdated), added)
     removed = before.where(year.isin(outdated)).withColumn("change", F.lit("removed"))
     return removed.union(after.withColumn("change", F.when(year.isin(lacking), "added").otherwise("kept")))
@@ -97,6 +98,8 @@ def store_validated(keywords: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the sound keyword rows and the flagged ones apart, and return the flagged ones."""
     sound, flagged = keyword_quality.validate(keywords)
     _, quarantine = concurrently(
-        warehouse.spark, lambda: warehouse[SOUND_TABLE].replace(sound), lambda: warehouse[FLAGGED_TABLE].replace(flagged)
+        warehouse.spark,
+        lambda: warehouse[SOUND_TABLE].replace(sound),
+        lambda: warehouse[FLAGGED_TABLE].replace(flagged),
     )
     return quarantine

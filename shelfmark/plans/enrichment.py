@@ -13,7 +13,9 @@ from shelfmark.session import concurrently
 log = logging.getLogger(__name__)
 
 
-def _store(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str) -> DataFrame:
+def _store(
+    predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str
+) -> DataFrame:
     """Store ``<name>_predictions`` for all documents, ``_suggestions`` for the unlabelled ones and ``_evaluation``."""
     stored = warehouse[f"{name}_predictions"].replace(predictions)
     suggestions = stored.where(F.col("role") == "unlabelled").select("dkey", F.col("predicted").alias(name))

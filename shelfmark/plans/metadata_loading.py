@@ -129,4 +129,5 @@ def archive_load_report(spark: SparkSession, output_folder: str) -> DataFrame:
     loaded = warehouse[LOADED_TABLE].read().groupBy("file_name")
     loaded = loaded.agg(F.count("*").alias("records"), F.count_distinct("dkey").alias("documents"))
     rejected = warehouse[LOADED_QUARANTINE_TABLE].read().groupBy("file_name").agg(F.count("line_no").alias("rejected"))
-    return warehouse[LEDGER_TABLE].read().join(loaded, "file_name", "left").join(rejected, "file_name", "left").fillna(0)
+    finished = warehouse[LEDGER_TABLE].read()
+    return finished.join(loaded, "file_name", "left").join(rejected, "file_name", "left").fillna(0)

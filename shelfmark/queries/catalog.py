@@ -29,7 +29,9 @@ def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-QUERIES = queries_in(tables, deliveries, publications, journals, authors, metadata_quality, keywords, phrases, estimates)
+QUERIES = queries_in(
+    tables, deliveries, publications, journals, authors, metadata_quality, keywords, phrases, estimates
+)
 
 
 def sql_definition(name: str) -> str | None:

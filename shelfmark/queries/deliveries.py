@@ -17,7 +17,8 @@ DUMP_FILE_AUDIT_SQL = r"""
 WITH lines AS (
     SELECT 'metadata' AS kind, * FROM meta_dump_lines UNION ALL SELECT 'keywords', * FROM keyword_dump_lines
 ), started AS (
-    SELECT *, min(line_no) FILTER (WHERE starts_with(line_text, 'COPY')) OVER (PARTITION BY kind, file_name) AS copy_line
+    SELECT *, min(line_no) FILTER (WHERE starts_with(line_text, 'COPY'))
+        OVER (PARTITION BY kind, file_name) AS copy_line
     FROM lines
 ), ended AS (
     SELECT *, min(line_no) FILTER (WHERE line_text = '\.' AND line_no > copy_line)

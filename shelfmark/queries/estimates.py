@@ -11,8 +11,12 @@ from shelfmark.sources.collection import Collection
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct keys, DOIs, titles, journals and phrases the collection holds."""
     collection = Collection(spark, data_dir)
-    metadata = estimates.approx_distinct_values(collection.metadata, "pub_metadata", ["dkey", "doi", "title", "journal"])
-    keywords = estimates.approx_distinct_values(collection.keywords, "pub_keywords", ["dkey", "keywords", "keywords_lc"])
+    metadata = estimates.approx_distinct_values(
+        collection.metadata, "pub_metadata", ["dkey", "doi", "title", "journal"]
+    )
+    keywords = estimates.approx_distinct_values(
+        collection.keywords, "pub_keywords", ["dkey", "keywords", "keywords_lc"]
+    )
     return metadata.union(keywords)
 
 

@@ -39,7 +39,9 @@ def top_documents_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_statistics.top_documents_by_score(Collection(spark, data_dir).keywords)
 
 
-SCORE_RANGE_SQL = f"SELECT min(min_score) AS min_score, max(max_score) AS max_score FROM ({DOCUMENT_KEYWORD_PROFILE_SQL})"
+SCORE_RANGE_SQL = f"""
+SELECT min(min_score) AS min_score, max(max_score) AS max_score FROM ({DOCUMENT_KEYWORD_PROFILE_SQL})
+"""
 
 
 def score_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,7 +186,9 @@ def invalid_date_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_quality.invalid_date_rate(clean_metadata(Collection(spark, data_dir).metadata))
 
 
-INVALID_DATE_VALUES_SQL = f"SELECT year, pub_date, count(title) AS frequency FROM {CLEAN} WHERE year IS NULL GROUP BY ALL"
+INVALID_DATE_VALUES_SQL = f"""
+SELECT year, pub_date, count(title) AS frequency FROM {CLEAN} WHERE year IS NULL GROUP BY ALL
+"""
 
 
 def invalid_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +259,9 @@ def _label_sql(column: str) -> str:
 
 
 _LABELLED_COLUMNS = ("title", "journal", "author")
-LABEL_ENCODINGS_SQL = f"SELECT title, journal, author, {', '.join(map(_label_sql, _LABELLED_COLUMNS))} FROM pub_metadata"
+LABEL_ENCODINGS_SQL = f"""
+SELECT title, journal, author, {', '.join(map(_label_sql, _LABELLED_COLUMNS))} FROM pub_metadata
+"""
 
 
 def label_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

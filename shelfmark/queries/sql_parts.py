@@ -16,7 +16,9 @@ DOCUMENT_AUTHORS = f"""(
     SELECT DISTINCT dkey, author FROM (SELECT dkey, trim(piece, ' ') AS author FROM {PIECES})
     WHERE dkey {KNOWN} AND author {KNOWN} AND author NOT IN ('...', '&NA')
 )"""
-DOCUMENT_PHRASES = f"(SELECT DISTINCT dkey, keywords_lc AS phrase FROM pub_keywords WHERE dkey {KNOWN} AND keywords_lc {KNOWN})"
+DOCUMENT_PHRASES = f"""(
+    SELECT DISTINCT dkey, keywords_lc AS phrase FROM pub_keywords WHERE dkey {KNOWN} AND keywords_lc {KNOWN}
+)"""
 DOCUMENT_JOURNALS = f"(SELECT DISTINCT dkey, journal FROM pub_metadata WHERE dkey {KNOWN} AND journal {KNOWN})"
 DOCUMENT_YEARS = f"(SELECT dkey, min(year) AS year FROM {CLEAN} WHERE year BETWEEN 1600 AND 2023 GROUP BY dkey)"
 
@@ -43,7 +45,8 @@ def rounded_percent(part: str, whole: str) -> str:
 
 def lower(text: str) -> str:
     """Full Unicode lower case. DuckDB maps single characters only, which misses the dotted I and the final sigma."""
-    final_sigma = rf"regexp_replace({text}, '([\p{{Lu}}\p{{Ll}}]\pM*)Σ(\pM*(?:[^\p{{Lu}}\p{{Ll}}\pM]|$))', '\1ς\2', 'g')"
+    ends_word = r"([\p{Lu}\p{Ll}]\pM*)Σ(\pM*(?:[^\p{Lu}\p{Ll}\pM]|$))"
+    final_sigma = rf"regexp_replace({text}, '{ends_word}', '\1ς\2', 'g')"
     return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
 
 
@@ -58,14 +61,15 @@ def dump_value(raw: str, kind: object) -> str:
     if isinstance(kind, DateType):
         written = f"regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {raw} >= '0001'"
     elif isinstance(kind, DoubleType):
-        written = rf"regexp_full_match({raw}, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?') AND isfinite(try_cast({raw} AS DOUBLE))"
+        written = rf"regexp_full_match({raw}, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')"
+        written += f" AND isfinite(try_cast({raw} AS DOUBLE))"
     else:
         written = f"regexp_full_match({raw}, '-?[0-9]+')"
     return f"CASE WHEN {written} THEN try_cast({raw} AS {kind.simpleString()}) END"
 
 
 def judged_fields(source: str, schema: StructType) -> str:
-    """The rows of ``source``, whose list ``fields`` is converted, with the ``reason`` and ``column_name`` of rejects."""
+    """``source`` with its list of ``fields`` converted, and the ``reason`` and ``column_name`` of rejects."""
     raw = {column.name: f"fields[{place}]" for place, column in enumerate(schema, 1)}
     values = ", ".join(f"{dump_value(raw[column.name], column.dataType)} AS {column.name}" for column in schema)
     failures = " ".join(rf"WHEN {name} IS NULL AND {field} != '\N' THEN '{name}'" for name, field in raw.items())

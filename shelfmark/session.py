@@ -26,6 +26,11 @@ def build_session(master: str | None = None, config: Mapping[str, Any] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy, and doesn't grow with the number of input files."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def sibling_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the same settings but for ``overrides``. ``spark`` is left as it is."""
     sibling = spark.newSession()

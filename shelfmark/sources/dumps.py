@@ -67,7 +67,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> Parsed:
     if len(schema) < 2:
         raise ValueError("Records of a single column have no tab and can't be told from the dump's SQL.")
     split = _computed_once([f"split({half_decoded('line_text')}, chr(9)) AS _fields"])
-    rows = lines.where("contains(line_text, chr(9))").selectExpr("*", split).withColumn("field_count", F.size("_fields"))
+    rows = lines.where("contains(line_text, chr(9))").selectExpr("*", split)
+    rows = rows.withColumn("field_count", F.size("_fields"))
     fields = [f"get(_fields, {position})" for position in range(len(schema))]
     return convert_fields(rows, schema, fields, f"field_count != {len(schema)}", "field_count")
 

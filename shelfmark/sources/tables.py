@@ -24,6 +24,7 @@ _BUCKET = "key_bucket"
 _BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
+_FEW_BUCKETS = 64
 
 _Filter = Callable[[DataFrame], DataFrame]
 
@@ -97,11 +98,10 @@ class Table:
         if key is None:
             raise ValueError(f"{self.path} is not laid out for lookup.")
         buckets = [row[0] for row in keys.select(version.layout.bucket_of("entry")).distinct().collect()]
-        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
-        listed_files = [path for path in version.paths if wanted.intersection(path.split("/"))]
-        folders = [f"{path}/{bucket}" for path in version.paths if "/" not in path for bucket in sorted(wanted)]
-        present = [folder for folder in folders if files.exists(self.spark, f"{self.path}/data/{folder}")]
-        return equal_to_any(self._rows(replace(version, paths=listed_files + present)), key, keys)
+        if len(buckets) <= _FEW_BUCKETS:
+            version = replace(version, paths=self._paths_in(version, {f"{_BUCKET}={bucket}" for bucket in buckets}))
+        rows = self._scan(version).where(F.col(_BUCKET).isin(buckets))
+        return equal_to_any(rows.select(*self._columns(version)), key, keys)
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
@@ -125,7 +125,8 @@ class Table:
     ) -> DataFrame:
         """Replace all stored rows of some keys by ``rows``, and return the table as read back.
 
-        The keys are those of ``rows``, unless ``keys`` names them. An existing table takes only the options of ``layout``.
+        The keys are those of ``rows``, unless ``keys`` names them. A table that exists already keeps its folders
+        and takes only the options of ``layout``.
         """
         before = self.current()
         if before is None:
@@ -157,6 +158,12 @@ class Table:
     def _columns(version: Version) -> list[str]:
         return [column["name"] for column in version.schema["fields"]]
 
+    def _paths_in(self, version: Version, partitions: set[str]) -> list[str]:
+        """The version's paths within some partitions. Naming them spares Spark the listing of all the others."""
+        single_files = [path for path in version.paths if partitions.intersection(path.split("/"))]
+        folders = [f"{path}/{name}" for path in version.paths if "/" not in path for name in sorted(partitions)]
+        return single_files + [folder for folder in folders if files.exists(self.spark, f"{self.path}/data/{folder}")]
+
     def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema.add(_BUCKET, "integer") if version.layout.lookup_key else schema)

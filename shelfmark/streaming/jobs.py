@@ -101,7 +101,9 @@ def monitor_keyword_quality(keywords: DataFrame, warehouse: Warehouse, pace: Pac
     return start(days, "complete", table, lambda batch, _: table.replace(batch), pace)
 
 
-def match_documents(metadata: DataFrame, keywords: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
+def match_documents(
+    metadata: DataFrame, keywords: DataFrame, warehouse: Warehouse, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep a row for each document whose metadata and keywords have both arrived, with the days between the two.
 
     A join of the streams would have to remember every row. One aggregation over both remembers two dates per key,

@@ -96,7 +96,8 @@ def repaired(text: str | None) -> str | None:
     if text is None or text.isascii():
         return None
     try:
-        return b"".join(letter.encode("latin-1" if "\x80" <= letter <= "\x9f" else "cp1252") for letter in text).decode()
+        original = [letter.encode("latin-1" if "\x80" <= letter <= "\x9f" else "cp1252") for letter in text]
+        return b"".join(original).decode()
     except UnicodeError:
         return None
 

@@ -153,7 +153,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             row |= {f"{prefix}doi": text([doi]), f"{prefix}title": text(TITLES)}
             row |= {f"{prefix}pub_date": text(DATES), f"{prefix}author": text([";".join(names)])}
         row |= {"doi_flag": text(["doc"]), "isbn": text(["9780000000002"]), "journal": text(JOURNALS)}
-        return row | {"doc_size": pick([None, -1, 0, 999]), "insert_date": pick(days), "multi_row_flag": text(["multi-row"])}
+        return row | {
+            "doc_size": pick([None, -1, 0, 999]), "insert_date": pick(days), "multi_row_flag": text(["multi-row"])
+        }
 
     def keyword_row() -> tuple:
         phrase = pick([f"Phrase {pick(range(60))}", f"phrase {pick(range(12))}", pick(TITLES[:-1])])
@@ -210,7 +212,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "source_labels": [(key(number), pick(["article", "chapter"])) for number in range(0, 140, 2)],
         "watch_list": [
             *(("journal", name) for name in ("ATLAS", "ATLAS", "ATLAS. SERIES", "NUMÉRIQUE", "GROSSE", "Atlas", "%")),
-            *(("author", name) for name in ("Ada Quill", "Ada Quill", "Quill", "Ben Rook", "Solo;Solo", "Cy Absent", "")),
+            *(("author", name) for name in ("Ada Quill", "Ada Quill", "Quill", "Ben Rook")),
+            *(("author", name) for name in ("Solo;Solo", "Cy Absent", "")),
             *(("term", term) for term in ("PHRASE 3", "phrase 3", "50%", "x_y.*", "ΟΔΟΣ", "NEEDLE", "quill", "e\na")),
             *(("dkey", value) for value in (key(0), key(0), key(5), key(1).upper(), "", "absent")),
         ],

@@ -49,7 +49,8 @@ def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
 def test_lines_do_not_depend_on_where_blocks_end(size):
     content = "é\n\n漢\r\nlast".encode()
     blocks = (content[start : start + size] for start in range(0, len(content), size))
-    assert [line for lines in unpacking.split_lines(blocks) for line in lines.to_pylist()] == ["é", "", "漢\r", "last"]
+    lines = [line for found in unpacking.split_lines(blocks) for line in found.to_pylist()]
+    assert lines == ["é", "", "漢\r", "last"]
 
 
 def test_lines_are_numbered_per_dump_and_none_leaves_a_broken_archive(spark, tmp_path):

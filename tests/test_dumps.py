@@ -53,7 +53,9 @@ def test_every_short_run_of_backslashes_and_letters_is_read_left_to_right(spark)
 
 def test_only_strictly_written_numbers_and_dates_convert(spark):
     edges = ["-0", "007", "2147483647", "2147483648", "-2147483648", "1.", ".5", "1E+3", "1e", "1d", "0x1", "Infinity"]
-    edges += ["1e-999", "2024-02-29", "2024-2-9", "1582-10-10", "9999-12-31", "2024-02-29 ", "2024-02-29T00", "\\N", "\\n"]
+    edges += [
+        "1e-999", "2024-02-29", "2024-2-9", "1582-10-10", "9999-12-31", "2024-02-29 ", "2024-02-29T00", "\\N", "\\n"
+    ]
     edges += [f"2023-{month:02}-{day:02}" for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
     sound = ["k", "a", "a", "1", "0.5", "1", "2022-01-01"]
     lines = ["\t".join([*sound[:at], raw, *sound[at + 1 :]]) for raw in JUNK_FIELDS + edges for at in range(3, 7)]

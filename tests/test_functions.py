@@ -44,7 +44,8 @@ def test_year_and_format_of_dates(evaluate):
         **dict.fromkeys(["/s2001", "May 2001", "２００１", "-200", "", None], (None, "other", "other", "other")),
     }
     label = dates.date_format_label
-    assert evaluate(expected, dates.extract_year("v"), label("v"), label("v", True), label("v", False, True)) == expected
+    labels = label("v"), label("v", catch_all=True), label("v", corrected=True)
+    assert evaluate(expected, dates.extract_year("v"), *labels) == expected
 
 
 def test_year_after_white_space_is_optional(evaluate):
@@ -104,7 +105,8 @@ def test_patterns_and_aliases(evaluate):
     expected[None] = (None, None, None)
     patterns = ["%ATLAS%", "x_"]
     recoded = text.recode("v", {"Atlas B": "Atlas", "Atlas": "A"})
-    assert evaluate(expected, text.like_any("v", patterns), text.like_any("v", patterns, upper=True), recoded) == expected
+    matches = text.like_any("v", patterns), text.like_any("v", patterns, upper=True)
+    assert evaluate(expected, *matches, recoded) == expected
 
 
 @contextmanager
@@ -125,7 +127,9 @@ def test_case_mapping_ignores_the_locale(spark, evaluate):
 
 
 def test_stripping_and_folding(evaluate):
-    expected = {" \tRevue  Numérique ²\n": ("Revue  Numérique ²", "revuenumerique²"), "_?": ("_?", ""), None: (None, None)}
+    expected = {
+        " \tRevue  Numérique ²\n": ("Revue  Numérique ²", "revuenumerique²"), "_?": ("_?", ""), None: (None, None)
+    }
     assert evaluate(expected, text.strip_white_space("v"), plain_form("v")) == expected
 
 
@@ -152,4 +156,5 @@ def test_repair_agrees_with_python_codecs(evaluate):
 
 def test_exact_ties_go_to_the_even_digit(evaluate):
     expected = {25: (0.12, None), 27: (0.14, None), 109: (0.54, None), 201: (1.0, None)}
-    assert evaluate(expected, ratios.percent("v", F.lit(20_000), 2), ratios.ratio("v", F.lit(0)), kind="int") == expected
+    shares = ratios.percent("v", F.lit(20_000), 2), ratios.ratio("v", F.lit(0))
+    assert evaluate(expected, *shares, kind="int") == expected

@@ -18,7 +18,9 @@ def test_spelling_groups(spark, data_dir):
     counts = Counter(row["journal"] for row in table_rows(data_dir, "pub_metadata") if row["journal"] not in MISSING)
     groups = defaultdict(list)
     for name in counts:
-        kept = [letter for letter in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(letter)[0] in "LN"]
+        kept = [
+            letter for letter in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(letter)[0] in "LN"
+        ]
         groups["".join(kept) or (name,)].append(name)
     expected = [
         (name, counts[name], min(group, key=lambda other: (-counts[other], other)), sum(map(counts.get, group)))

@@ -1,6 +1,7 @@
 """The models, judged on held-out documents and on small made-up collections."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from shelfmark.learning import classification, dating, topics
 from shelfmark.learning.people import disambiguate_authors
 from shelfmark.queries import authors, estimates
 from shelfmark.schemas import SOURCE_LABELS
+from shelfmark.sources.collection import Collection
 from tests import brute_force
 from tests.building import frame, key, keyword_frame, metadata_frame
 from tests.comparing import assert_rows, table_rows
@@ -81,7 +83,8 @@ def test_years_beat_the_baseline(spark, sample_dir, warehouse):
     ],
 )
 def test_neither_held_out_labels_nor_the_strategy_influence_predictions(spark, awkward_dir, request, predict, changes):
-    rows, keywords = table_rows(awkward_dir, "pub_metadata"), keyword_frame(spark, table_rows(awkward_dir, "pub_keywords"))
+    rows = table_rows(awkward_dir, "pub_metadata")
+    keywords = keyword_frame(spark, table_rows(awkward_dir, "pub_keywords"))
     before = predict(metadata_frame(spark, rows), keywords).select("dkey", "predicted").collect()
     request.getfixturevalue("large_scale")
     changed = [row | changes if is_held_out(row["dkey"]) else row for row in reversed(rows)]
@@ -134,7 +137,12 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark, any_scale):
     chemistry, history = [f"chemistry {n}" for n in range(4)], [f"history {n}" for n in (0, 1, 2, 3, 9)]
     assert_rows(
         [(name, sorted(documents)) for (_, name), documents in people.items()],
-        [("Zoë Marsh", chemistry), ("Zoë Marsh", history), ("Ben Rook", [*chemistry, "other 0"]), ("Zack Marsh", ["other 0"])],
+        [
+            ("Zoë Marsh", chemistry),
+            ("Zoë Marsh", history),
+            ("Ben Rook", [*chemistry, "other 0"]),
+            ("Zack Marsh", ["other 0"]),
+        ],
     )
 
 
@@ -143,3 +151,19 @@ def test_every_author_of_every_document_gets_a_person(spark, data_dir):
     teams = brute_force.teams(table_rows(data_dir, "pub_metadata"))
     assert {row[:2] for row in rows} == {(dkey, author) for dkey, team in teams.items() for author in team}
     assert all(row.person_id and row.person_name is not None for row in rows)
+
+
+def test_names_cut_down_to_an_initial_find_their_person_again(spark, sample_dir):
+    metadata = table_rows(sample_dir, "pub_metadata")
+    kept = Counter(name for dkey, team in brute_force.teams(metadata).items() if not is_held_out(dkey) for name in team)
+    hidden = {}
+    for row in metadata:
+        if is_held_out(row["dkey"]) and row["dkey"] not in brute_force.MISSING:
+            for name in brute_force.author_names(row["author"]):
+                if kept[name] and re.fullmatch("[A-Z][a-z]+ [A-Z][a-z]+", name):
+                    short = f"{name[0]}. {name.split()[1]}"
+                    row["author"], hidden[row["dkey"], short] = row["author"].replace(name, short), name
+
+    people = disambiguate_authors(metadata_frame(spark, metadata), Collection(spark, sample_dir).keywords).collect()
+    restored = [row.person_name.lower() == hidden[row[:2]].lower() for row in people if row[:2] in hidden]
+    assert len(restored) > 200 and statistics.fmean(restored) > 0.9

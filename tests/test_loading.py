@@ -35,7 +35,9 @@ def downloads(awkward_dir):
 
 def contents(downloads, suffix, schema):
     chosen = {name: content for name, content in downloads.items() if name.endswith(suffix)}
-    return {name: brute_force.parse_dump(brute_force.archived_lines(name, data), schema) for name, data in chosen.items()}
+    return {
+        name: brute_force.parse_dump(brute_force.archived_lines(name, data), schema) for name, data in chosen.items()
+    }
 
 
 def footers(rows):
@@ -66,7 +68,9 @@ def test_metadata_build_and_its_rerun(spark, downloads, warehouse, tmp_path):
 @pytest.mark.parametrize("stop", [metadata_loading.LOADED_TABLE, metadata_loading.LEDGER_TABLE])
 def test_a_stopped_load_goes_on_and_loads_nothing_twice(spark, downloads, warehouse, tmp_path, stop):
     def load(*batching):
-        return metadata_loading.load_new_archives(spark, write_files(tmp_path / "in", downloads), warehouse.folder, *batching)
+        return metadata_loading.load_new_archives(
+            spark, write_files(tmp_path / "in", downloads), warehouse.folder, *batching
+        )
 
     assert load(2, 1) == 2
     with stopped_at(stop):
@@ -116,7 +120,12 @@ def test_conversion_writes_bounded_gzip_chunks_and_reports_bad_files(spark, ware
     assert {footer.row_group(0).column(0).compression for footer in footers(chunks)} == {"GZIP"}
     assert_rows(
         warehouse[keyword_loading.DUMP_REPORT_TABLE].read(),
-        [("a.sql", "ok", 7, 1), ("bare.sql", "no_copy", 1, 0), ("none.sql", "no_records", 0, 1), ("zero.sql", "no_copy", 0, 0)],
+        [
+            ("a.sql", "ok", 7, 1),
+            ("bare.sql", "no_copy", 1, 0),
+            ("none.sql", "no_records", 0, 1),
+            ("zero.sql", "no_copy", 0, 0),
+        ],
     )
     assert "none.sql: no_records" in caplog.text
 
@@ -183,7 +192,9 @@ def test_updates_of_the_recent_table_equal_a_rebuild_and_can_be_repeated(spark,
         derived_tables.add_lowercase_columns(warehouse)
         changes = derived_tables.roll_recent_over(metadata, warehouse, 2024)
         assert {row.change for row in changes.collect()} == expected_changes
-        assert_rows(warehouse[RECENT_TABLE].read(), cleaning.lowercase_columns(cleaning.recent_metadata(metadata, 2024)))
+        assert_rows(
+            warehouse[RECENT_TABLE].read(), cleaning.lowercase_columns(cleaning.recent_metadata(metadata, 2024))
+        )
 
 
 def test_sound_and_flagged_rows_add_up_to_the_input(spark, awkward_dir, warehouse):

@@ -49,7 +49,9 @@ def test_doi_clusters(spark, network_dir):
     groups = defaultdict(set)
     for row in table_rows(network_dir, "pub_metadata"):
         if row["dkey"] not in brute_force.MISSING:
-            dois = [(row[name] or "").strip(" ").lower().removeprefix("doi:") for name in ("doi", "doc_doi", "meta_doi")]
+            dois = [
+                (row[name] or "").strip(" ").lower().removeprefix("doi:") for name in ("doi", "doc_doi", "meta_doi")
+            ]
             for link in [(row["dkey"],), *(doi for doi in dois if doi.startswith("10."))]:
                 groups[link].add(row["dkey"])
     assert_rows(metadata_quality.doi_duplicate_clusters(spark, network_dir), brute_force.components(groups.values()))

@@ -48,7 +48,9 @@ def test_rows_for_inspection_are_real_rows_with_a_placeholder_journal(spark, dat
 
 
 def test_capitals_are_inconsistent_unless_case_is_folded(spark):
-    keywords = keyword_frame(spark, [(key(1), "Red", "red"), (key(1), "red", "blue"), ("short", None), (None, "a", "b")])
+    keywords = keyword_frame(
+        spark, [(key(1), "Red", "red"), (key(1), "red", "blue"), ("short", None), (None, "a", "b")]
+    )
     assert_rows(keyword_quality.keyword_inconsistency(keywords), [(3, 100.0)])
     assert_rows(keyword_quality.keyword_inconsistency(keywords, fold_case=True), [(2, 200 / 3)])
 
@@ -70,14 +72,17 @@ def test_strict_counts_drop_doubtful_lists(spark):
 
 
 def test_copies_of_one_long_list_take_one_place_among_the_most_authored(spark):
-    rows = [{"dkey": "big", "author": ";" * 50}] * 40 + [{"dkey": f"k{size}", "author": ";" * size} for size in range(9)]
+    rows = [{"dkey": "big", "author": ";" * 50}] * 40
+    rows += [{"dkey": f"k{size}", "author": ";" * size} for size in range(9)]
     leaders = publications.most_authored(metadata_frame(spark, rows), 3).collect()
     assert [(row.dkey, row.author_count) for row in leaders] == [("big", 51), ("k8", 9), ("k7", 8)]
 
 
 def test_hand_typed_lists_drive_the_comparison(spark):
     clean = metadata_frame(spark, [{"journal": journal, "title": ""} for journal in ("Atlas", "Atlas. B", "Other")])
-    own = coverage.merge_journal_aliases(coverage.journal_coverage(clean, entries(spark, ["ATLAS"])), {"Atlas. B": "Atlas"})
+    own = coverage.merge_journal_aliases(
+        coverage.journal_coverage(clean, entries(spark, ["ATLAS"])), {"Atlas. B": "Atlas"}
+    )
     external = external_counts(spark, [("Atlas", "40"), ("Absent", None)], "journal")
     assert_rows(coverage.compare_journal_counts(own, external), [("Atlas", 2, 40), ("Absent", None, None)])
 

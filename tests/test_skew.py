@@ -63,7 +63,9 @@ def test_short_and_long_lists_match_alike(spark, any_scale):
 @pytest.mark.parametrize("min_documents", [1, 2, 4])
 def test_frequent_pairs_are_exact_with_many_wide_documents(spark, large_scale, min_documents):
     chance = random.Random(min_documents)
-    documents = [sorted(chance.sample("abcdefghijklmnopqrstuvwxyzé", chance.choice([1, 3, 6, 7, 20]))) for _ in range(16)]
+    documents = [
+        sorted(chance.sample("abcdefghijklmnopqrstuvwxyzé", chance.choice([1, 3, 6, 7, 20]))) for _ in range(16)
+    ]
     totals = Counter(item for items in documents for item in items)
     shared = Counter(pair for items in documents for pair in itertools.combinations(items, 2))
     rows = [(str(number), item) for number, items in enumerate(documents) for item in items]

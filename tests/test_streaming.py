@@ -87,7 +87,9 @@ def test_journal_summary(streamed, awkward_dir):
     for journal, rows in grouped(awkward_dir, "pub_metadata", "journal").items():
         years = {brute_force.year_of(row["pub_date"]) for row in rows} - {None}
         titled = sum(row["title"] is not None for row in rows)
-        expected.append((journal, titled, min(years, default=None), max(years, default=None), max(days(rows), default=None)))
+        expected.append(
+            (journal, titled, min(years, default=None), max(years, default=None), max(days(rows), default=None))
+        )
     assert_rows(streamed(jobs.maintain_journal_summary, jobs.JOURNAL_SUMMARY_TABLE, "pub_metadata"), expected)
 
 
