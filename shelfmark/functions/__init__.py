@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` by way of a generator, so that Spark doesn't inline it wherever it is used."""
+    return F.explode(F.array(value))

@@ -39,8 +39,12 @@ def windows_1252_bytes(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     printed, codes = "".join(_WINDOWS_1252_BYTES), "".join(_WINDOWS_1252_BYTES.values())
-    stands_for_bytes = ~is_ascii(text) & ~text.rlike(rf"[^\x00-\xff{printed}]")
-    return F.when(stands_for_bytes, F.encode(F.translate(text, printed, codes), "ISO-8859-1"))
+    latin_1 = (
+        F.when(is_ascii(text), None)
+        .when(text.rlike(r"^[\x00-\xff]*\z"), text)
+        .when(text.rlike(rf"^[\x00-\xff{printed}]*\z"), F.translate(text, printed, codes))
+    )
+    return F.encode(latin_1, "ISO-8859-1")
 
 
 def repaired_mojibake(text: ColumnOrName) -> Column:

@@ -41,13 +41,12 @@ def classify(documents: DataFrame, features: DataFrame) -> DataFrame:
     )
     training, by_feature = training_labels(documents), Salting.measure(features, "feature")
 
-    seen = salted_join(features, training, "dkey").groupBy("feature", "doubt", "label").count()
+    seen = salted_join(features, training, "dkey").groupBy("feature", F.col("label").alias("candidate")).count()
     rules = by_feature.join(seen, seen.groupBy("feature").agg(F.sum("count").alias("total")))
-    vote = F.pow(F.expr("count / (total + doubt)"), _SHARPNESS) / _VOTE_UNIT
     rules = rules.where(F.col("count") >= MIN_CONFIDENCE * F.col("total"))
-    rules = rules.select("feature", F.col("label").alias("candidate"), vote.cast("bigint").alias("vote"))
 
-    votes = by_feature.join(features, rules).groupBy("dkey", "candidate").agg(F.sum("vote").alias("count"))
+    vote = (F.pow(F.expr("count / (total + doubt)"), _SHARPNESS) / _VOTE_UNIT).cast("bigint")
+    votes = by_feature.join(features, rules).groupBy("dkey", "candidate").agg(F.sum(vote).alias("count"))
     winner = F.min(F.struct(-F.col("count"), "candidate"))["candidate"]
     commonest = training.groupBy(F.col("label").alias("candidate")).count().agg(winner).scalar()
     predictions = documents.join(votes.groupBy("dkey").agg(winner.alias("predicted")), "dkey", "left")

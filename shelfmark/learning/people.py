@@ -93,12 +93,21 @@ def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float)
     return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return salted_join(rows, repeated, key, "left_semi")
+
+
 def _mention_clues(mentions: DataFrame, document_clues: DataFrame) -> DataFrame:
-    """Each mention with the clues of its document, other than itself, combined with its name and its short name."""
-    clues = salted_join(mentions, document_clues, "dkey")
-    return clues.where(F.col("clue") != _clue("author", "short_name")).select(
+    """Each mention with the clues of its document, other than itself, combined with its name and its short name.
+
+    Most combinations occur only once. They can't connect anything and are left out.
+    """
+    clues = salted_join(_repeated(mentions, "short_name"), document_clues, "dkey", probe=mentions)
+    combined = clues.where(F.col("clue") != _clue("author", "short_name")).select(
         "mention", F.xxhash64("name", "clue").alias("name_clue"), F.xxhash64("short_name", "clue").alias("short_clue")
     )
+    return _repeated(stash(combined), "short_clue")
 
 
 def _careers(mentions: DataFrame) -> DataFrame:

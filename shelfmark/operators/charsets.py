@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfmark.functions import computed_once
 from shelfmark.functions.encodings import REPLACEMENT_CHARACTER, is_ascii, windows_1252_bytes
 from shelfmark.functions.ratios import share_of_total
 from shelfmark.schemas import TEXT_COLUMNS
@@ -81,7 +82,7 @@ def guess_charsets(metadata: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -
     value, source = F.col("value"), F.col("source")
     values = metadata.unpivot("dkey", list(columns), "column_name", "value").where(value != "")
     recovered = F.when(F.is_valid_utf8(value), windows_1252_bytes(value)).otherwise(value.cast("binary"))
-    values = values.withColumn("source", recovered)
+    values = values.withColumn("source", computed_once(recovered))
     code_page = _likeliest_code_page(F.when(~F.is_valid_utf8(source.cast("string")), source))
     charset = (
         F.when(source.isNotNull(), F.coalesce(code_page, F.lit("utf-8")))

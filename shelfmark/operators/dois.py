@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions import ColumnOrName
 from shelfmark.functions.missing import is_known
 from shelfmark.functions.text import lower_case
 from shelfmark.operators.components import connected_components
@@ -11,13 +10,14 @@ from shelfmark.operators.components import connected_components
 DOI_COLUMNS = ("doi", "doc_doi", "meta_doi")
 
 
-def normalized_doi(doi: ColumnOrName) -> Column:
-    """A DOI trimmed of spaces, in lower case and without a leading ``doi:``; null unless it starts with ``10.``."""
-    return F.nullif(F.regexp_extract(lower_case(F.trim(doi)), r"(?s)^(?:doi:)?(10\..*)", 1), F.lit(""))
+def _normalized(doi: str) -> Column:
+    """An array of the DOI trimmed, in lower case and without ``doi:``; empty unless it then starts with ``10.``."""
+    text = lower_case(F.trim(F.coalesce(doi, F.lit(""))))
+    return F.regexp_extract_all(text, F.lit(r"(?s)^(?:doi:)?(10\..*)"))
 
 
 def doi_duplicate_clusters(metadata: DataFrame) -> DataFrame:
     """Each document's cluster of documents connected by chains of shared DOIs, named after its smallest key."""
-    dois = F.array_compact(F.array_distinct(F.array(*map(normalized_doi, DOI_COLUMNS))))
+    dois = F.concat(*map(_normalized, DOI_COLUMNS))
     links = metadata.where(is_known("dkey")).select("dkey", F.explode_outer(dois).alias("doi"))
     return connected_components(links, "doi", "dkey", name="cluster")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions import computed_once
 from shelfmark.functions.encodings import encoding_label, repaired_mojibake
 from shelfmark.functions.ratios import share_of_total
 from shelfmark.schemas import TEXT_COLUMNS
@@ -38,7 +39,7 @@ def encoding_distribution(metadata: DataFrame, columns: Sequence[str] = TEXT_COL
 def mojibake_repairs(metadata: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """One row per repairable value: its ``dkey``, ``column_name``, ``original`` and ``repaired`` text."""
     values = metadata.unpivot("dkey", list(columns), "column_name", "original")
-    return values.withColumn("repaired", repaired_mojibake("original")).where(F.isnotnull("repaired"))
+    return values.withColumn("repaired", computed_once(repaired_mojibake("original"))).where(F.isnotnull("repaired"))
 
 
 def repair_mojibake(metadata: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:

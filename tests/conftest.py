@@ -28,6 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs are over before an optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": 3,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.log.level": "ERROR",
     }
