@@ -11,13 +11,13 @@ Mentions are never compared in pairs: they meet by grouping on a name and a clue
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark import settings
 from shelfmark.functions.encodings import repaired_mojibake
 from shelfmark.functions.folding import plain_form
 from shelfmark.functions.text import lower_case
 from shelfmark.operators.components import connected_components
 from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
 from shelfmark.operators.joins import Salting, salted_join
-from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
 
 # One piece of an author list may hold several names: "A and B", or "Family, A., Family, B.".
@@ -25,8 +25,9 @@ _BETWEEN_NAMES = r"\s+(?:and|&)\s+|(?<=\.),\s+"
 _NOT_PART_OF_A_NAME = r"(?i)^(?:(?:dr|prof|mr|mrs|ms)\.?\s+)+|,?\s+et\s+al\.?$"
 _FAMILY_FIRST = r"^([^,]+),\s*([^,]+)$"
 
-# A document is summarised by this many clues of each kind, however many authors and phrases it has.
-CLUES_PER_KIND = 5
+# A clue tells nothing if more than this share of all documents have it, unless those are still only a few.
+_COMMON_SHARE = 0.01
+_NEVER_COMMON = 50
 
 # Fewer connected documents than this aren't enough to claim a second person of the same name.
 CAREER_DOCUMENTS = 3
@@ -57,26 +58,45 @@ def _parsed_names(authors: DataFrame) -> DataFrame:
 
 
 def _clue(kind: str, value: Column | str) -> Column:
-    return F.xxhash64(F.lit(kind), value)
+    return F.xxhash64(F.lit(kind), value).alias("clue")
 
 
 def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFrame) -> DataFrame:
-    """A sketch of each document: its most telling phrases, and its co-authors and journals with the lowest hashes.
+    """All co-authors, journals and phrases of each document that are neither unique to it nor commonplace."""
+    clues = stash(
+        mentions.select("dkey", _clue("author", "short_name"))
+        .union(document_journals(metadata).select("dkey", _clue("journal", lower_case("journal"))))
+        .union(phrase_rows(keywords).select("dkey", _clue("phrase", "phrase")))
+        .distinct()
+    )
+    commonplace = mentions.agg(F.greatest(_COMMON_SHARE * F.count_distinct("dkey"), F.lit(_NEVER_COMMON))).scalar()
+    telling = clues.groupBy("clue").count().where(F.col("count").between(2, commonplace))
+    return salted_join(clues, telling, "clue", "left_semi")
+
+
+def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each mention with its own document as a clue, and with the clues that its short name has in another one too.
 
-    Large teams that overlap tend to share their lowest hashes, as in MinHash.
+    The authors of a huge document aren't multiplied out with its clues. Each short name defers its widest document,
+    and only the clues of its other documents are looked up in that one. No shared clue is missed.
     """
+    by_document, by_short_name = Salting.measure(mentions, "dkey"), Salting.measure(mentions, "short_name")
+    sizes = clues.select("dkey").union(mentions.select("dkey")).groupBy("dkey").count()
+    wide = sizes.where(F.col("count") > settings.WIDE_GROUP.of(clues.sparkSession))
+    in_wide = by_document.join(mentions, wide).groupBy("short_name")
+    widest = stash(in_wide.agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
+    deferred, direct = (mentions.join(widest, ["short_name", "dkey"], how) for how in ("left_semi", "left_anti"))
 
-    def of_kind(rows: DataFrame, kind: str, value: Column | str, order: Column) -> DataFrame:
-        sketch = F.concat(F.lit(kind[0]), "dkey")
-        return rows.select("dkey", sketch.alias("sketch"), _clue(kind, value).alias("clue"), order.alias("order"))
+    columns = ("mention", "name", "short_name", "dkey", "clue")
+    listed = salted_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")).select(*columns)
+    sought = by_short_name.join(listed.select("short_name", "clue").distinct(), deferred)
+    held = listed.union(sought.join(clues, ["dkey", "clue"], "left_semi").select(*columns))
 
-    clues = (
-        of_kind(phrase_rows(keywords).where(F.col("keyword_score") >= 0), "phrase", "phrase", F.col("keyword_score"))
-        .union(of_kind(mentions, "author", "short_name", F.lit(0.0)))
-        .union(of_kind(document_journals(metadata), "journal", lower_case("journal"), F.lit(0.0)))
-    )
-    distinct = clues.groupBy("dkey", "sketch", "clue").agg(F.min("order").alias("order"))
-    return top_per_group(distinct, "sketch", ["order", "clue"], CLUES_PER_KIND).select("dkey", "clue")
+    with_names = (F.xxhash64("name", "clue").alias("name_clue"), F.xxhash64("short_name", "clue").alias("short_clue"))
+    held = stash(held.select("mention", *with_names, F.xxhash64("dkey").alias("document")))
+    ends = held.groupBy("short_clue").agg(F.min("document").alias("first"), F.max("document").alias("last"))
+    shared = salted_join(held, ends.where("first != last"), "short_clue", "left_semi").drop("document")
+    return shared.unionByName(mentions.withColumn("clue", _clue("document", "dkey")).select("mention", *with_names))
 
 
 def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -93,23 +113,6 @@ def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float)
     return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return salted_join(rows, repeated, key, "left_semi")
-
-
-def _mention_clues(mentions: DataFrame, document_clues: DataFrame) -> DataFrame:
-    """Each mention with the clues of its document, other than itself, combined with its name and its short name.
-
-    Most combinations occur only once. They can't connect anything and are left out.
-    """
-    clues = salted_join(_repeated(mentions, "short_name"), document_clues, "dkey", probe=mentions)
-    combined = clues.where(F.col("clue") != _clue("author", "short_name")).select(
-        "mention", F.xxhash64("name", "clue").alias("name_clue"), F.xxhash64("short_name", "clue").alias("short_clue")
-    )
-    return _repeated(stash(combined), "short_clue")
-
-
 def _careers(mentions: DataFrame) -> DataFrame:
     """Each career's names, its number of ``documents``, and the career that stands for its ``person``."""
     careers = mentions.groupBy("career", "name", "short_name").agg(F.count_distinct("mention").alias("documents"))
@@ -145,9 +148,9 @@ def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     authors = stash(document_authors(metadata))
     mention = F.md5(F.to_json(F.array("dkey", "name")))
     mentions = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
-    clues = stash(_mention_clues(mentions, _document_clues(mentions, metadata, keywords)))
+    clues = stash(_mention_clues(mentions, stash(_document_clues(mentions, metadata, keywords))))
 
-    ties = clues.select("mention", F.hex("name_clue").alias("tie")).union(mentions.select("mention", F.lit(None)))
+    ties = clues.select("mention", F.hex("name_clue").alias("tie"))
     connected = stash(connected_components(ties, "tie", "mention", name="career").select("mention", "career"))
     by_mention, by_career = Salting.measure(mentions, "mention"), Salting.measure(connected, "career")
     mentions = by_mention.join(mentions, connected)

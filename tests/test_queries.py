@@ -1,5 +1,8 @@
 """Every ready-made query against its SQL definition."""
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmark.queries.catalog import QUERIES, sql_definition
@@ -31,23 +34,43 @@ SIZE_DEPENDENT = [
 ROWS_WHEN_EMPTY = {"approx_key_uniqueness": 7, "approx_journal_authors": 1}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_without_a_nested_loop(spark, data_dir, name):
+def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_definition(name), data_dir)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
+    if name in STATED_IN_SQL:
+        assert_matches_sql(result, sql_definition(name), data_dir)
+    else:
+        assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+    return result
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_large_scale_strategy_gives_the_same_result(spark, awkward_dir, large_scale, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(name), awkward_dir)
+@pytest.fixture(scope="module")
+def checked(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Checks a query on a collection. The first call starts all selected checks on that collection side by side."""
+    selected = [item.callspec.params for item in request.session.items if "checked" in item.fixturenames]
+
+    @functools.cache
+    def outcomes(collection):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}[collection]
+        names = [case["name"] for case in selected if case["collection"] == collection]
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+    return lambda collection, name: outcomes(collection)[name].result()
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize("collection", ["sample", "awkward"])
+def test_query_matches_its_sql_without_a_nested_loop(checked, collection, name):
+    plan = physical_plan(checked(collection, name))
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_an_empty_collection(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED_IN_SQL:
-        assert_matches_sql(result, sql_definition(name), empty_dir)
-    else:
-        assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+@pytest.mark.parametrize("collection", ["empty"])
+def test_query_copes_with_an_empty_collection(checked, collection, name):
+    checked(collection, name)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_large_scale_strategy_gives_the_same_result(spark, awkward_dir, large_scale, name):
+    check(spark, awkward_dir, name)

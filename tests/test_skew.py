@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import settings
+from shelfmark.learning.people import disambiguate_authors
 from shelfmark.operators import authors, phrases
 from shelfmark.operators.joins import SALT, Salting, having_key, lacking_key, possibly_matching
 from shelfmark.operators.matching import containing_any, with_contained_entry
@@ -91,6 +92,13 @@ def test_a_document_with_very_many_journals_is_not_multiplied_out(spark):
     assert_rows(signatures.groupBy("phrase", "journals").count(), [("A0", 50_000, 50_000), ("A1", 50_000, 50_000)])
 
 
+def test_the_authors_of_a_huge_document_are_told_apart_without_pairing_them(spark):
+    documents = "explode(array('huge', string(id DIV 2))) AS dkey"
+    rows = spark.range(40_000).selectExpr(documents, "concat('Ann Lee', id) AS author", "'' AS journal")
+    people = disambiguate_authors(rows, rows.withColumnRenamed("journal", "keywords_lc"))
+    assert_rows(people.groupBy("basis").agg(F.count_distinct("person_id")), [("shared_work", 40_000)])
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in physical_plan(QUERIES["document_leading_keywords"](spark, sample_dir))
     for name in ("top_keywords", "top_documents_by_score", "top_journals", "most_authored", "emerging_keywords"):
