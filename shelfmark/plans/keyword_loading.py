@@ -14,7 +14,7 @@ from shelfmark.schemas import KEYWORDS
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
 from shelfmark.sources import files
-from shelfmark.sources.archives import list_archives, read_archived_lines, rejected_lines_and_archives
+from shelfmark.sources.archives import list_archives, rejected_lines_and_archives, unpack_lines
 from shelfmark.sources.dumps import COPY_PREFIX, doubtful_lines, dump_records, read_lines, rejected_lines
 from shelfmark.sources.stage import parse_staged, read_chunks
 from shelfmark.sources.tables import Layout
@@ -89,7 +89,7 @@ def build_keywords(
     """
     warehouse = Warehouse(spark, output_folder)
     layout = Layout.in_chunks(chunk_rows)
-    lines = ScratchTable(read_archived_lines(spark, list_archives(spark, archive_folder, ZIP_SUFFIX)))
+    lines = unpack_lines(spark, list_archives(spark, archive_folder, ZIP_SUFFIX))
     chunks, _ = concurrently(
         spark,
         lambda: warehouse[CHUNK_TABLE].replace(dump_records(lines.rows, KEYWORDS), layout),

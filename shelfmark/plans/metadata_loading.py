@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.plans.derived_tables import store_clean, store_recent
 from shelfmark.plans.warehouse import METADATA_TABLE, Warehouse
 from shelfmark.schemas import METADATA
-from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
-from shelfmark.sources.archives import (
-    Archive,
-    archive_frame,
-    list_archives,
-    read_archived_lines,
-    rejected_lines_and_archives,
-)
+from shelfmark.sources.archives import Archive, archive_frame, list_archives, rejected_lines_and_archives, unpack_lines
 from shelfmark.sources.dumps import dump_records, read_lines, rejected_lines
 from shelfmark.sources.tables import write_clustered
 from shelfmark.sources.unpacking import TAR_SUFFIX
@@ -57,11 +50,11 @@ def build_metadata(
 ) -> DataFrame:
     """Rebuild the merged, clean and recent tables from the ``*.tar.gz`` archives of a folder; return the recent one.
 
-    The archives are unpacked once into a scratch table, so that parsing uses the whole cluster however few they
-    are. Rejected lines and unreadable archives go to the quarantine.
+    The merged table keeps every record and is laid out for lookup by key. The as-of year of the recent table is
+    the current one by default. Rejected lines and unreadable archives go to the quarantine.
     """
     warehouse = Warehouse(spark, output_folder)
-    lines = ScratchTable(read_archived_lines(spark, list_archives(spark, archive_folder, TAR_SUFFIX)))
+    lines = unpack_lines(spark, list_archives(spark, archive_folder, TAR_SUFFIX))
     merged = _store_merged(warehouse, lines.rows, rejected_lines_and_archives(lines.rows, METADATA))
     lines.discard()
     return _store_derived(warehouse, merged, as_of_year)
@@ -77,8 +70,7 @@ def _load_batch(warehouse: Warehouse, archives: Sequence[Archive]) -> None:
     finished = ledger.current()
     batch = finished.number if finished else 0
 
-    broken = F.collect_set(F.when(F.isnotnull("error"), F.col("file_name")))
-    lines = ScratchTable(read_archived_lines(spark, archives), broken=broken)
+    lines = unpack_lines(spark, archives)
     concurrently(
         spark,
         lambda: warehouse[LOADED_TABLE].append(dump_records(lines.rows, METADATA, "file_name"), batch),

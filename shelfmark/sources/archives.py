@@ -4,6 +4,7 @@ A compressed stream can't be split, so each archive is unpacked by one task. Tha
 it yields are parsed by Spark.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.scratch import ScratchTable
 from shelfmark.sources import files, unpacking
 from shelfmark.sources.dumps import dump_records, rejected_lines
 from shelfmark.sources.unpacking import examine, filesystem_for, members, split_lines, unpack
 
 cloudpickle.register_pickle_by_value(unpacking)
 
+log = logging.getLogger(__name__)
+
 DUMP_SUFFIX = ".sql"
 
 _BYTES_PER_TASK = 32 << 20
@@ -115,6 +119,20 @@ def read_archived_lines(spark: SparkSession, archives: Sequence[Archive]) -> Dat
     return _distributed(spark, archives).mapInArrow(read, from_arrow_schema(schema))
 
 
+def unpack_lines(spark: SparkSession, archives: Sequence[Archive]) -> ScratchTable:
+    """Unpack the archives' lines once, so that parsing can use the whole cluster however few the archives are.
+
+    The metric ``broken`` lists the names of the unreadable ones.
+    """
+    broken = F.collect_set(F.when(F.isnotnull("error"), F.col("file_name")))
+    lines = ScratchTable(read_archived_lines(spark, archives), broken=broken)
+    if not archives:
+        log.warning("There are no archives to load.")
+    elif lines.metrics["broken"]:
+        log.warning("%d of %d archives can't be unpacked.", len(lines.metrics["broken"]), len(archives))
+    return lines
+
+
 def rejected_lines_and_archives(lines: DataFrame, schema: StructType) -> DataFrame:
     """All that can't be loaded from the result of ``read_archived_lines``: bad lines and broken archives."""
     broken = lines.where(F.isnotnull("error")).withColumn("reason", F.lit("unreadable_archive"))
@@ -123,7 +141,8 @@ def rejected_lines_and_archives(lines: DataFrame, schema: StructType) -> DataFra
 
 def read_archived_dump(spark: SparkSession, folder: str, schema: StructType, suffix: str = "") -> DataFrame:
     """The records of all dumps in the readable archives of a folder whose names end in ``suffix``."""
-    return dump_records(read_archived_lines(spark, list_archives(spark, folder, suffix)), schema)
+    lines = read_archived_lines(spark, list_archives(spark, folder, suffix))
+    return dump_records(lines.select("line_text").hint("rebalance"), schema)
 
 
 def unpacked_members(spark: SparkSession, archives: Sequence[Archive], target_folder: str) -> DataFrame:

@@ -89,8 +89,8 @@ def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of plain dump files, folders or wildcards. Only a line feed ends a line."""
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    """``file_name`` and ``line_text`` of plain dump files, folder trees or wildcards. Only a line feed ends a line."""
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
     return text.select(files.source_file_name().alias("file_name"), F.col("value").alias("line_text"))
 
 

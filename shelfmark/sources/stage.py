@@ -12,9 +12,9 @@ CHUNK_PATTERN = "*.parquet.gz"
 
 
 def read_chunks(spark: SparkSession, folder: str, schema: StructType, pattern: str = CHUNK_PATTERN) -> DataFrame:
-    """The ``chunk_name`` and text fields of all chunks in a folder. Fields are taken by name, in any order."""
+    """The ``chunk_name`` and text fields of all chunks under a folder. Fields are taken by name, in any order."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    chunks = spark.read.schema(as_text).option("pathGlobFilter", pattern).parquet(folder)
+    chunks = spark.read.schema(as_text).options(pathGlobFilter=pattern, recursiveFileLookup=True).parquet(folder)
     return chunks.select(files.source_file_name().alias("chunk_name"), *schema.names)
 
 
@@ -35,5 +35,5 @@ def parse_staged(staged: DataFrame, schema: StructType) -> Parsed:
 
 
 def load_typed(spark: SparkSession, folder: str, schema: StructType, pattern: str = CHUNK_PATTERN) -> DataFrame:
-    """The rows of all chunks in a folder that convert to ``schema``."""
+    """The rows of all chunks under a folder that convert to ``schema``."""
     return parse_staged(read_chunks(spark, folder, schema, pattern), schema).records()

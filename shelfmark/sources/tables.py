@@ -190,7 +190,8 @@ class Table:
 
         stored = self._scan(before)
         touched = held = relative(files.input_paths(stored))
-        if held and not is_small(stored):
+        # A small table without folders is rewritten whole, which keeps frequent updates from fragmenting it.
+        if held and (before.layout.partition_by or not is_small(stored)):
             sources = outdated(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = relative(unquote(row["_file"]) for row in sources.collect())
         if touched:

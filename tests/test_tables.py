@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_a_lookup_reads_only_its_key_s_folder_even_after_an_upsert(spark, wareho
     assert_rows(table.lookup(entries(spark, [])), [])
 
 
+def test_lookup_files_are_sorted_and_a_hot_key_is_split_over_several(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    key = "if(id % 3 = 0, 'hot', md5(string(id))) AS k"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(key, "sha(string(id)) AS v")
+    stored = write_clustered(rows, "k", warehouse["t"])
+    keys = [pq.ParquetFile(path.removeprefix("file://")).read()["k"].to_pylist() for path in files.input_paths(stored)]
+    assert all(in_file == sorted(in_file) for in_file in keys)
+    assert max(in_file.count("hot") for in_file in keys) <= 5_000
+
+
 def test_results_are_kept_as_tables_or_views(spark, tmp_path):
     rows = pairs(spark, ("a", 1))
     materialize(rows, "kept", str(tmp_path))
