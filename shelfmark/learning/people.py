@@ -22,7 +22,7 @@ from shelfmark.scratch import stash
 
 # One piece of an author list may hold several names: "A and B", or "Family, A., Family, B.".
 _BETWEEN_NAMES = r"\s+(?:and|&)\s+|(?<=\.),\s+"
-_NOT_PART_OF_A_NAME = r"(?i)^(?:(?:dr|prof|mr|mrs|ms)\.?\s+)+|,?\s+et\s+al\.?$"
+_NOT_PART_OF_A_NAME = r"(?i)^(?:(?:dr|prof|mr|mrs|ms)\.?\s+){1,3}|,?\s+et\s+al\.?$"
 _FAMILY_FIRST = r"^([^,]+),\s*([^,]+)$"
 
 # A clue tells nothing if more than this share of all documents have it, unless those are still only a few.

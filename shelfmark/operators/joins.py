@@ -27,7 +27,7 @@ _BYTES_PER_VALUE = 24
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` come from files so small that no join strategy could matter."""
-    size = files.input_bytes(rows)
+    size = files.input_bytes(rows, exact=True)
     return size is not None and size < settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 

@@ -5,10 +5,11 @@ Each write goes to a folder of its own under ``data/``. It becomes visible when
 very table that it replaces. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
@@ -71,6 +72,9 @@ class Version:
     layout: Layout
     paths: Sequence[str] = ()
 
+    def with_paths(self, paths: Sequence[str]) -> "Version":
+        return Version(self.number, self.schema, self.layout, paths)
+
 
 class Table:
     """The table called ``name`` in a folder on any file system that Spark can write to."""
@@ -99,7 +103,7 @@ class Table:
             raise ValueError(f"{self.path} is not laid out for lookup.")
         buckets = [row[0] for row in keys.select(version.layout.bucket_of("entry")).distinct().collect()]
         if len(buckets) <= _FEW_BUCKETS:
-            version = replace(version, paths=self._paths_in(version, {f"{_BUCKET}={bucket}" for bucket in buckets}))
+            version = version.with_paths(self._paths_in(version, {f"{_BUCKET}={bucket}" for bucket in buckets}))
         rows = self._scan(version).where(F.col(_BUCKET).isin(buckets))
         return equal_to_any(rows.select(*self._columns(version)), key, keys)
 
@@ -117,8 +121,8 @@ class Table:
         before = self.current() or Version(0, rows.schema.jsonValue(), Layout())
         label = "" if batch is None else f"batch{batch}-"
         kept = [path for path in before.paths if batch is None or not path.startswith(f"write={label}")]
-        after = self._add(replace(before, paths=kept), rows, label)
-        return self._rows(replace(after, paths=after.paths[-1:]))
+        after = self._add(before.with_paths(kept), rows, label)
+        return self._rows(after.with_paths(after.paths[-1:]))
 
     def upsert(
         self, rows: DataFrame, key: str, keys: DataFrame | None = None, layout: Layout | None = None
@@ -132,7 +136,7 @@ class Table:
         if before is None:
             return self.replace(rows, layout)
         if layout:
-            before = replace(before, layout=replace(before.layout, options=layout.options))
+            before = dataclasses.replace(before, layout=dataclasses.replace(before.layout, options=layout.options))
         by_key = {"keys": rows if keys is None else keys, "key": key}
         return self._rewrite(before, partial(having_key, **by_key), partial(lacking_key, **by_key), rows)
 
@@ -178,7 +182,7 @@ class Table:
         folder = f"write={label}{uuid.uuid4()}"
         columns = self._columns(kept)
         kept.layout.write(rows if rows.columns == columns else rows.select(*columns), f"{self.path}/data/{folder}")
-        version = replace(kept, number=kept.number + 1, paths=[*kept.paths, folder])
+        version = Version(kept.number + 1, kept.schema, kept.layout, [*kept.paths, folder])
         files.publish_text(self.spark, f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
         return version
 
@@ -195,8 +199,8 @@ class Table:
             sources = outdated(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = relative(unquote(row["_file"]) for row in sources.collect())
         if touched:
-            rows = surviving(self._rows(replace(before, paths=sorted(touched)))).unionByName(rows)
-        return self._rows(self._add(replace(before, paths=sorted(held - touched)), rows))
+            rows = surviving(self._rows(before.with_paths(sorted(touched)))).unionByName(rows)
+        return self._rows(self._add(before.with_paths(sorted(held - touched)), rows))
 
 
 def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
