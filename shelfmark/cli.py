@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,19 @@ from shelfmark.session import build_session
 from shelfmark.sources.collection import entries
 from shelfmark.sources.dumps import read_lines
 from shelfmark.streaming import jobs
-from shelfmark.streaming.running import Pace, read_arrivals
+from shelfmark.streaming.running import Pace, read_arrivals, read_arriving_dumps
+
+_arriving_lines = partial(read_arrivals, schema=schemas.DUMP_LINES)
+_arriving_metadata = partial(read_arrivals, schema=schemas.METADATA)
+_arriving_keywords = partial(read_arrivals, schema=schemas.KEYWORDS)
 
 _STREAMS = {
-    "dump-lines": (jobs.ingest_dump_lines, [schemas.DUMP_LINES]),
-    "recent-metadata": (jobs.maintain_recent_metadata, [schemas.METADATA]),
-    "journal-summary": (jobs.maintain_journal_summary, [schemas.METADATA]),
-    "keyword-quality": (jobs.monitor_keyword_quality, [schemas.KEYWORDS]),
-    "document-match": (jobs.match_documents, [schemas.METADATA, schemas.KEYWORDS]),
+    "dump-files": (jobs.ingest_dump_lines, [read_arriving_dumps]),
+    "dump-lines": (jobs.ingest_dump_lines, [_arriving_lines]),
+    "recent-metadata": (jobs.maintain_recent_metadata, [_arriving_metadata]),
+    "journal-summary": (jobs.maintain_journal_summary, [_arriving_metadata]),
+    "keyword-quality": (jobs.monitor_keyword_quality, [_arriving_keywords]),
+    "document-match": (jobs.match_documents, [_arriving_metadata, _arriving_keywords]),
 }
 
 
@@ -75,11 +81,11 @@ def _stream(
     interval: str | None = None,
     as_of_year: int | None = None,
 ) -> None:
-    """Keep a table current from the Parquet files that arrive in a folder."""
-    job, inputs = _STREAMS[stream]
-    if len(input_folders) != len(inputs):
-        raise SystemExit(f"{stream} reads {len(inputs)} input folder(s).")
-    arrivals = [read_arrivals(spark, folder, schema) for folder, schema in zip(input_folders, inputs)]
+    """Keep a table current from the files that arrive in a folder: plain keyword dumps, or else Parquet."""
+    job, readers = _STREAMS[stream]
+    if len(input_folders) != len(readers):
+        raise SystemExit(f"{stream} reads {len(readers)} input folder(s).")
+    arrivals = [read(spark, folder) for read, folder in zip(readers, input_folders)]
     options = _accepted(job, as_of_year=as_of_year)
     job(*arrivals, Warehouse(spark, output_folder), Pace(interval), **options).awaitTermination()
 

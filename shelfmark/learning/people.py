@@ -17,7 +17,7 @@ from shelfmark.functions.folding import plain_form
 from shelfmark.functions.text import lower_case
 from shelfmark.operators.components import connected_components
 from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
-from shelfmark.operators.joins import Salting, salted_join
+from shelfmark.operators.joins import Salting, salted_join, tiled_join
 from shelfmark.scratch import stash
 
 # One piece of an author list may hold several names: "A and B", or "Family, A., Family, B.".
@@ -88,7 +88,7 @@ def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
     deferred, direct = (mentions.join(widest, ["short_name", "dkey"], how) for how in ("left_semi", "left_anti"))
 
     columns = ("mention", "name", "short_name", "dkey", "clue")
-    listed = salted_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")).select(*columns)
+    listed = tiled_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")).select(*columns)
     sought = by_short_name.join(listed.select("short_name", "clue").distinct(), deferred)
     held = listed.union(sought.join(clues, ["dkey", "clue"], "left_semi").select(*columns))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfmark import settings
+from shelfmark.session import full_width
 from shelfmark.sources import files
 
 SALT = "_salt"
@@ -101,6 +102,20 @@ def salted_join(
     return Salting.measure(rows if probe is None else probe, key).join(rows, side, how)
 
 
+def tiled_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose product would be too much for one task.
+
+    Each key's ``rows`` are cut into small blocks, and its rows of ``side`` are copied to every block.
+    """
+    spark, salting = rows.sparkSession, Salting.measure(rows, key)
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / settings.WIDE_GROUP.of(spark)).alias("_blocks"))
+    blocks = salting.join(rows, sizes).withColumn("_block", F.pmod(F.xxhash64(*rows.columns), "_blocks"))
+    copies = salting.join(side, sizes).repartition(full_width(spark), *side.columns)
+    # The planner doesn't see how many the copies are, and might broadcast them without the hint.
+    copies = copies.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).hint("merge")
+    return blocks.repartition(full_width(spark), key, "_block").join(copies, [key, "_block"]).drop("_block", "_blocks")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
     salting = Salting(key)

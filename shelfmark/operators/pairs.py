@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.operators.joins import Salting, salted_join
+from shelfmark.operators.joins import Salting, salted_join, tiled_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
 from shelfmark.session import concurrently, full_width
@@ -30,7 +30,7 @@ def _tiles(members: DataFrame, width: int) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     # Tiles are small but much work. Left to itself, adaptive execution would merge them into a few tasks.
-    tiles = openers.join(partners, ["dkey", "block"])
+    tiles = openers.hint("merge").join(partners, ["dkey", "block"])
     tiles = tiles.repartition(full_width(members.sparkSession), "dkey", "own_block", "block")
     return tiles.select("openers", "partners")
 
@@ -112,13 +112,13 @@ def journal_pairs(
     suits ``others``. Among the documents with many journals, each owner defers the one with most targets.
     """
 
-    def multiplied(journals: DataFrame, others: DataFrame) -> DataFrame:
-        return by_document.join(others, journals).groupBy(owner, target).agg(F.count("*").alias("documents"))
+    def counted(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(owner, target).agg(F.count("*").alias("documents"))
 
     limit = settings.FAN_OUT.of(journals.sparkSession)
     wide = journals.groupBy("dkey").count().where(F.col("count") > limit).select("dkey")
     if wide.isEmpty():
-        return JournalPairs(multiplied(journals, others).withColumn("in_deferred", F.lit(False)))
+        return JournalPairs(counted(by_document.join(others, journals)).withColumn("in_deferred", F.lit(False)))
 
     wide = stash(wide)
     owners, targets = (journals, others) if owner == "journal" else (others, journals)
@@ -127,10 +127,11 @@ def journal_pairs(
     sized = salted_join(wide_owners, wide_targets.groupBy("dkey").count(), "dkey")
     deferred = stash(sized.groupBy(owner).agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
 
-    remaining = owners.join(deferred, ["dkey", owner], "left_anti")
-    listed = stash(multiplied(remaining, others) if owner == "journal" else multiplied(journals, remaining))
+    in_narrow = by_document.join(others, by_document.join(journals, wide, "left_anti"))
+    in_wide = tiled_join(wide_targets, wide_owners.join(deferred, ["dkey", owner], "left_anti"), "dkey")
+    listed = salted_join(stash(counted(in_narrow.unionByName(in_wide))), deferred, owner, "left")
+
     found = wide_targets.withColumn("in_deferred", F.lit(True))
-    listed = salted_join(listed, deferred, owner, "left")
     looked_up = listed.where(F.isnotnull("dkey")).join(found, ["dkey", target], "left")
     listed = looked_up.unionByName(listed.where(F.isnull("dkey")), allowMissingColumns=True).fillna(False)
     listed = listed.withColumn("documents", F.col("documents") + F.col("in_deferred").cast("int"))

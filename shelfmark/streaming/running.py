@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfmark.sources import files
 from shelfmark.sources.tables import Table
 
 # State that grows with the collection has to live on disk, and only its changes should be uploaded per batch.
@@ -40,6 +41,12 @@ def read_arrivals(
     return reader.parquet(str(folder))
 
 
+def read_arriving_dumps(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """``file_name`` and ``line_text`` of the plain dump files that appear in a folder. They must appear whole."""
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder), lineSep="\n")
+    return text.select(files.source_file_name().alias("file_name"), text["value"].alias("line_text"))
+
+
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

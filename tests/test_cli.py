@@ -1,7 +1,7 @@
 from shelfmark.cli import main
 from shelfmark.queries.catalog import QUERIES
 from shelfmark.sources.tables import Table
-from tests.building import dump_file, metadata_line, tar_archive, write_files
+from tests.building import dump_file, dump_line, metadata_line, tar_archive, write_files
 from tests.comparing import assert_rows
 
 
@@ -26,3 +26,13 @@ def test_from_downloads_to_an_answer(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["lookup", output, "a"])
     assert "Second" in capsys.readouterr().out
+
+
+def test_dump_files_are_ingested_as_they_arrive(spark, tmp_path):
+    output = str(tmp_path / "live")
+    for name in ("a.sql", "b.sql"):
+        dump = dump_file([dump_line(["k", "A\rb", None, 1, 0.5, 1, None]), "bad\tline"])
+        main(["stream", "dump-files", write_files(tmp_path / "arrivals", {name: dump}), output])
+    records = Table(spark, output, "ingested_records").read()
+    assert_rows(records.select("file_name", "keywords"), [("a.sql", "A\rb"), ("b.sql", "A\rb")])
+    assert Table(spark, output, "ingest_quarantine").read().count() == 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.learning.people import disambiguate_authors
 from shelfmark.operators import authors, phrases
-from shelfmark.operators.joins import SALT, Salting, having_key, lacking_key, possibly_matching
+from shelfmark.operators.joins import SALT, Salting, having_key, lacking_key, possibly_matching, tiled_join
 from shelfmark.operators.matching import containing_any, with_contained_entry
 from shelfmark.operators.pairs import frequent_pairs
 from shelfmark.queries.catalog import QUERIES
@@ -38,6 +38,15 @@ def test_even_exact_copies_of_a_hot_key_are_spread(skewed, large_scale):
     assert salting.spread(skewed).groupBy("k", SALT).count().agg(F.max("count")).first()[0] == 25
 
 
+def test_the_product_of_one_key_is_shared_among_tasks(spark, large_scale):
+    rows = spark.range(600).selectExpr("if(id = 0, NULL, if(id = 1, 'cold', 'hot')) AS k", "id AS v")
+    side = spark.range(20).selectExpr("if(id = 0, NULL, if(id = 1, 'cold', 'hot')) AS k", "id AS w")
+    joined = tiled_join(rows, side, "k")
+    assert_rows(joined, rows.join(side, "k"))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
 @pytest.mark.parametrize("limit, broadcast", [(0, False), (1000, True)])
 def test_key_sets_are_broadcast_only_within_the_limit(spark, skewed, large_scale, configure, limit, broadcast):
     configure({settings.BROADCAST_BYTES.key: limit})
