@@ -1,7 +1,8 @@
 """Deciding which author names stand for the same person.
 
 1. Names are parsed, so that titles, case, accents, mojibake and "Family, Given" no longer tell spellings apart.
-2. Mentions of one name form a career where their documents share a co-author, a journal or a telling phrase.
+2. A name in a document is a mention. A name's mentions form a career where their documents share a clue: a co-author,
+   a journal or a phrase.
 3. A career with several documents is a person of its own. Stray mentions go to the name's largest career.
 4. A career under a mere initial goes to the fully named person that it shares most with, or else to a clear favourite.
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
+from shelfmark.functions import computed_once
 from shelfmark.functions.encodings import repaired_mojibake
 from shelfmark.functions.folding import plain_form
 from shelfmark.functions.text import lower_case
@@ -19,6 +21,7 @@ from shelfmark.operators.components import connected_components
 from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
 from shelfmark.operators.joins import Salting, salted_join, tiled_join
 from shelfmark.scratch import stash
+from shelfmark.session import concurrently
 
 # One piece of an author list may hold several names: "A and B", or "Family, A., Family, B.".
 _BETWEEN_NAMES = r"\s+(?:and|&)\s+|(?<=\.),\s+"
@@ -42,7 +45,7 @@ def _parsed_names(authors: DataFrame) -> DataFrame:
     """Each distinct piece's names: as ``written``, reduced to ``name``, and reduced to an initial as ``short_name``."""
     names = authors.select("author").distinct().withColumn("written", F.explode(F.split("author", _BETWEEN_NAMES)))
     bare = F.regexp_replace(F.coalesce(repaired_mojibake("written"), "written"), _NOT_PART_OF_A_NAME, "")
-    names = names.withColumn("written", F.regexp_replace(bare, _FAMILY_FIRST, "$2 $1"))
+    names = names.withColumn("written", computed_once(F.regexp_replace(bare, _FAMILY_FIRST, "$2 $1")))
     spaced = F.regexp_replace("written", r"[.\p{IsWhite_Space}]+", " ")
     names = names.withColumn("plain", F.trim(plain_form(spaced, keep_spaces=True)))
 
@@ -57,6 +60,10 @@ def _parsed_names(authors: DataFrame) -> DataFrame:
     )
 
 
+def _is_in_full() -> Column:
+    return F.col("name") != F.col("short_name")
+
+
 def _clue(kind: str, value: Column | str) -> Column:
     return F.xxhash64(F.lit(kind), value).alias("clue")
 
@@ -75,7 +82,7 @@ def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFram
 
 
 def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each mention with its own document as a clue, and with the clues that its short name has in another one too.
+    """Each mention with its document's clues, and that document as one more, combined with its name and short name.
 
     The authors of a huge document aren't multiplied out with its clues. Each short name defers its widest document,
     and only the clues of its other documents are looked up in that one. No shared clue is missed.
@@ -89,14 +96,33 @@ def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
 
     columns = ("mention", "name", "short_name", "dkey", "clue")
     listed = tiled_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")).select(*columns)
-    sought = by_short_name.join(listed.select("short_name", "clue").distinct(), deferred)
-    held = listed.union(sought.join(clues, ["dkey", "clue"], "left_semi").select(*columns))
+    sought = by_short_name.join(listed.select("short_name", "clue"), widest).distinct()
+    found = sought.join(clues, ["dkey", "clue"], "left_semi").drop("dkey")
+    held = listed.union(by_short_name.join(found, deferred).select(*columns))
+
+    own_document = mentions.withColumn("clue", _clue("document", "dkey")).select(*columns)
+    return held.union(own_document).select(
+        "mention",
+        _is_in_full().alias("in_full"),
+        F.xxhash64("dkey").alias("document"),
+        F.xxhash64("name", "clue").alias("name_clue"),
+        F.xxhash64("short_name", "clue").alias("short_clue"),
+    )
+
 
-    with_names = (F.xxhash64("name", "clue").alias("name_clue"), F.xxhash64("short_name", "clue").alias("short_clue"))
-    held = stash(held.select("mention", *with_names, F.xxhash64("dkey").alias("document")))
-    ends = held.groupBy("short_clue").agg(F.min("document").alias("first"), F.max("document").alias("last"))
-    shared = salted_join(held, ends.where("first != last"), "short_clue", "left_semi").drop("document")
-    return shared.unionByName(mentions.withColumn("clue", _clue("document", "dkey")).select("mention", *with_names))
+def _connected_mentions(mentions: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each mention's ``career``. A tie is named after one of its mentions, so that parallel ties fall together."""
+    hubs = clues.groupBy("name_clue").agg(F.min(F.xxhash64("mention")).alias("hub"), F.count("*").alias("count"))
+    ties = salted_join(clues, hubs.where(F.col("count") > 1), "name_clue").select("mention", F.hex("hub").alias("tie"))
+    everyone = ties.union(mentions.select("mention", F.lit(None)))
+    return connected_components(everyone, "tie", "mention", name="career").select("mention", "career")
+
+
+def _clues_for_initials(clues: DataFrame) -> DataFrame:
+    """The rows of the clues that an initial and a full name both have, and that are in more than one document."""
+    mixed = [F.min(name) != F.max(name) for name in ("in_full", "document")]
+    useful = clues.groupBy("short_clue").agg((mixed[0] & mixed[1]).alias("useful")).where("useful")
+    return salted_join(clues, useful, "short_clue", "left_semi").select("mention", "short_clue")
 
 
 def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -113,17 +139,17 @@ def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float)
     return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
 
 
-def _careers(mentions: DataFrame) -> DataFrame:
+def _careers(mentions: DataFrame, by_name: Salting) -> DataFrame:
     """Each career's names, its number of ``documents``, and the career that stands for its ``person``."""
-    careers = mentions.groupBy("career", "name", "short_name").agg(F.count_distinct("mention").alias("documents"))
+    careers = mentions.groupBy("career", "name", "short_name").agg(F.count("*").alias("documents"))
     largest = careers.groupBy("name").agg(F.max(F.struct("documents", "career"))["career"].alias("largest"))
     person = F.when(F.col("documents") >= CAREER_DOCUMENTS, F.col("career")).otherwise(F.col("largest"))
-    return salted_join(careers, largest, "name", probe=mentions).withColumn("person", person)
+    return by_name.join(careers, largest).withColumn("person", person)
 
 
 def _resolve_initials(careers: DataFrame, career_clues: DataFrame, by_clue: Salting) -> DataFrame:
     """Each career's final ``person_id`` and the ``basis`` for it."""
-    in_full = F.col("name") != F.col("short_name")
+    in_full = _is_in_full()
     owners = _dominant_person(career_clues.where(in_full), "short_clue", F.lit(1), _CLUE_SHARE)
     shared = by_clue.join(career_clues.where(~in_full).select("career", "short_clue").distinct(), owners)
     by_work = _commonest(shared, "career", "person").toDF("career", "by_work")
@@ -147,18 +173,21 @@ def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     authors = stash(document_authors(metadata))
     mention = F.md5(F.to_json(F.array("dkey", "name")))
-    mentions = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
-    clues = stash(_mention_clues(mentions, stash(_document_clues(mentions, metadata, keywords))))
-
-    ties = clues.select("mention", F.hex("name_clue").alias("tie"))
-    connected = stash(connected_components(ties, "tie", "mention", name="career").select("mention", "career"))
-    by_mention, by_career = Salting.measure(mentions, "mention"), Salting.measure(connected, "career")
-    mentions = by_mention.join(mentions, connected)
-    careers = stash(_careers(mentions))
-    career_clues = by_career.join(by_mention.join(clues, connected), careers)
+    spellings = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
+    mentions = stash(spellings.select("mention", "dkey", "name", "short_name").distinct())
+    all_clues = stash(_mention_clues(mentions, stash(_document_clues(mentions, metadata, keywords))))
+
+    connected, clues = concurrently(
+        metadata.sparkSession,
+        lambda: stash(_connected_mentions(mentions, all_clues)),
+        lambda: stash(_clues_for_initials(all_clues)),
+    )
+    by_career = Salting.measure(connected, "career")
+    careers = stash(_careers(mentions.join(connected, "mention"), Salting.measure(mentions, "name")))
+    career_clues = by_career.join(salted_join(clues, connected, "mention"), careers)
     decided = _resolve_initials(careers, career_clues, Salting.measure(clues, "short_clue"))
 
-    people = stash(by_career.join(mentions, decided))
+    people = stash(by_career.join(salted_join(spellings, connected, "mention"), decided))
     own_spellings = people.where(F.col("basis").isin("shared_work", "same_name"))
     usual = _commonest(own_spellings, "person_id", "written").withColumnRenamed("written", "person_name")
     named = salted_join(people, usual, "person_id")
