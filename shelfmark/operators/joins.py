@@ -10,33 +10,50 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from shelfmark import settings
+from shelfmark.scratch import ScratchTable
 from shelfmark.session import full_width
-from shelfmark.sources import files
 
 SALT = "_salt"
 
-# At most this many keys are salted; any further key holds less than one part in this many of the rows.
-_MAX_HOT_KEYS = 1000
-_MAX_SLOTS = 4096
 # A key just at the hot threshold appears about this often in the sample.
 _SAMPLE_HITS = 100
+# No key needs splitting into pieces smaller than this fraction of an average task.
+_PIECES_PER_TASK = 4
 _BYTES_PER_VALUE = 24
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from files so small that no join strategy could matter."""
-    size = files.input_bytes(rows, exact=True)
-    return size is not None and size < settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
+def _size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate for the bytes of a table of numbers, texts, small structs and arrays of numbers."""
+    row_bytes = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += F.zeroifnull(F.array_size(field.name)) * 8
+    return F.zeroifnull(F.sum(row_bytes))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` with one job and tell whether they are within the broadcast limit."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+    return rows.agg(_size_in_memory(rows)).first()[0] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Stash the smaller side of a join, marked for broadcast if its size, measured while writing, is within the limit.
+
+    A larger one is joined by shuffle. As it comes from files, adaptive execution can then split hot keys.
+    """
+    stored = ScratchTable(rows, size=_size_in_memory(rows))
+    fits = stored.metrics["size"] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+    return stored.rows.hint("broadcast" if fits else "merge")
+
+
+def sample_fraction(rows: DataFrame) -> float:
+    """The share of a table's rows that is enough to reveal its hot keys."""
+    return min(1.0, _SAMPLE_HITS / settings.HOT_KEY_ROWS.of(rows.sparkSession))
 
 
 @dataclass(frozen=True)
@@ -50,41 +67,48 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
         """Find the hot keys from a sample of the key column. The sample affects balance only, never results."""
-        if is_small(rows):
-            return cls(key)
-        limit = settings.HOT_KEY_ROWS.of(rows.sparkSession)
-        fraction = min(1.0, _SAMPLE_HITS / limit)
-        counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        fraction = sample_fraction(rows)
+        return cls.from_sample(rows.select(key).sample(fraction, seed=0), key, fraction)
+
+    @classmethod
+    def from_sample(cls, sample: DataFrame, key: str, fraction: float) -> "Salting":
+        """Find the hot keys of a table of which ``sample`` is the given ``fraction``.
+
+        The n-th largest key holds at most one n-th of the rows, so only a few keys per task can need splitting.
+        """
+        pieces = _PIECES_PER_TASK * full_width(sample.sparkSession)
+        limit = settings.HOT_KEY_ROWS.of(sample.sparkSession) * fraction
+        hot = sample.groupBy(key).count().where(F.col("count") > limit).orderBy(F.desc("count")).take(pieces)
         if not hot:
             return cls(key)
-        slots = math.ceil(hot[0]["count"] / (limit * fraction))
-        return cls(key, tuple(row[key] for row in hot), min(_MAX_SLOTS, 4 * slots))
+        slots = _PIECES_PER_TASK * math.ceil(hot[0]["count"] / limit)
+        return cls(key, tuple(row[key] for row in hot), min(pieces, slots))
 
     @property
     def columns(self) -> list[str]:
         """What the two sides are partitioned and joined by."""
         return [self.key, SALT] if self.hot else [self.key]
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         listed = F.col(self.key).isin([value for value in self.hot if value is not None])
         return listed | F.isnull(self.key) if None in self.hot else listed
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of its slots.
 
-        The slot follows from the partition that the row is in. That splits even exact copies and, unlike a random
-        salt, repeats itself when a lost task runs again.
+        The slot follows from the row's values, which splits a key that lies in one partition, and from its
+        partition, which splits exact copies. Unlike a random salt, it repeats itself when a lost task runs again.
         """
         if not self.hot or SALT in rows.columns:
             return rows
-        return rows.withColumn(SALT, F.when(self._is_hot(), F.spark_partition_id() % self.slots).otherwise(0))
+        slot = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.slots)).cast("int")
+        return rows.withColumn(SALT, F.when(self.is_hot(), slot).otherwise(0))
 
     def replicate(self, side: DataFrame) -> DataFrame:
         """Copy each row of a hot key into all of its slots."""
         if not self.hot:
             return side
-        last_slot = F.when(self._is_hot(), self.slots - 1).otherwise(0)
+        last_slot = F.when(self.is_hot(), self.slots - 1).otherwise(0)
         return side.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_slot)))
 
     def join(self, rows: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
@@ -117,14 +141,11 @@ def tiled_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    keys = keys.select(key)
-    salting = Salting(key)
-    if not is_small(rows):
-        keys = keys.distinct()
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        else:
-            salting = Salting.measure(rows, key)
+    keys = keys.select(key).distinct()
+    if fits_broadcast(keys):
+        keys, salting = F.broadcast(keys), Salting(key)
+    else:
+        salting = Salting.measure(rows, key)
     wanted = salting.replicate(keys).toDF(*(f"_wanted_{name}" for name in salting.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in salting.columns]
     return salting.spread(rows).join(wanted, same, how).drop(SALT)
@@ -146,8 +167,6 @@ def possibly_matching(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]
     Only 64-bit hashes are broadcast, and nothing is dropped if even those are too many. The caller therefore still
     has to compare the remaining rows exactly.
     """
-    if is_small(rows):
-        return rows
     hashes = wanted.select(F.xxhash64(*columns).alias("_hash")).distinct()
     if not fits_broadcast(hashes):
         return rows

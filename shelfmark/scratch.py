@@ -4,14 +4,26 @@ Writing a result there cuts its lineage, lets several plans share it and survive
 an RDD checkpoint, a Parquet table keeps column pruning and tells the planner its true size.
 """
 
+import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfmark.session import preferring
 from shelfmark.sources import files
 
+# Once a table is written, nothing reads the shuffle files that led to it. And between two stored tables, a further
+# shuffle costs less than a skewed join.
+_STEPWISE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_tables_of_job: ContextVar[list["ScratchTable"] | None] = ContextVar("tables_of_job", default=None)
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
@@ -49,6 +61,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, /, **metrics: Column):
         self._spark = rows.sparkSession
         self._path = scratch_folder(self._spark, "table")
+        if (tables := _tables_of_job.get()) is not None:
+            tables.append(self)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
@@ -70,3 +84,27 @@ class ScratchTable:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from the shared folder."""
     return ScratchTable(rows).rows
+
+
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps store its result and then free all the other tables that it stashed.
+
+    The job's first argument is a DataFrame.
+    """
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
+        tables: list[ScratchTable] = []
+        try:
+            with preferring(rows.sparkSession, _STEPWISE_SETTINGS):
+                outer = _tables_of_job.set(tables)
+                try:
+                    result = job(rows, *args, **kwargs)
+                finally:
+                    _tables_of_job.reset(outer)
+                return stash(result)
+        finally:
+            for table in tables:
+                table.discard()
+
+    return run

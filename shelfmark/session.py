@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,19 @@ def sibling_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkS
     return sibling
 
 
+@contextmanager
+def preferring(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``preferred`` for those settings that the session leaves unset."""
+    unset = [key for key in preferred if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, preferred[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the thin last stage of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -17,14 +17,11 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Input files up to this total size are too small for skew to matter, so no job is spent on measuring them.
-SMALL_INPUT_BYTES = Limit("spark.shelfmark.smallInputBytes", 16 << 20)
-
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.shelfmark.hotKeyRows", 200_000)
 
-# A set of keys is broadcast only if its measured size stays below this.
-BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 64 << 20)
+# A table is broadcast only if its measured size stays below this.
+BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 32 << 20)
 
 # Lists of names or keys up to this length are written into the plan as literals; longer ones are joined.
 INLINE_ENTRIES = Limit("spark.shelfmark.inlineEntries", 200)

@@ -68,13 +68,10 @@ def input_paths(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in rows.inputFiles()]
 
 
-def input_bytes(rows: DataFrame, exact: bool = False) -> int | None:
-    """The size of the files behind ``rows``, or None if there are none.
-
-    The size of many files is extrapolated from an even sample of them, or is None too if it has to be ``exact``.
-    """
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind ``rows``, extrapolated from an even sample of them. None if there are none."""
     paths = input_paths(rows)
-    if not paths or (exact and len(paths) > _FILES_TO_MEASURE):
+    if not paths:
         return None
     located = [locate(rows.sparkSession, path) for path in paths[:: math.ceil(len(paths) / _FILES_TO_MEASURE)]]
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in located) * len(paths) // len(located)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.operators.joins import having_key, is_small, lacking_key
+from shelfmark.operators.joins import having_key, lacking_key
 from shelfmark.operators.matching import equal_to_any
 from shelfmark.sources import files
 
@@ -194,8 +194,7 @@ class Table:
 
         stored = self._scan(before)
         touched = held = relative(files.input_paths(stored))
-        # A small table without folders is rewritten whole, which keeps frequent updates from fragmenting it.
-        if held and (before.layout.partition_by or not is_small(stored)):
+        if held:
             sources = outdated(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = relative(unquote(row["_file"]) for row in sources.collect())
         if touched:

@@ -12,7 +12,6 @@ from tests import building
 
 # Limits so low that a few hundred rows take the paths meant for the largest collections.
 LARGE_SCALE = {
-    settings.SMALL_INPUT_BYTES.key: 0,
     settings.HOT_KEY_ROWS.key: 20,
     settings.BROADCAST_BYTES.key: 0,
     settings.INLINE_ENTRIES.key: 1,
