@@ -1,194 +1,199 @@
 """Deciding which author names stand for the same person.
 
-1. Names are parsed, so that titles, case, accents, mojibake and "Family, Given" no longer tell spellings apart.
-2. A name in a document is a mention. A name's mentions form a career where their documents share a clue: a co-author,
-   a journal or a phrase.
-3. A career with several documents is a person of its own. Stray mentions go to the name's largest career.
-4. A career under a mere initial goes to the fully named person that it shares most with, or else to a clear favourite.
-
-Mentions are never compared in pairs: they meet by grouping on a name and a clue.
+1. A name in a document is a mention. The document's co-authors, journals and phrases are its clues. Every clue counts,
+   weighted by how rare it is outside that name's documents.
+2. Mentions of one name form a career where the weights of their shared clues add up to enough.
+3. A name's largest career is a person, and so is any other that is held together by more than the name itself is worth.
+4. The remaining careers, and those under a mere initial, go to the person that they share most with, or else to one
+   who clearly dominates their name. Failing both, they are persons of their own.
+
+Conflicting middle names or suffixes are never joined. Mentions aren't compared in pairs: they meet by grouping on a
+short name and a clue.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.functions import computed_once
-from shelfmark.functions.encodings import repaired_mojibake
-from shelfmark.functions.folding import plain_form
 from shelfmark.functions.text import lower_case
-from shelfmark.operators.components import connected_components
+from shelfmark.learning.names import is_in_full, may_stand_for, parsed_names
+from shelfmark.operators.components import component_roots
 from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
-from shelfmark.operators.joins import Salting, salted_join, tiled_join
-from shelfmark.scratch import stash
+from shelfmark.operators.joins import lookup_table, tiled_join
+from shelfmark.scratch import self_contained, stash
 from shelfmark.session import concurrently
 
-# One piece of an author list may hold several names: "A and B", or "Family, A., Family, B.".
-_BETWEEN_NAMES = r"\s+(?:and|&)\s+|(?<=\.),\s+"
-_NOT_PART_OF_A_NAME = r"(?i)^(?:(?:dr|prof|mr|mrs|ms)\.?\s+){1,3}|,?\s+et\s+al\.?$"
-_FAMILY_FIRST = r"^([^,]+),\s*([^,]+)$"
-
-# A clue tells nothing if more than this share of all documents have it, unless those are still only a few.
-_COMMON_SHARE = 0.01
-_NEVER_COMMON = 50
-
-# Fewer connected documents than this aren't enough to claim a second person of the same name.
-CAREER_DOCUMENTS = 3
-
-# Among the people that an initial fits, a clue points to one who has more than this share of its mentions. Without
-# any clue, a person must have a far larger share of all their mentions.
-_CLUE_SHARE = 0.5
-_NAME_SHARE = 0.9
-
-
-def _parsed_names(authors: DataFrame) -> DataFrame:
-    """Each distinct piece's names: as ``written``, reduced to ``name``, and reduced to an initial as ``short_name``."""
-    names = authors.select("author").distinct().withColumn("written", F.explode(F.split("author", _BETWEEN_NAMES)))
-    bare = F.regexp_replace(F.coalesce(repaired_mojibake("written"), "written"), _NOT_PART_OF_A_NAME, "")
-    names = names.withColumn("written", computed_once(F.regexp_replace(bare, _FAMILY_FIRST, "$2 $1")))
-    spaced = F.regexp_replace("written", r"[.\p{IsWhite_Space}]+", " ")
-    names = names.withColumn("plain", F.trim(plain_form(spaced, keep_spaces=True)))
-
-    given, family = F.substring_index("plain", " ", 1), F.substring_index("plain", " ", -1)
-    has_given = F.col("plain").contains(" ")
-    whole = F.coalesce(F.nullif(F.col("plain"), F.lit("")), "author")
-    return names.select(
-        "author",
-        "written",
-        F.when(has_given, F.concat_ws(" ", given, family)).otherwise(whole).alias("name"),
-        F.when(has_given, F.concat_ws(" ", F.substring(given, 1, 1), family)).otherwise(whole).alias("short_name"),
-    )
+# What a clue of each kind weighs if it occurs under one name only.
+CLUE_WEIGHTS = {"document": 1.0, "author": 1.0, "journal": 0.9, "phrase": 0.35}
+
+# The summed weight that ties two mentions, and the lesser one that lets a career choose among persons.
+LINK_WEIGHT = 0.8
+CHOICE_WEIGHT = 0.25
 
+# A given and a family name are worth this many clues of the name's own rarity.
+_CLUES_PER_NAME = 2
 
-def _is_in_full() -> Column:
-    return F.col("name") != F.col("short_name")
+# Decimals add up alike in any order.
+_EXACT = "decimal(8, 5)"
 
 
-def _clue(kind: str, value: Column | str) -> Column:
-    return F.xxhash64(F.lit(kind), value).alias("clue")
+def _clue(kind: str, value: Column | str) -> list[Column]:
+    return [F.xxhash64(F.lit(kind), value).alias("clue"), F.lit(CLUE_WEIGHTS[kind]).alias("most")]
 
 
 def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFrame) -> DataFrame:
-    """All co-authors, journals and phrases of each document that are neither unique to it nor commonplace."""
+    """(dkey, clue, most, holders) for every clue that two mentions could share, with its number of documents."""
     clues = stash(
-        mentions.select("dkey", _clue("author", "short_name"))
-        .union(document_journals(metadata).select("dkey", _clue("journal", lower_case("journal"))))
-        .union(phrase_rows(keywords).select("dkey", _clue("phrase", "phrase")))
+        mentions.select("dkey", *_clue("author", "short_name"))
+        .union(document_journals(metadata).select("dkey", *_clue("journal", lower_case("journal"))))
+        .union(phrase_rows(keywords).select("dkey", *_clue("phrase", "phrase")))
         .distinct()
     )
-    commonplace = mentions.agg(F.greatest(_COMMON_SHARE * F.count_distinct("dkey"), F.lit(_NEVER_COMMON))).scalar()
-    telling = clues.groupBy("clue").count().where(F.col("count").between(2, commonplace))
-    return salted_join(clues, telling, "clue", "left_semi")
+    repeated = lookup_table(clues.groupBy("clue").agg(F.count("*").alias("holders")).where("holders > 1"))
+    itself = mentions.select("dkey", *_clue("document", "dkey"), F.lit(1).alias("holders")).distinct()
+    return stash(clues.join(repeated, "clue").unionByName(itself))
 
 
 def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each mention with its document's clues, and that document as one more, combined with its name and short name.
+    """Each mention with its document's clues, which are combined with its short name.
 
     The authors of a huge document aren't multiplied out with its clues. Each short name defers its widest document,
-    and only the clues of its other documents are looked up in that one. No shared clue is missed.
+    and only the clues of its other documents are looked up in that one. No clue that two documents share is missed.
     """
-    by_document, by_short_name = Salting.measure(mentions, "dkey"), Salting.measure(mentions, "short_name")
     sizes = clues.select("dkey").union(mentions.select("dkey")).groupBy("dkey").count()
-    wide = sizes.where(F.col("count") > settings.WIDE_GROUP.of(clues.sparkSession))
-    in_wide = by_document.join(mentions, wide).groupBy("short_name")
-    widest = stash(in_wide.agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
+    wide = lookup_table(sizes.where(F.col("count") > settings.WIDE_GROUP.of(clues.sparkSession)))
+    in_wide = mentions.join(wide, "dkey").groupBy("short_name")
+    widest = lookup_table(in_wide.agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
     deferred, direct = (mentions.join(widest, ["short_name", "dkey"], how) for how in ("left_semi", "left_anti"))
 
-    columns = ("mention", "name", "short_name", "dkey", "clue")
-    listed = tiled_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")).select(*columns)
-    sought = by_short_name.join(listed.select("short_name", "clue"), widest).distinct()
-    found = sought.join(clues, ["dkey", "clue"], "left_semi").drop("dkey")
-    held = listed.union(by_short_name.join(found, deferred).select(*columns))
-
-    own_document = mentions.withColumn("clue", _clue("document", "dkey")).select(*columns)
-    return held.union(own_document).select(
-        "mention",
-        _is_in_full().alias("in_full"),
-        F.xxhash64("dkey").alias("document"),
-        F.xxhash64("name", "clue").alias("name_clue"),
-        F.xxhash64("short_name", "clue").alias("short_clue"),
-    )
+    listed = stash(tiled_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")[0]))
+    sought = listed.select("short_name", "clue").join(widest, "short_name").distinct()
+    found = sought.join(clues, ["dkey", "clue"]).join(deferred, ["short_name", "dkey"])
+    return listed.unionByName(found).withColumn("clue", F.xxhash64("short_name", "clue"))
+
 
+def _shared_clues(held: DataFrame, documents: int) -> DataFrame:
+    """(mention, name, clue, weight, rarity) for the clues that several mentions of a short name have.
 
-def _connected_mentions(mentions: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each mention's ``career``. A tie is named after one of its mentions, so that parallel ties fall together."""
-    hubs = clues.groupBy("name_clue").agg(F.min(F.xxhash64("mention")).alias("hub"), F.count("*").alias("count"))
-    ties = salted_join(clues, hubs.where(F.col("count") > 1), "name_clue").select("mention", F.hex("hub").alias("tie"))
-    everyone = ties.union(mentions.select("mention", F.lit(None)))
-    return connected_components(everyone, "tie", "mention", name="career").select("mention", "career")
+    The weight is the clue's information as a share of what it takes to single out those mentions' documents.
+    """
+    sharers = lookup_table(held.groupBy("clue").agg(F.count("*").alias("sharers")).where("sharers > 1"))
+    holders = F.least("holders", F.lit(documents))
+    weight = F.col("most") * F.log(documents / holders) / F.log((documents + 1) / F.least("sharers", holders))
+    measures = {"weight": weight.cast(_EXACT), "rarity": F.log((documents + 1) / holders).cast(_EXACT)}
+    return stash(held.join(sharers, "clue").withColumns(measures).select("mention", "name", "clue", *measures))
+
+
+def _career_of(shared: DataFrame) -> DataFrame:
+    """(mention, career) for the mentions that are tied to another. Each clue leads to the first mention that has it."""
+    hubs = lookup_table(shared.groupBy("name", "clue").agg(F.min("mention").alias("hub")))
+    met = shared.join(hubs, ["name", "clue"]).where("mention != hub").groupBy("mention", "hub")
+    ties = met.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= LINK_WEIGHT)
+    roots = component_roots(ties.select("hub", F.explode(F.array("mention", "hub")).alias("mention")), "hub", "mention")
+    return roots.join(lookup_table(roots.groupBy("root").agg(F.min("mention").alias("career"))), "root").drop("root")
+
+
+def _careers(spellings: DataFrame, career_clues: DataFrame, documents: int) -> DataFrame:
+    """Each career's name, its number of ``documents``, and whether it ``stands`` as a person of that name."""
+    cohesion = career_clues.groupBy("career").agg(F.sum(F.expr("(mentions - 1) * rarity")).alias("cohesion"))
+    described = spellings.groupBy("career", "name", "base_name", "short_name", "suffix").agg(
+        F.max("middle").alias("middle"), F.count_distinct("mention").alias("documents")
+    )
+    careers = stash(described.join(cohesion, "career", "left"))
+    names = careers.groupBy("name").agg(
+        F.max(F.struct("documents", "career"))["career"].alias("largest"),
+        (_CLUES_PER_NAME * F.log((documents + 1) / F.sum("documents"))).alias("worth"),
+    )
+    stands = F.expr("career = largest OR coalesce(cohesion > worth, false)")
+    return careers.join(lookup_table(names), "name").withColumn("stands", stands)
 
 
-def _clues_for_initials(clues: DataFrame) -> DataFrame:
-    """The rows of the clues that an initial and a full name both have, and that are in more than one document."""
-    mixed = [F.min(name) != F.max(name) for name in ("in_full", "document")]
-    useful = clues.groupBy("short_clue").agg((mixed[0] & mixed[1]).alias("useful")).where("useful")
-    return salted_join(clues, useful, "short_clue", "left_semi").select("mention", "short_clue")
+def _as_person() -> Column:
+    return F.struct("documents", "career", "name", "middle", "suffix").alias("person")
 
 
-def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
-    counts = rows.groupBy(group, value).count()
-    return counts.groupBy(group).agg(F.min(F.struct(-F.col("count"), value))[value].alias(value))
+def _by_shared_work(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
+    """(career, by_work) for the unsettled careers. Each clue speaks for the fully named person who has it most."""
+    held, settled = career_clues.join(careers, "career"), F.col("stands") & is_in_full()
+    owners = held.where(settled).groupBy("clue").agg(F.max(F.struct("mentions", _as_person()))["person"].alias("owner"))
+    offers = held.where(~settled).join(lookup_table(owners), "clue").where(may_stand_for(F.col("owner")))
+    sums = offers.groupBy("career", F.col("owner.career").alias("by_work")).agg(F.sum("weight").alias("weight"))
+    best = F.max(F.struct("weight", "by_work"))["by_work"].alias("by_work")
+    return sums.where(F.col("weight") >= CHOICE_WEIGHT).groupBy("career").agg(best)
 
 
-def _dominant_person(rows: DataFrame, group: str, weight: Column, share: float) -> DataFrame:
-    """The person who has more than ``share`` of a group's weight, for the groups that have one."""
-    weights = rows.groupBy(group, "person").agg(F.sum(weight).alias("weight"))
-    groups = weights.groupBy(group).agg(
-        F.max(F.struct("weight", "person")).alias("top"), F.sum("weight").alias("total")
-    )
-    return groups.where(F.col("top.weight") > share * F.col("total")).select(group, "top.person")
-
-
-def _careers(mentions: DataFrame, by_name: Salting) -> DataFrame:
-    """Each career's names, its number of ``documents``, and the career that stands for its ``person``."""
-    careers = mentions.groupBy("career", "name", "short_name").agg(F.count("*").alias("documents"))
-    largest = careers.groupBy("name").agg(F.max(F.struct("documents", "career"))["career"].alias("largest"))
-    person = F.when(F.col("documents") >= CAREER_DOCUMENTS, F.col("career")).otherwise(F.col("largest"))
-    return by_name.join(careers, largest).withColumn("person", person)
-
-
-def _resolve_initials(careers: DataFrame, career_clues: DataFrame, by_clue: Salting) -> DataFrame:
-    """Each career's final ``person_id`` and the ``basis`` for it."""
-    in_full = _is_in_full()
-    owners = _dominant_person(career_clues.where(in_full), "short_clue", F.lit(1), _CLUE_SHARE)
-    shared = by_clue.join(career_clues.where(~in_full).select("career", "short_clue").distinct(), owners)
-    by_work = _commonest(shared, "career", "person").toDF("career", "by_work")
-    # Only a career under an initial has a name that equals a short name.
-    by_name = _dominant_person(careers.where(in_full), "short_name", F.col("documents"), _NAME_SHARE)
-    decided = salted_join(careers, by_name.toDF("name", "by_name"), "name", "left").join(by_work, "career", "left")
-    basis = (
-        F.when(F.isnotnull("by_work"), "initial_and_shared_work")
-        .when(F.isnotnull("by_name"), "likeliest_full_name")
-        .when(F.expr("person = career AND documents > 1"), "shared_work")
-        .otherwise("same_name")
-    )
-    return decided.select("career", F.coalesce("by_work", "by_name", "person").alias("person_id"), basis.alias("basis"))
+def _dominant(persons: DataFrame, name_form: str, alias: str) -> DataFrame:
+    """Per name, the person with more documents than all the others together, if there is one."""
+    names = persons.groupBy(name_form).agg(F.max(_as_person()).alias(alias), F.sum("documents").alias("total"))
+    return lookup_table(names.where(f"2 * {alias}.documents > total").drop("total"))
 
 
+def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
+    """Each career's ``person_id`` and the ``basis`` for it."""
+    persons = careers.where("stands")
+    by_work, by_initial, by_name = concurrently(
+        careers.sparkSession,
+        lambda: _by_shared_work(careers, career_clues),
+        lambda: _dominant(persons.where(is_in_full()), "short_name", "by_initial"),
+        lambda: _dominant(persons, "base_name", "by_name"),
+    )
+    offered = careers.join(by_work, "career", "left").join(by_initial, "short_name", "left")
+    rules = [
+        (F.isnotnull("by_work") & is_in_full(), "by_work", "shared_work"),
+        (F.isnotnull("by_work"), "by_work", "initial_and_shared_work"),
+        (~is_in_full() & may_stand_for(F.col("by_initial")), "by_initial.career", "likeliest_full_name"),
+        (F.expr("NOT stands AND name = by_name.name"), "by_name.career", "same_name"),
+        (F.col("documents") > 1, "career", "shared_work"),
+        (F.lit(True), "career", "same_name"),
+    ]
+    outcomes = [
+        F.when(applies, F.struct(F.col(person).alias("person_id"), F.lit(basis).alias("basis")))
+        for applies, person, basis in rules
+    ]
+    return offered.join(by_name, "base_name", "left").select("career", F.inline(F.array(F.coalesce(*outcomes))))
+
+
+@self_contained
 def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
 
     ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
     a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
     """
-    authors = stash(document_authors(metadata))
-    mention = F.md5(F.to_json(F.array("dkey", "name")))
-    spellings = stash(salted_join(authors, _parsed_names(authors), "author").withColumn("mention", mention))
-    mentions = stash(spellings.select("mention", "dkey", "name", "short_name").distinct())
-    all_clues = stash(_mention_clues(mentions, stash(_document_clues(mentions, metadata, keywords))))
-
-    connected, clues = concurrently(
-        metadata.sparkSession,
-        lambda: stash(_connected_mentions(mentions, all_clues)),
-        lambda: stash(_clues_for_initials(all_clues)),
+    spark, authors = metadata.sparkSession, stash(document_authors(metadata))
+    names, documents = concurrently(
+        spark, lambda: lookup_table(parsed_names(authors)), authors.select("dkey").distinct().count
+    )
+    spellings = stash(authors.join(names, "author").withColumn("mention", F.md5(F.to_json(F.array("dkey", "name")))))
+    mentions = spellings.select("mention", "dkey", "name", "short_name").distinct()
+    shared = _shared_clues(_mention_clues(mentions, _document_clues(spellings, metadata, keywords)), documents)
+
+    tied = _career_of(shared)
+    spellings, shared = (
+        rows.join(tied, "mention", "left").withColumn("career", F.coalesce("career", "mention"))
+        for rows in (spellings, shared)
     )
-    by_career = Salting.measure(connected, "career")
-    careers = stash(_careers(mentions.join(connected, "mention"), Salting.measure(mentions, "name")))
-    career_clues = by_career.join(salted_join(clues, connected, "mention"), careers)
-    decided = _resolve_initials(careers, career_clues, Salting.measure(clues, "short_clue"))
-
-    people = stash(by_career.join(salted_join(spellings, connected, "mention"), decided))
-    own_spellings = people.where(F.col("basis").isin("shared_work", "same_name"))
-    usual = _commonest(own_spellings, "person_id", "written").withColumnRenamed("written", "person_name")
-    named = salted_join(people, usual, "person_id")
+    career_clues = stash(shared.groupBy("career", "clue", "weight", "rarity").agg(F.count("*").alias("mentions")))
+    decided = lookup_table(_decisions(_careers(spellings, career_clues, documents), career_clues))
+
+    people = spellings.join(decided, "career")
+    counts = people.groupBy("person_id", "written", (~is_in_full()).alias("is_short")).count()
+    usual = F.min(F.struct("is_short", -F.col("count"), "written"))["written"].alias("person_name")
+    named = people.join(lookup_table(counts.groupBy("person_id").agg(usual)), "person_id")
     return named.select("dkey", "author", "person_id", "person_name", "basis").distinct()
+
+
+def pair_accuracy(people: DataFrame, labels: DataFrame) -> DataFrame:
+    """``precision`` and ``recall`` over the pairs of mentions that have hand ``labels`` (dkey, author, person_no).
+
+    The pairs are counted from the sizes of groups, never listed.
+    """
+    cells = stash(people.join(labels, ["dkey", "author"]).groupBy("person_id", "person_no").count())
+
+    def pairs(*group: str) -> DataFrame:
+        return cells.groupBy(*group).agg(F.sum("count").cast("double").alias("n")).agg(F.sum(F.expr("n * (n - 1)")))
+
+    return pairs("person_id", "person_no").toDF("right").select(
+        F.try_divide("right", pairs("person_id").scalar()).alias("precision"),
+        F.try_divide("right", pairs("person_no").scalar()).alias("recall"),
+    )
