@@ -1,21 +1,20 @@
 """Predicting a document's source type or journal by letting its features vote.
 
 The model is a table of rules "feature -> label", learned and applied with joins. A dense matrix of features by
-labels would not do, because both grow with the collection: there is a label for every journal.
+labels would not do, because both grow with the collection: there is a label for every journal. Every rule counts,
+yet documents aren't multiplied out with labels: strong votes show which labels can still win, and only for those are
+the faint votes looked up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.missing import is_known, known
 from shelfmark.learning.features import metadata_features, phrase_features, training_labels, with_role
-from shelfmark.operators.joins import Salting, salted_join
-from shelfmark.scratch import stash
+from shelfmark.operators.joins import lookup_table
+from shelfmark.scratch import self_contained, stash
 from shelfmark.session import concurrently
 
-# A rule needs this share of its feature's training documents, so a feature has ten rules at most.
-MIN_CONFIDENCE = 0.1
-
 # Imaginary counter-examples per feature, which keep rare features from being trusted. Publishers give each journal
 # or series a DOI stem of its own, so one sighting of a stem is nearly enough.
 _DOUBT = 3.0
@@ -24,10 +23,49 @@ _DOI_STEM_DOUBT = 0.2
 # A rule's vote is its confidence to this power, so that one sure rule outweighs many vague ones.
 _SHARPNESS = 4
 
-# Votes are whole numbers of this unit. Their sums then don't depend on the order in which Spark adds them.
-_VOTE_UNIT = 1e-9
+# Votes are decimals, whose sums don't depend on the order in which Spark adds them.
+_VOTE = "decimal(18, 18)"
+
+# A document's faint votes for any one label add up to less than this share of its strongest vote. The share decides
+# how the work is divided, never the winner.
+_FAINT_SHARE = 0.25
+
+
+def _rules(features: DataFrame, training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(feature, candidate, vote) for every label that a feature was seen with, and each feature's ``strongest``."""
+
+    def vote(count: str) -> Column:
+        return F.pow(F.col(count) / F.col("total"), _SHARPNESS).cast(_VOTE)
+
+    seen = stash(features.join(training, "dkey").groupBy("feature", "doubt", F.col("label").alias("candidate")).count())
+    totals = seen.groupBy("feature").agg((F.sum("count") + F.max("doubt")).alias("total"), F.max("count").alias("most"))
+    totals = lookup_table(totals)
+    rules = seen.join(totals, "feature").select("feature", "candidate", vote("count").alias("vote"))
+    return rules, totals.select("feature", vote("most").alias("strongest"))
+
 
+def _winner(score: str) -> Column:
+    return F.min(F.struct(-F.col(score), "candidate"))["candidate"].alias("predicted")
 
+
+def _elect(features: DataFrame, rules: DataFrame, strongest: DataFrame) -> DataFrame:
+    """(dkey, predicted): the label with the highest sum of all votes. Ties go to the smallest."""
+    voters = features.select("dkey", "feature").join(strongest, "feature")
+    slack = F.max("strongest").cast("double") * _FAINT_SHARE
+    limits = lookup_table(voters.groupBy("dkey").agg(slack.alias("slack"), (slack / F.count("*")).alias("faint")))
+    strong = voters.join(limits, "dkey").where("strongest >= faint").join(rules, "feature").where("vote >= faint")
+    partial = strong.groupBy("dkey", "candidate", "slack").agg(F.sum("vote").alias("votes"))
+
+    # The windows hold one row per label at most.
+    document = Window.partitionBy("dkey")
+    in_reach = partial.withColumn("lead", F.max("votes").over(document)).where("votes + slack >= lead")
+    contenders = stash(in_reach.select("dkey", "candidate", (F.count("*").over(document) == 1).alias("alone")))
+    run_off = features.join(contenders.where("NOT alone"), "dkey").join(rules, ["feature", "candidate"])
+    decided = run_off.groupBy("dkey", "candidate").agg(F.sum("vote").alias("votes")).groupBy("dkey").agg(_winner("votes"))
+    return decided.union(contenders.where("alone").select("dkey", "candidate"))
+
+
+@self_contained
 def classify(documents: DataFrame, features: DataFrame) -> DataFrame:
     """Add to each document the label ``predicted`` from the training documents alone.
 
@@ -39,17 +77,9 @@ def classify(documents: DataFrame, features: DataFrame) -> DataFrame:
         lambda: stash(documents),
         lambda: stash(features.select("dkey", "feature", doubt.alias("doubt")).distinct()),
     )
-    training, by_feature = training_labels(documents), Salting.measure(features, "feature")
-
-    seen = salted_join(features, training, "dkey").groupBy("feature", F.col("label").alias("candidate")).count()
-    rules = by_feature.join(seen, seen.groupBy("feature").agg(F.sum("count").alias("total")))
-    rules = rules.where(F.col("count") >= MIN_CONFIDENCE * F.col("total"))
-
-    vote = (F.pow(F.expr("count / (total + doubt)"), _SHARPNESS) / _VOTE_UNIT).cast("bigint")
-    votes = by_feature.join(features, rules).groupBy("dkey", "candidate").agg(F.sum(vote).alias("count"))
-    winner = F.min(F.struct(-F.col("count"), "candidate"))["candidate"]
-    commonest = training.groupBy(F.col("label").alias("candidate")).count().agg(winner).scalar()
-    predictions = documents.join(votes.groupBy("dkey").agg(winner.alias("predicted")), "dkey", "left")
+    training = training_labels(documents)
+    commonest = training.groupBy(F.col("label").alias("candidate")).count().agg(_winner("count")).scalar()
+    predictions = documents.join(_elect(features, *_rules(features, training)), "dkey", "left")
     return predictions.withColumn("predicted", F.coalesce("predicted", commonest))
 
 

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.learning.features import metadata_features, phrase_features, training_labels, with_role
 from shelfmark.operators.documents import document_years
-from shelfmark.operators.joins import salted_join
-from shelfmark.scratch import stash
+from shelfmark.operators.joins import lookup_table
+from shelfmark.scratch import self_contained, stash
 from shelfmark.session import concurrently
 
-# A feature's weight is its gain in precision to this power, so that one sharp feature outweighs many vague ones.
-_SHARPNESS = 3
-_MAX_GAIN = 20
+# A feature's weight is its precision to this power, so that one sharp feature outweighs many vague ones.
+_SHARPNESS = 6
 
-# The weight of the overall median, which decides when no feature stands out.
-_PRIOR_WEIGHT = 0.3
+# Dates are known to the year, so no feature is sharper than this many years, however well its documents agree.
+_RESOLUTION = 0.5
 
-# Weights are whole numbers of this unit. Their sums then don't depend on the order in which Spark adds them.
-_WEIGHT_UNIT = 1e-3
+# Weights are decimals, whose sums don't depend on the order in which Spark adds them.
+_WEIGHT = "decimal(28, 9)"
 
 
 def _year_summary(labels: DataFrame, *keys: str) -> DataFrame:
@@ -40,6 +39,7 @@ def _year_summary(labels: DataFrame, *keys: str) -> DataFrame:
     return summary.select(*keys, "documents", "median", deviation.alias("deviation"))
 
 
+@self_contained
 def estimate_years(metadata: DataFrame, keywords: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Each document's known year as ``label``, and the year ``predicted`` without looking at any date column."""
     features = metadata_features(metadata, "journal", "doi_stem", "author", "team_size")
@@ -56,15 +56,14 @@ def estimate_years(metadata: DataFrame, keywords: DataFrame, last_year: int = LA
 
     # One imaginary document at the usual distance keeps a feature with few documents from looking sharp by chance.
     usual = overall.deviation / overall.documents
-    gain = F.least(usual * F.col("documents") / (F.col("deviation") + usual) - 1, F.lit(_MAX_GAIN))
-    proposals = _year_summary(salted_join(features, training, "dkey"), "feature").select(
-        "feature", "median", (F.pow(gain, _SHARPNESS) / _WEIGHT_UNIT).cast("bigint").alias("weight")
-    )
-
-    prior = int(_PRIOR_WEIGHT / _WEIGHT_UNIT)
-    shift = F.sum(F.col("weight") * (F.col("median") - overall.median)) / (F.sum("weight") + prior)
-    proposed = salted_join(features, proposals.where(F.col("weight") > 0), "feature")
-    shifts = proposed.groupBy("dkey").agg(F.rint(shift).cast("int").alias("shift"))
+    spread = (F.col("deviation") + usual) / F.col("documents")
+    weight = F.pow((usual + _RESOLUTION) / (spread + _RESOLUTION), _SHARPNESS).alias("weight")
+    proposals = lookup_table(_year_summary(features.join(training, "dkey"), "feature").select("feature", "median", weight))
+
+    # The overall median takes part with the weight 1 of a feature that tells nothing.
+    pull = F.col("weight") * (F.col("median") - overall.median)
+    shift = F.sum(pull.cast(_WEIGHT)).cast("double") / (F.sum(F.col("weight").cast(_WEIGHT)).cast("double") + 1)
+    shifts = features.join(proposals, "feature").groupBy("dkey").agg(F.rint(shift).cast("int").alias("shift"))
     predicted = overall.median + F.coalesce("shift", F.lit(0))
     return documents.join(shifts, "dkey", "left").select(*documents.columns, predicted.alias("predicted"))
 

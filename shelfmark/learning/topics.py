@@ -1,105 +1,77 @@
 """Sorting documents into subject areas by spherical k-means on their phrases (Dhillon and Modha, 2001).
 
-Phrases are hashed into a fixed number of slots. That bounds both a document's vector and the model, whatever the
-size of the collection, so each pass is a scan without a join, followed by a small sum.
+The model is a table with one row per phrase and its weight in each topic, learned and applied by joins. It grows with
+the vocabulary, and neither it nor a document is ever gathered in one place. A document is compared with the centres
+as they would be without it, so its rare phrases count in full and yet can't hold it in the topic that it started in.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.documents import document_phrases
-from shelfmark.operators.joins import salted_join
+from shelfmark.operators.joins import Salting, lookup_table, salted_join
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.scratch import ScratchTable
-from shelfmark.session import full_width
-
-SLOTS = 1 << 18
-
-# With four bytes per topic and slot, this keeps the broadcast model near 100 MB at most.
-MAX_TOPICS = 100
+from shelfmark.scratch import ScratchTable, self_contained, stash
+from shelfmark.session import concurrently
 
-# A rarer phrase would mostly hold its own few documents in whichever topic they started in.
-MIN_DOCUMENTS = 4
-
-# Centres are summed as whole numbers of this unit, so that they don't depend on how documents are partitioned.
+# Weights are summed as whole numbers of this unit, so that they don't depend on how documents are partitioned.
 _UNIT = 1e-6
 
-Assignment = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
-def _assigner(model: Broadcast | None, topics: int) -> Callable[[pa.RecordBatch], Assignment]:
-    """A function from a batch of documents to their topics, and to the cells and weights they add to the centres.
+def _unit_vectors(held: DataFrame, documents: int) -> DataFrame:
+    """(document, phrase, weight). A phrase that no other document has brings none closer, and needs no row."""
+    holders = held.groupBy("phrase").count().where("count > 1")
+    rarity = F.log((1 + documents) / F.col("count")).alias("rarity")
+    weighted = held.join(lookup_table(holders.select("phrase", rarity)), "phrase")
+    length = F.sqrt(F.sum(F.ceil(F.pow("rarity", 2) / _UNIT)) * _UNIT).alias("length")
+    measured = weighted.join(lookup_table(weighted.groupBy("document").agg(length)), "document")
+    return measured.select("document", "phrase", F.ceil(F.col("rarity") / F.col("length") / _UNIT).alias("weight"))
 
-    Without a model, or without any phrase that the model knows, a document's topic follows from its hash.
-    """
-    slot_count, unit = SLOTS, _UNIT
 
-    def assign(batch: pa.RecordBatch) -> Assignment:
-        slots = batch["slots"].flatten().to_numpy()
-        owners = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
-        topic, weights = batch["hash"].to_numpy() % topics, np.ones(len(slots))
-        if model is not None:
-            rarity, centres = model.value
-            lengths = np.sqrt(np.bincount(owners, rarity[slots] ** 2))
-            weights = np.rint(rarity[slots] / np.maximum(lengths, unit)[owners] / unit)
-            closeness = np.array([np.bincount(owners, centre[slots] * weights) for centre in centres])
-            topic = np.where(closeness.any(axis=0), closeness.argmax(axis=0), topic)
-        return topic, topic[owners] * slot_count + slots, weights
+def _centres(members: DataFrame, topics: int) -> ScratchTable:
+    """Each phrase's summed weight in every topic, with the centres' lengths as metrics."""
+    sums = {f"in_{topic}": F.expr(f"sum(if(topic = {topic}, weight, 0))") for topic in range(topics)}
+    centres = members.groupBy("phrase").agg(*(total.alias(name) for name, total in sums.items()))
+    return ScratchTable(centres, **{name: F.expr(f"sqrt(sum(pow({name}, 2)))") for name in sums})
 
-    return assign
 
-
-def _centre_sums(vectors: DataFrame, model: Broadcast | None, topics: int) -> np.ndarray:
-    assign, size = _assigner(model, topics), topics * SLOTS
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size, np.int64)
-        for batch in batches:
-            _, cells, weights = assign(batch)
-            np.add.at(sums, cells, weights.astype(np.int64))
-        used = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": used, "weight": sums[used]})
-
-    totals = vectors.mapInArrow(add_up, "cell bigint, weight bigint").groupBy("cell").sum("weight").toArrow()
-    sums = np.zeros(size, np.float32)
-    sums[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
-    return sums.reshape(topics, SLOTS)
+def _closest_topic(lengths: list[float | None]) -> Column:
+    """An aggregate over a document's phrases. The lengths are rounded, as their last digits depend on partitioning."""
+    closeness = ", ".join(
+        f"sum(ceil(double(weight) * (in_{topic} - if(topic = {topic}, weight, 0)) * {scale:e}))"
+        for topic, scale in enumerate(1 / (_UNIT**0.5 * float(np.float32(length or 1))) for length in lengths)
+    )
+    return F.expr(f"int(array_position(array({closeness}), array_max(array({closeness})))) - 1")
 
 
+@self_contained
 def keyword_topics(keywords: DataFrame, topics: int = 20, passes: int = 5) -> DataFrame:
-    """Each document that has a phrase, with its number of ``phrases`` and its ``topic``, counted from 0."""
-    if not (0 < topics <= MAX_TOPICS and passes > 0):
-        raise ValueError(f"Choose from 1 to {MAX_TOPICS} topics and at least one pass.")
-    slot = F.pmod(F.xxhash64("phrase"), F.lit(SLOTS)).cast("int")
-    documents = document_phrases(keywords).groupBy("dkey")
-    documents = documents.agg(F.count("*").alias("phrases"), F.sort_array(F.collect_set(slot)).alias("slots"))
-    stored = ScratchTable(documents.withColumn("hash", F.xxhash64("slots")), documents=F.count("*"))
-    vectors = stored.rows.select("slots", "hash").coalesce(full_width(keywords.sparkSession))
-
-    counts = _centre_sums(vectors, None, topics)
-    holders = counts.sum(axis=0)
-    rarity = np.log((1 + stored.metrics["documents"]) / (1 + holders)) * (holders >= MIN_DOCUMENTS)
-
-    def published(sums: np.ndarray) -> Broadcast:
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), _UNIT)
-        return keywords.sparkSession.sparkContext.broadcast((rarity, centres))
-
-    model = published(counts * rarity)
-    for _ in range(passes - 1):
-        outdated, model = model, published(_centre_sums(vectors, model, topics))
-        outdated.destroy()
-    assign = _assigner(model, topics)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["dkey", "phrases"]).append_column("topic", pa.array(assign(batch)[0], pa.int32()))
-
-    return stored.rows.mapInArrow(label, "dkey string, phrases bigint, topic int")
+    """Each document that has a phrase, with its number of ``phrases`` and its ``topic``, counted from 0.
+
+    A document that shares no phrase with any other stays in the topic that a hash of its phrases deals it.
+    """
+    if topics < 1 or passes < 1:
+        raise ValueError("Choose at least one topic and one pass.")
+    ids = {"document": F.xxhash64("dkey"), "phrase": F.xxhash64("phrase")}
+    held = stash(document_phrases(keywords).withColumns(ids))
+    dealt = F.pmod(F.bit_xor("phrase"), F.lit(topics)).cast("int").alias("dealt")
+    documents = ScratchTable(held.groupBy("dkey", "document").agg(F.count("*").alias("phrases"), dealt), n=F.count("*"))
+    vectors = stash(_unit_vectors(held, documents.metrics["n"]))
+    by_document, by_phrase = concurrently(
+        keywords.sparkSession, lambda: Salting.measure(vectors, "document"), lambda: Salting.measure(vectors, "phrase")
+    )
+
+    assigned = documents.rows.select("document", F.col("dealt").alias("topic"))
+    for _ in range(passes):
+        members = by_document.join(vectors, assigned)
+        centres = _centres(members, topics)
+        closest = _closest_topic([centres.metrics[f"in_{topic}"] for topic in range(topics)])
+        compared = by_phrase.join(members, centres.rows.hint("merge"))
+        assigned = stash(compared.groupBy("document").agg(closest.alias("topic")))
+        centres.discard()
+    labelled = documents.rows.join(assigned, "document", "left")
+    return labelled.select("dkey", "phrases", F.coalesce("topic", "dealt").alias("topic"))
 
 
 def leading_phrases(keywords: DataFrame, assigned: DataFrame, n: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shelfmark.learning import classification, dating, topics
-from shelfmark.learning.people import disambiguate_authors
+from shelfmark.learning.people import disambiguate_authors, pair_accuracy
 from shelfmark.queries import authors, estimates
 from shelfmark.schemas import SOURCE_LABELS
 from shelfmark.sources.collection import Collection
@@ -16,6 +16,9 @@ from tests import brute_force
 from tests.building import frame, key, keyword_frame, metadata_frame
 from tests.comparing import assert_rows, table_rows
 
+DOCUMENTS = "dkey string, role string, label string"
+FEATURES = "dkey string, trait string, feature long"
+
 
 def is_held_out(dkey):
     return (dkey or " ")[-1] in "0123"
@@ -97,6 +100,33 @@ def test_held_out_hand_labels_are_not_learned_from(spark):
     assert_rows(predictions, [("a0", "test", "chapter", None), ("a9", "unlabelled", None, None)])
 
 
+def test_features_that_are_spread_over_many_labels_still_decide(spark):
+    """Every label has one row feature and one column feature, each of which it shares with eleven others."""
+    cells = [(row, column) for row in range(12) for column in range(12)]
+    documents = [(f"{role}{cell}", role, str(cell)) for cell in cells for role in ("train", "test")]
+    held = [(f"{role}{cell}", "phrase", f) for cell in cells for role in ("train", "test") for f in (cell[0], ~cell[1])]
+    predictions = classification.classify(frame(spark, documents, DOCUMENTS), frame(spark, held, FEATURES))
+    assert_rows(predictions, [(*document, document[2]) for document in documents])
+
+
+def test_the_winner_is_that_of_adding_up_every_vote(spark):
+    chance = random.Random(3)
+    labels = {str(n): f"journal {int(chance.paretovariate(0.4)) % 40}" for n in range(500)}
+    held = {dkey: {int(chance.paretovariate(0.3)) % 90 for _ in range(12)} for dkey in labels}
+    seen = defaultdict(Counter)
+    for dkey, features in held.items():
+        for feature in features:
+            seen[feature][labels[dkey]] += 1
+
+    documents = frame(spark, [(dkey, "train", label) for dkey, label in labels.items()], DOCUMENTS)
+    features = frame(spark, [(dkey, "phrase", feature) for dkey in held for feature in held[dkey]], FEATURES)
+    for row in classification.classify(documents, features).collect():
+        votes = Counter()
+        for counts in map(seen.get, held[row.dkey]):
+            votes.update({label: (count / (counts.total() + 3)) ** 4 for label, count in counts.items()})
+        assert votes[row.predicted] == pytest.approx(max(votes.values()))
+
+
 def test_documents_of_a_topic_share_more_phrases(spark, sample_dir, warehouse):
     rows = estimates.keyword_topics(spark, sample_dir, warehouse.folder).collect()
     held = {(row["dkey"], row["keywords_lc"]) for row in table_rows(sample_dir, "pub_keywords")}
@@ -122,6 +152,57 @@ def test_topics_do_not_mix_unrelated_subjects(spark):
     assert len(assigned) == 301 and len(mixes) == len({topic for topic, _ in mixes})
 
 
+def test_a_long_tail_of_phrases_does_not_blur_the_topics(spark):
+    """Only ten of a document's 1,000 phrases are among the 40 of its subject; no other document has the rest."""
+    phrase = "if(id % 1000 < 10, concat(id DIV 1000 % 3, ' ', pmod(hash(id), 40)), string(id)) AS keywords_lc"
+    assigned = topics.keyword_topics(spark.range(600_000).selectExpr("string(id DIV 1000) AS dkey", phrase), topics=8)
+    mixes = assigned.selectExpr("topic", "int(dkey) % 3").distinct().collect()
+    assert len(mixes) == len({topic for topic, _ in mixes})
+
+
+def people_in(spark, metadata, keywords=()):
+    """The sets of (dkey, author) pairs that are taken for one person each."""
+    people = defaultdict(set)
+    for row in disambiguate_authors(metadata_frame(spark, metadata), keyword_frame(spark, keywords)).collect():
+        people[row.person_id].add((row.dkey, row.author))
+    return list(people.values())
+
+
+def test_names_that_differ_in_any_word_stay_apart(spark):
+    # Made-up people. The last four pairs share a paper, and so every clue.
+    lists = ["Martin King Jr.", "Martin Sheen Jr.", "Maria Garcia Lopez", "Maria Torres Lopez", "Li Xiao Ming"]
+    lists += ["Li Jian Ming", "John A. Smith; John B. Smith", "J. A. Rook; J. B. Rook", "Al Vane Jr.; Vane, Al, Sr."]
+    lists += ["Ida Garcia Fenn; Ida Gomez Fenn"]
+    bystanders = ["John Smith", "John Rook"]
+    metadata = [{"dkey": names, "author": names, "journal": "Shared"} for names in lists + bystanders]
+    people = people_in(spark, metadata)
+    assert all(sum(author not in bystanders for _, author in person) <= 1 for person in people)
+
+
+@pytest.mark.parametrize("documents", [2, 50, 51, 500])
+def test_namesakes_are_split_at_any_size_despite_a_generic_phrase(spark, documents):
+    teams = {"Ben Rook": "Moss Letters", "Cy Vane": "Guild History"}
+    metadata = [
+        {"dkey": f"{partner} {n}", "author": f"Ada Quill; {partner}", "journal": journal}
+        for partner, journal in teams.items()
+        for n in range(documents)
+    ]
+    keywords = [(row["dkey"], None, "results") for row in metadata]
+    metadata += [{"dkey": f"other {n}", "author": f"Eve Other{n}"} for n in range(documents % 2 * 300)]
+    people = people_in(spark, metadata, keywords)
+    assert all({(f"{partner} {n}", "Ada Quill") for n in range(documents)} in people for partner in teams)
+
+
+@pytest.mark.parametrize("catalogue, precision, recall", [("pub", 0.95, 0.85), ("supplement", 0.6, 0.75)])
+def test_people_agree_with_the_hand_labels(spark, sample_dir, catalogue, precision, recall):
+    metadata, keywords, labels = (
+        spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        for name in (f"{catalogue}_metadata", f"{catalogue}_keywords", "author_labels")
+    )
+    accuracy = pair_accuracy(disambiguate_authors(metadata, keywords), labels).first()
+    assert accuracy.precision > precision and accuracy.recall > recall
+
+
 def test_spellings_are_joined_and_namesakes_told_apart(spark, any_scale):
     # Made-up people: a chemist and a historian share a name, and one spelling is damaged on purpose.
     chemist = ["Zoë Marsh; Ben Rook", "Dr ZOE MARSH;B. Rook", "Marsh, ZoÃ«; Ben Rook", "Z. Marsh; Rook, Ben"]
