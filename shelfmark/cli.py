@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import schemas
-from shelfmark.plans import deliveries, derived_tables, downloads, keyword_loading, metadata_loading
-from shelfmark.plans.warehouse import METADATA_TABLE, Warehouse
+from shelfmark.plans import deliveries, derived_tables, downloads, exports, keyword_loading, metadata_loading, upkeep
+from shelfmark.plans.warehouse import Warehouse
 from shelfmark.queries.catalog import QUERIES
 from shelfmark.session import build_session
-from shelfmark.sources.collection import entries
+from shelfmark.sources.collection import Collection, entries
 from shelfmark.sources.dumps import read_lines
+from shelfmark.sources.tables import FILE_BYTES
 from shelfmark.streaming import jobs
 from shelfmark.streaming.running import Pace, read_arrivals, read_arriving_dumps
 
@@ -59,18 +60,41 @@ def _add_lowercase(spark: SparkSession, output_folder: str) -> DataFrame:
 def _roll_over(spark: SparkSession, output_folder: str, as_of_year: int | None = None) -> DataFrame:
     """Move the stored recent table to a new as-of year."""
     warehouse = Warehouse(spark, output_folder)
-    changes = derived_tables.roll_recent_over(warehouse[METADATA_TABLE].read(), warehouse, as_of_year)
+    changes = derived_tables.roll_recent_over(Collection(spark, output_folder), warehouse, as_of_year)
     return changes.groupBy("change").count()
 
 
+def _refresh(spark: SparkSession, output_folder: str, as_of_year: int | None = None) -> None:
+    """Rebuild the stored clean and recent tables if the merged table or the as-of year has changed."""
+    rebuilt = derived_tables.refresh_derived(Warehouse(spark, output_folder), as_of_year)
+    print(f"Rebuilt: {', '.join(rebuilt) or 'nothing'}")
+
+
+def _compact(spark: SparkSession, output_folder: str, table: str, file_bytes: int = FILE_BYTES) -> None:
+    """Merge a stored table's small files and upserts, and print the paths that it no longer needs."""
+    for path in upkeep.reclaim(Warehouse(spark, output_folder)[table], file_bytes).left:
+        print(path)
+
+
+def _export(spark: SparkSession, output_folder: str, table: str, file_bytes: int = exports.DUMP_BYTES) -> None:
+    """Write a stored table as dump files for a relational database, and print their paths."""
+    warehouse = Warehouse(spark, output_folder)
+    exports.export_dumps(warehouse[table].read(), table, warehouse, file_bytes)
+    for dump in warehouse[f"{table}_export"].read().toLocalIterator():
+        print(dump.path)
+
+
 def _lookup(spark: SparkSession, output_folder: str, keys: list[str]) -> DataFrame:
     """Fetch the stored metadata rows of some document keys."""
-    return Warehouse(spark, output_folder)[METADATA_TABLE].lookup(entries(spark, keys))
+    return Warehouse(spark, output_folder)[schemas.METADATA_TABLE].lookup(entries(spark, keys))
 
 
 def _accepted(function: Callable, **options: object) -> dict[str, object]:
-    parameters = inspect.signature(function).parameters
-    return {name: value for name, value in options.items() if value is not None and name in parameters}
+    """The options that were given. One that ``function`` has no use for is refused, not ignored."""
+    given = {name: value for name, value in options.items() if value is not None}
+    for name in given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{function.__name__} takes no --{name.replace('_', '-')}.")
+    return given
 
 
 def _stream(
@@ -95,7 +119,8 @@ def _query(
 ) -> DataFrame:
     """Run a ready-made query. With an output folder, its result is stored there under results/."""
     run = QUERIES[query]
-    result = run(spark, data_dir, **_accepted(run, output_folder=output_folder, as_of_year=as_of_year))
+    own_tables = output_folder if "output_folder" in inspect.signature(run).parameters else None
+    result = run(spark, data_dir, **_accepted(run, output_folder=own_tables, as_of_year=as_of_year))
     return Warehouse(spark, f"{output_folder}/results")[query].replace(result) if output_folder else result
 
 
@@ -111,6 +136,9 @@ _COMMANDS = {
     "append-keywords": _append_keywords,
     "add-lowercase": _add_lowercase,
     "roll-over": _roll_over,
+    "refresh": _refresh,
+    "compact": _compact,
+    "export": _export,
     "lookup": _lookup,
     "stream": _stream,
     "query": _query,
@@ -127,7 +155,10 @@ _ARGUMENTS = {
     "keys": {"nargs": "+", "help": "document keys"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of the names that the command list prints"},
     "stream": {"choices": _STREAMS},
-    "as_of_year": {"type": int, "help": "the last year that counts as recent"},
+    "as_of_year": {"type": int, "help": "the last year that counts as recent, or as plausible"},
+    "table": {"help": "name of a stored table"},
+    "file_bytes": {"type": int, "help": "the size of one file"},
+    "supersede": {"action": "store_true", "help": "replace dumps of the same name that came from another folder"},
     "chunk_rows": {"type": int, "help": "the most rows in one Parquet file"},
     "interval": {"help": 'keep running and look for files this often, such as "5 minutes"'},
 }

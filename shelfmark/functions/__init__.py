@@ -13,3 +13,9 @@ def as_column(value: ColumnOrName) -> Column:
 def computed_once(value: Column) -> Column:
     """``value`` by way of a generator, so that Spark doesn't inline it wherever it is used."""
     return F.explode(F.array(value))
+
+
+def row_digest(*columns: str) -> Column:
+    """32 bytes that stand for the values of some columns. Each is preceded by its length, and null has none."""
+    parts = [F.expr(f"coalesce(concat(octet_length(string(`{name}`)), ':', `{name}`), '-')") for name in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

@@ -77,7 +77,10 @@ def _likeliest_code_page(data: Column) -> Column:
 def guess_charsets(metadata: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """One row per non-empty ``value`` with its ``charset``, and whether it was ``misread`` on loading.
 
-    The character set is ``unknown`` where the loader replaced bytes and so destroyed the evidence.
+    The label names the character set that the text was likely written in, not how it is stored now. Accented text
+    that reads rightly and fits the Western code page is ``windows-1252`` and not misread; ``label_encodings``, which
+    judges the stored bytes, calls the same text ``utf-8``. The label is ``unknown`` where the loader replaced bytes
+    and so destroyed the evidence.
     """
     value, source = F.col("value"), F.col("source")
     values = metadata.unpivot("dkey", list(columns), "column_name", "value").where(value != "")

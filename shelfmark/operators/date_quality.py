@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import OTHER_FORMAT, date_format_label, extract_year
 from shelfmark.functions.ratios import ratio
 from shelfmark.operators.ranking import largest_first
+from shelfmark.scratch import stash
 
 
 def date_validity(metadata: DataFrame, trim: bool = False) -> DataFrame:
@@ -26,43 +27,46 @@ def invalid_date_values(metadata: DataFrame, trim: bool = False) -> DataFrame:
     return largest_first(invalid.groupBy("year", "pub_date").agg(F.count("title").alias("frequency")), "frequency")
 
 
+def date_counts(metadata: DataFrame) -> DataFrame:
+    """Each distinct date with its ``rows``, and how many of them are ``keyed`` and ``titled``.
+
+    Dates repeat heavily, so the audits below start from these counts. Each takes them in place of the metadata too.
+    """
+    if "keyed" in metadata.columns:
+        return metadata
+    counts = {"rows": "*", "keyed": "dkey", "titled": "title"}
+    present = {name: column for name, column in counts.items() if column in ("*", *metadata.columns)}
+    return metadata.groupBy("pub_date").agg(*(F.count(column).alias(name) for name, column in present.items()))
+
+
 def date_quality_audit(metadata: DataFrame, trim: bool = False) -> DataFrame:
     """The sections ``valid`` and ``invalid`` with their shares, then one ``invalid_value`` row per bad date."""
-    counts = date_validity(metadata, trim).toDF("invalid", "valid").withColumn("rows", F.expr("invalid + valid"))
+    dates = stash(date_counts(metadata)).withColumn("year", extract_year("pub_date", trim))
+    rows, valid = (F.zeroifnull(F.sum(count)) for count in ("rows", F.when(F.isnotnull("year"), F.col("rows"))))
+    counts = dates.agg(rows.alias("rows"), valid.alias("valid"), (rows - valid).alias("invalid"))
     totals = counts.unpivot("rows", ["valid", "invalid"], "section", "n").withColumn("proportion", ratio("n", "rows"))
-    values = invalid_date_values(metadata, trim).select(
-        F.lit("invalid_value").alias("section"), "pub_date", F.col("frequency").alias("n")
-    )
-    return totals.unionByName(values, allowMissingColumns=True).select("section", "pub_date", "n", "proportion")
+    values = dates.where(F.isnull("year")).selectExpr("'invalid_value' AS section", "pub_date", "titled AS n")
+    audit = totals.unionByName(largest_first(values, "n"), allowMissingColumns=True)
+    return audit.select("section", "pub_date", "n", "proportion")
 
 
 def date_format_counts(metadata: DataFrame) -> DataFrame:
-    """Rows per written date format, under the ``original`` and the ``corrected`` rules.
-
-    Dates repeat heavily, so they are counted first and each distinct one is labelled once.
-    """
+    """Rows per written date format, under the ``original`` and the ``corrected`` rules."""
     labelled = (
-        metadata.groupBy("pub_date")
-        .count()
+        date_counts(metadata)
         .withColumns({"original": date_format_label(), "corrected": date_format_label(corrected=True)})
-        .unpivot("count", ["original", "corrected"], "rules", "date_format")
+        .unpivot("rows", ["original", "corrected"], "rules", "date_format")
     )
-    return labelled.groupBy("rules", "date_format").agg(F.sum("count").alias("n"))
+    return labelled.groupBy("rules", "date_format").agg(F.sum("rows").alias("n"))
 
 
 def uncaptured_dates(metadata: DataFrame, corrected: bool = False) -> DataFrame:
     """Every date that fits no format, not even a year and a hyphen, with its number of rows that have a key."""
-    uncaptured = metadata.where(date_format_label(catch_all=True, corrected=corrected) == OTHER_FORMAT)
-    return uncaptured.groupBy("pub_date").agg(F.count("dkey").alias("n"))
+    uncaptured = date_counts(metadata).where(date_format_label(catch_all=True, corrected=corrected) == OTHER_FORMAT)
+    return uncaptured.select("pub_date", F.col("keyed").alias("n"))
 
 
-def top_uncaptured_dates(
-    metadata: DataFrame, n: int = 100, total: int | None = None, counts: DataFrame | None = None
-) -> DataFrame:
-    """The ``n`` commonest uncaptured dates, with their percentage of ``total``, by default the table's row count.
-
-    Pass the result of ``uncaptured_dates`` as ``counts`` if it is stored already.
-    """
-    counts = uncaptured_dates(metadata) if counts is None else counts
-    rows = metadata.groupBy().count().scalar() if total is None else F.lit(total)
-    return largest_first(counts, "n").limit(n).withColumn("pct_of_total", ratio("n", rows, 6) * 100)
+def top_uncaptured_dates(metadata: DataFrame, n: int = 100, total: int | None = None) -> DataFrame:
+    """The ``n`` commonest uncaptured dates, with their percentage of ``total``, by default the table's row count."""
+    rows = date_counts(metadata).agg(F.sum("rows")).scalar() if total is None else F.lit(total)
+    return largest_first(uncaptured_dates(metadata), "n").limit(n).withColumn("pct_of_total", ratio("n", rows, 6) * 100)

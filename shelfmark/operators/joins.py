@@ -25,7 +25,7 @@ _PIECES_PER_TASK = 4
 _BYTES_PER_VALUE = 24
 
 
-def _size_in_memory(rows: DataFrame) -> Column:
+def size_in_memory(rows: DataFrame) -> Column:
     """An aggregate for the bytes of a table of numbers, texts, small structs and arrays of numbers."""
     row_bytes = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for field in rows.schema:
@@ -38,7 +38,7 @@ def _size_in_memory(rows: DataFrame) -> Column:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` with one job and tell whether they are within the broadcast limit."""
-    return rows.agg(_size_in_memory(rows)).first()[0] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+    return rows.agg(size_in_memory(rows)).first()[0] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
     A larger one is joined by shuffle. As it comes from files, adaptive execution can then split hot keys.
     """
-    stored = ScratchTable(rows, size=_size_in_memory(rows))
+    stored = ScratchTable(rows, size=size_in_memory(rows))
     fits = stored.metrics["size"] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
     return stored.rows.hint("broadcast" if fits else "merge")
 
@@ -101,7 +101,7 @@ class Salting:
         """
         if not self.hot or SALT in rows.columns:
             return rows
-        slot = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.slots)).cast("int")
+        slot = F.pmod(F.hash("*").cast("long") + F.spark_partition_id(), F.lit(self.slots)).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot(), slot).otherwise(0))
 
     def replicate(self, side: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ def document_profiles(keywords: DataFrame) -> DataFrame:
     """Per key, its rows, its distinct phrases and its lowest, highest and mean score.
 
     Spark counts distinct values by shuffling on key and phrase first, which spreads a huge document over all tasks.
+    The functions that build on these profiles take stored ones in place of the keywords too.
     """
+    if "distinct_keywords" in keywords.columns:
+        return keywords
     return keywords.groupBy("dkey").agg(
         F.count("*").alias("keyword_rows"),
         F.count_distinct("keywords").alias("distinct_keywords"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions import row_digest
 from shelfmark.functions.dates import extract_year
 from shelfmark.functions.missing import is_known, known
 from shelfmark.functions.ratios import percent
@@ -41,8 +42,12 @@ def _total(count: Column | str) -> Column:
 
 
 def metadata_duplicates(metadata: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
-    """The number of rows beyond the first in each group that is equal in ``keys``, with nulls equal."""
-    return count_copies(metadata.select(*keys)).agg(_total(F.col("copies") - 1).alias("duplicate_count"))
+    """The number of rows beyond the first in each group that is equal in ``keys``, with nulls equal.
+
+    Only a digest of each row is shuffled, not its titles and author lists.
+    """
+    digests = metadata.select(row_digest(*keys).alias("digest"))
+    return count_copies(digests).agg(_total(F.col("copies") - 1).alias("duplicate_count"))
 
 
 def duplicate_groups(metadata: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.missing import is_known, known
 from shelfmark.functions.text import any_of, lower_case
-from shelfmark.operators.cleaning import lowercase_columns
+from shelfmark.operators.cleaning import distinct_records, lowercase_columns, with_year
 from shelfmark.operators.joins import having_key
 from shelfmark.operators.matching import equal_to_any, with_contained_entry
 from shelfmark.operators.ranking import top_per_group
@@ -39,3 +39,8 @@ def record_search(records: DataFrame, terms: DataFrame) -> DataFrame:
     hits = with_contained_entry(lowered, all_text, _in_lower_case(terms)).withColumns(flags)
     hits = hits.where(any_of(map(F.col, flags)))
     return hits.select(F.col("entry").alias("term"), *RECORD_COLUMNS, *flags).distinct()
+
+
+def matching_records(records: DataFrame, terms: DataFrame) -> DataFrame:
+    """The distinct records, with their ``year``, that ``record_search`` finds for any of the terms."""
+    return with_year(distinct_records(record_search(records, terms)))

@@ -1,5 +1,6 @@
 """Applying a further delivery of dump lines to the stored tables, in place of a full rebuild."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.missing import is_known
 from shelfmark.operators.deliveries import new_rows
-from shelfmark.plans.warehouse import KEYWORD_TABLE, METADATA_TABLE, Warehouse
-from shelfmark.schemas import KEYWORDS, METADATA
+from shelfmark.plans.warehouse import Warehouse
+from shelfmark.schemas import KEYWORDS, KEYWORD_TABLE, METADATA, METADATA_TABLE
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
+from shelfmark.sources import files
 from shelfmark.sources.dumps import dump_records, parse_lines, rejected_lines
-from shelfmark.sources.tables import Table
+from shelfmark.sources.tables import Layout, Table
 
 REJECT_TABLE = "delivery_rejects"
 METADATA_QUARANTINE_TABLE = "metadata_delivery_quarantine"
@@ -27,33 +29,41 @@ def quarantine_rejects(metadata_lines: DataFrame, keyword_lines: DataFrame, ware
     return warehouse[REJECT_TABLE].replace(metadata.union(keywords).select(*columns))
 
 
-def _sort_out(lines: DataFrame, records: DataFrame, rejects: DataFrame, quarantine: Table) -> ScratchTable:
-    """Set the records aside and quarantine the rest, replacing what the same files left there before."""
-    set_aside, _ = concurrently(
-        lines.sparkSession, lambda: ScratchTable(records), lambda: quarantine.upsert(rejects, "file_name", keys=lines)
-    )
-    return set_aside
+def _quarantine(lines: DataFrame, rejects: DataFrame, table: Table) -> None:
+    """Store a delivery's rejects in place of those that it left before.
+
+    A delivery is known by the paths and the size of its files, so dumps of the same name in two deliveries don't mix.
+    """
+    paths = sorted(files.input_paths(lines))
+    delivery = (uuid.uuid5(uuid.NAMESPACE_URL, repr((paths, files.input_bytes(lines)))) if paths else uuid.uuid4()).hex
+    table.replace_values("delivery", [delivery], rejects.withColumn("delivery", F.lit(delivery)), Layout("delivery"))
 
 
 def upsert_metadata(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let each delivered document's records replace all its stored rows, and return the merged table.
 
-    Only files that hold a delivered key are rewritten, and readers see either the old or the new table. Records
-    without a key are quarantined along with the rejected lines.
+    Only the delivery is written, and readers see either the old or the new table. Records without a key are
+    quarantined along with the rejected lines.
     """
     parsed = parse_lines(lines, METADATA)
     reason = F.coalesce("reason", F.when(~is_known("dkey"), "missing_key"))
     parsed = replace(parsed, rows=parsed.rows.withColumn("reason", reason))
-    records = _sort_out(lines, parsed.records(), parsed.rejects(), warehouse[METADATA_QUARANTINE_TABLE])
-    merged = warehouse[METADATA_TABLE].upsert(records.rows, "dkey")
-    records.discard()
+    merged, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse[METADATA_TABLE].upsert(parsed.records(), "dkey"),
+        lambda: _quarantine(lines, parsed.rejects(), warehouse[METADATA_QUARANTINE_TABLE]),
+    )
     return merged
 
 
 def append_keywords(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append, once each, the delivered keyword rows that the stored table lacks, and return them as read back."""
-    table, quarantine = warehouse[KEYWORD_TABLE], warehouse[KEYWORD_QUARANTINE_TABLE]
-    records = _sort_out(lines, dump_records(lines, KEYWORDS), rejected_lines(lines, KEYWORDS), quarantine)
+    table = warehouse[KEYWORD_TABLE]
+    records, _ = concurrently(
+        warehouse.spark,
+        lambda: ScratchTable(dump_records(lines, KEYWORDS)),
+        lambda: _quarantine(lines, rejected_lines(lines, KEYWORDS), warehouse[KEYWORD_QUARANTINE_TABLE]),
+    )
     appended = table.append(new_rows(table.read(), records.rows))
     records.discard()
     return appended

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import cleaning, keyword_quality, text_quality
 from shelfmark.operators.cleaning import RECENT_YEARS
-from shelfmark.plans.warehouse import CLEAN_TABLE, RECENT_TABLE, Warehouse
-from shelfmark.schemas import TEXT_COLUMNS
+from shelfmark.plans.warehouse import Warehouse
+from shelfmark.schemas import CLEAN_TABLE, RECENT_TABLE, TEXT_COLUMNS
 from shelfmark.session import concurrently
+from shelfmark.sources.collection import Collection, clean_source, recent_source
 from shelfmark.sources.tables import Layout
 
 BEST_RECORD_TABLE = "metadata_best_records"
@@ -18,26 +19,43 @@ SOUND_TABLE = "keywords_sound"
 FLAGGED_TABLE = "keywords_flagged"
 
 
-def store_clean(metadata: DataFrame, warehouse: Warehouse, trim: bool = False) -> DataFrame:
+def store_clean(collection: Collection, warehouse: Warehouse, trim: bool = False) -> DataFrame:
     """Replace the clean table and return it."""
-    return warehouse[CLEAN_TABLE].replace(cleaning.clean_metadata(metadata, trim))
+    source = clean_source(collection.metadata_state, trim)
+    return warehouse[CLEAN_TABLE].replace(cleaning.clean_metadata(collection.metadata, trim), source=source)
 
 
 def store_recent(
-    metadata: DataFrame,
+    collection: Collection,
     warehouse: Warehouse,
     as_of_year: int | None = None,
     years: int = RECENT_YEARS,
-    by_year: bool = False,
+    by_year: bool = True,
+    lowercase: bool = False,
 ) -> DataFrame:
     """Replace the table of recent records and return it. The as-of year is the current one by default.
 
     ``by_year`` keeps each year in files of its own, so that a rollover leaves the years in between untouched.
     """
-    recent = cleaning.recent_metadata(metadata, as_of_year, years)
-    if by_year:
-        return warehouse[RECENT_TABLE].replace(recent.hint("rebalance", "year"), Layout(partition_by="year"))
-    return warehouse[RECENT_TABLE].replace(recent, Layout())
+    source = recent_source(collection.metadata_state, as_of_year, years)
+    recent = cleaning.recent_metadata(collection.metadata, as_of_year, years)
+    recent, layout = (recent.hint("rebalance", "year"), Layout("year")) if by_year else (recent, Layout())
+    return warehouse[RECENT_TABLE].replace(cleaning.lowercase_columns(recent) if lowercase else recent, layout, source)
+
+
+def refresh_derived(warehouse: Warehouse, as_of_year: int | None = None) -> list[str]:
+    """Bring the clean and recent tables in line with the merged table and the as-of year; name those rebuilt.
+
+    Each notes the state of the merged table that it came from, so a stop at any point leaves it current or known to be
+    stale.
+    """
+    collection, rebuilds = Collection(warehouse.spark, warehouse.folder), {}
+    if collection.stored_clean() is None:
+        rebuilds[CLEAN_TABLE] = lambda: store_clean(collection, warehouse)
+    if collection.stored_recent(as_of_year) is None:
+        rebuilds[RECENT_TABLE] = lambda: store_recent(collection, warehouse, as_of_year, lowercase=True)
+    concurrently(warehouse.spark, *rebuilds.values())
+    return list(rebuilds)
 
 
 def add_lowercase_columns(warehouse: Warehouse) -> DataFrame:
@@ -45,18 +63,20 @@ def add_lowercase_columns(warehouse: Warehouse) -> DataFrame:
     table = warehouse[RECENT_TABLE]
     recent = table.read()
     extended = cleaning.lowercase_columns(recent)
-    return recent if extended.columns == recent.columns else table.replace(extended)
+    return recent if extended.columns == recent.columns else table.replace(extended, source=table.current().source)
 
 
 def roll_recent_over(
-    metadata: DataFrame, warehouse: Warehouse, as_of_year: int | None = None, years: int = RECENT_YEARS
+    collection: Collection, warehouse: Warehouse, as_of_year: int | None = None, years: int = RECENT_YEARS
 ) -> DataFrame:
-    """Move the stored recent table to another as-of year, reading only the years that it lacks from ``metadata``.
+    """Move the stored recent table to another as-of year, reading only the years that it lacks from the collection.
 
+    A table that was stale stays so, since the years in between aren't derived again.
     Returns every record that is in the table before or after, with its ``change``: removed, kept or added.
     """
-    table = warehouse[RECENT_TABLE]
+    table, state, metadata = warehouse[RECENT_TABLE], collection.metadata_state, collection.metadata
     before = after = table.read()
+    was_current = (table.current().source or {}).get("state") == state
     first, last = cleaning.recent_span(as_of_year, years)
     wanted = set(range(first, last + 1))
     held = {row.year for row in before.select("year").distinct().collect()}
@@ -69,7 +89,8 @@ def roll_recent_over(
             added = cleaning.recent_metadata(metadata, lacking[-1], lacking[-1] - lacking[0]).where(year.isin(lacking))
             lowered = [name for name in TEXT_COLUMNS if f"{name}_lwr" in before.columns]
             added = cleaning.lowercase_columns(added, lowered)
-        after = table.replace_where(year.isin(outdated), added)
+        source = recent_source(state if was_current else None, as_of_year, years)
+        after = table.replace_values("year", outdated, added, source=source)
     removed = before.where(year.isin(outdated)).withColumn("change", F.lit("removed"))
     return removed.union(after.withColumn("change", F.when(year.isin(lacking), "added").otherwise("kept")))
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.learning import classification, dating, topics
 from shelfmark.plans.warehouse import Warehouse
 from shelfmark.session import concurrently
@@ -40,9 +41,11 @@ def suggest_journals(metadata: DataFrame, keywords: DataFrame, warehouse: Wareho
     return _store(predictions, classification.accuracy_report, warehouse, "journal")
 
 
-def suggest_years(metadata: DataFrame, keywords: DataFrame, warehouse: Warehouse) -> DataFrame:
+def suggest_years(
+    metadata: DataFrame, keywords: DataFrame, warehouse: Warehouse, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Suggest a year for the documents that lack one, and return the estimates for all documents."""
-    return _store(dating.estimate_years(metadata, keywords), dating.error_report, warehouse, "year")
+    return _store(dating.estimate_years(metadata, keywords, last_year), dating.error_report, warehouse, "year")
 
 
 def store_topics(keywords: DataFrame, warehouse: Warehouse, count: int = 20) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.operators.cleaning import union_slices
-from shelfmark.plans.warehouse import KEYWORD_TABLE, Warehouse
-from shelfmark.schemas import KEYWORDS
+from shelfmark.plans.warehouse import Warehouse
+from shelfmark.schemas import KEYWORDS, KEYWORD_TABLE
 from shelfmark.scratch import ScratchTable
 from shelfmark.session import concurrently
 from shelfmark.sources import files
-from shelfmark.sources.archives import list_archives, rejected_lines_and_archives, unpack_lines
+from shelfmark.sources.archives import UnpackedLines, list_archives
 from shelfmark.sources.dumps import COPY_PREFIX, doubtful_lines, dump_records, read_lines, rejected_lines
 from shelfmark.sources.stage import parse_staged, read_chunks
-from shelfmark.sources.tables import Layout
+from shelfmark.sources.tables import Layout, Table
 from shelfmark.sources.unpacking import ZIP_SUFFIX
 
 CHUNK_ROWS = 10_000_000
@@ -28,6 +28,7 @@ STAGE_QUARANTINE_TABLE = "stage_quarantine"
 DUMP_CHUNK_TABLE = "dump_chunks"
 DUMP_QUARANTINE_TABLE = "dump_quarantine"
 DUMP_REPORT_TABLE = "dump_report"
+DUMP_SOURCE_TABLE = "dump_sources"
 
 _PROBLEMS_TO_LOG = 20
 
@@ -43,36 +44,49 @@ def _dump_report(names: DataFrame, **lines: DataFrame) -> DataFrame:
     return counts.where(F.col("name") > 0).select("file_name", status.alias("status"), "records", "rejected")
 
 
+def _refuse_clashes(sources: DataFrame, recorded: Table) -> None:
+    """Raise if converting ``sources`` would replace the chunks that a same-named dump from elsewhere left."""
+    if recorded.current():
+        namesakes = recorded.read().join(sources, "file_name", "left_semi").join(sources, "path", "left_anti")
+        if clashes := [row.path for row in namesakes.take(_PROBLEMS_TO_LOG)]:
+            raise ValueError(f"Dumps of the same names were converted before: {clashes}. Rename or supersede them.")
+
+
 def dump_to_parquet(
     spark: SparkSession,
     dump_paths: str | Sequence[str],
     output_folder: str,
     chunk_rows: int = CHUNK_ROWS,
     schema: StructType = KEYWORDS,
+    supersede: bool = False,
 ) -> DataFrame:
     """Convert plain dumps to typed, gzip-compressed Parquet chunks of at most ``chunk_rows`` rows, without a shuffle.
 
-    Each dump has a folder of chunks, which is replaced when that dump is converted again. Rejected lines go to a
+    Each dump has a folder of chunks, which is replaced when that dump is converted again. A dump from another folder
+    with the name of one converted earlier is refused, unless it is meant to ``supersede`` it. Rejected lines go to a
     quarantine, and a report says which files have no ``COPY`` line or no records. Returns all chunks as read back.
     """
     warehouse = Warehouse(spark, output_folder)
     layout = Layout.in_chunks(chunk_rows, partition_by="file_name")
     lines = read_lines(spark, dump_paths)
-    listed = pa.array([path.rpartition("/")[2] for path in files.input_paths(lines)], pa.string())
-    names = spark.createDataFrame(pa.table({"file_name": listed}))
+    paths = files.input_paths(lines)
+    names = [path.rpartition("/")[2] for path in paths]
+    sources = spark.createDataFrame(pa.table({"file_name": names, "path": paths}), "file_name string, path string")
+    if not supersede:
+        _refuse_clashes(sources, warehouse[DUMP_SOURCE_TABLE])
+
+    def store(table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        return warehouse[table].replace_values("file_name", set(names), rows, layout)
 
     def quarantine() -> tuple[ScratchTable, DataFrame]:
         doubtful = ScratchTable(doubtful_lines(lines, schema))
-        rejects = rejected_lines(doubtful.rows, schema)
-        return doubtful, warehouse[DUMP_QUARANTINE_TABLE].upsert(rejects, "file_name", names)
+        return doubtful, store(DUMP_QUARANTINE_TABLE, rejected_lines(doubtful.rows, schema), Layout("file_name"))
 
+    store(DUMP_SOURCE_TABLE, sources.coalesce(1))
     records = dump_records(lines, schema, "file_name")
-    chunks, (others, rejected) = concurrently(
-        spark, lambda: warehouse[DUMP_CHUNK_TABLE].upsert(records, "file_name", names, layout), quarantine
-    )
+    chunks, (others, rejected) = concurrently(spark, lambda: store(DUMP_CHUNK_TABLE, records, layout), quarantine)
     copy_lines = others.rows.where(F.col("line_text").startswith(COPY_PREFIX))
-    report = _dump_report(names, copy=copy_lines, records=chunks, rejected=rejected)
-    report = warehouse[DUMP_REPORT_TABLE].upsert(report, "file_name", names)
+    report = store(DUMP_REPORT_TABLE, _dump_report(sources, copy=copy_lines, records=chunks, rejected=rejected))
     others.discard()
     for problem in report.where(F.col("status") != "ok").take(_PROBLEMS_TO_LOG):
         log.warning("%s: %s (the table %s lists all files)", problem.file_name, problem.status, DUMP_REPORT_TABLE)
@@ -89,11 +103,11 @@ def build_keywords(
     """
     warehouse = Warehouse(spark, output_folder)
     layout = Layout.in_chunks(chunk_rows)
-    lines = unpack_lines(spark, list_archives(spark, archive_folder, ZIP_SUFFIX))
+    lines = UnpackedLines(spark, list_archives(spark, archive_folder, ZIP_SUFFIX))
     chunks, _ = concurrently(
         spark,
         lambda: warehouse[CHUNK_TABLE].replace(dump_records(lines.rows, KEYWORDS), layout),
-        lambda: warehouse[QUARANTINE_TABLE].replace(rejected_lines_and_archives(lines.rows, KEYWORDS)),
+        lambda: warehouse[QUARANTINE_TABLE].replace(lines.rejects(KEYWORDS)),
     )
     lines.discard()
     return warehouse[KEYWORD_TABLE].replace(chunks)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.plans.derived_tables import store_clean, store_recent
-from shelfmark.plans.warehouse import METADATA_TABLE, Warehouse
-from shelfmark.schemas import METADATA
+from shelfmark.plans.derived_tables import refresh_derived
+from shelfmark.plans.warehouse import Warehouse
+from shelfmark.schemas import METADATA, METADATA_TABLE, RECENT_TABLE, RECORD_COLUMNS
 from shelfmark.session import concurrently
-from shelfmark.sources.archives import Archive, archive_frame, list_archives, rejected_lines_and_archives, unpack_lines
+from shelfmark.sources.archives import Archive, UnpackedLines, archive_names, list_archives
 from shelfmark.sources.dumps import dump_records, read_lines, rejected_lines
 from shelfmark.sources.tables import write_clustered
 from shelfmark.sources.unpacking import TAR_SUFFIX
@@ -29,11 +29,9 @@ def _store_merged(warehouse: Warehouse, lines: DataFrame, rejects: DataFrame) ->
     return merged
 
 
-def _store_derived(warehouse: Warehouse, merged: DataFrame, as_of_year: int | None) -> DataFrame:
-    recent, _ = concurrently(
-        warehouse.spark, lambda: store_recent(merged, warehouse, as_of_year), lambda: store_clean(merged, warehouse)
-    )
-    return recent
+def _store_derived(warehouse: Warehouse, as_of_year: int | None) -> DataFrame:
+    refresh_derived(warehouse, as_of_year)
+    return warehouse[RECENT_TABLE].read().select(*RECORD_COLUMNS, "year")
 
 
 def merge_slices(spark: SparkSession, dump_paths: str | Sequence[str], output_folder: str) -> DataFrame:
@@ -54,10 +52,10 @@ def build_metadata(
     the current one by default. Rejected lines and unreadable archives go to the quarantine.
     """
     warehouse = Warehouse(spark, output_folder)
-    lines = unpack_lines(spark, list_archives(spark, archive_folder, TAR_SUFFIX))
-    merged = _store_merged(warehouse, lines.rows, rejected_lines_and_archives(lines.rows, METADATA))
+    lines = UnpackedLines(spark, list_archives(spark, archive_folder, TAR_SUFFIX))
+    _store_merged(warehouse, lines.rows, lines.rejects(METADATA))
     lines.discard()
-    return _store_derived(warehouse, merged, as_of_year)
+    return _store_derived(warehouse, as_of_year)
 
 
 def _load_batch(warehouse: Warehouse, archives: Sequence[Archive]) -> None:
@@ -70,14 +68,14 @@ def _load_batch(warehouse: Warehouse, archives: Sequence[Archive]) -> None:
     finished = ledger.current()
     batch = finished.number if finished else 0
 
-    lines = unpack_lines(spark, archives)
+    lines = UnpackedLines(spark, archives)
     concurrently(
         spark,
         lambda: warehouse[LOADED_TABLE].append(dump_records(lines.rows, METADATA, "file_name"), batch),
-        lambda: warehouse[LOADED_QUARANTINE_TABLE].append(rejected_lines_and_archives(lines.rows, METADATA), batch),
+        lambda: warehouse[LOADED_QUARANTINE_TABLE].append(lines.rejects(METADATA), batch),
     )
-    status = F.when(F.col("file_name").isin(lines.metrics["broken"]), "unreadable").otherwise("loaded")
-    ledger.append(archive_frame(spark, archives).select("file_name", status.alias("status")).coalesce(1))
+    status = F.when(F.col("file_name").isin(lines.broken), "unreadable").otherwise("loaded")
+    ledger.append(archive_names(spark, archives).select("file_name", status.alias("status")).coalesce(1))
     lines.discard()
 
 
@@ -95,8 +93,8 @@ def load_new_archives(
     warehouse = Warehouse(spark, output_folder)
     pending = list_archives(spark, archive_folder, TAR_SUFFIX)
     if warehouse[LEDGER_TABLE].current():
-        unfinished = archive_frame(spark, pending).join(warehouse[LEDGER_TABLE].read(), "file_name", "left_anti")
-        names = {row.file_name for row in unfinished.select("file_name").collect()}
+        unfinished = archive_names(spark, pending).join(warehouse[LEDGER_TABLE].read(), "file_name", "left_anti")
+        names = {row.file_name for row in unfinished.collect()}
         pending = [archive for archive in pending if archive.name in names]
 
     starts = range(0, len(pending), archives_per_batch)[:max_batches]
@@ -111,8 +109,8 @@ def load_new_archives(
 def publish_loaded(spark: SparkSession, output_folder: str, as_of_year: int | None = None) -> DataFrame:
     """Rebuild the tables that ``build_metadata`` makes from the archives loaded so far; return the recent one."""
     warehouse = Warehouse(spark, output_folder)
-    merged = write_clustered(warehouse[LOADED_TABLE].read().drop("file_name"), "dkey", warehouse[METADATA_TABLE])
-    return _store_derived(warehouse, merged, as_of_year)
+    write_clustered(warehouse[LOADED_TABLE].read().drop("file_name"), "dkey", warehouse[METADATA_TABLE])
+    return _store_derived(warehouse, as_of_year)
 
 
 def archive_load_report(spark: SparkSession, output_folder: str) -> DataFrame:

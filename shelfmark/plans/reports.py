@@ -3,8 +3,9 @@
 Each job stores every section as a table of the report folder, and returns the headline figures in one DataFrame.
 """
 
+import threading
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from shelfmark.operators import (
     keyword_statistics,
     metadata_quality,
     publications,
+    search,
     text_quality,
 )
 from shelfmark.operators.ranking import distinct_preview, preview
+from shelfmark.plans.derived_tables import refresh_derived
 from shelfmark.plans.warehouse import Warehouse
+from shelfmark.schemas import RECORD_COLUMNS
 from shelfmark.scratch import stash
 from shelfmark.session import concurrently
+from shelfmark.sources.collection import Collection
 
 Section = Callable[[], DataFrame]
 
@@ -34,17 +39,29 @@ def _write_sections(report: Warehouse, **sections: Section) -> dict[str, DataFra
     return dict(zip(sections, concurrently(report.spark, *(partial(write, name) for name in sections))))
 
 
+def _once(section: Section) -> Section:
+    """Share a result among sections that are written side by side: the first computes it, and the others wait."""
+    lock, cached = threading.Lock(), cache(section)
+
+    def shared() -> DataFrame:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def _stack(**sections: DataFrame) -> DataFrame:
     named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
 
 
-def metadata_statistics_report(metadata: DataFrame, report: Warehouse, as_of_year: int | None = None) -> DataFrame:
+def metadata_statistics_report(collection: Collection, report: Warehouse, as_of_year: int | None = None) -> DataFrame:
     """Write previews, the full counts and the most authored records; return the total and the leading counts.
 
     All counts derive from a single aggregation by journal and year.
     """
-    clean, recent = cleaning.clean_metadata(metadata), cleaning.recent_rows(metadata, as_of_year)
+    metadata, clean = collection.metadata, collection.clean
+    recent = collection.recent(as_of_year, with_repeats=True).select(*RECORD_COLUMNS)
     counts = stash(publications.count_publications(clean, "journal", "year"))
     written = _write_sections(
         report,
@@ -65,35 +82,61 @@ def metadata_statistics_report(metadata: DataFrame, report: Warehouse, as_of_yea
     return _stack(**headline).select("section", "journal", "year", "publications")
 
 
+def yearly_report(warehouse: Warehouse, terms: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Per year: ``publications``, ``recent_records``, and the ``matching_records`` among those that contain a term.
+
+    The figures come from the stored clean and recent tables alone, which are refreshed first if they are stale.
+    """
+    refresh_derived(warehouse, as_of_year)
+    collection = Collection(warehouse.spark, warehouse.folder)
+    recent = collection.recent(as_of_year)
+    counts = _stack(
+        publications=publications.count_publications(collection.clean, "year").toDF("year", "count"),
+        recent_records=recent.groupBy("year").count(),
+        matching_records=search.matching_records(recent, terms).groupBy("year").count(),
+    )
+    figures = ["publications", "recent_records", "matching_records"]
+    return counts.groupBy("year").agg(*(F.expr(f"sum(if(section = '{name}', count, 0))").alias(name) for name in figures))
+
+
 def metadata_quality_report(metadata: DataFrame, report: Warehouse) -> DataFrame:
     """Write the quality measures and the evidence on journals, dates and encodings; return the measures."""
-    summary = _write_sections(
-        report,
-        summary=lambda: metadata_quality.quality_summary(metadata),
-        missing_journal_rows=lambda: completeness.missing_journal_rows(metadata),
-        date_formats=lambda: date_quality.date_format_counts(metadata),
-        top_uncaptured_dates=lambda: date_quality.top_uncaptured_dates(metadata),
-        encodings=lambda: text_quality.encoding_distribution(metadata),
-    )["summary"]
-    names = ("missing", "duplicate", "multi_row", "invalid_date")
-    _write_sections(report, **{name: partial(summary.where, F.col("section") == name) for name in names})
-    return summary
+
+    def measures() -> DataFrame:
+        summary = report["summary"].replace(metadata_quality.quality_summary(metadata))
+        names = ("missing", "duplicate", "multi_row", "invalid_date")
+        _write_sections(report, **{name: partial(summary.where, F.col("section") == name) for name in names})
+        return summary
+
+    dates = _once(lambda: stash(date_quality.date_counts(metadata.drop("title"))))
+    evidence = {
+        "missing_journal_rows": lambda: completeness.missing_journal_rows(metadata),
+        "date_formats": lambda: date_quality.date_format_counts(dates()),
+        "top_uncaptured_dates": lambda: date_quality.top_uncaptured_dates(dates()),
+        "encodings": lambda: text_quality.encoding_distribution(metadata),
+    }
+    return concurrently(report.spark, measures, lambda: _write_sections(report, **evidence))[0]
 
 
 def uncaptured_dates_report(metadata: DataFrame, report: Warehouse, n: int = 100) -> DataFrame:
     """Write the counts of all dates that fit no known format, and return the ``n`` commonest."""
-    counts = report["uncaptured_dates"].replace(date_quality.uncaptured_dates(metadata))
-    return date_quality.top_uncaptured_dates(metadata, n, counts=counts)
+    dates = stash(date_quality.date_counts(metadata.drop("title")))
+    report["uncaptured_dates"].replace(date_quality.uncaptured_dates(dates))
+    return date_quality.top_uncaptured_dates(dates, n)
 
 
 def keyword_statistics_report(keywords: DataFrame, report: Warehouse) -> DataFrame:
-    """Write the keyword statistics and distributions; return the leaders and summary figures by section."""
+    """Write the keyword statistics and distributions; return the leaders and summary figures by section.
+
+    One profile per document gives the three sections on documents and scores.
+    """
+    profiles = _once(lambda: stash(keyword_statistics.document_profiles(keywords)))
     written = _write_sections(
         report,
-        top_document=lambda: keyword_statistics.top_documents_by_score(keywords),
+        top_document=lambda: keyword_statistics.top_documents_by_score(profiles()),
         top_keyword=lambda: keyword_statistics.top_keywords(keywords),
-        avg_keywords=lambda: keyword_statistics.avg_keywords_per_document(keywords),
-        score_range=lambda: keyword_statistics.score_range(keywords),
+        avg_keywords=lambda: keyword_statistics.avg_keywords_per_document(profiles()),
+        score_range=lambda: profiles().selectExpr("min(min_score) AS min_score", "max(max_score) AS max_score"),
         score_distribution=lambda: keyword_statistics.score_distribution(keywords),
         token_distribution=lambda: keyword_statistics.token_distribution(keywords),
     )

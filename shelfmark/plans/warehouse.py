@@ -5,12 +5,6 @@ from pyspark.sql import SparkSession
 from shelfmark.scratch import scratch_folder
 from shelfmark.sources.tables import Table
 
-# The two main tables have the names that a collection uses, so queries can run on an output folder directly.
-METADATA_TABLE = "pub_metadata"
-KEYWORD_TABLE = "pub_keywords"
-CLEAN_TABLE = "metadata_clean"
-RECENT_TABLE = "metadata_recent"
-
 
 class Warehouse:
     """A folder of stored tables."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.learning.people import disambiguate_authors
 from shelfmark.operators import authors, coverage, networks
-from shelfmark.operators.cleaning import clean_metadata
 from shelfmark.queries.sql_parts import (
     CLEAN,
     DOCUMENT_AUTHORS,
@@ -76,7 +76,7 @@ JOIN {watched("author")} ON contains(piece, entry)
 def selected_author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publications of each watched author, to check against the other index."""
     collection = Collection(spark, data_dir)
-    return coverage.selected_author_articles(clean_metadata(collection.metadata), collection.watched("author"))
+    return coverage.selected_author_articles(collection.clean, collection.watched("author"))
 
 
 AUTHOR_COVERAGE_WITH_INITIALS_SQL = f"""
@@ -104,9 +104,9 @@ LEFT JOIN {DOCUMENT_JOURNALS} USING (dkey) LEFT JOIN {DOCUMENT_YEARS} USING (dke
 """
 
 
-def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_profiles(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """Every author's documents, solo documents, journals and years of activity."""
-    return authors.author_profiles(Collection(spark, data_dir).metadata)
+    return authors.author_profiles(Collection(spark, data_dir).metadata, as_of_year)
 
 
 COAUTHOR_PAIRS_SQL = f"""

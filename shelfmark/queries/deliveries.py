@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators.cleaning import union_slices
 from shelfmark.operators.deliveries import delivery_diff
-from shelfmark.plans import deliveries
-from shelfmark.plans.warehouse import KEYWORD_TABLE, METADATA_TABLE, Warehouse
-from shelfmark.queries.sql_parts import KNOWN, judged_lines, records_of
-from shelfmark.schemas import KEYWORDS, METADATA
+from shelfmark.plans import deliveries, reports
+from shelfmark.plans.warehouse import Warehouse
+from shelfmark.queries.sql_parts import KNOWN, RECORD, YEAR, count_where, judged_lines, lower, records_of, watched
+from shelfmark.schemas import KEYWORDS, KEYWORD_TABLE, METADATA, METADATA_TABLE
 from shelfmark.sources.collection import Collection
 from shelfmark.sources.dumps import audit_dump_files, dump_records
 from shelfmark.sources.tables import write_clustered
@@ -100,6 +101,42 @@ def metadata_delivery_upsert(spark: SparkSession, data_dir: str, output_folder:
     return deliveries.upsert_metadata(collection.metadata_delivery, warehouse)
 
 
+METADATA_REFRESH_REPORT_SQL = f"""
+WITH dated AS (
+    SELECT *, {YEAR} AS year FROM (
+        SELECT 'before' AS stage, * FROM pub_metadata UNION ALL SELECT 'after', * FROM ({METADATA_DELIVERY_UPSERT_SQL})
+    )
+), records AS (
+    SELECT stage, year, {RECORD}, count(title) AS titled, year BETWEEN 2003 AND 2023 AS is_recent FROM dated GROUP BY ALL
+), searched AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM {watched("term")}
+        WHERE {" OR ".join(f"contains({lower(name)}, {lower('entry')})" for name in ("title", "author", "journal"))}
+    ) AS matches FROM records
+)
+SELECT stage, year, CAST(sum(titled) AS BIGINT) AS publications, {count_where("is_recent")} AS recent_records,
+    {count_where("is_recent AND matches")} AS matching_records
+FROM searched GROUP BY stage, year
+"""
+
+
+def metadata_refresh_report(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None, as_of_year: int = LAST_YEAR
+) -> DataFrame:
+    """Yearly figures from the stored clean and recent tables, before and after the metadata delivery is merged."""
+    collection, warehouse = Collection(spark, data_dir), Warehouse.at(spark, output_folder)
+
+    def report(stage: str) -> DataFrame:
+        figures = reports.yearly_report(warehouse, collection.watched("term"), as_of_year)
+        return figures.select(F.lit(stage).alias("stage"), "*")
+
+    if warehouse[METADATA_TABLE].current() is None:
+        write_clustered(collection.metadata, "dkey", warehouse[METADATA_TABLE])
+    before = report("before")
+    deliveries.upsert_metadata(collection.metadata_delivery, warehouse)
+    return before.union(report("after"))
+
+
 KEYWORD_DELIVERY_APPEND_SQL = f"{records_of('keyword_dump_lines', KEYWORDS)} EXCEPT SELECT * FROM pub_keywords"
 
 

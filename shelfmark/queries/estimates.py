@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators import estimates
 from shelfmark.plans import enrichment
 from shelfmark.plans.warehouse import Warehouse
@@ -47,10 +48,12 @@ def missing_journal_prediction(spark: SparkSession, data_dir: str, output_folder
     return enrichment.suggest_journals(collection.metadata, collection.keywords, warehouse)
 
 
-def missing_year_estimate(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def missing_year_estimate(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None, as_of_year: int = LAST_YEAR
+) -> DataFrame:
     """Estimate the year of the documents without a usable date, learned from the dated ones."""
     collection, warehouse = Collection(spark, data_dir), Warehouse.at(spark, output_folder)
-    return enrichment.suggest_years(collection.metadata, collection.keywords, warehouse)
+    return enrichment.suggest_years(collection.metadata, collection.keywords, warehouse, as_of_year)
 
 
 def keyword_topics(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators import coverage, journals
 from shelfmark.queries.sql_parts import CLEAN, KNOWN, watched
 from shelfmark.sources.collection import Collection
@@ -105,6 +106,6 @@ GROUP BY journal, earlier.year HAVING min(later.year) > earlier.year + 1
 """
 
 
-def journal_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_year_gaps(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """The runs of years that the collection lacks in the middle of a journal's history."""
-    return journals.journal_year_gaps(Collection(spark, data_dir).metadata)
+    return journals.journal_year_gaps(Collection(spark, data_dir).metadata, last_year=as_of_year)

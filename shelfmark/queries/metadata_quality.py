@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField
 
 from shelfmark.operators import charsets, completeness, date_quality, dois, metadata_quality, text_quality
-from shelfmark.operators.cleaning import clean_metadata
 from shelfmark.plans import reports
 from shelfmark.plans.warehouse import Warehouse
 from shelfmark.queries.sql_parts import (
@@ -183,7 +182,7 @@ FROM ({DATE_VALIDITY_SQL})
 
 def invalid_date_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of rows without a year."""
-    return date_quality.invalid_date_rate(clean_metadata(Collection(spark, data_dir).metadata))
+    return date_quality.invalid_date_rate(Collection(spark, data_dir).clean)
 
 
 INVALID_DATE_VALUES_SQL = f"""

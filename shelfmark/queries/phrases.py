@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators import phrases, search
-from shelfmark.operators.cleaning import recent_rows
 from shelfmark.queries.sql_parts import (
     DOCUMENT_JOURNALS,
     DOCUMENT_PHRASES,
@@ -48,7 +47,7 @@ FROM lowered JOIN {_TERMS} ON {" OR ".join(f"contains({name}_lwr, term)" for nam
 def recent_metadata_search(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """The recent records whose title, author or journal contains a watched term, ignoring case."""
     collection = Collection(spark, data_dir)
-    return search.record_search(recent_rows(collection.metadata, as_of_year), collection.watched("term"))
+    return search.record_search(collection.recent(as_of_year, with_repeats=True), collection.watched("term"))
 
 
 DOCUMENT_LEADING_KEYWORDS_SQL = f"""
@@ -76,10 +75,10 @@ JOIN (SELECT year, count(DISTINCT dkey) AS total FROM dated GROUP BY ALL) USING
 """
 
 
-def keyword_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_year_trends(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """The ten most widespread phrases of each publication year."""
     collection = Collection(spark, data_dir)
-    return phrases.keyword_year_trends(collection.keywords, collection.metadata)
+    return phrases.keyword_year_trends(collection.keywords, collection.metadata, last_year=as_of_year)
 
 
 EMERGING_KEYWORDS_SQL = f"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators import publications
-from shelfmark.operators.cleaning import clean_metadata, recent_metadata, recent_rows
 from shelfmark.plans import reports
 from shelfmark.plans.warehouse import Warehouse
 from shelfmark.queries.sql_parts import CLEAN, KNOWN, RECENT, count_where
@@ -13,16 +12,12 @@ from shelfmark.sources.collection import Collection
 _AUTHOR_COUNT = "CAST(len(string_split(coalesce(author, ''), ';')) AS INTEGER)"
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_metadata(Collection(spark, data_dir).metadata)
-
-
 TOTAL_PUBLICATIONS_SQL = "SELECT count(title) AS total_rows FROM pub_metadata"
 
 
 def total_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that have a title."""
-    return publications.total_publications(_clean(spark, data_dir))
+    return publications.total_publications(Collection(spark, data_dir).clean)
 
 
 PUBLICATIONS_PER_YEAR_SQL = f"SELECT year, count(title) AS publications FROM {CLEAN} GROUP BY year"
@@ -30,7 +25,7 @@ PUBLICATIONS_PER_YEAR_SQL = f"SELECT year, count(title) AS publications FROM {CL
 
 def publications_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications per publication year."""
-    return publications.publications_per_year(_clean(spark, data_dir))
+    return publications.publications_per_year(Collection(spark, data_dir).clean)
 
 
 PUBLICATIONS_PER_JOURNAL_SQL = "SELECT journal, count(title) AS publications FROM pub_metadata GROUP BY journal"
@@ -38,7 +33,7 @@ PUBLICATIONS_PER_JOURNAL_SQL = "SELECT journal, count(title) AS publications FRO
 
 def publications_per_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications per journal, as it is spelled in the merged table."""
-    return publications.publications_per_journal(Collection(spark, data_dir).metadata)
+    return publications.publications_per_journal(Collection(spark, data_dir).clean)
 
 
 PUBLICATIONS_PER_JOURNAL_YEAR_SQL = f"""
@@ -49,7 +44,7 @@ WHERE year IS NOT NULL AND journal IS DISTINCT FROM '' GROUP BY journal, year
 
 def publications_per_journal_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications per journal and year."""
-    return publications.publications_per_journal_year(_clean(spark, data_dir))
+    return publications.publications_per_journal_year(Collection(spark, data_dir).clean)
 
 
 TOP_YEARS_SQL = f"""
@@ -59,7 +54,7 @@ SELECT * FROM ({PUBLICATIONS_PER_YEAR_SQL}) WHERE year IS NOT NULL ORDER BY publ
 
 def top_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten years with most publications."""
-    return publications.top_years(_clean(spark, data_dir))
+    return publications.top_years(Collection(spark, data_dir).clean)
 
 
 TOP_JOURNALS_SQL = f"""
@@ -70,7 +65,7 @@ ORDER BY publications DESC, journal NULLS LAST LIMIT 25
 
 def top_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 journals with most publications."""
-    return publications.top_journals(Collection(spark, data_dir).metadata)
+    return publications.top_journals(Collection(spark, data_dir).clean)
 
 
 TOP_JOURNAL_HISTORY_SQL = f"""
@@ -81,7 +76,7 @@ JOIN ({TOP_JOURNALS_SQL}) leaders ON history.journal IS NOT DISTINCT FROM leader
 
 def top_journal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly publications of the 25 leading journals."""
-    return publications.top_journal_history(_clean(spark, data_dir))
+    return publications.top_journal_history(Collection(spark, data_dir).clean)
 
 
 MOST_AUTHORED_SQL = f"""
@@ -92,7 +87,7 @@ FROM {RECENT} ORDER BY author_count DESC, dkey NULLS LAST, title_part NULLS LAST
 
 def most_authored(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """The 100 recent records with most authors."""
-    return publications.most_authored(recent_rows(Collection(spark, data_dir).metadata, as_of_year))
+    return publications.most_authored(Collection(spark, data_dir).recent(as_of_year, with_repeats=True))
 
 
 AUTHOR_JOURNAL_COUNTS_SQL = rf"""
@@ -108,7 +103,7 @@ FROM (
 
 def author_journal_counts(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """Recent publications per author and journal, with and without the doubtful author lists."""
-    return publications.author_journal_counts(recent_metadata(Collection(spark, data_dir).metadata, as_of_year))
+    return publications.author_journal_counts(Collection(spark, data_dir).recent(as_of_year))
 
 
 TEAM_SIZE_BY_YEAR_SQL = f"""
@@ -120,7 +115,7 @@ FROM (SELECT year, {_AUTHOR_COUNT} AS size FROM {RECENT} WHERE author {KNOWN}) G
 
 def team_size_by_year(spark: SparkSession, data_dir: str, as_of_year: int = LAST_YEAR) -> DataFrame:
     """How the number of authors per publication has changed over the recent years."""
-    return publications.team_size_by_year(recent_metadata(Collection(spark, data_dir).metadata, as_of_year))
+    return publications.team_size_by_year(Collection(spark, data_dir).recent(as_of_year))
 
 
 METADATA_STATISTICS_REPORT_SQL = f"""
@@ -136,4 +131,4 @@ def metadata_statistics_report(
 ) -> DataFrame:
     """Write the descriptive report on the metadata, and return its total, leaders and their history."""
     report = Warehouse.at(spark, output_folder)
-    return reports.metadata_statistics_report(Collection(spark, data_dir).metadata, report, as_of_year)
+    return reports.metadata_statistics_report(Collection(spark, data_dir), report, as_of_year)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.operators import cleaning, ranking
-from shelfmark.plans import derived_tables
-from shelfmark.plans.warehouse import METADATA_TABLE, Warehouse
+from shelfmark.plans import derived_tables, exports
+from shelfmark.plans.warehouse import Warehouse
 from shelfmark.queries.sql_parts import CLEAN, KNOWN, RECENT, RECORD, absent, lower
-from shelfmark.schemas import METADATA
+from shelfmark.schemas import METADATA, METADATA_TABLE, RECENT_TABLE, RECORD_COLUMNS
 from shelfmark.sources import tables
 from shelfmark.sources.collection import Collection
 
@@ -45,7 +45,7 @@ CLEAN_METADATA_SQL = f"SELECT * FROM {CLEAN}"
 
 def clean_metadata(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Rebuild the narrow table with a publication year that the reports read."""
-    return derived_tables.store_clean(Collection(spark, data_dir).metadata, Warehouse.at(spark, output_folder))
+    return derived_tables.store_clean(Collection(spark, data_dir), Warehouse.at(spark, output_folder))
 
 
 DISTINCT_RECORDS_SQL = f"SELECT DISTINCT {RECORD} FROM pub_metadata"
@@ -64,7 +64,7 @@ def recent_metadata(
 ) -> DataFrame:
     """Rebuild the table of distinct records from the twenty years before the as-of year, and from that year."""
     warehouse = Warehouse.at(spark, output_folder)
-    return derived_tables.store_recent(Collection(spark, data_dir).metadata, warehouse, as_of_year)
+    return derived_tables.store_recent(Collection(spark, data_dir), warehouse, as_of_year)
 
 
 RECENT_METADATA_LOWERCASE_SQL = f"""
@@ -78,7 +78,7 @@ def recent_metadata_lowercase(
 ) -> DataFrame:
     """Store the recent table, then add lower-case title, author and journal columns to it."""
     warehouse = Warehouse.at(spark, output_folder)
-    derived_tables.store_recent(Collection(spark, data_dir).metadata, warehouse, as_of_year)
+    derived_tables.store_recent(Collection(spark, data_dir), warehouse, as_of_year)
     return derived_tables.add_lowercase_columns(warehouse)
 
 
@@ -92,9 +92,29 @@ def recent_metadata_rollover(
     spark: SparkSession, data_dir: str, output_folder: str | None = None, as_of_year: int = LAST_YEAR
 ) -> DataFrame:
     """Store the recent table, then move it on by a year and say what became of each record."""
-    metadata, warehouse = Collection(spark, data_dir).metadata, Warehouse.at(spark, output_folder)
-    derived_tables.store_recent(metadata, warehouse, as_of_year, by_year=True)
-    return derived_tables.roll_recent_over(metadata, warehouse, as_of_year + 1)
+    collection, warehouse = Collection(spark, data_dir), Warehouse.at(spark, output_folder)
+    derived_tables.store_recent(collection, warehouse, as_of_year)
+    return derived_tables.roll_recent_over(collection, warehouse, as_of_year + 1)
+
+
+def _escaped_sql(column: str) -> str:
+    text = f"{column}::VARCHAR"
+    for code, letter in zip((92, 9, 10, 13, 8, 12, 11), "\\tnrbfv"):
+        text = f"replace({text}, chr({code}), '\\{letter}')"
+    return f"coalesce({text}, '\\N')"
+
+
+RECENT_METADATA_EXPORT_SQL = f"""
+SELECT concat_ws(chr(9), {", ".join(map(_escaped_sql, [*RECORD_COLUMNS, "year"]))}) AS line_text FROM {RECENT}
+"""
+
+
+def recent_metadata_export(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None, as_of_year: int = LAST_YEAR
+) -> DataFrame:
+    """Export the recent records as dump files for a relational database, and return their data lines."""
+    records = Collection(spark, data_dir).recent(as_of_year).select(*RECORD_COLUMNS, "year")
+    return exports.export_dumps(records, RECENT_TABLE, Warehouse.at(spark, output_folder))
 
 
 EXPLODE_AUTHORS_SQL = """

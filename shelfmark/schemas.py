@@ -12,6 +12,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# The names of the two main tables and of those derived from the metadata, in a collection as in an output folder.
+METADATA_TABLE = "pub_metadata"
+KEYWORD_TABLE = "pub_keywords"
+CLEAN_TABLE = "metadata_clean"
+RECENT_TABLE = "metadata_recent"
+
 _TEXT = StringType()
 
 

@@ -77,8 +77,7 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the space early. Iterative jobs call this once the next state is safely written."""
-        filesystem, path = files.locate(self._spark, self._path)
-        filesystem.delete(path, True)
+        files.delete(self._spark, self._path)
 
 
 def stash(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Reading downloaded ``.tar.gz`` and ``.zip`` archives.
 
-A compressed stream can't be split, so each archive is unpacked by one task. That task does nothing else: the lines
-it yields are parsed by Spark.
+A compressed stream can't be split, so a tar archive or a member of a zip archive is unpacked by one task, once. That
+task does nothing else: the lines it yields are parsed by Spark.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from shelfmark.scratch import ScratchTable
 from shelfmark.sources import files, unpacking
 from shelfmark.sources.dumps import dump_records, rejected_lines
-from shelfmark.sources.unpacking import examine, filesystem_for, members, split_lines, unpack
+from shelfmark.sources.unpacking import DAMAGE, describe_damage, examine, filesystem_for, member_lines, unpack
 
 cloudpickle.register_pickle_by_value(unpacking)
 
@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 DUMP_SUFFIX = ".sql"
 
 _BYTES_PER_TASK = 32 << 20
+_MAX_TASKS_PER_ARCHIVE = 64
 
+_WORK = pa.struct({"file_name": pa.string(), "uri": pa.string(), "share": pa.int32(), "shares": pa.int32()})
 _LINES = pa.schema(
     {
         "file_name": pa.string(),
@@ -60,89 +62,87 @@ class Archive(NamedTuple):
 
 
 def list_archives(spark: SparkSession, folder: str, suffix: str = "") -> list[Archive]:
-    """The files in a folder whose names end in ``suffix``, by name. Empty files count; hidden ones don't."""
+    """All files in a folder tree whose names end in ``suffix``, empty and hidden ones too, named by their path in it."""
     folder = files.qualify(spark, folder)
     filesystem, path = filesystem_for(folder)
+    listed = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
     return sorted(
-        Archive(info.base_name, f"{folder}/{info.base_name}", info.size)
-        for info in filesystem.get_file_info(pyarrow.fs.FileSelector(path))
-        if info.is_file and info.base_name.endswith(suffix) and not info.base_name.startswith((".", "_"))
+        Archive(name := info.path.removeprefix(path).lstrip("/"), f"{folder}/{name}", info.size)
+        for info in listed
+        if info.is_file and info.base_name.endswith(suffix) and not unpacking.is_draft(info.base_name)
     )
 
 
-def archive_frame(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
-    """``file_name`` and ``uri`` of the archives, and the ``task`` that each falls to when dealt out largest first."""
-    by_size = sorted(archives, key=lambda archive: -archive.size)
-    columns = {
-        "file_name": pa.array([archive.name for archive in by_size], pa.string()),
-        "uri": pa.array([archive.uri for archive in by_size], pa.string()),
-        "task": pa.array(np.arange(len(by_size), dtype=np.int32) % _task_count(spark, archives)),
-    }
-    return spark.createDataFrame(pa.table(columns))
+def archive_names(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array([archive.name for archive in archives], pa.string())}))
 
 
-def _task_count(spark: SparkSession, archives: Sequence[Archive]) -> int:
-    by_size = sum(archive.size for archive in archives) // _BYTES_PER_TASK
-    return max(1, min(len(archives), max(by_size, spark.sparkContext.defaultParallelism)))
+def _shares(archive: Archive) -> int:
+    divisible = archive.name.endswith(unpacking.ZIP_SUFFIX)
+    return min(1 + archive.size // _BYTES_PER_TASK, _MAX_TASKS_PER_ARCHIVE) if divisible else 1
 
 
-def _distributed(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
-    return archive_frame(spark, archives).repartitionById(_task_count(spark, archives), "task")
-
+def _distributed(spark: SparkSession, archives: Sequence[Archive], shares: Callable[[Archive], int]) -> DataFrame:
+    """(file_name, uri, share, shares) for each share of each archive, dealt out to tasks largest first."""
+    by_size = sorted(archives, key=lambda archive: -archive.size)
+    work = [(each.name, each.uri, share, shares(each)) for each in by_size for share in range(shares(each))]
+    wanted = max(sum(archive.size for archive in archives) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(1, min(len(work), wanted))
+    table = pa.Table.from_struct_array(pa.array(work, _WORK))
+    table = table.append_column("task", pa.array(np.arange(len(work), dtype=np.int32) % tasks))
+    return spark.createDataFrame(table).repartitionById(tasks, "task")
 
-def read_archived_lines(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
-    """The numbered lines of every ``*.sql`` member, with the archive's name as ``file_name``.
 
-    An archive is checked to its end before any line leaves it. A broken one gives a single row with an ``error``.
-    """
+def _lines_and_errors(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
     schema, suffix = _LINES, DUMP_SUFFIX
 
-    def lines_of(name: str, uri: str) -> Iterator[pa.RecordBatch]:
-        _, error = examine(uri, measure=False)
-        if error:
-            yield pa.RecordBatch.from_pylist([{"file_name": name, "error": error}], schema)
-            return
-        for member, blocks in members(uri):
-            seen = 0
-            for lines in split_lines(blocks) if member.endswith(suffix) else ():
+    def lines_of(file_name: str, uri: str, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+        try:
+            for member, first, lines in member_lines(uri, suffix, share, shares):
                 count = len(lines)
-                numbers = pa.array(np.arange(seen + 1, seen + count + 1))
-                origin = [pa.repeat(name, count), pa.repeat(member, count)]
-                yield pa.record_batch([*origin, numbers, lines, pa.nulls(count, pa.string())], schema)
-                seen += count
+                origin = [pa.repeat(file_name, count), pa.repeat(member, count), np.arange(first, first + count)]
+                yield pa.record_batch([*origin, lines, pa.nulls(count, pa.string())], schema)
+        except DAMAGE as error:
+            yield pa.RecordBatch.from_pylist([{"file_name": file_name, "error": describe_damage(error)}], schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive in batch.to_pylist():
-                yield from lines_of(archive["file_name"], archive["uri"])
+            for work in batch.drop_columns("task").to_pylist():
+                yield from lines_of(**work)
 
-    return _distributed(spark, archives).mapInArrow(read, from_arrow_schema(schema))
+    return _distributed(spark, archives, _shares).mapInArrow(read, from_arrow_schema(schema))
 
 
-def unpack_lines(spark: SparkSession, archives: Sequence[Archive]) -> ScratchTable:
-    """Unpack the archives' lines once, so that parsing can use the whole cluster however few the archives are.
+class UnpackedLines:
+    """The archives' lines, unpacked into the shared folder so that parsing can use the whole cluster.
 
-    The metric ``broken`` lists the names of the unreadable ones.
+    ``rows`` are the numbered lines of every ``*.sql`` member of the readable archives, with the archive's name as
+    ``file_name``. ``broken`` names the others; none of their lines count, however late the damage showed.
     """
-    broken = F.collect_set(F.when(F.isnotnull("error"), F.col("file_name")))
-    lines = ScratchTable(read_archived_lines(spark, archives), broken=broken)
-    if not archives:
-        log.warning("There are no archives to load.")
-    elif lines.metrics["broken"]:
-        log.warning("%d of %d archives can't be unpacked.", len(lines.metrics["broken"]), len(archives))
-    return lines
 
+    def __init__(self, spark: SparkSession, archives: Sequence[Archive]):
+        failed = F.collect_set(F.when(F.isnotnull("error"), F.col("file_name")))
+        self._stored = ScratchTable(_lines_and_errors(spark, archives), broken=failed)
+        self.broken: list[str] = sorted(self._stored.metrics["broken"])
+        self.rows = self._stored.rows.where(~F.col("file_name").isin(self.broken))
+        if not archives:
+            log.warning("There are no archives to load.")
+        elif self.broken:
+            log.warning("%d of %d archives can't be unpacked.", len(self.broken), len(archives))
+
+    def rejects(self, schema: StructType) -> DataFrame:
+        """All that can't be loaded: bad lines, and one row with an ``error`` for each broken archive."""
+        errors = self._stored.rows.where(F.isnotnull("error")).groupBy("file_name").agg(F.min("error").alias("error"))
+        broken = errors.withColumn("reason", F.lit("unreadable_archive"))
+        return rejected_lines(self.rows, schema).unionByName(broken, allowMissingColumns=True)
 
-def rejected_lines_and_archives(lines: DataFrame, schema: StructType) -> DataFrame:
-    """All that can't be loaded from the result of ``read_archived_lines``: bad lines and broken archives."""
-    broken = lines.where(F.isnotnull("error")).withColumn("reason", F.lit("unreadable_archive"))
-    return rejected_lines(lines, schema).unionByName(broken, allowMissingColumns=True)
+    def discard(self) -> None:
+        self._stored.discard()
 
 
 def read_archived_dump(spark: SparkSession, folder: str, schema: StructType, suffix: str = "") -> DataFrame:
     """The records of all dumps in the readable archives of a folder whose names end in ``suffix``."""
-    lines = read_archived_lines(spark, list_archives(spark, folder, suffix))
-    return dump_records(lines.select("line_text").hint("rebalance"), schema)
+    return dump_records(UnpackedLines(spark, list_archives(spark, folder, suffix)).rows, schema)
 
 
 def unpacked_members(spark: SparkSession, archives: Sequence[Archive], target_folder: str) -> DataFrame:
@@ -167,4 +167,4 @@ def unpacked_members(spark: SparkSession, archives: Sequence[Archive], target_fo
             for archive in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(rows_of(archive["file_name"], archive["uri"]), schema)
 
-    return _distributed(spark, archives).mapInArrow(read, from_arrow_schema(schema))
+    return _distributed(spark, archives, lambda _: 1).mapInArrow(read, from_arrow_schema(schema))

@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark import schemas
+from shelfmark.operators import cleaning
 from shelfmark.sources.tables import Table
 
 
+def clean_source(state: str | None, trim: bool = False) -> dict:
+    """The note on a clean table that was derived from the merged table in this ``state``."""
+    return {"state": state, "trim": trim}
+
+
+def recent_source(state: str | None, as_of_year: int | None, years: int = cleaning.RECENT_YEARS) -> dict:
+    """The note on a recent table that was derived from the merged table in this ``state``."""
+    return {"state": state, "years": list(cleaning.recent_span(as_of_year, years))}
+
+
 class Collection:
     """A folder with tables that the jobs stored, or else with each as a plain ``<name>.parquet`` file or folder.
 
@@ -29,12 +40,44 @@ class Collection:
     @property
     def metadata(self) -> DataFrame:
         """The merged catalogue before any cleaning, with one or more rows per document."""
-        return self._read("pub_metadata", schemas.METADATA)
+        return self._read(schemas.METADATA_TABLE, schemas.METADATA)
+
+    @property
+    def metadata_state(self) -> str | None:
+        """What changes whenever the merged table does. Plain files have no such thing."""
+        version = Table(self.spark, self.folder, schemas.METADATA_TABLE).current()
+        return version and version.state
+
+    def _if_current(self, name: str, source: dict) -> DataFrame | None:
+        table = Table(self.spark, self.folder, name)
+        version = source["state"] and table.current()
+        return table.rows_of(version) if version and version.source == source else None
+
+    def stored_clean(self) -> DataFrame | None:
+        """The stored clean table, unless it is absent or stale."""
+        return self._if_current(schemas.CLEAN_TABLE, clean_source(self.metadata_state))
+
+    def stored_recent(self, as_of_year: int | None = None) -> DataFrame | None:
+        """The stored recent table, unless it is absent, stale or for other years."""
+        return self._if_current(schemas.RECENT_TABLE, recent_source(self.metadata_state, as_of_year))
+
+    @property
+    def clean(self) -> DataFrame:
+        """The main columns with the publication year: as stored if that is current, else derived."""
+        return self.stored_clean() or cleaning.clean_metadata(self.metadata)
+
+    def recent(self, as_of_year: int | None = None, with_repeats: bool = False) -> DataFrame:
+        """The distinct recent records: as stored if that is current, else derived.
+
+        A caller that can do ``with_repeats``, and without the year, is spared the shuffle of deriving them.
+        """
+        derive = cleaning.recent_rows if with_repeats else cleaning.recent_metadata
+        return self.stored_recent(as_of_year) or derive(self.metadata, as_of_year)
 
     @property
     def keywords(self) -> DataFrame:
         """The key phrases found in the documents."""
-        return self._read("pub_keywords", schemas.KEYWORDS)
+        return self._read(schemas.KEYWORD_TABLE, schemas.KEYWORDS)
 
     @property
     def metadata_delivery(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 _FILES_TO_MEASURE = 32
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in that system's terms."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -34,6 +40,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder tree. Callers pass only paths that they made up and wrote in this run."""
+    filesystem, hadoop_path = locate(spark, path)
+    filesystem.delete(hadoop_path, True)
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The number and size of all files in a folder tree."""
+    filesystem, hadoop_path = locate(spark, folder)
+    summary = filesystem.getContentSummary(hadoop_path)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that fit the wildcard ``pattern``, in order."""
+    filesystem, hadoop_path = locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    return [match.getPath().getName() for match in filesystem.globStatus(hadoop_path) or ()]
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name that sorts last among those in ``folder`` that fit the wildcard ``pattern``."""
     filesystem, hadoop_path = locate(spark, f"{literal_pattern(folder)}/{pattern}")

@@ -2,32 +2,36 @@
 
 Each write goes to a folder of its own under ``data/``. It becomes visible when a small numbered file under
 ``versions/`` lists it. A job that stops halfway therefore leaves the previous table intact, and a job can read the
-very table that it replaces. Nothing is overwritten or deleted. A table has one writer at a time.
+very table that it replaces. An upsert writes only its rows and, under ``replaced/``, its keys; reading hides the older
+rows of those keys until the table is compacted. A table has one writer at a time.
 """
 
-import dataclasses
 import json
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.operators.joins import having_key, lacking_key
+from shelfmark import settings
+from shelfmark.operators.joins import size_in_memory
 from shelfmark.operators.matching import equal_to_any
 from shelfmark.sources import files
 
+FILE_BYTES = 256 << 20
+
 _BUCKET = "key_bucket"
-_BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
 _FEW_BUCKETS = 64
 
-_Filter = Callable[[DataFrame], DataFrame]
+# By table, the folders and files that this run has written. Nothing else is ever deleted.
+_written_in_this_run: dict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class Layout:
     @classmethod
     def for_lookup(cls, key: str, rows: DataFrame) -> "Layout":
         """Folders by hash of ``key``, as many as suit the size of ``rows``, with each file sorted by the key."""
-        buckets = (files.input_bytes(rows) or 0) // _BUCKET_BYTES
+        buckets = (files.input_bytes(rows) or 0) // FILE_BYTES
         return cls(_BUCKET, key, min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS))
 
     @classmethod
@@ -55,25 +59,39 @@ class Layout:
     def bucket_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias(_BUCKET)
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, **options: object) -> None:
         if self.lookup_key:
             # Unlike repartition, the rebalance hint splits the bucket of a hot key over several tasks.
             rows = rows.select("*", self.bucket_of(self.lookup_key)).hint("rebalance", self.buckets, _BUCKET)
             rows = rows.sortWithinPartitions(_BUCKET, self.lookup_key)
-        rows.write.options(**self.options).parquet(path, partitionBy=self.partition_by)
+        rows.write.options(**options | self.options).parquet(path, partitionBy=self.partition_by)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``paths`` are folders or files under ``data/``."""
+    """One state of a table.
+
+    ``paths`` are writes under ``data/``, or single partitions of them. ``upserts`` names the writes that replace
+    older rows by ``key``, with the size of their keys in memory. ``state`` changes whenever the rows may have, and
+    ``source`` is the writer's note of what they were derived from.
+    """
 
     number: int
     schema: dict
     layout: Layout
     paths: Sequence[str] = ()
+    key: str | None = None
+    upserts: dict[str, int] = field(default_factory=dict)
+    state: str | None = None
+    source: dict | None = None
 
-    def with_paths(self, paths: Sequence[str]) -> "Version":
-        return Version(self.number, self.schema, self.layout, paths)
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
+    def next_write(self, label: str = "") -> str:
+        """An unused folder name that sorts after those of all earlier versions."""
+        return f"write=v{self.number + 1:010}-{label}{uuid.uuid4().hex}"
 
 
 class Table:
@@ -92,8 +110,11 @@ class Table:
         return Version(**{**stored, "layout": Layout(**stored["layout"])})
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned rows."""
-        return self._rows(self._existing())
+        """The table as it is now. Later changes don't affect the returned rows until their files are freed."""
+        return self.rows_of(self._existing())
+
+    def rows_of(self, version: Version) -> DataFrame:
+        return self._live(self._scan(version), version)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose lookup key is an ``entry`` of ``keys``. Only those keys' folders are read."""
@@ -103,54 +124,110 @@ class Table:
             raise ValueError(f"{self.path} is not laid out for lookup.")
         buckets = [row[0] for row in keys.select(version.layout.bucket_of("entry")).distinct().collect()]
         if len(buckets) <= _FEW_BUCKETS:
-            version = version.with_paths(self._paths_in(version, {f"{_BUCKET}={bucket}" for bucket in buckets}))
-        rows = self._scan(version).where(F.col(_BUCKET).isin(buckets))
-        return equal_to_any(rows.select(*self._columns(version)), key, keys)
+            # Naming the folders spares Spark the listing of all the others.
+            folders = (f"{path}/{_BUCKET}={bucket}" for path in version.paths for bucket in buckets)
+            present = [folder for folder in folders if files.exists(self.spark, f"{self.path}/data/{folder}")]
+            version = replace(version, paths=present)
+        return equal_to_any(self._live(self._scan(version).where(F.col(_BUCKET).isin(buckets)), version), key, keys)
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, layout: Layout | None = None, source: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
         before = self.current() or Version(0, {}, Layout())
-        emptied = Version(before.number, rows.schema.jsonValue(), layout or before.layout)
-        return self._rows(self._add(emptied, rows))
+        emptied = Version(before.number, rows.schema.jsonValue(), layout or before.layout, source=source)
+        return self.rows_of(self._add(emptied, rows))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back.
 
-        Appending a ``batch`` number again replaces the earlier attempt, which makes retries safe.
+        Appending the latest ``batch`` number again replaces the earlier attempt, which makes retries safe.
         """
         before = self.current() or Version(0, rows.schema.jsonValue(), Layout())
         label = "" if batch is None else f"batch{batch}-"
-        kept = [path for path in before.paths if batch is None or not path.startswith(f"write={label}")]
-        after = self._add(before.with_paths(kept), rows, label)
-        return self._rows(after.with_paths(after.paths[-1:]))
+        kept = [path for path in before.paths if batch is None or label not in path]
+        after = self._add(replace(before, paths=kept), rows, label)
+        return self.rows_of(replace(after, paths=after.paths[-1:], upserts={}))
 
-    def upsert(
-        self, rows: DataFrame, key: str, keys: DataFrame | None = None, layout: Layout | None = None
+    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
+        """Let ``rows`` replace all stored rows of their keys, null included, and return the table as read back.
+
+        The stored rows are neither read nor rewritten.
+        """
+        before = self.current()
+        if before is None:
+            return self.replace(rows)
+        if before.upserts and before.key != key:
+            raise ValueError(f"Compact {self.path} before changing its key from {before.key} to {key}.")
+        write, keys = before.next_write(), Observation()
+        self._write(before, rows, write)
+        distinct = self._scan(replace(before, paths=[write])).select(key).distinct()
+        distinct.observe(keys, size_in_memory(distinct).alias("size")).write.parquet(self._new(f"replaced/{write}"))
+        upserts = before.upserts | {write: keys.get["size"]}
+        return self.rows_of(self._publish(before, paths=[*before.paths, write], key=key, upserts=upserts, state=write))
+
+    def replace_values(
+        self, column: str, values: Collection, rows: DataFrame, layout: Layout | None = None, source: dict | None = None
     ) -> DataFrame:
-        """Replace all stored rows of some keys by ``rows``, and return the table as read back.
+        """Replace the stored rows with one of ``values`` in ``column`` by ``rows``, and return the table as read back.
 
-        The keys are those of ``rows``, unless ``keys`` names them. A table that exists already keeps its folders
-        and takes only the options of ``layout``.
+        If the table is partitioned by that column, the files of all other values stay. A table that exists already
+        keeps its folders and takes only the options of ``layout``.
         """
         before = self.current()
         if before is None:
-            return self.replace(rows, layout)
-        if layout:
-            before = dataclasses.replace(before, layout=dataclasses.replace(before.layout, options=layout.options))
-        by_key = {"keys": rows if keys is None else keys, "key": key}
-        return self._rewrite(before, partial(having_key, **by_key), partial(lacking_key, **by_key), rows)
-
-    def replace_where(self, outdated: Column, rows: DataFrame) -> DataFrame:
-        """Replace the stored rows for which ``outdated`` holds by ``rows``, and return the table as read back."""
-        stays = ~outdated.eqNullSafe(True)
-        return self._rewrite(self._existing(), lambda held: held.where(outdated), lambda held: held.where(stays), rows)
-
-    def unused_files(self) -> list[str]:
-        """Files of earlier versions and unfinished writes. They can be deleted once nothing reads or writes them."""
+            return self.replace(rows, layout, source)
+        layout = replace(before.layout, options=(layout or before.layout).options)
+        if layout.partition_by != column:
+            staying = self.rows_of(before).where(~F.col(column).isin(list(values)).eqNullSafe(True))
+            return self.replace(staying.unionByName(rows), layout, source)
+        outdated, kept = {f"{column}={value}" for value in values}, []
+        for path in before.paths:
+            partitions = [path] if "/" in path else [f"{path}/{name}" for name in self._names(f"data/{path}", "*=*")]
+            staying = [folder for folder in partitions if unquote(folder.partition("/")[2]) not in outdated]
+            kept += [path] if staying == partitions else staying
+        return self.rows_of(self._add(replace(before, layout=layout, paths=kept, source=source), rows))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite what has accumulated into files of about ``file_bytes``, without the rows that upserts replaced.
+
+        The rows and the layout stay as they are. So do the files of the latest batch, which may yet be retried, and
+        those of an earlier compaction if they are large enough and nothing has replaced their rows.
+        """
+        before = self._existing()
+        label = f"compact{file_bytes}-"
+        sizes = {path: files.usage(self.spark, f"{self.path}/data/{path}") for path in before.paths}
+        kept = [path for path in before.paths if "-batch" in path.partition("/")[0]][-1:]
+        if not before.upserts:
+            kept += [path for path, size in sizes.items() if label in path and 2 * size.bytes >= file_bytes]
+        loose = [path for path in before.paths if path not in kept]
+        pending = {write: size for write, size in before.upserts.items() if any(path < write for path in kept)}
+        if pending == before.upserts and len(loose) <= 1 and all(label in path for path in loose):
+            return
+
+        merging = replace(before, paths=loose)
+        rows, layout, write = self.rows_of(merging), before.layout, before.next_write(label)
+        count = max(1, math.ceil(sum(sizes[path].bytes for path in loose) / file_bytes))
+        if not layout.lookup_key:
+            rows = rows.hint("rebalance", layout.partition_by) if layout.partition_by else rows.coalesce(count)
+        self._write(before, rows, write, maxRecordsPerFile=math.ceil(self._scan(merging).count() / count))
+        self._publish(before, paths=[*kept, write], upserts=pending)
+
+    def unused_paths(self) -> list[str]:
+        """Earlier versions, and the writes that the table no longer reads. They can go once no job uses them."""
         version = self._existing()
-        everything = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        present = files.input_paths(everything.load(files.literal_pattern(f"{self.path}/data")))
-        return sorted(set(present) - set(files.input_paths(self._scan(version))))
+        needed = {f"data/{path.partition('/')[0]}" for path in version.paths} | {f"versions/{version.number:010}.json"}
+        needed |= {f"replaced/{write}" for write in version.upserts}
+        kinds = {"data": "write=*", "replaced": "write=*", "versions": "*.json"}
+        present = {f"{folder}/{name}" for folder, pattern in kinds.items() for name in self._names(folder, pattern)}
+        return [f"{self.path}/{path}" for path in sorted(present - needed)]
+
+    def free(self) -> list[str]:
+        """Delete the unused paths that this run wrote itself. Returns those of other runs, which it leaves alone."""
+        unused, own = set(self.unused_paths()), _written_in_this_run[self.path]
+        foreign = sorted(unused - own)
+        for path in sorted(own & unused):
+            files.delete(self.spark, path)
+            own.remove(path)
+        return foreign
 
     def _existing(self) -> Version:
         version = self.current()
@@ -158,48 +235,47 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return version
 
-    @staticmethod
-    def _columns(version: Version) -> list[str]:
-        return [column["name"] for column in version.schema["fields"]]
+    def _names(self, folder: str, pattern: str) -> list[str]:
+        return files.names(self.spark, f"{self.path}/{folder}", pattern)
 
-    def _paths_in(self, version: Version, partitions: set[str]) -> list[str]:
-        """The version's paths within some partitions. Naming them spares Spark the listing of all the others."""
-        single_files = [path for path in version.paths if partitions.intersection(path.split("/"))]
-        folders = [f"{path}/{name}" for path in version.paths if "/" not in path for name in sorted(partitions)]
-        return single_files + [folder for folder in folders if files.exists(self.spark, f"{self.path}/data/{folder}")]
+    def _read(self, folder: str, paths: Collection[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", f"{self.path}/{folder}")
+        return reader.parquet(*(files.literal_pattern(f"{self.path}/{folder}/{path}") for path in paths))
 
     def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema.add(_BUCKET, "integer") if version.layout.lookup_key else schema)
-        paths = [files.literal_pattern(f"{self.path}/data/{path}") for path in version.paths]
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths)
-
-    def _rows(self, version: Version) -> DataFrame:
-        return self._scan(version).selectExpr(*(f"`{name}`" for name in self._columns(version)))
+        return self._read("data", version.paths, schema.add(_BUCKET, "integer") if version.layout.lookup_key else schema)
+
+    def _live(self, scanned: DataFrame, version: Version) -> DataFrame:
+        """The table's columns of the rows that no later upsert has replaced."""
+        if version.upserts:
+            keys = self._read("replaced", version.upserts, StructType([scanned.schema[version.key]]))
+            fits = sum(version.upserts.values()) <= settings.BROADCAST_BYTES.of(self.spark)
+            outdated = F.col(version.key).eqNullSafe(F.col("_key")) & (F.col("write") < F.col("_upsert"))
+            keys = keys.toDF("_key", "_upsert").hint("broadcast" if fits else "merge")
+            scanned = scanned.join(keys, outdated, "left_anti")
+        return scanned.selectExpr(*(f"`{name}`" for name in version.columns))
+
+    def _new(self, path: str) -> str:
+        _written_in_this_run[self.path].add(f"{self.path}/{path}")
+        return f"{self.path}/{path}"
+
+    def _write(self, version: Version, rows: DataFrame, write: str, **options: object) -> None:
+        rows = rows if rows.columns == version.columns else rows.select(*version.columns)
+        version.layout.write(rows, self._new(f"data/{write}"), **options)
+
+    def _publish(self, before: Version, **changes: object) -> Version:
+        version = replace(before, number=before.number + 1, **changes)
+        name = f"versions/{version.number:010}.json"
+        files.publish_text(self.spark, f"{self.path}/{name}", json.dumps(asdict(version)))
+        self._new(name)
+        return version
 
     def _add(self, kept: Version, rows: DataFrame, label: str = "") -> Version:
         """Write ``rows`` and publish them, together with the paths of ``kept``, as the next version."""
-        folder = f"write={label}{uuid.uuid4()}"
-        columns = self._columns(kept)
-        kept.layout.write(rows if rows.columns == columns else rows.select(*columns), f"{self.path}/data/{folder}")
-        version = Version(kept.number + 1, kept.schema, kept.layout, [*kept.paths, folder])
-        files.publish_text(self.spark, f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
-        return version
-
-    def _rewrite(self, before: Version, outdated: _Filter, surviving: _Filter, rows: DataFrame) -> DataFrame:
-        """Copy the surviving rows out of the files that hold outdated ones, and leave all other files in place."""
-
-        def relative(paths: Iterable[str]) -> set[str]:
-            return {path[path.rindex("/write=") + 1 :] for path in paths}
-
-        stored = self._scan(before)
-        touched = held = relative(files.input_paths(stored))
-        if held:
-            sources = outdated(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-            touched = relative(unquote(row["_file"]) for row in sources.collect())
-        if touched:
-            rows = surviving(self._rows(before.with_paths(sorted(touched)))).unionByName(rows)
-        return self._rows(self._add(before.with_paths(sorted(held - touched)), rows))
+        write = kept.next_write(label)
+        self._write(kept, rows, write)
+        return self._publish(kept, paths=[*kept.paths, write], state=write)
 
 
 def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:

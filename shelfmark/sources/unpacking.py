@@ -30,12 +30,13 @@ BLOCK_BYTES = 4 << 20
 
 _MAX_PATH_BYTES = 255
 _RENAMED = "renamed-members"
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
 # What the standard library raises on a cut-off, corrupt, encrypted or foreign archive.
-_DAMAGE = (
+DAMAGE = (
     OSError,
     EOFError,
     ValueError,
@@ -119,12 +120,15 @@ def _blocks(content: IO[bytes]) -> Iterator[bytes]:
     return iter(lambda: content.read(BLOCK_BYTES), b"")
 
 
-def members(uri: str) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """The name and content of each regular file. The content must be used before the next file is asked for."""
+def members(uri: str, share: int = 0, shares: int = 1) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The name and content of each regular file. The content must be used before the next file is asked for.
+
+    The members of a zip archive can be read apart, so several callers may each take one of its ``shares``.
+    """
     with io.BufferedReader(_StoredFile(uri), BLOCK_BYTES) as stored:
         if uri.endswith(ZIP_SUFFIX):
             with zipfile.ZipFile(stored) as archive:
-                for info in archive.infolist():
+                for info in archive.infolist()[share::shares]:
                     if not info.is_dir():
                         with archive.open(info) as content:
                             yield info.filename, _blocks(content)
@@ -140,24 +144,38 @@ def members(uri: str) -> Iterator[tuple[str, Iterator[bytes]]]:
             raise ValueError("Not a known kind of archive.")
 
 
-def examine(uri: str, measure: bool = True) -> tuple[list[Member], str | None]:
-    """Read an archive to its end. Returns its files, if they are to be measured, or else what is wrong with it."""
+def describe_damage(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def examine(uri: str) -> tuple[list[Member], str | None]:
+    """Read an archive to its end. Returns its files, or else what is wrong with it."""
     found = []
     try:
         for name, blocks in members(uri):
             size, line_feeds, digest = 0, 0, hashlib.md5(usedforsecurity=False)
             for block in blocks:
-                if measure:
-                    size += len(block)
-                    line_feeds += block.count(b"\n")
-                    digest.update(block)
-            if measure:
-                found.append(Member(name, size, line_feeds, digest.hexdigest()))
-    except _DAMAGE as error:
-        return [], f"{type(error).__name__}: {error}"
+                size += len(block)
+                line_feeds += block.count(b"\n")
+                digest.update(block)
+            found.append(Member(name, size, line_feeds, digest.hexdigest()))
+    except DAMAGE as error:
+        return [], describe_damage(error)
     return found, None
 
 
+def member_lines(uri: str, suffix: str, share: int = 0, shares: int = 1) -> Iterator[tuple[str, int, pa.Array]]:
+    """Blocks of lines of the members named ``*suffix``, each with its member and the number of its first line.
+
+    The archive is decompressed once, to its very end, so damage is raised after the lines that precede it.
+    """
+    for name, blocks in members(uri, share, shares):
+        number = 1
+        for lines in split_lines(block for block in blocks if name.endswith(suffix)):
+            yield name, number, lines
+            number += len(lines)
+
+
 def split_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
     """The lines of a file without their line feeds, about a block's worth at a time."""
     unfinished = b""
@@ -169,6 +187,11 @@ def split_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
         yield pa.array([unfinished.decode(errors="replace")])
 
 
+def is_draft(name: str) -> bool:
+    """Whether a file is one that ``write_file`` didn't finish."""
+    return bool(_DRAFT.fullmatch(name))
+
+
 def write_file(filesystem: pyarrow.fs.FileSystem, path: str, blocks: Iterable[bytes]) -> None:
     """Write a file so that it appears whole, even if a second attempt of the same task runs at once."""
     folder = path.rpartition("/")[0]

@@ -3,8 +3,6 @@
 Rows may be months late and must still count, so none of the jobs has a watermark. Each returns its running query.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfmark.functions import row_digest
 from shelfmark.functions.missing import Rule, is_known, is_missing
 from shelfmark.operators.cleaning import recent_rows, with_year
 from shelfmark.operators.keyword_quality import has_bad_key
@@ -43,21 +42,22 @@ def ingest_dump_lines(
             lambda: quarantine.append(rejected_lines(batch, schema), number),
         )
 
-    return start(lines, "append", records, write, pace)
+    return start(lines, "append", [records, quarantine], write, pace)
 
 
 def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
+    """Keep one row per key in each Arrow batch. Only the keys leave the JVM.
 
     Streaming deduplication has no step before the shuffle, so all copies of a hot record would go to one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(keys), dtype=bool)
+        firsts[np.unique(keys.dictionary_encode().indices, return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(is_first.asNondeterministic()(key))
 
 
 def maintain_recent_metadata(
@@ -65,10 +65,10 @@ def maintain_recent_metadata(
 ) -> StreamingQuery:
     """Append each recent record when it is first seen. The state holds a 32-byte digest per record, not its text."""
     table = warehouse[LIVE_RECENT_TABLE]
-    digest = F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256))
+    digest = row_digest(*RECORD_COLUMNS)
     records = _without_nearby_copies(recent_rows(metadata, as_of_year).withColumn("digest", digest), "digest")
     unseen = with_year(records.dropDuplicates(["digest"]).drop("digest"))
-    return start(unseen, "append", table, table.append, pace, large_state=True)
+    return start(unseen, "append", [table], table.append, pace, large_state=True)
 
 
 def maintain_journal_summary(metadata: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -84,7 +84,7 @@ def maintain_journal_summary(metadata: DataFrame, warehouse: Warehouse, pace: Pa
             F.max("insert_date").alias("last_insert_date"),
         )
     )
-    return start(summary, "update", table, upserting(table, "journal"), pace)
+    return start(summary, "update", [table], upserting(table, "journal"), pace)
 
 
 def monitor_keyword_quality(keywords: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -98,7 +98,7 @@ def monitor_keyword_quality(keywords: DataFrame, warehouse: Warehouse, pace: Pac
         F.count_if(no_score).alias("missing_scores"),
         F.avg(F.when(~no_score, F.col("keyword_score"))).alias("avg_score"),
     )
-    return start(days, "complete", table, lambda batch, _: table.replace(batch), pace)
+    return start(days, "complete", [table], lambda batch, _: table.replace(batch), pace)
 
 
 def match_documents(
@@ -125,4 +125,4 @@ def match_documents(
     )
     lag = F.datediff("keyword_date", "metadata_date")
     complete = documents.where("complete").drop("complete").withColumn("lag_days", lag)
-    return start(complete, "update", table, upserting(table, "dkey"), pace, large_state=True)
+    return start(complete, "update", [table], upserting(table, "dkey"), pace, large_state=True)

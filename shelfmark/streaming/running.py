@@ -1,6 +1,6 @@
 """Reading arriving files and starting restartable queries on them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -26,11 +26,13 @@ class Pace:
     """How a stream is run.
 
     Without an ``interval``, such as "5 minutes", it works off what has arrived and ends. ``state_partitions`` is
-    fixed by the first run, and defaults to the session's number of shuffle partitions.
+    fixed by the first run, and defaults to the session's number of shuffle partitions. Every ``compact_every``
+    batches the stream compacts its tables, which bounds their files and versions.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 50
 
 
 def read_arrivals(
@@ -65,33 +67,33 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 def start(
     results: DataFrame,
     mode: str,
-    table: Table,
+    tables: Sequence[Table],
     write: Callable[[DataFrame, int], object],
     pace: Pace,
     large_state: bool = False,
 ) -> StreamingQuery:
     """Run ``write`` on each batch of ``results``. A batch may come again after a stop, so it must be repeatable.
 
-    The query's checkpoint lies inside the folder of the table that it fills, so the two can't get out of step.
+    The query's checkpoint lies inside the folder of the first table that it fills, so they can't get out of step.
     """
+
+    def write_after_upkeep(batch: DataFrame, number: int) -> None:
+        for table in tables if number and number % pace.compact_every == 0 else ():
+            # Freeing comes first, so that readers have until the next round to finish with what is superseded now.
+            table.free()
+            table.compact()
+        write(batch, number)
+
     settings = dict(LARGE_STATE) if large_state else {}
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = results.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+    writer = results.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_after_upkeep)
     # A query copies the session's settings when it starts.
     with _configured(results.sparkSession, settings):
-        return writer.option("checkpointLocation", f"{table.path}/stream").start()
+        return writer.option("checkpointLocation", f"{tables[0].path}/stream").start()
 
 
-def upserting(table: Table, key: str) -> Callable[[DataFrame, int], None]:
+def upserting(table: Table, key: str) -> Callable[[DataFrame, int], object]:
     """A writer that replaces the rows of each batch's keys. Rows carry totals, so a repeat changes nothing."""
-
-    def write(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            table.upsert(batch, key)
-        finally:
-            batch.unpersist()
-
-    return write
+    return lambda batch, _: table.upsert(batch, key)

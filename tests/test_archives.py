@@ -1,14 +1,16 @@
 """Unpacking archives. The broken and hostile ones are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
+import random
 import zipfile
 
 import pytest
 
 from shelfmark.plans.downloads import UNPACKED_FOLDER, unpack_archives
 from shelfmark.sources import unpacking
-from shelfmark.sources.archives import list_archives, read_archived_lines
+from shelfmark.sources.archives import UnpackedLines, list_archives
 from tests.building import tar_archive, write_files, zip_archive
 from tests.comparing import assert_rows
 
@@ -34,10 +36,35 @@ BROKEN = {
 
 
 @pytest.mark.parametrize("name", BROKEN)
-@pytest.mark.parametrize("measure", [True, False])
-def test_damage_anywhere_makes_an_archive_unreadable(tmp_path, name, measure):
-    found, error = unpacking.examine(f"file:{write_files(tmp_path, BROKEN)}/{name}", measure)
+def test_damage_anywhere_makes_an_archive_unreadable(tmp_path, name):
+    uri = f"file:{write_files(tmp_path, BROKEN)}/{name}"
+    found, error = unpacking.examine(uri)
     assert found == [] and error
+    with pytest.raises(unpacking.DAMAGE):
+        list(unpacking.member_lines(uri, ".sql"))
+
+
+@pytest.mark.parametrize("name, pack", [("a.tar.gz", tar_archive), ("a.zip", zip_archive)])
+def test_an_archive_is_read_once(tmp_path, monkeypatch, name, pack):
+    content = pack({"a.sql": base64.encodebytes(random.Random(1).randbytes(3 * unpacking.BLOCK_BYTES))})
+    read, readinto = [], unpacking._StoredFile.readinto
+    monkeypatch.setattr(unpacking._StoredFile, "readinto", lambda *given: read.append(readinto(*given)) or read[-1])
+    assert list(unpacking.member_lines(f"file:{write_files(tmp_path, {name: content})}/{name}", ".sql"))
+    assert sum(read) < 1.1 * len(content)
+
+
+def test_the_shares_of_a_zip_archive_hold_each_member_once(tmp_path):
+    folder = write_files(tmp_path, {"a.zip": zip_archive({f"{n}.sql": b"line" for n in range(5)})})
+    shares = [unpacking.member_lines(f"file:{folder}/a.zip", ".sql", share, 2) for share in range(2)]
+    assert [[name for name, *_ in share] for share in shares] == [["0.sql", "2.sql", "4.sql"], ["1.sql", "3.sql"]]
+
+
+def test_hidden_and_nested_archives_are_loaded(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    names = ["one.zip", "_two.zip", ".three.zip", "sub/one.zip"]
+    folder = write_files(tmp_path, {name: zip_archive({"a.sql": name.encode()}) for name in names})
+    lines = UnpackedLines(spark, list_archives(spark, folder, ".zip")).rows
+    assert_rows(lines.select("file_name", "line_text"), zip(names, names))
 
 
 def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
@@ -56,9 +83,10 @@ def test_lines_do_not_depend_on_where_blocks_end(size):
 def test_lines_are_numbered_per_dump_and_none_leaves_a_broken_archive(spark, tmp_path):
     sound = zip_archive({"a.sql": b"1\n2\n", "skip.txt": b"x\n", "b.sql": b"3"})
     folder = write_files(tmp_path, {"sound.zip": sound, "late.tar.gz": BROKEN["trailer_cut.tar.gz"]})
-    lines = read_archived_lines(spark, list_archives(spark, folder)).drop("error")
+    lines = UnpackedLines(spark, list_archives(spark, folder))
     expected = [("sound.zip", "a.sql", 1, "1"), ("sound.zip", "a.sql", 2, "2"), ("sound.zip", "b.sql", 1, "3")]
-    assert_rows(lines, [*expected, ("late.tar.gz", None, None, None)])
+    assert_rows(lines.rows.drop("error"), expected)
+    assert lines.broken == ["late.tar.gz"]
 
 
 def test_unpacking_lists_members_and_skips_those_that_are_there(spark, tmp_path):

@@ -1,7 +1,9 @@
+import pytest
+
 from shelfmark.cli import main
 from shelfmark.queries.catalog import QUERIES
 from shelfmark.sources.tables import Table
-from tests.building import dump_file, dump_line, metadata_line, tar_archive, write_files
+from tests.building import dump_file, dump_line, metadata_line, tar_archive, write_collection, write_files
 from tests.comparing import assert_rows
 
 
@@ -26,6 +28,12 @@ def test_from_downloads_to_an_answer(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["lookup", output, "a"])
     assert "Second" in capsys.readouterr().out
+    main(["refresh", output, "--as-of-year", "2024"])
+    assert capsys.readouterr().out == "Rebuilt: metadata_clean, metadata_recent\n"
+    main(["compact", output, "pub_metadata"])
+    assert not Table(spark, output, "pub_metadata").current().upserts
+    main(["export", output, "metadata_recent"])
+    assert capsys.readouterr().out.endswith(".txt\n")
 
 
 def test_dump_files_are_ingested_as_they_arrive(spark, tmp_path):
@@ -36,3 +44,25 @@ def test_dump_files_are_ingested_as_they_arrive(spark, tmp_path):
     records = Table(spark, output, "ingested_records").read()
     assert_rows(records.select("file_name", "keywords"), [("a.sql", "A\rb"), ("b.sql", "A\rb")])
     assert Table(spark, output, "ingest_quarantine").read().count() == 2
+
+
+@pytest.mark.parametrize(
+    "query, column, year",
+    [
+        ("keyword_year_trends", "year", 2030),
+        ("author_profiles", "last_year", 2030),
+        ("journal_year_gaps", "last_year", 2029),
+        ("missing_year_estimate", "label", 2030),
+    ],
+)
+def test_the_as_of_year_lifts_the_last_plausible_year(spark, tmp_path, query, column, year):
+    metadata = [{"dkey": date, "pub_date": date, "author": "A", "journal": "J"} for date in ("2020", "2030")]
+    tables = {"pub_metadata": metadata, "pub_keywords": [{"dkey": "2030", "keywords_lc": "moss"}]}
+    folder = write_collection(tmp_path / "collection", tables)
+    main(["--show", "0", "query", query, folder, "--output-folder", folder, "--as-of-year", "2030"])
+    assert year in [row[column] for row in Table(spark, f"{folder}/results", query).read().collect()]
+
+
+def test_an_option_that_a_query_has_no_use_for_is_refused(spark, empty_dir):
+    with pytest.raises(SystemExit, match="takes no --as-of-year"):
+        main(["query", "score_range", empty_dir, "--as-of-year", "2030"])

@@ -80,6 +80,12 @@ def test_misread_text_is_traced_to_its_character_set(spark):
     assert_rows(charsets.guess_charsets(metadata).select("value", "charset", "misread"), expected)
 
 
+def test_guesses_agree_with_the_hand_labels(spark, sample_dir):
+    titles, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("legacy_titles", "charset_labels"))
+    judged = charsets.guess_charsets(titles, ["title"]).join(labels.toDF("dkey", "label"), "dkey").collect()
+    assert len(judged) > 500 and sum(row.charset == row.label for row in judged) > 0.75 * len(judged)
+
+
 def test_bytes_that_were_stored_undecoded_are_recognised(spark):
     raw = frame(spark, [("k", "Теория чисел".encode("windows-1251"))], "dkey string, title binary")
     guesses = charsets.guess_charsets(raw.selectExpr("dkey", "string(title) AS title"), ["title"])

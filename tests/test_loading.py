@@ -10,12 +10,21 @@ import pytest
 
 from shelfmark.operators import cleaning
 from shelfmark.plans import deliveries, derived_tables, keyword_loading, metadata_loading
-from shelfmark.plans.warehouse import CLEAN_TABLE, KEYWORD_TABLE, METADATA_TABLE, RECENT_TABLE
 from shelfmark.queries import deliveries as delivery_queries
 from shelfmark.queries import tables as table_queries
-from shelfmark.schemas import KEYWORDS, METADATA, RECORD_COLUMNS, TEXT_COLUMNS
+from shelfmark.schemas import (
+    CLEAN_TABLE,
+    KEYWORDS,
+    KEYWORD_TABLE,
+    METADATA,
+    METADATA_TABLE,
+    RECENT_TABLE,
+    RECORD_COLUMNS,
+    TEXT_COLUMNS,
+)
 from shelfmark.sources import files
 from shelfmark.sources.collection import Collection
+from shelfmark.sources.dumps import read_lines
 from tests import brute_force
 from tests.building import dump_file, dump_line, key, metadata_line, write_files
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
@@ -130,12 +139,15 @@ def test_conversion_writes_bounded_gzip_chunks_and_reports_bad_files(spark, ware
     assert "none.sql: no_records" in caplog.text
 
 
-def test_converting_a_dump_again_replaces_only_its_own_chunks(spark, warehouse, tmp_path, any_scale):
+def test_converting_a_dump_again_replaces_only_its_own_chunks(spark, warehouse, tmp_path):
     lines = [*map(dump_line, keyword_rows(3)), "bad\tline"]
     first = write_files(tmp_path / "first", dict.fromkeys(["a.sql", "b.sql", "c.sql"], dump_file(lines)))
     keyword_loading.dump_to_parquet(spark, first, warehouse.folder, chunk_rows=3)
     second = write_files(tmp_path / "second", {"b.sql": dump_file(lines[:2]), "c.sql": dump_file([])})
-    chunks = keyword_loading.dump_to_parquet(spark, second, warehouse.folder, chunk_rows=1)
+    with pytest.raises(ValueError, match="first/b.sql"):
+        keyword_loading.dump_to_parquet(spark, second, warehouse.folder)
+    assert keyword_loading.dump_to_parquet(spark, first, warehouse.folder).count() == 9
+    chunks = keyword_loading.dump_to_parquet(spark, second, warehouse.folder, chunk_rows=1, supersede=True)
     assert_rows(chunks.groupBy("file_name").count(), [("a.sql", 3), ("b.sql", 2)])
     assert sum("b.sql" in path for path in chunks.inputFiles()) == 2
     assert_rows(warehouse[keyword_loading.DUMP_QUARANTINE_TABLE].read().select("file_name"), [("a.sql",)])
@@ -173,6 +185,14 @@ def test_a_stopped_upsert_leaves_the_old_table_and_a_repeated_one_changes_nothin
     assert (len(reasons), reasons.count("missing_key")) == (len(rejects) + len(keyless), len(keyless))
 
 
+def test_deliveries_with_dumps_of_the_same_name_both_keep_their_rejects(spark, warehouse, tmp_path):
+    for delivery in ("first", "second", "second"):
+        folder = write_files(tmp_path / delivery, {"meta_0.sql": dump_file([f"bad\t{delivery}"])})
+        deliveries.upsert_metadata(read_lines(spark, folder), warehouse)
+    quarantine = warehouse[deliveries.METADATA_QUARANTINE_TABLE].read()
+    assert_rows(quarantine.select("line_text"), [("bad\tfirst",), ("bad\tsecond",)])
+
+
 def test_a_delivery_is_appended_once_despite_stops_and_repeats(spark, awkward_dir, warehouse):
     collection = Collection(spark, awkward_dir)
     held = warehouse[KEYWORD_TABLE].replace(collection.keywords)
@@ -186,11 +206,12 @@ def test_a_delivery_is_appended_once_despite_stops_and_repeats(spark, awkward_di
 
 @pytest.mark.parametrize("by_year", [True, False])
 def test_updates_of_the_recent_table_equal_a_rebuild_and_can_be_repeated(spark, awkward_dir, warehouse, by_year):
-    metadata = Collection(spark, awkward_dir).metadata
-    derived_tables.store_recent(metadata, warehouse, 2023, by_year=by_year)
+    collection = Collection(spark, awkward_dir)
+    metadata = collection.metadata
+    derived_tables.store_recent(collection, warehouse, 2023, by_year=by_year)
     for expected_changes in ({"removed", "kept", "added"}, {"kept"}):
         derived_tables.add_lowercase_columns(warehouse)
-        changes = derived_tables.roll_recent_over(metadata, warehouse, 2024)
+        changes = derived_tables.roll_recent_over(collection, warehouse, 2024)
         assert {row.change for row in changes.collect()} == expected_changes
         assert_rows(
             warehouse[RECENT_TABLE].read(), cleaning.lowercase_columns(cleaning.recent_metadata(metadata, 2024))

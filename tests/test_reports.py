@@ -1,7 +1,10 @@
 """What the report jobs leave in their folder."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from shelfmark.queries import keywords, metadata_quality, publications
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 
 def column(table, name):
@@ -49,3 +52,24 @@ def test_keyword_statistics_sections(spark, sample_dir, warehouse):
         assert_matches_sql(warehouse[section].read(), sql, sample_dir)
         *values, last = column(warehouse[section], name)
         assert values == sorted(values) and last is None
+
+
+@pytest.mark.parametrize(
+    "query, table, most",
+    [
+        (keywords.keyword_statistics_report, "pub_keywords", 4),
+        (metadata_quality.metadata_quality_report, "pub_metadata", 4),
+        (metadata_quality.date_quality_audit, "pub_metadata", 1),
+    ],
+)
+def test_sections_share_their_scans(spark, sample_dir, configure, monkeypatch, query, table, most):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(physical_plan(query(spark, sample_dir)))
+    assert 0 < "".join(plans).count(f"{table}.parquet") <= most

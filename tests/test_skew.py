@@ -38,6 +38,13 @@ def test_even_exact_copies_of_a_hot_key_are_spread(skewed, large_scale):
     assert salting.spread(skewed).groupBy("k", SALT).count().agg(F.max("count")).first()[0] == 25
 
 
+def test_a_hot_key_that_lies_in_one_small_file_is_spread_over_its_slots(spark):
+    rows = stash(spark.range(0, 1_500_000, 1, 1).selectExpr("if(id < 500000, 'hot', string(id % 50)) AS k", "id % 999"))
+    salting = Salting.measure(rows, "k")
+    slots = [row["count"] for row in salting.spread(rows).where("k = 'hot'").groupBy(SALT).count().collect()]
+    assert salting.hot == ("hot",) and len(slots) == salting.slots and max(slots) < 100_000
+
+
 def test_the_product_of_one_key_is_shared_among_tasks(spark, large_scale):
     rows = spark.range(600).selectExpr("if(id = 0, NULL, if(id = 1, 'cold', 'hot')) AS k", "id AS v")
     side = spark.range(20).selectExpr("if(id = 0, NULL, if(id = 1, 'cold', 'hot')) AS k", "id AS w")

@@ -4,13 +4,15 @@ import random
 from collections import defaultdict
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmark.plans.upkeep import reclaim
 from shelfmark.queries.tables import RECENT_METADATA_SQL
-from shelfmark.schemas import KEYWORDS
+from shelfmark.schemas import KEYWORDS, METADATA
 from shelfmark.streaming import jobs
 from shelfmark.streaming.running import Pace, read_arrivals
 from tests import brute_force
@@ -112,6 +114,26 @@ def test_matched_documents(streamed, awkward_dir):
     assert_rows(streamed(jobs.match_documents, jobs.COMPLETE_DOCUMENT_TABLE, "pub_metadata", "pub_keywords"), expected)
 
 
+def test_a_long_stream_writes_only_its_changes_and_keeps_its_storage_bounded(spark, warehouse, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    for batch in range(50):
+        rows = [{"journal": "busy", "title": ""}, {"journal": str(batch), "title": ""}]
+        pq.write_table(arrow_table(rows, METADATA), arrivals / f"{batch}.parquet")
+    stream = read_arrivals(spark, arrivals, METADATA, files_per_batch=1)
+    jobs.maintain_journal_summary(stream, warehouse, Pace(state_partitions=1, compact_every=12)).awaitTermination()
+
+    table, folder = warehouse[jobs.JOURNAL_SUMMARY_TABLE], Path(warehouse.folder, jobs.JOURNAL_SUMMARY_TABLE)
+
+    def stored_rows(pattern):
+        return sum(pq.read_metadata(path).num_rows for path in folder.glob(pattern))
+
+    assert stored_rows(f"data/{table.current().paths[-1]}/*.parquet") == 2
+    assert len(list(folder.glob("versions/*.json"))) <= 14
+    reclaim(table)
+    assert stored_rows("*/*/*.parquet") == 51 and len(list(folder.glob("versions/*.json"))) == 1
+    assert_rows(table.read().select("journal", "publications"), [("busy", 50), *((str(n), 1) for n in range(50))])
+
+
 def test_a_document_waits_across_restarts_and_late_rows_correct_it(run, warehouse, large_scale):
     def on(day):
         return [{"dkey": "k", "insert_date": date(2022, 1, day)}]

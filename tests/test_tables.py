@@ -1,5 +1,6 @@
 """Stored tables and scratch tables."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,23 +9,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import scratch
+from shelfmark.plans.upkeep import reclaim
 from shelfmark.sources import files
 from shelfmark.sources.collection import entries
 from shelfmark.sources.tables import Layout, Table, materialize, write_clustered
 from tests.building import frame
 from tests.comparing import assert_rows, physical_plan
+from tests.stopping import Stopped, stop_before_publishing
 
 
 def pairs(spark, *rows):
     return frame(spark, rows, "k string, v int").coalesce(1)
 
 
+def buckets_read(rows):
+    return {Path(path).parent.name for path in rows.inputFiles() if "key_bucket" in path}
+
+
+def stored_files(table):
+    folder = Path(table.path.removeprefix("file:"))
+    return {path: path.stat().st_size for path in folder.rglob("*") if path.suffix in (".parquet", ".json")}
+
+
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     first = warehouse["t"].replace(pairs(spark, ("a", 1)))
     warehouse["t"].replace(warehouse["t"].read().withColumn("w", F.col("v") + 1))
     assert_rows(warehouse["t"].read(), [("a", 1, 2)])
     assert_rows(first, [("a", 1)])
-    assert warehouse["t"].unused_files() == files.input_paths(first)
+    old_write = Path(files.input_paths(first)[0]).parent.name
+    assert [Path(path).name for path in warehouse["t"].unused_paths()] == [old_write, "0000000001.json"]
 
 
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
@@ -56,13 +69,69 @@ def test_upsert_replaces_whole_keys_in_awkward_folders(spark, tmp_path, any_scal
     assert_rows(merged, [("a", 7), ("a", 7), (None, 8), ("new", 9), (odd, 4), ("007", 5)])
 
 
-def test_upsert_of_a_large_table_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, large_scale):
+def test_a_small_upsert_with_keys_from_the_whole_range_writes_little(spark, warehouse):
+    def rows(step, text):
+        return spark.range(0, 50_000, step).selectExpr("md5(string(id)) AS k", f"sha2(concat(id, '{text}'), 512) AS v")
+
     table = warehouse["t"]
-    untouched, touched = table.append(pairs(spark, ("a", 1))), table.append(pairs(spark, ("b", 2), ("c", 3)))
-    merged = table.upsert(pairs(spark, ("b", 4)), "k")
-    assert_rows(merged, [("a", 1), ("b", 4), ("c", 3)])
-    assert set(untouched.inputFiles()) < set(merged.inputFiles())
-    assert set(touched.inputFiles()).isdisjoint(merged.inputFiles())
+    write_clustered(rows(1, "old"), "k", table)
+    before = stored_files(table)
+    merged = table.upsert(rows(50, "new"), "k")
+    assert before.items() < stored_files(table).items()
+    assert sum(stored_files(table).values()) < 1.05 * sum(before.values())
+    assert merged.count() == 50_000 and merged.intersect(rows(50, "new")).count() == 1000
+
+
+def test_rows_that_come_after_an_upsert_are_not_hidden_by_it(spark, warehouse):
+    table = warehouse["t"]
+    table.append(pairs(spark, ("a", 1), ("b", 1)), batch=0)
+    table.upsert(pairs(spark, ("a", 2)), "k")
+    table.append(pairs(spark, ("a", 3)))
+    for _ in range(2):
+        assert_rows(table.read(), [("a", 2), ("a", 3), ("b", 1)])
+        reclaim(table)
+    with pytest.raises(ValueError, match="changing its key"):
+        table.upsert(pairs(spark), "v")
+
+
+def test_reclaiming_leaves_one_copy_despite_a_stop_and_can_be_repeated(spark, warehouse):
+    table = warehouse["t"]
+    write_clustered(pairs(spark, ("gone", 0)), "k", table)
+    table.replace(pairs(spark, ("a", 1), ("b", 1), ("b", 1)))
+    table.append(pairs(spark, ("b", 2), (None, 2)))
+    expected = table.upsert(pairs(spark, ("a", 3)), "k").collect()
+    with stop_before_publishing("t"), pytest.raises(Stopped):
+        reclaim(table)
+    assert_rows(table.read(), expected)
+
+    report = reclaim(table)
+    left = stored_files(table)
+    assert report.after.files < report.before.files and report.after.bytes < report.before.bytes and not report.left
+    on_disk = [row for path in left if path.suffix == ".parquet" for row in pq.ParquetFile(path).read().to_pylist()]
+    assert_rows([row.values() for row in on_disk], expected)
+    assert_rows(table.lookup(entries(spark, ["a"])), [("a", 3)])
+    reclaim(table)
+    assert stored_files(table) == left and sum(path.suffix == ".json" for path in left) == 1
+
+
+def test_compaction_keeps_to_the_file_size_and_lets_the_last_batch_be_retried(spark, warehouse):
+    table = warehouse["t"]
+    for batch in range(3):
+        table.append(spark.range(5000).selectExpr(f"sha(concat(id, '/{batch}')) AS k", f"{batch} AS v"), batch)
+    reclaim(table, file_bytes=100_000)
+    sizes = [size for path, size in stored_files(table).items() if "compact" in path.parent.name]
+    assert len(sizes) > 3 and max(sizes) < 110_000
+    table.append(pairs(spark, ("again", 2)), batch=2)
+    assert_rows(table.read().groupBy("v").count(), [(0, 5000), (1, 5000), (2, 1)])
+
+
+def test_files_of_other_runs_are_listed_but_never_deleted(spark, warehouse):
+    for value in range(2):
+        warehouse["t"].replace(pairs(spark, ("a", value)))
+    shutil.copytree(f"{warehouse.folder}/t", f"{warehouse.folder}/inherited")
+    inherited = stored_files(warehouse["inherited"])
+    assert len(reclaim(warehouse["inherited"]).left) == 4
+    assert inherited.items() < stored_files(warehouse["inherited"]).items()
 
 
 def test_a_lookup_reads_only_its_key_s_folder_even_after_an_upsert(spark, warehouse):
@@ -71,7 +140,7 @@ def test_a_lookup_reads_only_its_key_s_folder_even_after_an_upsert(spark, wareho
     everything = table.upsert(pairs(spark, ("k7", -7), ("k7", -7)), "k")
     found = table.lookup(entries(spark, ["k7", "k7"]))
     assert_rows(found, [("k7", -7)] * 2)
-    assert len(found.inputFiles()) * 10 < len(everything.inputFiles())
+    assert len(buckets_read(found)) == 1 and len(buckets_read(everything)) == 16
     assert "EqualTo(k,k7)" in physical_plan(found, "formatted")
     assert_rows(table.lookup(entries(spark, [])), [])
 
@@ -102,6 +171,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_remove_only_themselves(
     assert not any(path.exists() for path in paths) and kept.count() == 2
 
 
+def test_a_self_contained_job_frees_all_but_its_result(spark):
+    steps = []
+
+    @scratch.self_contained
+    def job(rows):
+        steps.extend(files.input_paths(step := scratch.stash(rows)))
+        return step.where("id > 0")
+
+    given, before = scratch.stash(spark.range(3)), spark.conf.getAll
+    assert_rows(job(given), [(1,), (2,)])
+    assert steps and not any(files.exists(spark, path) for path in steps)
+    assert given.count() == 3 and spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, applicationId=master, getCheckpointDir=lambda: None)
