@@ -138,7 +138,9 @@ def _trusted_values(mentions: DataFrame, known: DataFrame | None, bootstrap: Boo
 
 
 @self_contained
-def find_personal_data(docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """(doc_id, spans) for every document. A span has kind, start, end and confidence; the order is by kind and start.
 
     Positions count code points, and the end is exclusive. Seeds are the leftmost, non-overlapping matches of each

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.vector_tiles import QUERIES_AT_ONCE, VectorSet, search_in_tiles
+from shelfmark.scratch import self_contained
 
 _LEVELS = 127
 # Covers the cancellation in |a|^2 + |b|^2 - 2ab, relative to the norms.
@@ -56,6 +57,7 @@ def surviving_pairs(queries: np.ndarray, candidates: np.ndarray, n: int) -> Iter
             yield survivors, np.sqrt(np.square(candidates[survivors] - query).sum(axis=1))
 
 
+@self_contained
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest candidates, or all if there are fewer.
 

@@ -117,7 +117,8 @@ class TokenShards:
                 ids, offsets = encoder.encode(batch["text"])
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 for first, last in spans_of_size(np.diff(offsets), shard_tokens):
-                    grammar, doc_ids = re_pair.compress(ids[offsets[first] : offsets[last]]), batch["doc_id"][first:last]
+                    grammar = re_pair.compress(ids[offsets[first] : offsets[last]])
+                    doc_ids = batch["doc_id"][first:last]
                     shard = {
                         "part": batch["part"][0].as_py(),
                         "offset": written + offsets[first],

@@ -71,12 +71,12 @@ def _in_tiles(queries: DataFrame, candidates: DataFrame, sizes: Sequence[tuple[i
     def every(blocks: list[int]) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks)[F.col("group")] - 1))
 
-    tile = ["group", "query_block", "candidate_block"]
-    asking = queries.select("group", own(query_blocks), every(candidate_blocks), F.lit(True), "vec_id", "embedding")
-    offered = candidates.select("group", every(query_blocks), own(candidate_blocks), F.lit(False), "vec_id", "embedding")
+    tile, vector = ["group", "query_block", "candidate_block"], ["vec_id", "embedding"]
+    asking = queries.select("group", own(query_blocks), every(candidate_blocks), F.lit(True), *vector)
+    offered = candidates.select("group", every(query_blocks), own(candidate_blocks), F.lit(False), *vector)
     # A tile is little data but much work, so the number of tasks follows the tiles and not their bytes.
     tasks = min(4 * int(np.dot(query_blocks, candidate_blocks)), 16 * spark.sparkContext.defaultParallelism)
-    return asking.toDF(*tile, "is_query", "vec_id", "embedding").union(offered).repartition(tasks, *tile).groupBy(tile)
+    return asking.toDF(*tile, "is_query", *vector).union(offered).repartition(tasks, *tile).groupBy(tile)
 
 
 def search_in_tiles(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.batches import as_matrix, list_array, offsets_of, run_starts
 from shelfmark.llm.vector_tiles import QUERIES_AT_ONCE, TILE_QUERIES, VectorSet, is_finite_vector, search_in_tiles
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.scratch import stash
+from shelfmark.scratch import self_contained, stash
 
 # Far more than the rounding of distances on the unit sphere, so that no tie is lost.
 _SLACK = 1e-6
@@ -116,6 +116,7 @@ def plan_groups(
     return asking.withColumn("group", F.lit(group_of)[F.col("cell")]), copies, sizes
 
 
+@self_contained
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, max_pivots: int = 1024) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products, or all if there are fewer.
 
@@ -129,7 +130,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, m
         for vectors in (queries, candidates)
     )
     if not asking.count or not offered.count:
-        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return offered.rows.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
     largest_score = asking.max_norm * offered.max_norm
     if largest_score >= 1 << 62:
         raise ValueError("The inner products of these vectors may not fit 64 bits.")

@@ -36,7 +36,8 @@ def jaccard(a: set, b: set) -> float:
 
 
 def similar_components(sets: dict, threshold: float) -> dict:
-    return smallest_reachable(sets, ((a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= threshold))
+    links = ((a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= threshold)
+    return smallest_reachable(sets, links)
 
 
 def character_shingles(line: str, width: int = 8) -> set[str]:

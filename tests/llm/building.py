@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 VECTORS = "vec_id long, embedding array<float>"
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "size", "node", "line", "place", "text_hash", "removed", "value", "position", "ids", "score", "group")
+CLASHING = "row size node line place text_hash removed value position ids score group".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

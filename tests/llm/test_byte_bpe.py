@@ -60,7 +60,9 @@ def test_the_query_digests_ids_and_bytes(spark, sample_dir, ranks):
     assert_rows(queries.token_round_trip(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, ""), (2, "é "), (2, "é "), (None, "a" * 30_001 + " b" * 1_200_000)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None)], [(1, ""), (2, "é "), (2, "é "), (None, "a" * 30_001 + " b" * 1_200_000)]]
+)
 def test_odd_rows_make_the_round_trip(spark, ranks, rows):
     encoded, encode = byte_bpe.encode_documents(documents(spark, rows), ranks), library(ranks)
     expected = [(doc, encode(text or ""), (text or "").encode()) for doc, text in rows]

@@ -38,7 +38,7 @@ def test_odd_rows_and_close_relatives(spark):
         (3, "A licensed plumber reserved all the rights to it.", []),
         (4, f"{body}\nRELEASED UNDER THE MIT LICENCE!", ["MIT"]),
         (5, f"{body}\n\n{bsd}\n\n{body}", ["BSD-3-Clause"]),
-        (None, "Licensed under CC BY-NC 4.0. Photos: none. All rights reserved.", ["All-Rights-Reserved", "CC-BY-NC-4.0"]),
+        (None, "Licensed under CC BY-NC 4.0. Hello. All rights reserved.", ["All-Rights-Reserved", "CC-BY-NC-4.0"]),
         *[(6, "This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"])] * 2,
         (7, "This work is licensed under the GNU General Public License, version", ["GPL-2.0"]),
     ]

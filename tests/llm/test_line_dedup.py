@@ -18,7 +18,8 @@ def test_components_equal_those_of_comparing_all_pairs(spark, small_tiles):
     lines += [drifting := edited(chance, drifting, 1) for _ in range(15)]
     chance.shuffle(lines)
     texts = {doc: "\n".join(lines[doc::30]) for doc in range(30)}
-    assert_rows(dedup_lines(documents(spark, texts)).drop("removed_lines"), brute_force.deduplicated_lines(texts).items())
+    result = dedup_lines(documents(spark, texts))
+    assert_rows(result.drop("removed_lines"), brute_force.deduplicated_lines(texts).items())
 
 
 def test_pairs_just_above_the_threshold_share_a_band(spark):
@@ -52,7 +53,8 @@ def test_odd_rows(spark):
 
 def test_filtering_keeps_all_columns_and_drops_emptied_documents(spark):
     docs = documents(spark, [(1, "same", "en", "a"), (2, "same\n", "en", "b"), (3, "same\nown", None, "c"), (4, None)])
-    assert_rows(without_duplicate_lines(docs), documents(spark, [(1, "same", "en", "a"), (3, "own", None, "c"), (4, None)]))
+    expected = documents(spark, [(1, "same", "en", "a"), (3, "own", None, "c"), (4, None)])
+    assert_rows(without_duplicate_lines(docs), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

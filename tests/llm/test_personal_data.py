@@ -32,16 +32,18 @@ def test_seeds_equal_plain_matching_on_odd_rows(spark):
     texts = ["".join(chance.choices([*pieces, *" \n.-@_0"], k=chance.randint(1, 12))) for _ in range(1500)]
     texts += [None, "", "1 " * 50_000, "a@b" + ".c" * 50_000, "0" * 30 + ".1.1.1", "x@y.z " * 20_000]
     rows = [*enumerate(texts), (None, pieces[0]), (None, pieces[2])]
-    found = find_personal_data(documents(spark, rows + rows[:9] + [(-1, "7" * 1_000_000)]), bootstrap=Bootstrap(rounds=0))
+    docs = documents(spark, [*rows, *rows[:9], (-1, "7" * 1_000_000)])
+    found = find_personal_data(docs, bootstrap=Bootstrap(rounds=0))
     actual = [(row.doc_id, [span[:3] for span in row.spans]) for row in found.collect()]
     assert_rows(actual, [(-1, []), *((doc, brute_force.seed_spans(text)) for doc, text in rows)])
 
 
 def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spark, large_scale):
     first, second = [f"AB-{n}7301" for n in range(9)], "ZZ/90210"
-    texts = [f"Please contact user{n}@example.org" for n in range(40)] + [f"Kindly contact {value}" for value in first]
+    texts = [f"Please contact user{n}@example.org" for n in range(400)] + [f"Kindly contact {value}" for value in first]
     texts += [f"Member no. {value}" for value in (*first, second)]
-    texts += [f"Printed in 19{n}-2001" for n in range(10, 30)] + ["Hosted in 10.1.2.3"] * 99 + ["Please contact support"]
+    texts += [f"Printed in 19{n}-2001" for n in range(10, 30)] + ["Hosted in 10.1.2.3"] * 99
+    texts += ["Please contact support"]
     assert discovered(spark, texts, bootstrap=Bootstrap(rounds=1)) == set(first)
     assert discovered(spark, texts) == {*first, second}
 

@@ -58,8 +58,10 @@ def test_odd_vectors_by_distance(spark):
 
 def test_odd_vectors_by_inner_product(spark):
     large = 2**30 + 128
-    rows = to_integers(vectors(spark, [*UNUSABLE, (0, [0.0]), *[(1, [large, -0.5])] * 2, (2, [large, 1.0])]), 1)
-    expected = [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 2, large**2 - 1), (1, 2, 0, 0), (2, 1, 1, large**2 - 1), (2, 2, 0, 0)]
+    usable = [(0, [0.0]), *[(1, [float(large), -0.5])] * 2, (2, [float(large), 1.0])]
+    rows = to_integers(vectors(spark, UNUSABLE + usable), 1)
+    score = large**2 - 1
+    expected = [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 2, score), (1, 2, 0, 0), (2, 1, 1, score), (2, 2, 0, 0)]
     assert_rows(top_inner_products(rows, rows), expected)
 
 
