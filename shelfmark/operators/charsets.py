@@ -31,6 +31,9 @@ CODE_PAGES = {
     "windows-1253": "αοιετσνηςρ",
 }
 
+# The vowels of the Cyrillic and Greek alphabets. In real words they take turns with consonants.
+_FOREIGN_VOWELS = "аеёиоуыэюяαεηιουωάέήίόύώ"
+
 # Most of the collection is Western, so another code page has to win by more than this many points.
 _WESTERN_HEAD_START = 5
 
@@ -44,12 +47,14 @@ def _pair_scores(code_page: str) -> np.ndarray:
     letter = lower | upper
     latin = letter & [unicodedata.name(character, "").startswith("LATIN") for character in characters]
     foreign, accented = letter & ~latin, latin & high
-    common = np.array([character in CODE_PAGES[code_page] for character in characters])
+    common = np.array([character.lower() in CODE_PAGES[code_page] for character in characters])
+    vowel = np.array([character.lower() in _FOREIGN_VOWELS for character in characters])
     undefined = high & ((category == "Cc") | [character == REPLACEMENT_CHARACTER for character in characters])
     sign = high & ~letter & ~np.isin(category, ("Pd", "Pi", "Pf", "Zs"))
 
     scores = np.tile((letter & high) + 2 * common - sign - 20 * undefined, (256, 1))
     scores += 2 * np.outer(foreign, foreign) - 2 * np.outer(accented, accented)
+    scores += 3 * (np.outer(vowel, foreign & ~vowel) | np.outer(foreign & ~vowel, vowel))
     scores -= 4 * (np.outer(foreign, latin) | np.outer(latin, foreign))
     scores -= 3 * (np.outer(lower, upper) | np.outer(sign, letter))
     return (scores * (high[:, None] | high)).astype(np.int8)

@@ -81,9 +81,10 @@ def test_misread_text_is_traced_to_its_character_set(spark):
 
 
 def test_guesses_agree_with_the_hand_labels(spark, sample_dir):
-    titles, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("legacy_titles", "charset_labels"))
+    titles = spark.read.parquet(f"{sample_dir}/legacy_titles.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/charset_labels.parquet")
     judged = charsets.guess_charsets(titles, ["title"]).join(labels.toDF("dkey", "label"), "dkey").collect()
-    assert len(judged) > 500 and sum(row.charset == row.label for row in judged) > 0.75 * len(judged)
+    assert len(judged) > 500 and sum(row.charset == row.label for row in judged) > 0.85 * len(judged)
 
 
 def test_bytes_that_were_stored_undecoded_are_recognised(spark):
