@@ -61,8 +61,8 @@ def _elect(features: DataFrame, rules: DataFrame, strongest: DataFrame) -> DataF
     in_reach = partial.withColumn("lead", F.max("votes").over(document)).where("votes + slack >= lead")
     contenders = stash(in_reach.select("dkey", "candidate", (F.count("*").over(document) == 1).alias("alone")))
     run_off = features.join(contenders.where("NOT alone"), "dkey").join(rules, ["feature", "candidate"])
-    decided = run_off.groupBy("dkey", "candidate").agg(F.sum("vote").alias("votes")).groupBy("dkey").agg(_winner("votes"))
-    return decided.union(contenders.where("alone").select("dkey", "candidate"))
+    totals = run_off.groupBy("dkey", "candidate").agg(F.sum("vote").alias("votes"))
+    return totals.groupBy("dkey").agg(_winner("votes")).union(contenders.where("alone").select("dkey", "candidate"))
 
 
 @self_contained

@@ -58,7 +58,8 @@ def estimate_years(metadata: DataFrame, keywords: DataFrame, last_year: int = LA
     usual = overall.deviation / overall.documents
     spread = (F.col("deviation") + usual) / F.col("documents")
     weight = F.pow((usual + _RESOLUTION) / (spread + _RESOLUTION), _SHARPNESS).alias("weight")
-    proposals = lookup_table(_year_summary(features.join(training, "dkey"), "feature").select("feature", "median", weight))
+    summaries = _year_summary(features.join(training, "dkey"), "feature")
+    proposals = lookup_table(summaries.select("feature", "median", weight))
 
     # The overall median takes part with the weight 1 of a feature that tells nothing.
     pull = F.col("weight") * (F.col("median") - overall.median)

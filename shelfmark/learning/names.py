@@ -29,11 +29,12 @@ def _name_parts(authors: DataFrame) -> DataFrame:
     names = names.withColumn("words", computed_once(F.regexp_extract_all(plain, F.lit("[^ ]+"), 0)))
     later = F.slice("words", 2, F.size("words"))
     rest = F.filter(later, lambda word: ~word.isin(*SUFFIXES))
+    middle = F.array_join(F.slice(rest, 1, F.greatest(F.size(rest) - 1, F.lit(0))), " ")
     return names.select(
         "author",
         "written",
         F.coalesce(F.get("words", 0), "author").alias("given"),
-        F.nullif(F.array_join(F.slice(rest, 1, F.greatest(F.size(rest) - 1, F.lit(0))), " "), F.lit("")).alias("middle"),
+        F.nullif(middle, F.lit("")).alias("middle"),
         F.try_element_at(rest, F.lit(-1)).alias("family"),
         F.array_max(F.array_except(later, rest)).alias("suffix"),
     )

@@ -23,15 +23,15 @@ from shelfmark.operators.joins import lookup_table, tiled_join
 from shelfmark.scratch import self_contained, stash
 from shelfmark.session import concurrently
 
-# What a clue of each kind weighs if it occurs under one name only.
-CLUE_WEIGHTS = {"document": 1.0, "author": 1.0, "journal": 0.9, "phrase": 0.35}
+# What a clue of each kind weighs if it occurs under one name only. A co-author is two clues, one for each form of name.
+CLUE_WEIGHTS = {"document": 1.0, "name": 0.5, "short_name": 0.5, "journal": 1.0, "phrase": 0.35}
 
 # The summed weight that ties two mentions, and the lesser one that lets a career choose among persons.
 LINK_WEIGHT = 0.8
 CHOICE_WEIGHT = 0.25
 
-# A given and a family name are worth this many clues of the name's own rarity.
-_CLUES_PER_NAME = 2
+# An author's own name is worth this many co-authors of the same rarity.
+_CLUES_PER_NAME = 1.5
 
 # Decimals add up alike in any order.
 _EXACT = "decimal(8, 5)"
@@ -44,7 +44,7 @@ def _clue(kind: str, value: Column | str) -> list[Column]:
 def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFrame) -> DataFrame:
     """(dkey, clue, most, holders) for every clue that two mentions could share, with its number of documents."""
     clues = stash(
-        mentions.select("dkey", *_clue("author", "short_name"))
+        mentions.select("dkey", F.inline(F.array(*(F.struct(*_clue(form, form)) for form in ("name", "short_name")))))
         .union(document_journals(metadata).select("dkey", *_clue("journal", lower_case("journal"))))
         .union(phrase_rows(keywords).select("dkey", *_clue("phrase", "phrase")))
         .distinct()
@@ -66,7 +66,8 @@ def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
     widest = lookup_table(in_wide.agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
     deferred, direct = (mentions.join(widest, ["short_name", "dkey"], how) for how in ("left_semi", "left_anti"))
 
-    listed = stash(tiled_join(clues, direct, "dkey").where(F.col("clue") != _clue("author", "short_name")[0]))
+    is_own_name = F.col("clue").isin(*(_clue(form, form)[0] for form in ("name", "short_name")))
+    listed = stash(tiled_join(clues, direct, "dkey").where(~is_own_name))
     sought = listed.select("short_name", "clue").join(widest, "short_name").distinct()
     found = sought.join(clues, ["dkey", "clue"]).join(deferred, ["short_name", "dkey"])
     return listed.unionByName(found).withColumn("clue", F.xxhash64("short_name", "clue"))
@@ -75,12 +76,13 @@ def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
 def _shared_clues(held: DataFrame, documents: int) -> DataFrame:
     """(mention, name, clue, weight, rarity) for the clues that several mentions of a short name have.
 
-    The weight is the clue's information as a share of what it takes to single out those mentions' documents.
+    The weight grows with the clue's information, as a share of what it takes to single out those mentions' documents.
     """
     sharers = lookup_table(held.groupBy("clue").agg(F.count("*").alias("sharers")).where("sharers > 1"))
     holders = F.least("holders", F.lit(documents))
-    weight = F.col("most") * F.log(documents / holders) / F.log((documents + 1) / F.least("sharers", holders))
-    measures = {"weight": weight.cast(_EXACT), "rarity": F.log((documents + 1) / holders).cast(_EXACT)}
+    share = F.log(documents / holders) / F.log((documents + 1) / F.least("sharers", holders))
+    factors = {"weight": F.pow(share, 2), "rarity": F.log((documents + 1) / holders)}
+    measures = {name: (F.col("most") * factor).cast(_EXACT) for name, factor in factors.items()}
     return stash(held.join(sharers, "clue").withColumns(measures).select("mention", "name", "clue", *measures))
 
 
@@ -123,9 +125,9 @@ def _by_shared_work(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
 
 
 def _dominant(persons: DataFrame, name_form: str, alias: str) -> DataFrame:
-    """Per name, the person with more documents than all the others together, if there is one."""
-    names = persons.groupBy(name_form).agg(F.max(_as_person()).alias(alias), F.sum("documents").alias("total"))
-    return lookup_table(names.where(f"2 * {alias}.documents > total").drop("total"))
+    """Per name, the person whose squared number of documents exceeds those of all the others together, if any."""
+    names = persons.groupBy(name_form).agg(F.max(_as_person()).alias(alias), F.expr("sum(pow(documents, 2)) AS total"))
+    return lookup_table(names.where(f"2 * pow({alias}.documents, 2) > total").drop("total"))
 
 
 def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
     persons = careers.where("stands")
     by_work, by_initial, by_name = concurrently(
         careers.sparkSession,
-        lambda: _by_shared_work(careers, career_clues),
+        lambda: lookup_table(_by_shared_work(careers, career_clues)),
         lambda: _dominant(persons.where(is_in_full()), "short_name", "by_initial"),
         lambda: _dominant(persons, "base_name", "by_name"),
     )
