@@ -9,9 +9,10 @@ from shelfmark.operators.components import connected_components
 from shelfmark.operators.documents import document_authors, document_journals, document_years
 from shelfmark.operators.joins import Salting, salted_join
 from shelfmark.operators.pairs import frequent_pairs, journal_pairs
-from shelfmark.scratch import stash
+from shelfmark.scratch import self_contained, stash
 
 
+@self_contained
 def author_profiles(metadata: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Per author: documents, documents written alone, distinct journals, and first and last year."""
     authors, journals = stash(document_authors(metadata)), document_journals(metadata)
@@ -41,6 +42,7 @@ def author_profiles(metadata: DataFrame, last_year: int = LAST_YEAR) -> DataFram
     )
 
 
+@self_contained
 def coauthor_pairs(metadata: DataFrame, min_documents: int = 2) -> DataFrame:
     """Pairs of authors with at least ``min_documents`` joint documents. ``overlap`` is their Jaccard similarity."""
     pairs = frequent_pairs(stash(document_authors(metadata)), "author", min_documents)

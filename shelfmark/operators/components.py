@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.operators.joins import salted_join
-from shelfmark.scratch import ScratchTable, stash
+from shelfmark.scratch import ScratchTable, self_contained, stash
 
 
 def _local_roots(rows: DataFrame, tasks: int, seed: int) -> DataFrame:
@@ -87,6 +87,7 @@ def component_roots(memberships: DataFrame, link: str, member: str) -> DataFrame
     return settled.toDF(member, "root")
 
 
+@self_contained
 def connected_components(memberships: DataFrame, link: str, member: str, name: str = "component") -> DataFrame:
     """Each ``member`` with the smallest member of its component as ``name``, and their number as ``<name>_size``."""
     roots = component_roots(memberships, link, member)

@@ -7,7 +7,7 @@ from shelfmark.functions.dates import FIRST_YEAR, LAST_YEAR, extract_year, in_ye
 from shelfmark.functions.folding import plain_form
 from shelfmark.functions.missing import is_known
 from shelfmark.functions.text import lower_case
-from shelfmark.operators.joins import salted_join
+from shelfmark.operators.joins import lookup_table, salted_join
 from shelfmark.operators.publications import count_publications
 from shelfmark.scratch import stash
 
@@ -64,7 +64,7 @@ def external_journal_matches(metadata: DataFrame, external: DataFrame, max_dista
     )
 
     matches = (
-        salted_join(offered, wanted, "segment")
+        offered.join(lookup_table(wanted), "segment")
         .withColumn("distance", F.levenshtein("folded", "external_folded", max_distance))
         .where(F.col("distance") >= 0)
         .select("external_journal", "journal", "distance", "publications")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.functions import ColumnOrName, as_column
-from shelfmark.operators.joins import having_key, salted_join
+from shelfmark.operators.joins import having_key, lookup_table
 
 _MAX_INLINE_ENTRY_LENGTH = 1000
 
@@ -41,7 +41,7 @@ def _contained_entries(texts: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("window", F.explode(F.array_distinct(F.regexp_extract_all("_text", at_every_position))))
         .select("_digest", "window", F.left("window", "width").alias("anchor"))
     )
-    found = salted_join(windows, anchored.drop("width"), "anchor").where(F.startswith("window", "entry"))
+    found = windows.join(lookup_table(anchored.drop("width")), "anchor").where(F.startswith("window", "entry"))
     return found.select("_digest", "entry").distinct()
 
 
@@ -50,7 +50,7 @@ def _match(rows: DataFrame, text: ColumnOrName, entries: DataFrame, how: str) ->
     listed = _inline_entries(entries)
     if listed is None:
         texts = texts.withColumn("_digest", F.sha2("_text", 256))
-        return salted_join(texts, _contained_entries(texts, entries), "_digest", how).drop("_text", "_digest")
+        return texts.join(lookup_table(_contained_entries(texts, entries)), "_digest", how).drop("_text", "_digest")
 
     hits = [F.when(F.contains("_text", entry), entry) for entry in map(F.lit, listed)] or [F.lit(None).cast("string")]
     if how == "left_semi":

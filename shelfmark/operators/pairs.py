@@ -8,7 +8,7 @@ Kaushik, 2006) with the documents ordered by size.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
@@ -45,22 +45,29 @@ def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> Dat
     items that both defer a document aren't paired in it. A frequent pair shares more documents than both can
     defer, so it is found in another one, and the documents that both deferred are added to its count.
     """
-    width = settings.WIDE_GROUP.of(memberships.sparkSession)
-    by_document, by_item = Salting.measure(memberships, "dkey"), Salting.measure(memberships, item)
-
-    wide = stash(memberships.groupBy("dkey").agg(F.count("*").alias("size")).where(F.col("size") > width))
-    in_wide, in_narrow = by_document.join(memberships, wide), by_document.join(memberships, wide, "left_anti")
-    widest = top_per_group(in_wide, item, [F.desc("size"), "dkey"], min_documents - 1)
+    spark = memberships.sparkSession
+    width = settings.WIDE_GROUP.of(spark)
+    sizes = memberships.groupBy("dkey").agg(F.count("*").alias("size"))
+    # Wide documents are numbered, since every member carries those that it defers into the pairs.
+    by_document, by_item, wide = concurrently(
+        spark,
+        lambda: Salting.measure(memberships, "dkey"),
+        lambda: Salting.measure(memberships, item),
+        lambda: stash(sizes.where(F.col("size") > width).withColumn("number", F.monotonically_increasing_id())),
+    )
+    in_wide, in_narrow = stash(by_document.join(memberships, wide)), by_document.join(memberships, wide, "left_anti")
+    widest = top_per_group(in_wide, item, [F.desc("size"), "number"], min_documents - 1)
     frequent = memberships.groupBy(item).agg(F.count("*").alias("total")).where(F.col("total") >= min_documents)
-    frequent = frequent.join(widest.groupBy(item).agg(F.collect_list("dkey").alias("deferred")), item, "left")
+    frequent = frequent.join(widest.groupBy(item).agg(F.collect_list("number").alias("deferred")), item, "left")
     items = stash(frequent.withColumn("id", F.monotonically_increasing_id()))
 
-    is_open = F.coalesce(~F.array_contains("deferred", F.col("dkey")), F.lit(True))
-    member = F.struct("id", "deferred", is_open.alias("open"))
-    narrow = by_item.join(in_narrow, items).groupBy("dkey").agg(F.collect_list(member).alias("openers"))
-    tiles = narrow.select("openers", F.col("openers").alias("partners")).union(
-        _tiles(by_item.join(in_wide, items).withColumn("member", member), width)
-    )
+    def member(is_open: Column) -> Column:
+        return F.struct("id", "deferred", F.coalesce(is_open, F.lit(True)).alias("open"))
+
+    narrow = by_item.join(in_narrow, items).groupBy("dkey").agg(F.collect_list(member(F.lit(True))).alias("openers"))
+    is_open = ~F.array_contains("deferred", F.col("number"))
+    wide_members = by_item.join(in_wide, items).withColumn("member", member(is_open))
+    tiles = narrow.select("openers", F.col("openers").alias("partners")).union(_tiles(wide_members, width))
 
     both_deferred = [
         F.when(F.array_contains("b.deferred", F.get("a.deferred", place)), 1).otherwise(0)

@@ -9,7 +9,7 @@ from shelfmark.operators.documents import document_journals, document_phrases, d
 from shelfmark.operators.joins import Salting, salted_join
 from shelfmark.operators.pairs import frequent_pairs, journal_pairs
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.scratch import stash
+from shelfmark.scratch import self_contained, stash
 
 
 def document_leading_keywords(keywords: DataFrame, n: int = 5) -> DataFrame:
@@ -49,6 +49,7 @@ def emerging_keywords(
     return grown.orderBy(F.desc("growth"), "phrase").limit(n)
 
 
+@self_contained
 def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` phrases that best set each journal apart.
 
@@ -80,6 +81,7 @@ def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int
     return leaders.select("journal", "phrase", "documents", "journals", "weight")
 
 
+@self_contained
 def keyword_cooccurrence(keywords: DataFrame, min_documents: int = 3) -> DataFrame:
     """Pairs of phrases that share at least ``min_documents`` documents. ``lift`` is 1 for what chance would give."""
     phrases = stash(document_phrases(keywords))

@@ -96,7 +96,7 @@ def yearly_report(warehouse: Warehouse, terms: DataFrame, as_of_year: int | None
         matching_records=search.matching_records(recent, terms).groupBy("year").count(),
     )
     figures = ["publications", "recent_records", "matching_records"]
-    return counts.groupBy("year").agg(*(F.expr(f"sum(if(section = '{name}', count, 0))").alias(name) for name in figures))
+    return counts.groupBy("year").agg(*(F.expr(f"sum(if(section = '{name}', count, 0)) AS {name}") for name in figures))
 
 
 def metadata_quality_report(metadata: DataFrame, report: Warehouse) -> DataFrame:

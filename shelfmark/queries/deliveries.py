@@ -107,7 +107,8 @@ WITH dated AS (
         SELECT 'before' AS stage, * FROM pub_metadata UNION ALL SELECT 'after', * FROM ({METADATA_DELIVERY_UPSERT_SQL})
     )
 ), records AS (
-    SELECT stage, year, {RECORD}, count(title) AS titled, year BETWEEN 2003 AND 2023 AS is_recent FROM dated GROUP BY ALL
+    SELECT stage, year, {RECORD}, count(title) AS titled, year BETWEEN 2003 AND 2023 AS is_recent
+    FROM dated GROUP BY ALL
 ), searched AS (
     SELECT *, EXISTS (
         SELECT 1 FROM {watched("term")}

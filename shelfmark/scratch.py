@@ -86,19 +86,17 @@ def stash(rows: DataFrame) -> DataFrame:
 
 
 def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job of many steps store its result and then free all the other tables that it stashed.
-
-    The job's first argument is a DataFrame.
-    """
+    """Make a job of many steps store its result and then free all the other tables that it stashed."""
 
     @functools.wraps(job)
-    def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        spark = next(given.sparkSession for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
         tables: list[ScratchTable] = []
         try:
-            with preferring(rows.sparkSession, _STEPWISE_SETTINGS):
+            with preferring(spark, _STEPWISE_SETTINGS):
                 outer = _tables_of_job.set(tables)
                 try:
-                    result = job(rows, *args, **kwargs)
+                    result = job(*args, **kwargs)
                 finally:
                     _tables_of_job.reset(outer)
                 return stash(result)

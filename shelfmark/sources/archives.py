@@ -62,7 +62,7 @@ class Archive(NamedTuple):
 
 
 def list_archives(spark: SparkSession, folder: str, suffix: str = "") -> list[Archive]:
-    """All files in a folder tree whose names end in ``suffix``, empty and hidden ones too, named by their path in it."""
+    """All files named ``*suffix`` in a folder tree, empty and hidden ones too, each named by its path in it."""
     folder = files.qualify(spark, folder)
     filesystem, path = filesystem_for(folder)
     listed = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))

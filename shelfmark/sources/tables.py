@@ -244,7 +244,9 @@ class Table:
 
     def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return self._read("data", version.paths, schema.add(_BUCKET, "integer") if version.layout.lookup_key else schema)
+        if version.layout.lookup_key:
+            schema.add(_BUCKET, "integer")
+        return self._read("data", version.paths, schema)
 
     def _live(self, scanned: DataFrame, version: Version) -> DataFrame:
         """The table's columns of the rows that no later upsert has replaced."""
