@@ -8,6 +8,7 @@ union-find turns the verified links into components.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shelfmark.operators.joins import lookup_table
 from shelfmark.scratch import self_contained, stash
 
 _RING = 1 << 32
+_INDEX_BITS = 30
 _BYTES_PER_CHARACTER = 2
 # Two independent 64-bit hashes tell lines apart.
 _FINGERPRINT = ["line_hash", "line_check"]
@@ -54,16 +56,21 @@ class LineSimilarity:
         """(bucket, line_hash) for each band of each line."""
         cuts = F.lit([band * _RING // self.bands for band in range(self.bands)])
         rings = lines.select("line_hash", F.sort_array(self.shingles("line", "crc32")).alias("ring"))
-        marked = rings.select(
-            "line_hash", F.concat("ring", "ring").alias("laps"), F.sort_array(F.concat("ring", cuts)).alias("marked")
-        )
-        bands = marked.select("*", F.posexplode(cuts).alias("band", "cut"))
-        bands = bands.withColumn("start", F.expr("int(array_position(marked, cut)) - band"))
-        # A short look ahead nearly always yields enough different values, and is much cheaper than a whole lap.
-        bands = bands.withColumn("ahead", F.array_distinct(F.slice("laps", "start", 2 * self.band_rows)))
-        whole_lap = F.array_distinct(F.slice("laps", "start", F.size("laps")))
-        following = F.when(F.size("ahead") >= self.band_rows, F.col("ahead")).otherwise(whole_lap)
-        return bands.select(F.xxhash64("band", F.slice(following, 1, self.band_rows)).alias("bucket"), "line_hash")
+        bands = rings.select("*", F.posexplode(cuts).alias("band", "cut"), F.lit(0).alias("start"))
+        # A binary search for the cut, unrolled so that it stays in generated code.
+        for step in (1 << bit for bit in reversed(range(_INDEX_BITS))):
+            bands = bands.withColumn("start", F.expr(f"if(get(ring, start | {step - 1}) < cut, start | {step}, start)"))
+
+        # Removing repeats is costly and seldom needed, so it is tried on ever longer stretches of the ring.
+        rows, values = self.band_rows, [f"value_{row}" for row in range(self.band_rows)]
+        ascending = " AND ".join(["true", *(f"{a} < {b}" for a, b in pairwise(values))])
+        ahead = f"array_distinct(slice(ring, start + 1, {2 * rows}))"
+        whole_lap = "array_distinct(concat(slice(ring, start + 1, size(ring)), slice(ring, 1, start)))"
+        bucket = f"""CASE WHEN {ascending} THEN xxhash64(band, array({", ".join(values)}))
+            WHEN size({ahead}) >= {rows} THEN xxhash64(band, slice({ahead}, 1, {rows}))
+            ELSE xxhash64(band, slice({whole_lap}, 1, {rows})) END AS bucket"""
+        following = (f"ring[(start + {row}) % size(ring)] AS {name}" for row, name in enumerate(values))
+        return bands.selectExpr("*", *following).selectExpr(bucket, "line_hash")
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         shingles = lines.select("node", F.explode(F.array_distinct(self.shingles("line"))).alias("shingle"))
