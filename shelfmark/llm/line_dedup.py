@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import linking
 from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe, occupy_cores
-from shelfmark.operators.joins import lookup_table
+from shelfmark.operators.joins import lookup_table, sample_fraction
 from shelfmark.scratch import self_contained, stash
 
 _RING = 1 << 32
@@ -99,9 +99,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_copies(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _near_copies(lines: DataFrame, sample: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The places of those of the distinct ``lines`` that aren't the first of their component."""
-    shared = stash(linking.shared_postings(lines.select("line_hash", "line"), similarity.post))
+    shared = stash(linking.shared_postings(similarity.post(lines), similarity.post(sample)))
     wanted = lookup_table(shared.groupBy("line_hash").agg(F.max("members").alias("members")))
     candidates = stash(lines.join(wanted, "line_hash").withColumn("node", F.monotonically_increasing_id()))
 
@@ -120,13 +120,16 @@ def _near_copies(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """(doc_id, text_hash, removed) for the documents that lose lines: their numbers, ascending from 0."""
     lines = _lines(occupy_cores(docs.select("doc_id", "text")))
-    occurrences = stash(lines.drop("line"))
+    # Only a sample of the lines is stored with its text, to find the hot buckets without another scan.
+    is_sampled = F.pmod("line_check", F.lit(_RING)) < sample_fraction(lines) * _RING
+    occurrences = stash(lines.withColumn("line", F.when(is_sampled, F.col("line"))))
+    sample = occurrences.select("line_hash", "line").dropna().distinct()
     groups = occurrences.groupBy(_FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("n"))
     repeated = lookup_table(groups.where("n > 1").drop("n"))
 
     copies = occurrences.join(repeated, _FINGERPRINT).where("place != first").select("place")
     originals = lines.join(repeated, _FINGERPRINT, "left").where("first IS NULL OR place = first")
-    removed = copies.union(_near_copies(originals.select("place", "line_hash", "line"), similarity))
+    removed = copies.union(_near_copies(originals.select("place", "line_hash", "line"), sample, similarity))
     return removed.select("place.*").groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("no")).alias("removed"))
 
 

@@ -32,15 +32,15 @@ _HUGE = 1 << 40
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def shared_postings(rows: DataFrame, post: Transform) -> DataFrame:
-    """The rows of ``post(rows)`` that aren't alone in their ``bucket``, with its size as ``members``.
+def shared_postings(postings: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``postings`` that aren't alone in their ``bucket``, with its size as ``members``.
 
-    Most postings are alone, so they are shuffled only this once. A sample shows which buckets to split.
+    Most postings are alone, so they are shuffled only this once. Which buckets to split shows in ``sample``, the
+    postings of a ``sample_fraction`` of the sets.
     """
-    fraction = sample_fraction(rows)
-    salting = Salting.from_sample(post(rows.sample(fraction, seed=0)), "bucket", fraction)
+    salting = Salting.from_sample(sample, "bucket", sample_fraction(sample))
     members = F.when(salting.is_hot(), _HUGE).otherwise(F.count("*").over(Window.partitionBy(*salting.columns)))
-    return salting.spread(post(rows)).withColumn("members", members).where("members > 1").drop(SALT)
+    return salting.spread(postings).withColumn("members", members).where("members > 1").drop(SALT)
 
 
 def with_centrality(postings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm import linking
 from shelfmark.llm.batches import bounded, matrix_rows, run_starts
 from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe, occupy_cores
-from shelfmark.operators.joins import lookup_table
+from shelfmark.operators.joins import lookup_table, sample_fraction
 from shelfmark.scratch import self_contained, stash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -112,7 +112,8 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similarity: DocumentSimilarit
     """(node, root) for distinct, non-empty ``sets``."""
     needed = similarity.match_threshold
     longest_first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "bucket"))
-    lists = linking.shared_postings(sets.select("node", "signature"), _post).withColumn("place", longest_first)
+    sample = sets.sample(sample_fraction(sets), seed=0)
+    lists = linking.shared_postings(_post(sets), _post(sample)).withColumn("place", longest_first)
     prefixes = linking.with_centrality(lists.where(F.col("place") >= needed))
 
     posted = stash(sets.join(prefixes.select("node").distinct(), "node"))
