@@ -29,7 +29,7 @@ TILE_MEMBERS = Limit("spark.shelfmark.llm.tileMembers", 4096)
 # Stands for the size of a bucket that is split over tasks. Only the order of sizes matters.
 _HUGE = 1 << 40
 
-Transform = Callable[[DataFrame], DataFrame]
+PairFilter = Callable[[DataFrame], DataFrame]
 
 
 def shared_postings(postings: DataFrame, sample: DataFrame) -> DataFrame:
@@ -58,6 +58,10 @@ def with_both(pairs: DataFrame, described: DataFrame, how: str = "inner") -> Dat
     return pairs
 
 
+def _ascending(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _may_be_similar(threshold: float) -> Column:
     flipped = " + ".join(f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(BITMAP_WORDS))
     allowed = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
@@ -100,16 +104,18 @@ def _pairs_across_components(members: DataFrame, threshold: float) -> DataFrame:
     outsiders, everyone = in_tiles(members.where("outside"), "a", "b"), in_tiles(members, "b", "a")
     met = everyone.join(outsiders.hint("merge"), ["bucket", "a_block", "b_block"])
     undecided = F.expr("a_root != b_root AND (a < b OR NOT b_outside)")
-    return met.where(undecided & _may_be_similar(threshold)).select("a", "b").distinct()
+    return _ascending(met.where(undecided & _may_be_similar(threshold))).distinct()
 
 
-def link_similar(postings: DataFrame, sketches: DataFrame, threshold: float, confirm: Transform) -> DataFrame:
+def link_similar(postings: DataFrame, sketches: DataFrame, threshold: float, confirm: PairFilter) -> DataFrame:
     """(node, root) as from ``find_roots``, linking the nodes that share a bucket and that ``confirm`` accepts.
 
     ``postings`` come from ``with_centrality``. ``sketches`` has (node, size, bitmap) and may leave nodes out.
     ``confirm`` filters (a, b) pairs, and accepts none whose Jaccard similarity is below ``threshold``.
     """
-    roots = find_roots(confirm(_hub_pairs(postings, sketches, threshold)))
+    tried = stash(_hub_pairs(postings, sketches, threshold))
+    roots = find_roots(confirm(tried))
     members = stash(_unsettled_members(postings, roots).join(sketches, "node", "left"))
-    further = ScratchTable(confirm(_pairs_across_components(members, threshold)).select("a", "b"), links=F.count("*"))
+    untried = _pairs_across_components(members, threshold).join(_ascending(tried), ["a", "b"], "left_anti")
+    further = ScratchTable(confirm(untried).select("a", "b"), links=F.count("*"))
     return find_roots(further.rows.union(roots)) if further.metrics["links"] else roots
