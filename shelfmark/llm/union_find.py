@@ -8,31 +8,41 @@ their parent (union). Paths halve every round, and no task ever holds a whole co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup_table
-from shelfmark.scratch import ScratchTable
+from shelfmark import settings
+from shelfmark.scratch import ScratchTable, stash
 
+_BYTES_PER_POINTER = 48
 
-def _stored(links: DataFrame) -> ScratchTable:
+
+def _edges(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("target"), "moved")
-    distinct = edges.where("node != target").groupBy("node", "target").agg(F.max("moved").alias("moved"))
-    return ScratchTable(distinct, moved=F.count_if("moved"))
+    return edges.where("node != target").groupBy("node", "target").agg(F.max("moved").alias("moved"))
+
+
+def _stored(edges: DataFrame) -> ScratchTable:
+    return ScratchTable(edges, count=F.count("*"), moved=F.count_if("moved"))
 
 
-def _next_round(edges: DataFrame) -> DataFrame:
-    parents = lookup_table(edges.groupBy("node").agg(F.min("target").alias("parent")))
-    seen = edges.join(parents, "node").join(parents.toDF("target", "above"), "target", "left")
+def _next_round(edges: DataFrame, count: int) -> DataFrame:
+    """A round never adds edges, so their ``count`` bounds both the parent table and the result."""
+    spark = edges.sparkSession
+    parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
+    fits = count * _BYTES_PER_POINTER <= settings.BROADCAST_BYTES.of(spark)
+    parents = F.broadcast(parents) if fits else stash(parents)
+    seen = edges.join(parents, "node", "left").join(parents.toDF("target", "above"), "target", "left")
     is_pointer = F.col("target") == F.col("parent")
-    return seen.select(
+    links = seen.select(
         F.when(is_pointer, F.col("node")).otherwise(F.col("parent")).alias("a"),
         F.coalesce("above", "target").alias("b"),
         (~is_pointer | F.isnotnull("above")).alias("moved"),
     )
+    return _edges(links).coalesce(1 + count // settings.TASK_EDGES.of(spark))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """(node, root) for links between integers ``a`` and ``b``. The root, a component's smallest node, has no row."""
-    edges = _stored(links.select("a", "b", F.lit(True).alias("moved")))
+    edges = _stored(_edges(links.withColumn("moved", F.lit(True))))
     while edges.metrics["moved"]:
-        earlier, edges = edges, _stored(_next_round(edges.rows))
+        earlier, edges = edges, _stored(_next_round(edges.rows, edges.metrics["count"]))
         earlier.discard()
     return edges.rows.select("node", F.col("target").alias("root"))
