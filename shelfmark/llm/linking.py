@@ -2,8 +2,8 @@
 
 The components are those that checking every pair in every bucket would give, but few pairs are checked:
 
-1. Each set is checked against one hub, the most central set of its buckets. That joins a family of near copies,
-   however large, with one check per member.
+1. The most central set of a bucket is its hub, and each set is checked against the closest of its hubs. That joins a
+   family of near copies, however large, with one check per member.
 2. In the buckets that still hold several components, only pairs from different components remain. They are compared
    in tiles of bounded size, and leave the join only if their sketches can't rule them out.
 
@@ -62,30 +62,42 @@ def _ascending(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _may_be_similar(threshold: float) -> Column:
+def _least_distance() -> Column:
+    """The share of both sets' elements that their sketches prove to differ; 0 without a sketch."""
     flipped = " + ".join(f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(BITMAP_WORDS))
-    allowed = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    return F.coalesce((F.abs(F.col("a_size") - F.col("b_size")) <= allowed) & (F.expr(flipped) <= allowed), F.lit(True))
+    return F.expr(f"coalesce(greatest({flipped}, abs(a_size - b_size)) / (a_size + b_size), 0)")
+
+
+def _allowed_distance(threshold: float) -> float:
+    return (1 - threshold) / (1 + threshold) + 1e-12
 
 
 def _hub_pairs(postings: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     hubs = lookup_table(postings.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub")))
     met = postings.join(hubs, "bucket").selectExpr("node AS a", "hub.node AS b", "hub.centrality")
-    plausible = with_both(met.where("a != b").distinct(), sketches, "left").where(_may_be_similar(threshold))
-    return plausible.groupBy("a").agg(F.max(F.struct("centrality", "b"))["b"].alias("b"))
+    sketched = with_both(met.where("a != b").distinct(), sketches, "left")
+    preference = F.struct(_least_distance().alias("distance"), -F.col("centrality"), "b")
+    closest = sketched.groupBy("a").agg(F.min(preference).alias("hub"))
+    return closest.where(F.col("hub.distance") <= _allowed_distance(threshold)).select("a", "hub.b")
 
 
 def _unsettled_members(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of buckets with several components. ``outside`` marks those not in the bucket's largest."""
+    """The postings of buckets with several components.
+
+    ``outside`` marks those not in the bucket's largest. ``earlier`` lists the node's other such buckets that sort
+    before this one, so that a pair can be left to the first bucket in which it meets.
+    """
     rooted = postings.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(F.sum("n").alias("members"), F.max(F.struct("n", "root")).alias("largest"))
     tile = TILE_MEMBERS.of(postings.sparkSession)
+    before = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return rooted.join(lookup_table(buckets.where("largest.n < members")), "bucket").select(
         "bucket",
         "node",
         "root",
         (F.col("root") != F.col("largest.root")).alias("outside"),
+        F.collect_list("bucket").over(before).alias("earlier"),
         F.ceil((F.col("members") - F.col("largest.n")) / tile).alias("a_blocks"),
         F.ceil(F.col("members") / tile).alias("b_blocks"),
     )
@@ -98,13 +110,14 @@ def _pairs_across_components(members: DataFrame, threshold: float) -> DataFrame:
             F.pmod(F.xxhash64("node"), f"{end}_blocks").alias(f"{end}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
             F.col("node").alias(end),
-            *(F.col(column).alias(f"{end}_{column}") for column in ("root", "outside", "size", "bitmap")),
+            *(F.col(column).alias(f"{end}_{column}") for column in ("root", "outside", "earlier", "size", "bitmap")),
         )
 
     outsiders, everyone = in_tiles(members.where("outside"), "a", "b"), in_tiles(members, "b", "a")
     met = everyone.join(outsiders.hint("merge"), ["bucket", "a_block", "b_block"])
     undecided = F.expr("a_root != b_root AND (a < b OR NOT b_outside)")
-    return _ascending(met.where(undecided & _may_be_similar(threshold))).distinct()
+    plausible = _least_distance() <= _allowed_distance(threshold)
+    return _ascending(met.where(undecided & plausible & ~F.arrays_overlap("a_earlier", "b_earlier")))
 
 
 def link_similar(postings: DataFrame, sketches: DataFrame, threshold: float, confirm: PairFilter) -> DataFrame:
