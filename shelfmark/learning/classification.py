@@ -40,7 +40,7 @@ def _rules(features: DataFrame, training: DataFrame) -> tuple[DataFrame, DataFra
     seen = stash(features.join(training, "dkey").groupBy("feature", "doubt", F.col("label").alias("candidate")).count())
     totals = seen.groupBy("feature").agg((F.sum("count") + F.max("doubt")).alias("total"), F.max("count").alias("most"))
     totals = lookup_table(totals)
-    rules = seen.join(totals, "feature").select("feature", "candidate", vote("count").alias("vote"))
+    rules = stash(seen.join(totals, "feature").select("feature", "candidate", vote("count").alias("vote")))
     return rules, totals.select("feature", vote("most").alias("strongest"))
 
 

@@ -17,6 +17,10 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that writes to only a few partition folders needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Iterative jobs generate the same code again and again. The library adds no classes to a session, and without
+    # a class loader of its own for each, compiled code is shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,6 +5,7 @@ line feeds inside values are escaped, so every line can be judged alone and a fi
 a line without a tab is framing, and any other line is a record or a reject.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from shelfmark.sources import files
 COPY_PREFIX = "COPY"
 END_MARK = "\\."
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -89,8 +92,16 @@ def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of plain dump files, folder trees or wildcards. Only a line feed ends a line."""
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
+    """``file_name`` and ``line_text`` of plain dump files, folder trees or wildcards. Only a line feed ends a line.
+
+    Spark can't read a file whose name starts with an underscore or a full stop, so such dumps are warned about.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    found = set(files.input_paths(text))
+    for folder in sorted({path.rpartition("/")[0] for path in found} or paths):
+        if hidden := files.names(spark, folder, "[_.]*.sql"):
+            log.warning("Rename %s in %s; hidden files are not loaded.", hidden, folder)
     return text.select(files.source_file_name().alias("file_name"), F.col("value").alias("line_text"))
 
 

@@ -105,6 +105,11 @@ def test_merging_slices_again_adds_no_rows(spark, warehouse, tmp_path):
     assert_rows(quarantine.select("file_name", "reason"), [("cut.sql", "field_count")])
 
 
+def test_a_dump_that_spark_takes_for_hidden_is_reported(spark, tmp_path, caplog):
+    read_lines(spark, write_files(tmp_path, {"a.sql": b"", "_b.sql": b""}))
+    assert "_b.sql" in caplog.text
+
+
 def test_keyword_build_after_a_stop(spark, downloads, warehouse, tmp_path):
     folder = write_files(tmp_path / "in", downloads)
     with stopped_at(KEYWORD_TABLE):
