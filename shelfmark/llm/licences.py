@@ -42,10 +42,9 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], s
     return sets.select("licence", "template", F.explode(F.slice(longest_first, 1, anchors)).alias("bigram"))
 
 
-def _passages(docs: DataFrame, index: DataFrame) -> DataFrame:
+def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
     """The ``bigrams`` of each ``passage``. A text that lacks the longer word of every anchor needn't be taken apart."""
-    anchors = [row.bigram.split(" ") for row in index.select("bigram").collect()]
-    telling = sorted({max(words, key=lambda word: (len(word), word)) for words in anchors})
+    telling = sorted({max(anchor.split(" "), key=lambda word: (len(word), word)) for anchor in anchors})
     promising = docs.where(F.exists(_words("text"), lambda word: word.isin(telling))).select(*identity(), "text")
     pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", gap) for gap in _BREAKS)))
     return _bigram_sets(promising.select(*IDENTITY, F.posexplode(pieces).alias("passage", "wording")), "bigrams")
@@ -66,9 +65,11 @@ def scan_licences(
     docs = docs.select("doc_id", "text")
     share = threshold / (2 - threshold) - _ROUNDING
     index = _template_index(docs.sparkSession, templates, share)
-
-    posted = _passages(docs, index).withColumn("bigram", F.explode_outer("bigrams"))
     own, other = F.size("bigrams"), F.size("template")
+    anchors, largest = index.agg(F.collect_set("bigram"), F.zeroifnull(F.max(other))).first()
+
+    not_too_large = F.when(own * share <= largest, F.col("bigrams"))
+    posted = _passages(docs, anchors).withColumn("bigram", F.explode_outer(not_too_large))
     # The index is as large as the templates, whatever the corpus.
     candidates = posted.join(F.broadcast(index), "bigram").where((own >= other * share) & (other >= own * share))
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (own + other)
