@@ -33,6 +33,9 @@ CHOICE_WEIGHT = 0.25
 # An author's own name is worth this many co-authors of the same rarity.
 _CLUES_PER_NAME = 1.5
 
+# Namesakes show as careers that account for much of a name. Below this share, it is one author with changing partners.
+_TOLD_APART = 0.3
+
 # Decimals add up alike in any order.
 _EXACT = "decimal(8, 5)"
 
@@ -124,20 +127,27 @@ def _by_shared_work(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
     return sums.where(F.col("weight") >= CHOICE_WEIGHT).groupBy("career").agg(best)
 
 
-def _dominant(persons: DataFrame, name_form: str, alias: str) -> DataFrame:
-    """Per name, the person whose squared number of documents exceeds those of all the others together, if any."""
-    names = persons.groupBy(name_form).agg(F.max(_as_person()).alias(alias), F.expr("sum(pow(documents, 2)) AS total"))
-    return lookup_table(names.where(f"2 * pow({alias}.documents, 2) > total").drop("total"))
+def _dominant(careers: DataFrame, name_form: str, alias: str, told_apart: float = 0) -> DataFrame:
+    """Per name, the person with more documents than all the others together, if there is one.
+
+    Where all persons together hold less than the share ``told_apart`` of the name's documents, the largest will do.
+    """
+    names = careers.groupBy(name_form).agg(
+        F.max(F.when(F.col("stands"), _as_person())).alias(alias),
+        F.sum(F.when(F.col("stands"), F.col("documents"))).alias("held"),
+        F.sum("documents").alias("total"),
+    )
+    dominated = names.where(f"2 * {alias}.documents > held OR held < {told_apart} * total")
+    return lookup_table(dominated.select(name_form, alias))
 
 
 def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
     """Each career's ``person_id`` and the ``basis`` for it."""
-    persons = careers.where("stands")
     by_work, by_initial, by_name = concurrently(
         careers.sparkSession,
         lambda: lookup_table(_by_shared_work(careers, career_clues)),
-        lambda: _dominant(persons.where(is_in_full()), "short_name", "by_initial"),
-        lambda: _dominant(persons, "base_name", "by_name"),
+        lambda: _dominant(careers.where(is_in_full()), "short_name", "by_initial"),
+        lambda: _dominant(careers, "base_name", "by_name", _TOLD_APART),
     )
     offered = careers.join(by_work, "career", "left").join(by_initial, "short_name", "left")
     rules = [
