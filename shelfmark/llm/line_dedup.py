@@ -88,10 +88,15 @@ class LineSimilarity:
         return sets.where(jaccard >= self.threshold).select("a", "b")
 
 
+def _has_content(text: str) -> Column:
+    """Whether a text isn't blank. Its first byte nearly always tells, without decoding the rest."""
+    return (F.col(text) >= "!") | F.col(text).rlike(r"\S")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that isn't blank, with its fingerprint and its ``place`` in the corpus."""
     split = docs.select(*identity(), "text").select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    return split.where(F.col("line").rlike(r"\S")).select(
+    return split.where(_has_content("line")).select(
         F.struct(F.isnull("doc_id").alias("unnumbered"), *IDENTITY, "no").alias("place"),
         F.xxhash64("line").alias("line_hash"),
         F.xxhash64(F.lit(1), "line").alias("line_check"),
@@ -159,5 +164,5 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def without_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with all their columns and the text of ``dedup_lines``. Documents that lose all their content go."""
-    cleaned = _with_removed(docs, similarity).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = _with_removed(docs, similarity).where((F.size("removed") == 0) | _has_content("text"))
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
