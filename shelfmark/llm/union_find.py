@@ -1,8 +1,8 @@
 """Union-find as a table of parent pointers, in DataFrame operations only.
 
 Every edge leads from a node to a smaller one, and a node's parent is the smallest that it leads to. In each round all
-nodes at once move up to their grandparent (find, with path splitting), and each of their other edges is handed to
-their parent (union). Paths halve every round, and no task ever holds a whole component.
+nodes at once follow a few pointers upwards (find, with path compression), and each of their other edges is handed to
+their parent (union). Paths shrink geometrically, and no task holds more than a bounded number of edges.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.scratch import ScratchTable, stash
 
+_STEPS_PER_ROUND = 3
 _BYTES_PER_POINTER = 48
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("target"), "moved")
-    return edges.where("node != target").groupBy("node", "target").agg(F.max("moved").alias("moved"))
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("target"), "unsettled")
+    return edges.where("node != target").groupBy("node", "target").agg(F.max("unsettled").alias("unsettled"))
 
 
 def _stored(edges: DataFrame) -> ScratchTable:
-    return ScratchTable(edges, count=F.count("*"), moved=F.count_if("moved"))
+    return ScratchTable(edges, count=F.count("*"), unsettled=F.count_if("unsettled"))
 
 
 def _next_round(edges: DataFrame, count: int) -> DataFrame:
@@ -29,20 +30,24 @@ def _next_round(edges: DataFrame, count: int) -> DataFrame:
     parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
     fits = count * _BYTES_PER_POINTER <= settings.BROADCAST_BYTES.of(spark)
     parents = F.broadcast(parents) if fits else stash(parents)
-    seen = edges.join(parents, "node", "left").join(parents.toDF("target", "above"), "target", "left")
+    seen = edges.join(parents, "node", "left").withColumn("reached", F.col("target"))
+    for _ in range(_STEPS_PER_ROUND):
+        above = seen.join(parents.toDF("reached", "above"), "reached", "left")
+        step = {"reached": F.coalesce("above", "reached"), "climbing": F.isnotnull("above")}
+        seen = above.withColumns(step).drop("above")
     is_pointer = F.col("target") == F.col("parent")
     links = seen.select(
         F.when(is_pointer, F.col("node")).otherwise(F.col("parent")).alias("a"),
-        F.coalesce("above", "target").alias("b"),
-        (~is_pointer | F.isnotnull("above")).alias("moved"),
+        F.col("reached").alias("b"),
+        (~is_pointer | F.col("climbing")).alias("unsettled"),
     )
     return _edges(links).coalesce(1 + count // settings.TASK_EDGES.of(spark))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """(node, root) for links between integers ``a`` and ``b``. The root, a component's smallest node, has no row."""
-    edges = _stored(_edges(links.withColumn("moved", F.lit(True))))
-    while edges.metrics["moved"]:
+    edges = _stored(_edges(links.withColumn("unsettled", F.lit(True))))
+    while edges.metrics["unsettled"]:
         earlier, edges = edges, _stored(_next_round(edges.rows, edges.metrics["count"]))
         earlier.discard()
     return edges.rows.select("node", F.col("target").alias("root"))
