@@ -104,11 +104,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_copies(lines: DataFrame, sample: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The places of those of the distinct ``lines`` that aren't the first of their component."""
-    shared = stash(linking.shared_postings(similarity.post(lines), similarity.post(sample)))
+def _near_copies(lines: DataFrame, repeated: DataFrame, sample: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The places of the lines that are the first with their text, but not the first of their component."""
+
+    def originals(rows: DataFrame) -> DataFrame:
+        return rows.join(repeated, _FINGERPRINT, "left").where("first IS NULL OR place = first").drop("first")
+
+    shared = stash(linking.shared_postings(similarity.post(originals(lines)), similarity.post(sample)))
     wanted = lookup_table(shared.groupBy("line_hash").agg(F.max("members").alias("members")))
-    candidates = stash(lines.join(wanted, "line_hash").withColumn("node", F.monotonically_increasing_id()))
+    candidates = stash(originals(lines.join(wanted, "line_hash")).withColumn("node", F.monotonically_increasing_id()))
 
     postings = linking.with_centrality(shared.join(candidates.select("line_hash", "node"), "line_hash"))
     sketches = stash(similarity.sketches(candidates.where(F.col("members") > _SMALL_BUCKET)))
@@ -133,8 +137,7 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     repeated = lookup_table(groups.where("n > 1").drop("n"))
 
     copies = occurrences.join(repeated, _FINGERPRINT).where("place != first").select("place")
-    originals = lines.join(repeated, _FINGERPRINT, "left").where("first IS NULL OR place = first")
-    removed = copies.union(_near_copies(originals.select("place", "line_hash", "line"), sample, similarity))
+    removed = copies.union(_near_copies(lines, repeated, sample, similarity))
     return removed.select("place.*").groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("no")).alias("removed"))
 
 
