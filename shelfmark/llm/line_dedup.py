@@ -114,7 +114,9 @@ def _near_copies(lines: DataFrame, repeated: DataFrame, sample: DataFrame, simil
     wanted = lookup_table(shared.groupBy("line_hash").agg(F.max("members").alias("members")))
     candidates = stash(originals(lines.join(wanted, "line_hash")).withColumn("node", F.monotonically_increasing_id()))
 
-    postings = linking.with_centrality(shared.join(candidates.select("line_hash", "node"), "line_hash"))
+    # Many near copies sit in all the buckets of their original. It is the one that is repeated most.
+    numbered = shared.join(candidates.selectExpr("line_hash", "node", "1 - 1 / ifnull(times, 1) AS edge"), "line_hash")
+    postings = linking.with_centrality(numbered.withColumn("members", F.expr("members + edge")))
     sketches = stash(similarity.sketches(candidates.where(F.col("members") > _SMALL_BUCKET)))
     roots = linking.link_similar(
         postings, sketches, similarity.threshold, lambda pairs: similarity.verified(pairs, candidates)
@@ -133,8 +135,8 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     is_sampled = F.pmod("line_check", F.lit(_RING)) < sample_fraction(lines) * _RING
     occurrences = stash(lines.withColumn("line", F.when(is_sampled, F.col("line"))))
     sample = occurrences.select("line_hash", "line").dropna().distinct()
-    groups = occurrences.groupBy(_FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = lookup_table(groups.where("n > 1").drop("n"))
+    groups = occurrences.groupBy(_FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("times"))
+    repeated = lookup_table(groups.where("times > 1"))
 
     copies = occurrences.join(repeated, _FINGERPRINT).where("place != first").select("place")
     removed = copies.union(_near_copies(lines, repeated, sample, similarity))
