@@ -73,7 +73,8 @@ class LineSimilarity:
         return bands.selectExpr("*", *following).selectExpr(bucket, "line_hash")
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        shingles = lines.select("node", F.explode(F.array_distinct(self.shingles("line"))).alias("shingle"))
+        sets = lines.select("node", F.array_distinct(self.shingles("line")).alias("set"))
+        shingles = sets.select("node", F.explode_outer("set").alias("shingle"))
         bits = shingles.selectExpr(
             "node", f"pmod(shingle >> 6, {linking.BITMAP_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
         )
