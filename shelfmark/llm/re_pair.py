@@ -40,9 +40,9 @@ class Grammar:
         return ids[start - offsets[first] : stop - offsets[first]]
 
 
-def _overlapping(symbols: np.ndarray) -> np.ndarray:
+def _overlapping(symbols: np.ndarray, hopeful: np.ndarray) -> np.ndarray:
     """Every second pair in a run of one symbol, which can't be replaced together with the pair before it."""
-    doubles = np.flatnonzero(symbols[:-1] == symbols[1:])
+    doubles = np.flatnonzero((symbols[:-1] == symbols[1:]) & hopeful[:-1])
     index = np.arange(len(doubles))
     starts = run_starts(doubles - index)
     return doubles[(index - np.repeat(starts, np.diff(starts, append=len(doubles)))) % 2 == 1]
@@ -68,16 +68,18 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     A rule takes three numbers to store, so from four occurrences on it saves space.
     """
     terminals = int(ids.max(initial=0)) + 1
-    symbols, length_of, rules = ids.copy(), np.ones(terminals, ids.dtype), [np.empty((0, 2), ids.dtype)]
-    # A rare pair stays rare, so only the positions of frequent and of new pairs are counted again.
-    hopeful = np.ones(len(symbols), dtype=bool)
+    length_of, rules = np.ones(terminals, ids.dtype), [np.empty((0, 2), ids.dtype)]
+    sequence, stays = ids.copy(), np.ones(len(ids), dtype=bool)
+    # Where a pair is rare, so is any that forms there later. Rounds therefore see only the symbols beside a hopeful
+    # pair, and write their replacements back to their places in the sequence.
+    symbols, places, hopeful = ids.copy(), np.arange(len(ids)), stays.copy()
     while True:
-        overlapping = _overlapping(symbols)
+        overlapping = _overlapping(symbols, hopeful)
         hopeful[overlapping] = False
         at, counts = _occurrences(symbols, np.flatnonzero(hopeful[:-1]), len(length_of))
         at, counts = at[np.repeat(counts >= min_count, counts)], counts[counts >= min_count]
         if not len(counts):
-            return Grammar(terminals, np.concatenate(rules), length_of[terminals:], symbols)
+            return Grammar(terminals, np.concatenate(rules), length_of[terminals:], sequence.compress(stays))
 
         # Ties are scrambled, so that a long repeated passage shrinks by a third in every round.
         rank = np.empty(len(counts), np.int32)
@@ -93,11 +95,14 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
         example = np.empty(gets_rule.sum(), np.int64)
         example[rule] = replaced
         rules.append(np.stack([symbols[example], symbols[example + 1]], axis=1))
-        symbols[replaced] = len(length_of) + rule
+        symbols[replaced] = sequence[places.take(replaced)] = len(length_of) + rule
+        stays[places.take(replaced + 1)] = False
         length_of = np.concatenate([length_of, length_of[rules[-1]].sum(axis=1, dtype=ids.dtype)])
 
-        hopeful, stays = ranks[1:] > 0, np.ones(len(symbols), dtype=bool)
-        hopeful[overlapping] = hopeful[replaced - 1] = True
-        stays[replaced + 1] = False
-        staying = np.flatnonzero(stays)
-        symbols, hopeful = symbols.take(staying), hopeful.take(staying)
+        hopeful = ranks[1:] > 0
+        hopeful[overlapping] = True
+        hopeful[replaced] = hopeful.take(replaced + 1)
+        in_play = hopeful | np.roll(hopeful, 1)
+        in_play[replaced + 1] = False
+        playing = np.flatnonzero(in_play)
+        symbols, places, hopeful = symbols.take(playing), places.take(playing), hopeful.take(playing)
