@@ -13,8 +13,9 @@ holds it as two Parquet tables, which leaves atomic writes, retries and pruning
 
 import json
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+import re
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfmark.llm import re_pair
 from shelfmark.llm.batches import binary_array, bounded, offsets_of, spans_of_size
@@ -52,7 +53,10 @@ _LARGE_ROWS = {
 }
 _INPUT_BYTES_PER_PART = 128 << 20
 _BATCH_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 4 << 10
+_LIBRARY_CALL_BYTES = 1 << 10
+_PLAIN_WORD = "^ [A-Za-z]+$"
+# A letter and a space, as byte-level vocabularies spell them.
+_ACROSS_WORDS = re.compile("[A-Za-z]Ġ")
 
 
 def _read_tokenizer(path: str) -> str:
@@ -63,6 +67,10 @@ def _read_tokenizer(path: str) -> str:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     if not plain or parsed.get("normalizer") or not all(token["special"] for token in parsed.get("added_tokens", ())):
         raise ValueError(f"{path} is no plain byte-level tokenizer.")
+    model = parsed["model"]
+    marks_words = any(model.get(key) for key in ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+    if "merges" not in model or marks_words or any(map(_ACROSS_WORDS.search, model["vocab"])):
+        raise ValueError(f"{path} has tokens that aren't plain merges within a word.")
     return definition
 
 
@@ -71,18 +79,32 @@ def _encoder(definition: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Splitting costs as much as merging. Plain words need none, since no token reaches from one into the next.
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     # A byte-level token is spelled with one character per byte.
     token_bytes = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
 
-    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+    def encode_words(words: list[bytes]) -> list[int]:
+        return unsplit.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)[0].ids
+
+    def encode_others(chunks: list[bytes]) -> list[int]:
+        texts = list(map(bytes.decode, chunks))
+        return tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def packed(chunks: list[bytes], encode: Callable[[list[bytes]], list[int]]) -> Iterator[bytes]:
         sizes, ids = np.fromiter(map(len, chunks), np.int64), []
         for start, stop in spans_of_size(sizes, _LIBRARY_CALL_BYTES):
-            words = list(map(bytes.decode, chunks[start:stop]))
-            ids += tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+            ids += encode(chunks[start:stop])
         ids = np.array(ids, ID_TYPE)
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes)) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(offsets.tolist())]
+        offsets = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes))
+        return iter(binary_array(ids, offsets).to_numpy(zero_copy_only=False))
+
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        is_word = pc.match_substring_regex(pa.array(chunks, pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = packed(list(compress(chunks, is_word)), encode_words)
+        others = packed(list(compress(chunks, ~is_word)), encode_others)
+        return [next(words if plain else others) for plain in is_word.tolist()]
 
     return ChunkEncoder(encode_chunks)
 

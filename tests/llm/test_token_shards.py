@@ -1,7 +1,9 @@
+import json
 import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -77,3 +79,20 @@ def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
 def test_a_tokenizer_that_splits_otherwise_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="byte-level"):
         TokenShards(spark, str(tmp_path)).write(documents(spark, []), tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+
+def test_plain_words_among_other_chunks_get_the_ids_of_the_whole_text(spark, tmp_path):
+    chance = random.Random(11)
+    pieces = [" the", " Zq", "word", " ", "  ", "\n", "\t", "\xa0", "'s", "'", ".", "42", " é", "я", "語", "😀", "\0"]
+    rows = [(doc_id, "".join(chance.choices(pieces, k=chance.randint(0, 40)))) for doc_id in range(2000)]
+    shards = TokenShards(spark, tmp_path)
+    shards.write(documents(spark, rows), tokenizer_file(queries.TOKENIZER), 2)
+    assert_rows(shards.documents(), stream_of(rows))
+
+
+def test_a_vocabulary_with_tokens_across_words_is_refused(spark, tmp_path):
+    definition = json.loads(Path(tokenizer_file(queries.TOKENIZER)).read_text("utf-8"))
+    definition["model"]["vocab"]["ofĠthe"] = len(definition["model"]["vocab"])
+    (tmp_path / "phrases.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="within a word"):
+        TokenShards(spark, tmp_path).write(documents(spark, []), str(tmp_path / "phrases.json"), 2)
