@@ -10,7 +10,8 @@ import numpy as np
 
 from shelfmark.llm.batches import offsets_of, run_starts
 
-_SCRAMBLE = 0x9E3779B1
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+_TIE_BREAKER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -48,18 +49,20 @@ def _overlapping(symbols: np.ndarray, hopeful: np.ndarray) -> np.ndarray:
     return doubles[(index - np.repeat(starts, np.diff(starts, append=len(doubles)))) % 2 == 1]
 
 
-def _occurrences(symbols: np.ndarray, at: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions ``at``, grouped by the pair that starts there, and the size of each group."""
-    pairs = symbols.take(at).astype(np.int64) * alphabet + symbols[1:].take(at)
-    shift = len(symbols).bit_length()
-    if alphabet**2 << shift < 1 << 63:
-        # Sorting values is several times faster than sorting indices, so the position rides along in the low bits.
-        keyed = np.sort(pairs << shift | at)
-        pairs, at = keyed >> shift, keyed & ((1 << shift) - 1)
-    else:
-        order = pairs.argsort()
-        pairs, at = pairs[order], at[order]
-    return at, np.diff(run_starts(pairs), append=len(pairs))
+def _representatives(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of one of its occurrences, the same for all of them.
+
+    Values claim the slots of a hash table, which is faster than sorting. Those that lose theirs to another try again.
+    """
+    hashes, bits = values * _SCRAMBLE, len(values).bit_length()
+    slots = (hashes >> np.uint64(64 - bits)).view(np.int64)
+    holders = np.empty(1 << bits, np.int32)
+    holders.put(slots, np.arange(len(values), dtype=np.int32))
+    found = holders.take(slots).astype(np.int64)
+    lost = np.flatnonzero(hashes.take(found) != hashes)
+    if len(lost):
+        found[lost] = lost.take(_representatives(hashes.take(lost)))
+    return found
 
 
 def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
@@ -76,24 +79,25 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     while True:
         overlapping = _overlapping(symbols, hopeful)
         hopeful[overlapping] = False
-        at, counts = _occurrences(symbols, np.flatnonzero(hopeful[:-1]), len(length_of))
-        at, counts = at[np.repeat(counts >= min_count, counts)], counts[counts >= min_count]
-        if not len(counts):
+        at = np.flatnonzero(hopeful[:-1])
+        pair = _representatives(symbols.take(at).astype(np.uint64) << np.uint64(32) | symbols[1:].take(at))
+        counts = np.bincount(pair)
+        frequent = np.flatnonzero(counts >= min_count)
+        if not len(frequent):
             return Grammar(terminals, np.concatenate(rules), length_of[terminals:], sequence.compress(stays))
 
         # Ties are scrambled, so that a long repeated passage shrinks by a third in every round.
-        rank = np.empty(len(counts), np.int32)
-        rank[np.argsort(counts << 32 | np.arange(len(counts)) * _SCRAMBLE % (1 << 32))] = np.arange(len(counts)) + 1
-        ranks = np.zeros(len(symbols) + 1, np.int32)
-        ranks[1:][at] = np.repeat(rank, counts)
+        frequent = frequent.take(np.argsort(counts.take(frequent) << 32 | frequent.astype(np.uint32) * _TIE_BREAKER))
+        rank, ranks = np.zeros(len(at), np.int32), np.zeros(len(symbols) + 1, np.int32)
+        rank[frequent] = np.arange(len(frequent)) + 1
+        ranks[1:][at] = rank.take(pair)
         winners = np.flatnonzero(ranks[1:-1] > np.maximum(ranks[:-2], ranks[2:]))
-        won = ranks[1:].take(winners)
-        gets_rule = np.bincount(won) >= min_count
-        chosen = gets_rule.take(won)
-        replaced, rule = winners[chosen], (np.cumsum(gets_rule) - 1).take(won[chosen])
+        won = ranks[1:].take(winners) - np.int64(1)
+        gets_rule = np.bincount(won, minlength=len(frequent)) >= min_count
+        chosen = np.flatnonzero(gets_rule.take(won))
+        replaced, rule = winners.take(chosen), (np.cumsum(gets_rule) - 1).take(won.take(chosen))
 
-        example = np.empty(gets_rule.sum(), np.int64)
-        example[rule] = replaced
+        example = at.take(frequent[gets_rule])
         rules.append(np.stack([symbols[example], symbols[example + 1]], axis=1))
         symbols[replaced] = sequence[places.take(replaced)] = len(length_of) + rule
         stays[places.take(replaced + 1)] = False
