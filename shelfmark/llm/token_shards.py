@@ -54,9 +54,10 @@ _LARGE_ROWS = {
 _INPUT_BYTES_PER_PART = 128 << 20
 _BATCH_BYTES = 4 << 20
 _LIBRARY_CALL_BYTES = 1 << 10
-_PLAIN_WORD = "^ [A-Za-z]+$"
-# A letter and a space, as byte-level vocabularies spell them.
-_ACROSS_WORDS = re.compile("[A-Za-z]Ġ")
+# A space and Latin, Greek or Cyrillic letters: one match of the split pattern in every version of Unicode.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# A space that may stand between two such words, as byte-level vocabularies spell it and the bytes around it.
+_ACROSS_WORDS = re.compile("[^ĉĊčĠ]Ġ([A-Za-zÃ-Ò]|$)")
 
 
 def _read_tokenizer(path: str) -> str:
