@@ -6,9 +6,9 @@ each must share at least t / (2 - t) of its bigrams with the other. That bounds
 must hold one of a template's few longest bigrams, its anchors. Both rules prune templates without losing a match.
 """
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +35,9 @@ def _bigram_sets(wordings: DataFrame, name: str) -> DataFrame:
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], share: float) -> DataFrame:
     """(licence, template, bigram) for each anchor of each template."""
-    listed = pa.array(templates, pa.struct({"licence": pa.string(), "wording": pa.string()}))
-    sets = _bigram_sets(spark.createDataFrame(pa.Table.from_struct_array(listed)), "template")
+    stated = json.dumps([{"licence": licence, "wording": wording} for licence, wording in templates])
+    listed = F.from_json(F.lit(stated), "array<struct<licence: string, wording: string>>")
+    sets = _bigram_sets(spark.range(1, numPartitions=1).select(F.inline(listed)), "template")
     longest_first = F.expr("sort_array(transform(template, bigram -> struct(-length(bigram), bigram AS text))).text")
     anchors = F.size("template") - F.ceil(F.size("template") * share).cast("int") + 1
     return sets.select("licence", "template", F.explode(F.slice(longest_first, 1, anchors)).alias("bigram"))
