@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfmark.llm.batches import binary_array, raw_bytes
 
@@ -20,8 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_REMEMBERED_CHUNKS = 1_000_000
-_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,18 +51,21 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
-
-    def _packed(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        packed = list(map(self._known.get, chunks))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self._encode_chunks([chunks[index] for index in new]), strict=True):
-            packed[index] = ids
-            if len(chunks[index]) <= _REMEMBERED_BYTES:
-                self._known[chunks[index]] = ids
-        return packed
+        self._known = self._packed = pa.array([], pa.binary())
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct ``chunks``."""
+        if self._known.nbytes + self._packed.nbytes > _REMEMBERED_BYTES:
+            self._known = self._packed = pa.array([], pa.binary())
+        # The hash table is built from the batch, which is much smaller than all that is known.
+        asked_as = pc.index_in(self._known, chunks)
+        rows = np.full(len(chunks), -1)
+        rows[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid().to_numpy(zero_copy_only=False))
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        packed = pa.array(self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._known, self._packed = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._packed, packed])
+        return self._packed.take(rows).cast(pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them. Null has no ids."""
@@ -71,6 +74,5 @@ class ChunkEncoder:
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
         chunks = binary_array(data, chunk_offsets).dictionary_encode()
-        distinct = self._packed(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, packed_offsets = raw_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        packed, packed_offsets = raw_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return packed.view(ID_TYPE), packed_offsets[np.searchsorted(chunk_offsets, text_offsets)] // ID_TYPE.itemsize

@@ -80,3 +80,18 @@ def test_edits_equal_encoding_the_new_text(spark, ranks):
         expected.append((doc, encode(text[:start] + replacement + text[end:])))
     rows = frame(spark, edits, "doc_id long, ids array<int>, start int, end int, replacement string")
     assert_rows(byte_bpe.apply_edits(rows, ranks), expected)
+
+
+@pytest.mark.parametrize(("memory", "calls"), [(1 << 20, 3), (0, 6)], ids=["remembering", "forgetting"])
+def test_chunks_get_the_same_ids_whether_or_not_they_are_remembered(monkeypatch, memory, calls):
+    monkeypatch.setattr("shelfmark.llm.chunks._REMEMBERED_BYTES", memory)
+    asked = []
+
+    def one_id_per_byte(chunks):
+        asked.extend(chunks)
+        return [b"".join(byte.to_bytes(4, "little") for byte in chunk) for chunk in chunks]
+
+    encoder = ChunkEncoder(one_id_per_byte)
+    for text in [" a bb a", "", " ccc a", " bb ccc"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == list(text.encode())
+    assert len(asked) == calls
