@@ -1,82 +1,179 @@
 """Find licence statements by their Dice coefficient with templates, in DataFrame operations only.
 
-A text is compared as a whole and by its paragraphs, lines and sentences, so that a licence file is recognised as well
-as a notice at the end of a long article. Passages and templates are sets of word bigrams. For a coefficient of t,
-each must share at least t / (2 - t) of its bigrams with the other. That bounds their sizes, and means that a passage
-must hold one of a template's few longest bigrams, its anchors. Both rules prune templates without losing a match.
+A template is compared with every run of as many words as it has, across line and paragraph breaks, so a statement is
+recognised wherever it stands and however it is wrapped. It is also compared with the whole text and its paragraphs,
+lines and sentences, which fit a statement better if words were added to it or left out.
+
+Passages and templates are sets of word bigrams. For a coefficient of t, each must share at least t / (2 - t) of its
+bigrams with the other. That bounds their sizes, and means that a passage must hold one of a template's few longest
+bigrams, its anchors. Both rules prune templates without losing a match.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe
 from shelfmark.llm.licence_templates import TEMPLATES
 
+_WORD = r"[\p{L}\p{N}]+"
 # What separates paragraphs, lines and sentences.
 _BREAKS = (r"\n\s*\n", "\n", r"\n|[.!?]\s")
 _ROUNDING = 1e-9
 
 
+def _spelled(text: str) -> Column:
+    """In lower case, with the British spelling of licence made American."""
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
 def _words(text: str) -> Column:
-    """Lower-cased runs of letters and digits, with the British spelling of licence made American."""
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(_spelled(text), F.lit(_WORD), 0)
 
 
-def _bigram_sets(wordings: DataFrame, name: str) -> DataFrame:
-    """Replace ``wording`` by its distinct word bigrams."""
-    pairs = "transform(slice(words, 2, size(words)), (word, index) -> concat(words[index], ' ', word))"
-    worded = wordings.withColumn("words", _words("wording"))
-    return worded.withColumn(name, F.array_distinct(F.expr(pairs))).drop("wording", "words")
+def _bigrams() -> Column:
+    """The bigrams of ``words``, in order and with repeats."""
+    return F.expr("transform(slice(words, 2, size(words)), (word, index) -> concat(words[index], ' ', word))")
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], share: float) -> DataFrame:
-    """(licence, template, bigram) for each anchor of each template."""
+    """(licence, template, template_words, anchors, bigram) for each anchor of each template."""
     stated = json.dumps([{"licence": licence, "wording": wording} for licence, wording in templates])
     listed = F.from_json(F.lit(stated), "array<struct<licence: string, wording: string>>")
-    sets = _bigram_sets(spark.range(1, numPartitions=1).select(F.inline(listed)), "template")
+    worded = spark.range(1, numPartitions=1).select(F.inline(listed)).withColumn("words", _words("wording"))
+    sets = worded.select(
+        "licence", F.array_distinct(_bigrams()).alias("template"), F.size("words").alias("template_words")
+    )
     longest_first = F.expr("sort_array(transform(template, bigram -> struct(-length(bigram), bigram AS text))).text")
     anchors = F.size("template") - F.ceil(F.size("template") * share).cast("int") + 1
-    return sets.select("licence", "template", F.explode(F.slice(longest_first, 1, anchors)).alias("bigram"))
+    anchored = sets.withColumn("anchors", F.slice(longest_first, 1, anchors))
+    return anchored.withColumn("bigram", F.explode("anchors"))
+
+
+def _delimited(most_bigrams: float) -> Column:
+    """The whole text and its paragraphs, lines and sentences, as stretches. Those too large to match have no run."""
+
+    def cuts(separator: str) -> Column:
+        inner = F.transform("gaps", lambda gap, index: F.when((gap != " ") & gap.rlike(separator), index))
+        return F.concat(F.array(F.lit(0)), F.array_compact(inner), F.array(F.size("gaps") - 1))
+
+    def stretch(start: Column, end: Column) -> Column:
+        distinct = F.array_distinct(F.slice("bigrams", start + 1, F.greatest(end - start - 1, F.lit(0))))
+        run = F.get(F.filter(F.array(distinct), lambda bigrams: F.size(bigrams) <= most_bigrams), 0)
+        return F.struct(start.alias("start"), (end - start).alias("length"), F.lit(0).alias("hit"), run.alias("run"))
+
+    def between(places: Column) -> Column:
+        return F.transform(F.slice(places, 2, F.size(places)), lambda end, index: stretch(places[index], end))
+
+    whole = F.array(F.lit(0), F.size("gaps") - 1)
+    return F.flatten(F.transform(F.array(whole, *map(cuts, _BREAKS)), between))
+
+
+def _surroundings(anchors: Sequence[str], reach: int) -> Column:
+    """A stretch for each anchor in the text, with ``reach`` bigrams to either side."""
+
+    def stretch(place: Column) -> Column:
+        start = F.greatest(place - reach, F.lit(0))
+        return F.struct(
+            start.alias("start"),
+            F.lit(None).cast("int").alias("length"),
+            (place - start).alias("hit"),
+            F.slice("bigrams", start + 1, 2 * reach + 1).alias("run"),
+        )
 
+    places = F.transform("bigrams", lambda bigram, index: F.when(bigram.isin(anchors), index))
+    return F.transform(F.array_compact(places), stretch)
 
-def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
-    """The ``bigrams`` of each ``passage``. A text that lacks the longer word of every anchor needn't be taken apart."""
+
+def _stretches(docs: DataFrame, anchors: Sequence[str], reach: int, most_bigrams: float) -> DataFrame:
+    """Each ``run`` of bigrams that may hold a match, with the word at which it ``start``s and an anchor as ``bigram``.
+
+    A run with a ``length`` in words is one passage. The others surround an anchor, whose index in them is ``hit``.
+    A text that lacks the longer word of every anchor needn't be taken apart.
+    """
     telling = sorted({max(anchor.split(" "), key=lambda word: (len(word), word)) for anchor in anchors})
-    promising = docs.where(F.exists(_words("text"), lambda word: word.isin(telling))).select(*identity(), "text")
-    pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", gap) for gap in _BREAKS)))
-    return _bigram_sets(promising.select(*IDENTITY, F.posexplode(pieces).alias("passage", "wording")), "bigrams")
+    promising = docs.where(F.exists(_words("text"), lambda word: word.isin(telling)))
+    gaps = F.split(_spelled("text"), _WORD)
+    worded = promising.select(*identity(), _words("text").alias("words"), gaps.alias("gaps"))
+    both_kinds = F.concat(_delimited(most_bigrams), _surroundings(anchors, reach))
+    stretches = worded.withColumn("bigrams", _bigrams()).select(*IDENTITY, F.inline(both_kinds))
+    held = F.filter("run", lambda bigram: bigram.isin(anchors))
+    posted = F.when(F.isnull("length"), F.expr("array(run[hit])")).otherwise(held)
+    return stretches.withColumn("bigram", F.explode(posted))
+
+
+def _passages(candidates: DataFrame, share: float) -> DataFrame:
+    """The ``bigrams`` of each passage that a stretch offers its template, from word ``start`` to before ``end``.
+
+    A passage of the template's length is left to the first of the template's anchors in it, so it is scored once.
+    """
+    sized = candidates.withColumn("length", F.expr("coalesce(length, least(template_words, size(run) + 1))"))
+    reached = sized.withColumn("earliest", F.expr("greatest(hit - length + 2, 0)"))
+    shared = F.expr("size(array_intersect(slice(run, earliest + 1, hit + length - 1 - earliest), template))")
+    near = reached.where(shared >= F.size("template") * share)
+    near = near.withColumn("behind", F.expr("reverse(slice(run, earliest + 1, hit - earliest))"))
+    distance = "array_min(transform(array_intersect(behind, anchors), anchor -> int(array_position(behind, anchor))))"
+    offsets = f"""filter(
+        sequence(coalesce(hit - {distance} + 1, earliest), hit), shift -> shift <= greatest(size(run) - length + 1, 0)
+    )"""
+    return near.withColumn("shift", F.explode(F.expr(offsets))).selectExpr(
+        *IDENTITY,
+        "licence",
+        "template",
+        "start + shift AS start",
+        "start + shift + length AS end",
+        "array_distinct(slice(run, shift + 1, length - 1)) AS bigrams",
+    )
+
+
+def _statements(matches: DataFrame) -> DataFrame:
+    """Each ``match`` that counts: the best come first, and displace those of whose words they cover more than half."""
+
+    def admit(kept: Column, match: Column) -> Column:
+        def covers(better: Column) -> Column:
+            common = F.least(better["end"], match["end"]) - F.greatest(better["start"], match["start"])
+            return 2 * common > match["end"] - match["start"]
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(match)))
+
+    # Only matches in one chain of overlaps compete.
+    in_order = Window.partitionBy(*IDENTITY).orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = matches.withColumn("opens", reached <= F.col("start"))
+    chained = opening.withColumn("chain", F.count_if("opens").over(in_order))
+    ranked = F.expr("struct(-dice AS lack, start - end AS brevity, licence, start, end)")
+    rivals = chained.groupBy(*IDENTITY, "chain").agg(F.sort_array(F.collect_set(ranked)).alias("rivals"))
+    return rivals.select(*IDENTITY, F.explode(F.aggregate("rivals", F.slice("rivals", 1, 1), admit)).alias("match"))
 
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """(doc_id, licence, dice, licences) for every row: its best match, and the sorted licences of all its passages.
+    """(doc_id, licence, dice, licences) for every row: its best match, and the sorted licences of all its statements.
 
-    ``templates`` are (licence, wording) pairs. Each passage counts for its most similar template, if that reaches
-    ``threshold``; ties go to the licence that sorts first. Without a match, as for a null or empty text, licence and
-    dice are null and the list is empty. Whole texts are scanned, however long. Rows equal in id and text, null ids
-    included, get the same result. An empty table gives no rows.
+    ``templates`` are (licence, wording) pairs. A passage matches a template from ``threshold`` on, and counts unless
+    more than half of it lies in a better match that counts: one that is more similar, or else longer. Other ties go
+    to the licence that sorts first. Without a match, as for a null or empty text, licence and dice are null and the
+    list is empty. Whole texts are scanned, however long. Rows equal in id and text, null ids included, get the same
+    result. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1].")
     docs = docs.select("doc_id", "text")
-    share = threshold / (2 - threshold) - _ROUNDING
+    share = threshold / (2 - threshold) * (1 - _ROUNDING)
     index = _template_index(docs.sparkSession, templates, share)
     own, other = F.size("bigrams"), F.size("template")
-    anchors, largest = index.agg(F.collect_set("bigram"), F.zeroifnull(F.max(other))).first()
+    extremes = (F.zeroifnull(F.max(size)) for size in (other, "template_words"))
+    anchors, largest, longest = index.agg(F.collect_set("bigram"), *extremes).first()
 
-    not_too_large = F.when(own * share <= largest, F.col("bigrams"))
-    posted = _passages(docs, anchors).withColumn("bigram", F.explode_outer(not_too_large))
     # The index is as large as the templates, whatever the corpus.
-    candidates = posted.join(F.broadcast(index), "bigram").where((own >= other * share) & (other >= own * share))
+    candidates = _stretches(docs, anchors, longest, largest / share).join(F.broadcast(index), "bigram")
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (own + other)
-    matches = candidates.where(dice >= threshold).withColumn("match", F.struct((-dice).alias("lack"), "licence"))
-    passages = matches.groupBy(*IDENTITY, "passage").agg(F.min("match").alias("match"))
-    found = passages.groupBy(*IDENTITY).agg(F.min("match").alias("best"), F.collect_set("match.licence").alias("all"))
+    matches = _passages(candidates, share).withColumn("dice", dice).where(F.col("dice") >= threshold)
+    best = F.min(F.struct("match.lack", "match.licence")).alias("best")
+    found = _statements(matches).groupBy(*IDENTITY).agg(best, F.collect_set("match.licence").alias("all"))
     return join_null_safe(docs.select(*identity()), found, IDENTITY, "left").select(
         "doc_id",
         "best.licence",

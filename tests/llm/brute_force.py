@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
-from itertools import combinations, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
 
@@ -104,13 +104,25 @@ def seed_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def licences(text: str | None, templates: Iterable[tuple[str, str]], threshold: float) -> tuple:
-    def bigrams(wording: str) -> set:
-        return set(pairwise(re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))))
-
-    known = [(licence, bigrams(wording)) for licence, wording in templates]
-    pieces = {text or ""}.union(*(re.split(gap, text or "") for gap in (r"\n\s*\n", "\n", r"\n|[.!?]\s")))
-    best = [min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in known) for own in map(bigrams, pieces)]
-    matches = sorted(match for match in best if -match[0] >= threshold)
+    def worded(wording: str) -> list[str]:
+        return re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
+
+    tokens = worded(text or "")
+    pieces = {(0, len(tokens))}
+    for gap in (r"\n\s*\n", "\n", r"\n|[.!?]\s"):
+        pieces.update(pairwise(accumulate((len(worded(piece)) for piece in re.split(gap, text or "")), initial=0)))
+    scored = []
+    for name, wording in templates:
+        length, template = len(worded(wording)), set(pairwise(worded(wording)))
+        for start, end in pieces | {(start, start + length) for start in range(len(tokens) - length + 1)}:
+            own = set(pairwise(tokens[start:end]))
+            scored.append((-2 * len(own & template) / (len(own) + len(template)), start - end, name, start, end))
+    kept = []
+    for lack, _, name, start, end in sorted(match for match in scored if -match[0] >= threshold):
+        places = set(range(start, end))
+        if all(2 * len(places & taken) <= len(places) for _, _, taken in kept):
+            kept.append((lack, name, places))
+    matches = sorted(match[:2] for match in kept)
     return (matches[0][1], -matches[0][0], sorted({name for _, name in matches})) if matches else (None, None, [])
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 
 import pytest
@@ -46,6 +47,27 @@ def test_odd_rows_and_close_relatives(spark):
     assert_rows(result.select("doc_id", "licences"), [row[::2] for row in rows])
 
 
+def test_statements_are_found_across_breaks_inside_long_texts(spark):
+    def longest(licence):
+        return " ".join(max((text for name, text in TEMPLATES if name == licence), key=len).split())
+
+    def in_clauses(licence):
+        return re.sub(r" (?=\d\. |This software is)", "\n\n", longest(licence))
+
+    # The documents around these wordings are made up for the test.
+    body = prose(random.Random(13), 400)
+    rows = [
+        *((f"\n\n{in_clauses(name)}\n\n", [name]) for name in ("BSD-2-Clause", "BSD-3-Clause")),
+        *((textwrap.fill(longest(name), 60), [name]) for name in ("MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0")),
+        ("this project is licensed under the MIT License and", ["MIT"]),
+        ("\nThis work is licensed under the GNU General Public License, version\n3", ["GPL-3.0"]),
+        (f"All rights reserved {longest('BSD-2-Clause')}", ["All-Rights-Reserved", "BSD-2-Clause"]),
+        (f"{longest('GPL-2.0')} {longest('GPL-3.0')}", ["GPL-2.0", "GPL-3.0"]),
+    ]
+    result = scan_licences(documents(spark, enumerate(f"{body} {text} {body}" for text, _ in rows)))
+    assert_rows(result, [(doc, names[0], 1.0, names) for doc, (_, names) in enumerate(rows)])
+
+
 def test_without_documents_or_templates_nothing_is_found(spark):
     assert_rows(scan_licences(documents(spark, [])), [])
     assert_rows(scan_licences(documents(spark, {1: "All rights reserved"}), []), [(1, None, None, [])])
