@@ -1,10 +1,13 @@
 """Find personal data by bootstrapped contextual extraction, in DataFrame operations only.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form, and are the seeds. The
-words around every seed, and around every other token that is shaped like an identifier, give lexical patterns such
-as ``account number _``. Patterns and values form a graph, which is scored in rounds: a pattern is as reliable as the
-distinct values that it holds, and a value is as reliable as its best reliable pattern. So identifiers of unknown form
-are discovered where they stand in the places of known ones, and go on to vouch for further patterns.
+words around every seed, and around every other candidate, give lexical patterns such as ``account number _``. Patterns
+and values form a graph, which is scored in rounds: a pattern is as reliable as the distinct values that it holds, and
+a value is as reliable as its best reliable pattern. So identifiers of unknown form are discovered where they stand in
+the places of known ones, and go on to vouch for further patterns.
+
+Candidates are the known values, numbers written in groups, and ASCII tokens of any length with a digit, an underscore,
+an at sign or an inner dot. Plain words are candidates only if known, since ``contact support`` names nobody.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.corpus import IDENTITY, identity, occupy_cores
+from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe, occupy_cores
 from shelfmark.operators.joins import lookup_table
 from shelfmark.scratch import self_contained, stash
 
@@ -24,15 +27,22 @@ _FORMS = {
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    DISCOVERED: r"(?<![A-Za-z0-9_./@-])(?=[A-Za-z_./@-]*+[0-9])[A-Za-z0-9]++(?:[_./@-][A-Za-z0-9]++)*+",
+    DISCOVERED: (
+        r"(?<![A-Za-z0-9_./@-])(?=[A-Za-z/-]*+(?:[0-9_@]|\.[A-Za-z0-9]))"
+        r"@?_*+[A-Za-z0-9]++(?:(?:_++|[./@-])[A-Za-z0-9]++)*+"
+    ),
+    "grouped": r"[A-Z0-9](?<![A-Za-z0-9_./@-].)[A-Z0-9]*+(?<=[0-9])(?:\x20[0-9]++(?![_./@-]?[A-Za-z0-9]))++",
 }
-KINDS = tuple(_FORMS)
-SEED_KINDS = KINDS[:-1]
+SEED_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*SEED_KINDS, DISCOVERED)
 
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 48
 # A pattern is scored as if it held this many further, unknown values, so that a few lucky hits prove nothing.
 _UNSEEN_VALUES = 2
+# A shorter value, such as 12, may mean something else wherever it recurs.
+_DISTINCTIVE_CHARS = 6
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -57,11 +67,15 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", value.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"))
         .when(kind == "card", F.length(digits).between(16, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(8, 15))
-        .when(kind == DISCOVERED, (F.length(value) >= 6) & (F.length(digits) >= 4))
+        .when(kind == DISCOVERED, value.rlike("[0-9_.@]"))
         .otherwise(True)
     )
 
 
+def _is_distinctive() -> Column:
+    return F.length("value") >= _DISTINCTIVE_CHARS
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The word before a value, the two before it, and the words on both sides, as far as its line has them."""
     left = F.regexp_extract_all(F.lower(F.substring_index(before, "\n", -1)), F.lit(r"\p{L}+"), 0)
@@ -71,14 +85,18 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(slot, wider, F.concat(slot, space, F.get(right, 0))))
 
 
-def _matches(kind: str) -> Column:
-    """The matches of one form in ``text``, each with the gap before it, from which its position follows."""
+def _matches(kind: str, form: Column, values: Column, search: Column) -> Column:
+    """The matches of one form in ``text``, each with the gap before it, from which its position follows.
+
+    ``search`` tells them from those of other forms: it is the form's name, or a known value after an equals sign.
+    """
 
     def described(found: Column) -> Column:
         return F.transform(
             found["values"],
             lambda value, index: F.struct(
                 F.lit(kind).alias("kind"),
+                search.alias("search"),
                 index.alias("index"),
                 value.alias("value"),
                 F.length(found["gaps"][index]).alias("gap"),
@@ -87,27 +105,57 @@ def _matches(kind: str) -> Column:
             ),
         )
 
-    values = F.col(f"{kind}_values")
-    gaps = F.when(F.size(values) > 0, F.split("text", _FORMS[kind]))
+    gaps = F.when(F.size(values) > 0, F.split("text", form))
     return F.transform(F.array(F.struct(values.alias("values"), gaps.alias("gaps"))), described)[0]
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Each match with its span, patterns and whether it is ``usable``. A text without any has one row of nulls."""
-    values = {f"{kind}_values": F.regexp_extract_all("text", F.lit(form), 0) for kind, form in _FORMS.items()}
+def _known_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches of ``known`` values of any shape. Each is sought only in the texts that have its longest word."""
+
+    def words(text: str) -> Column:
+        return F.array_union(F.regexp_extract_all(text, F.lit(f"{_LETTER_OR_DIGIT}++"), 0), F.array(F.lit("")))
+
+    longest = F.array_max(F.transform(words("value"), lambda word: F.struct(F.length(word), word.alias("word"))))
+    keyed = lookup_table(known.where("value != ''").select("value", longest["word"].alias("word")).distinct())
+    texts = docs.select(*identity(), "text")
+    met = texts.select(*IDENTITY, F.explode(words("text")).alias("word")).join(keyed, "word")
+    sought = lookup_table(met.groupBy(*IDENTITY).agg(F.collect_set("value").alias("sought")))
+
+    def matches(value: Column) -> Column:
+        literal = F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+        form = F.concat(F.lit(f"(?<!{_LETTER_OR_DIGIT})"), literal, F.lit(f"(?!{_LETTER_OR_DIGIT})"))
+        return _matches(DISCOVERED, form, F.regexp_extract_all("text", form, 0), F.concat(F.lit("="), value))
+
+    found = F.flatten(F.transform("sought", matches))
+    return join_null_safe(texts, sought, IDENTITY).select(*IDENTITY, F.inline(found))
+
+
+def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Each match with its span, patterns and whether it is ``usable``. A text without any has one row of nulls.
+
+    Seeds, known values and distinctive tokens with four digits or more are ``typical`` of personal data.
+    """
+    values = {f"{name}_values": F.regexp_extract_all("text", F.lit(form), 0) for name, form in _FORMS.items()}
     searched = docs.select(*identity(), "text").withColumns(values)
-    matches = searched.select(*IDENTITY, F.inline_outer(F.concat(*map(_matches, KINDS)))).distinct()
+    by_form = (
+        _matches(name if name in SEED_KINDS else DISCOVERED, F.lit(form), F.col(f"{name}_values"), F.lit(name))
+        for name, form in _FORMS.items()
+    )
+    matches = searched.select(*IDENTITY, F.inline_outer(F.concat(*by_form)))
+    matches = (matches if known is None else matches.union(_known_matches(docs, known))).distinct()
 
     in_document = Window.partitionBy(*IDENTITY).rowsBetween(Window.unboundedPreceding, 0)
     advance = F.col("gap") + F.length("value")
-    end = F.sum(advance).over(Window.partitionBy(*IDENTITY, "kind").orderBy("index"))
-    spans = matches.repartition(*IDENTITY).withColumns({"end": end, "valid": _is_valid(F.col("kind"), F.col("value"))})
+    end = F.sum(advance).over(Window.partitionBy(*IDENTITY, "search").orderBy("index"))
+    valid = F.col("search").startswith("=") | _is_valid(F.col("kind"), F.col("value"))
+    spans = matches.repartition(*IDENTITY).withColumns({"end": end, "valid": valid})
     is_seed = F.col("valid") & (F.col("kind") != DISCOVERED)
     spans = spans.withColumns({"start": F.col("end") - F.length("value"), "is_seed": is_seed})
 
     seed_before = F.max(F.when(F.col("is_seed"), F.col("end"))).over(in_document.orderBy("start", F.desc("is_seed")))
     seed_after = F.min(F.when(F.col("is_seed"), F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps_seed = ((seed_before > F.col("start")) | (seed_after < F.col("end"))).eqNullSafe(True)
+    is_numbered = (F.col("search") == DISCOVERED) & _is_distinctive() & F.col("value").rlike("^(?:[^0-9]*+[0-9]){4}")
     return spans.select(
         *IDENTITY,
         "kind",
@@ -116,25 +164,43 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "value",
         "is_seed",
         (F.col("is_seed") | (F.col("valid") & (F.col("kind") == DISCOVERED) & ~overlaps_seed)).alias("usable"),
+        (F.col("is_seed") | F.col("search").startswith("=") | is_numbered).alias("typical"),
         _patterns(F.col("before"), F.col("after")).alias("patterns"),
     )
 
 
-def _trusted_values(mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
-    """(value, confidence) after the last round. Repeated mentions of a value count once."""
-    edges = stash(mentions.where("usable").select(F.explode("patterns").alias("pattern"), "value").distinct())
+def _reliability(counted: Column) -> Column:
+    # Decimals add up alike in any order, so a pattern at the limit fares the same in every run.
+    support = F.sum(F.when(counted, F.col("confidence").cast("decimal(10, 9)"))).cast("double")
+    return support / (F.count_if(counted) + _UNSEEN_VALUES)
+
+
+def _trusted_mentions(mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """The mentions with a ``confidence`` after the last round, some repeatedly. A value counts once for a pattern."""
+    usable = mentions.where("usable")
+    slots = usable.withColumn("pattern", F.explode("patterns"))
+    edges = stash(slots.groupBy("pattern", "value").agg(F.max("typical").alias("typical")))
     seeds = mentions.where("is_seed").select("value")
-    seeds = (seeds if known is None else seeds.union(known.select("value"))).withColumn("confidence", F.lit(1.0))
-    values = lookup_table(seeds.distinct())
+    seeds = (seeds if known is None else seeds.union(known)).withColumn("confidence", F.lit(1.0))
+    values, trusted = lookup_table(seeds.distinct()), None
+    # Other candidates can speak for a pattern, but don't outvote its typical values.
+    confidence = F.greatest(_reliability(F.col("typical")), _reliability(F.lit(True))).alias("confidence")
     for _ in range(bootstrap.rounds):
-        # Decimals add up alike in any order, so a pattern at the limit fares the same in every run.
-        support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
-        confidence = (support / (F.count("*") + _UNSEEN_VALUES)).alias("confidence")
         patterns = edges.join(values, "value", "left").groupBy("pattern").agg(confidence)
         trusted = lookup_table(patterns.where(F.col("confidence") >= bootstrap.min_confidence))
-        vouched = edges.join(trusted, "pattern").select("value", "confidence").union(seeds)
+        vouched = edges.where(_is_distinctive()).join(trusted, "pattern").select("value", "confidence").union(seeds)
         values = lookup_table(vouched.groupBy("value").agg(F.max("confidence").alias("confidence")))
-    return values
+    found = usable.join(values, "value")
+    if trusted is None:
+        return found.where("typical")
+    return found.unionByName(slots.where(~_is_distinctive()).join(trusted, "pattern").drop("pattern"))
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Drop the spans that lie within another of their kind. Of equal ones, the most confident stays."""
+    in_order = Window.partitionBy(*IDENTITY, "kind").orderBy("start", F.desc("end"), F.desc("confidence"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", reached).where("reached IS NULL OR reached < end")
 
 
 @self_contained
@@ -144,14 +210,16 @@ def find_personal_data(
     """(doc_id, spans) for every document. A span has kind, start, end and confidence; the order is by kind and start.
 
     Positions count code points, and the end is exclusive. Seeds are the leftmost, non-overlapping matches of each
-    form that pass its check, and always stay. A discovered value is marked wherever it stands clear of seeds.
-    ``known`` may list further identifiers to start from, in a column ``value``.
+    form that pass its check, and always stay. A discovered value is marked wherever it stands clear of seeds and
+    outside a longer one; if it has fewer than six characters, only where it fills the slot of a trusted pattern.
+    ``known`` may list further identifiers to start from, of any shape and length, in a column ``value``.
 
     Whole texts are searched, however long; a null or empty one has no spans. Rows equal in id and text, null ids
     included, are one document and give one row. An empty table gives no rows.
     """
-    mentions = stash(_mentions(occupy_cores(docs.select("doc_id", "text"))))
-    found = mentions.where("usable").join(_trusted_values(mentions, known, bootstrap), "value")
+    known = None if known is None else known.select(F.col("value").cast("string"))
+    mentions = stash(_mentions(occupy_cores(docs.select("doc_id", "text")), known))
+    found = _outermost(_trusted_mentions(mentions, known, bootstrap))
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     span = F.struct(order, F.struct("kind", "start", "end", "confidence").alias("span"))
     marked = found.select(*IDENTITY, span.alias("entry"))

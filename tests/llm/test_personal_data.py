@@ -54,5 +54,21 @@ def test_known_identifiers_are_seeds_too(spark):
     assert discovered(spark, [f"Passport: {value}" for value in values], known=known) == set(values)
 
 
+def test_handles_and_grouped_numbers_are_discovered_under_a_trusted_pattern(spark):
+    values = ["jdoe_77", "123 45 6789", "@jdoe", "j_doe", "jane.doe", "XX00 1234 5678", "4821"]
+    texts = [f"Please contact {value} today" for value in values] + ["Ask jdoe_77", "Page 4821", "Ask jroe_78"]
+    texts += [f"Please contact user{n}@example.org" for n in range(10)]
+    rows = find_personal_data(documents(spark, enumerate(texts))).collect()
+    spans = [(row.doc_id, span) for row in rows for span in row.spans if span.kind == DISCOVERED]
+    assert_rows([(doc, texts[doc][span.start : span.end]) for doc, span in spans], enumerate([*values, "jdoe_77"]))
+
+
+def test_known_values_of_any_shape_are_marked_and_vouch_for_patterns(spark):
+    values = ["jdoe_77", "123 45 6789", "jdoe", "Zoë Marsh", "(07) 12", "a\\E*b", "7"]
+    texts = [f"😀 Login: {value}." for value in (*values, "jroe_78")] + ["Ask xjane and janet"]
+    known = frame(spark, zip([*values, "jane", "", None]), "value string")
+    assert discovered(spark, texts, known=known) == {*values, "jroe_78"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(find_personal_data(documents(spark, [])), [])
