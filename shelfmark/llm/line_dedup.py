@@ -3,8 +3,9 @@
 Exact copies are set aside first. Every other line gets a MinHash signature of its character shingles, for which each
 shingle is hashed once: the hashes lie on a ring, and a band holds the first few after one of several evenly spaced
 cuts. These are the smallest values under one rotation of the ring, so two lines of Jaccard similarity J agree in a
-band with probability of about J ** band_rows. Lines that share a band are verified on their whole shingle sets, and
-union-find turns the verified links into components.
+band with probability of about J ** band_rows. On a ring of few hashes the bands overlap and repeat one another, so
+such lines get further bands from independently seeded hashes. Lines that share a band are verified on their whole
+shingle sets, and union-find turns the verified links into components.
 """
 
 from dataclasses import dataclass
@@ -31,8 +32,8 @@ _SMALL_BUCKET = 4
 class LineSimilarity:
     """When two lines count as copies, and how they are found.
 
-    Characters are UTF-16 units. The default bands find a pair right at the threshold with probability 0.998, a
-    little less if the lines have only a few dozen characters, and a pair at 0.9 with probability 0.999997.
+    Characters are UTF-16 units. The default bands find a pair right at the threshold with probability 0.998,
+    however short the lines, and a pair at 0.9 with probability of about 0.999997.
     """
 
     threshold: float = 0.8
@@ -52,11 +53,25 @@ class LineSimilarity:
         # Units of fixed width are sliced in constant time, and as a lambda's argument they aren't copied per slice.
         return F.expr(f"transform(array(coalesce(encode({line}, 'UTF-16BE'), X'')), units -> {hashes})[0]")
 
+    def _with_seeded_buckets(self, rings: DataFrame) -> DataFrame:
+        """Add a ``seeded`` bucket for each band that a ring's distinct hashes can't fill. Each row has its own seed."""
+        rows, enough = self.band_rows, self.bands * self.band_rows
+        # The start of a long ring nearly always shows that it has enough.
+        first = f"array_distinct(slice(ring, 1, {enough + 2 * rows}))"
+        few = F.expr(f"if(size({first}) < {enough}, array_distinct(ring), NULL)")
+        seeds = f"sequence(0, {enough - 1} - size(hashes), {rows})"
+        least = ", ".join(f"array_min(transform(hashes, hash -> xxhash64(seed + {row}, hash)))" for row in range(rows))
+        buckets = F.expr(f"transform({seeds}, seed -> xxhash64({least}))")
+        seeded = F.when(F.array_size("hashes") < enough, buckets).otherwise(F.array())
+        return rings.withColumn("hashes", few).withColumn("seeded", seeded).drop("hashes")
+
     def post(self, lines: DataFrame) -> DataFrame:
         """(bucket, line_hash) for each band of each line."""
         cuts = F.lit([band * _RING // self.bands for band in range(self.bands)])
         rings = lines.select("line_hash", F.sort_array(self.shingles("line", "crc32")).alias("ring"))
-        bands = rings.select("*", F.posexplode(cuts).alias("band", "cut"), F.lit(0).alias("start"))
+        # The seeded buckets follow the cuts, so that one pass over the lines yields both kinds of band.
+        each = F.posexplode(F.concat(cuts, "seeded")).alias("band", "cut")
+        bands = self._with_seeded_buckets(rings).select("line_hash", "ring", each, F.lit(0).alias("start"))
         # A binary search for the cut, unrolled so that it stays in generated code.
         for step in (1 << bit for bit in reversed(range(_INDEX_BITS))):
             bands = bands.withColumn("start", F.expr(f"if(get(ring, start | {step - 1}) < cut, start | {step}, start)"))
@@ -66,7 +81,8 @@ class LineSimilarity:
         ascending = " AND ".join(["true", *(f"{a} < {b}" for a, b in pairwise(values))])
         ahead = f"array_distinct(slice(ring, start + 1, {2 * rows}))"
         whole_lap = "array_distinct(concat(slice(ring, start + 1, size(ring)), slice(ring, 1, start)))"
-        bucket = f"""CASE WHEN {ascending} THEN xxhash64(band, array({", ".join(values)}))
+        bucket = f"""CASE WHEN band >= {self.bands} THEN cut
+            WHEN {ascending} THEN xxhash64(band, array({", ".join(values)}))
             WHEN size({ahead}) >= {rows} THEN xxhash64(band, slice({ahead}, 1, {rows}))
             ELSE xxhash64(band, slice({whole_lap}, 1, {rows})) END AS bucket"""
         following = (f"ring[(start + {row}) % size(ring)] AS {name}" for row, name in enumerate(values))

@@ -34,6 +34,17 @@ def test_pairs_just_above_the_threshold_share_a_band(spark):
     assert "Python" not in physical_plan(postings)
 
 
+@pytest.mark.parametrize("chars, repeats, added", [(11, 1, 1), (15, 1, 2), (23, 1, 4), (39, 1, 8), (4, 100, 1)])
+def test_lines_with_few_shingles_share_a_band_at_the_threshold(spark, chars, repeats, added):
+    chance = random.Random(6)
+    originals = [prose(chance, 20)[:chars] * repeats for _ in range(4000)]
+    pairs = [(line, line + prose(chance, 4)[:added]) for line in originals]
+    pairs = [pair for pair in pairs if brute_force.jaccard(*map(brute_force.character_shingles, pair)) == 0.8]
+    lines = frame(spark, [(n, line) for n, pair in enumerate(pairs) for line in pair], "line_hash long, line string")
+    met = LineSimilarity().post(lines).groupBy("line_hash", "bucket").count().where("count > 1")
+    assert len(pairs) > 3000 and met.select("line_hash").distinct().count() >= 0.997 * len(pairs)
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(5), 40_000)
     rows = [
