@@ -72,4 +72,4 @@ def may_stand_for(other: Column) -> Column:
     middle_initials = F.regexp_replace(other["middle"], "(?<=[^ ])[^ ]+", "")
     middle_fits = F.isnull("middle") | F.col("middle").isin(other["middle"], middle_initials)
     suffix_fits = F.isnull("suffix") | (F.col("suffix") == other["suffix"])
-    return (F.col("name") == other["name"]) | (~is_in_full() & middle_fits & suffix_fits)
+    return other.isNotNull() & ((F.col("name") == other["name"]) | (~is_in_full() & middle_fits & suffix_fits))

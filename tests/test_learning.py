@@ -227,6 +227,10 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark, any_scale):
     )
 
 
+def test_an_initial_without_any_full_name_is_a_person_of_its_own(spark):
+    assert people_in(spark, [{"dkey": "a", "author": "Q. Vane"}]) == [{("a", "Q. Vane")}]
+
+
 def test_every_author_of_every_document_gets_a_person(spark, data_dir):
     rows = authors.author_disambiguation(spark, data_dir).collect()
     teams = brute_force.teams(table_rows(data_dir, "pub_metadata"))
