@@ -3,7 +3,7 @@
 The model is a table of rules "feature -> label", learned and applied with joins. A dense matrix of features by
 labels would not do, because both grow with the collection: there is a label for every journal. Every rule counts,
 yet documents aren't multiplied out with labels: strong votes show which labels can still win, and only for those are
-the faint votes looked up.
+the faint votes looked up. The features are shuffled once, into blocks of documents, and the rules travel to them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.missing import is_known, known
 from shelfmark.learning.features import metadata_features, phrase_features, training_labels, with_role
+from shelfmark.operators.blocks import BLOCK, KeyedBlocks
 from shelfmark.operators.joins import lookup_table
-from shelfmark.scratch import self_contained, stash
+from shelfmark.scratch import cached, self_contained, stash
 from shelfmark.session import concurrently
 
 # Imaginary counter-examples per feature, which keep rare features from being trusted. Publishers give each journal
@@ -31,38 +32,41 @@ _VOTE = "decimal(18, 18)"
 _FAINT_SHARE = 0.25
 
 
-def _rules(features: DataFrame, training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(feature, candidate, vote) for every label that a feature was seen with, and each feature's ``strongest``."""
+def _vote(count: str) -> Column:
+    return F.pow(F.col(count) / F.col("total"), _SHARPNESS).cast(_VOTE)
 
-    def vote(count: str) -> Column:
-        return F.pow(F.col(count) / F.col("total"), _SHARPNESS).cast(_VOTE)
 
-    seen = stash(features.join(training, "dkey").groupBy("feature", "doubt", F.col("label").alias("candidate")).count())
+def _rules(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(feature, candidate, count) for every label that a feature was seen with, and its ``total`` and ``most``."""
+    seen = stash(examples.groupBy("feature", "doubt", "candidate").count().sortWithinPartitions("feature"))
     totals = seen.groupBy("feature").agg((F.sum("count") + F.max("doubt")).alias("total"), F.max("count").alias("most"))
-    totals = lookup_table(totals)
-    rules = stash(seen.join(totals, "feature").select("feature", "candidate", vote("count").alias("vote")))
-    return rules, totals.select("feature", vote("most").alias("strongest"))
+    return seen.drop("doubt"), totals
 
 
 def _winner(score: str) -> Column:
     return F.min(F.struct(-F.col(score), "candidate"))["candidate"].alias("predicted")
 
 
-def _elect(features: DataFrame, rules: DataFrame, strongest: DataFrame) -> DataFrame:
-    """(dkey, predicted): the label with the highest sum of all votes. Ties go to the smallest."""
-    voters = features.select("dkey", "feature").join(strongest, "feature")
-    slack = F.max("strongest").cast("double") * _FAINT_SHARE
-    limits = lookup_table(voters.groupBy("dkey").agg(slack.alias("slack"), (slack / F.count("*")).alias("faint")))
-    strong = voters.join(limits, "dkey").where("strongest >= faint").join(rules, "feature").where("vote >= faint")
-    partial = strong.groupBy("dkey", "candidate", "slack").agg(F.sum("vote").alias("votes"))
+def _elect(blocks: KeyedBlocks, features: DataFrame, rules: DataFrame, totals: DataFrame) -> DataFrame:
+    """(dkey, predicted): the candidate with the highest sum of all votes. Ties go to the smallest."""
+    voters = cached(blocks.look_up(features.drop("doubt"), totals, "feature").sortWithinPartitions(BLOCK, "dkey"))
+    slack = F.max(_vote("most")).cast("double") * _FAINT_SHARE
+    limits = stash(voters.groupBy("dkey").agg(slack.alias("slack"), (slack / F.count("*")).alias("faint")))
+    strong = blocks.join(voters, limits).where(_vote("most") >= F.col("faint"))
+    asked = strong.groupBy(BLOCK, "feature", "total").agg(F.min("faint").alias("faint"))
+    is_strong = _vote("count") >= F.col("faint")
+    answers = asked.join(rules.hint("merge"), "feature").where(is_strong).drop("total", "faint")
+    cast = blocks.meet(strong, answers, "feature").where(is_strong)
+    partial = cast.groupBy("dkey", "candidate", "slack").agg(F.sum(_vote("count")).alias("votes"))
 
     # The windows hold one row per label at most.
     document = Window.partitionBy("dkey")
     in_reach = partial.withColumn("lead", F.max("votes").over(document)).where("votes + slack >= lead")
     contenders = stash(in_reach.select("dkey", "candidate", (F.count("*").over(document) == 1).alias("alone")))
-    run_off = features.join(contenders.where("NOT alone"), "dkey").join(rules, ["feature", "candidate"])
-    totals = run_off.groupBy("dkey", "candidate").agg(F.sum("vote").alias("votes"))
-    return totals.groupBy("dkey").agg(_winner("votes")).union(contenders.where("alone").select("dkey", "candidate"))
+    undecided = blocks.join(voters, contenders.where("NOT alone"))
+    run_off = blocks.look_up(undecided, rules, "feature", "candidate")
+    sums = run_off.groupBy("dkey", "candidate").agg(F.sum(_vote("count")).alias("votes"))
+    return sums.groupBy("dkey").agg(_winner("votes")).union(contenders.where("alone").select("dkey", "candidate"))
 
 
 @self_contained
@@ -72,15 +76,23 @@ def classify(documents: DataFrame, features: DataFrame) -> DataFrame:
     A document for which no rule fires gets the commonest training label.
     """
     doubt = F.when(F.col("trait") == "doi_stem", _DOI_STEM_DOUBT).otherwise(_DOUBT)
-    documents, features = concurrently(
-        documents.sparkSession,
-        lambda: stash(documents),
-        lambda: stash(features.select("dkey", "feature", doubt.alias("doubt")).distinct()),
+    features = features.select("dkey", "feature", doubt.alias("doubt"))
+    documents, blocks = concurrently(
+        documents.sparkSession, lambda: stash(documents), lambda: KeyedBlocks.measure(features, "dkey")
     )
     training = training_labels(documents)
+    # Labels travel as numbers, which ascend as they do.
+    counted = training.groupBy("label").count().orderBy("label")
+    labels, features = concurrently(
+        documents.sparkSession,
+        lambda: lookup_table(counted.withColumn("candidate", F.monotonically_increasing_id())),
+        lambda: cached(blocks.deal(features, "feature").distinct().sortWithinPartitions(BLOCK, "dkey")),
+    )
+    examples = blocks.join(features, training.join(labels, "label").select("dkey", "candidate"))
+    elected = _elect(blocks, features, *_rules(examples)).toDF("dkey", "candidate")
+    named = elected.join(labels, "candidate").select("dkey", F.col("label").alias("predicted"))
     commonest = training.groupBy(F.col("label").alias("candidate")).count().agg(_winner("count")).scalar()
-    predictions = documents.join(_elect(features, *_rules(features, training)), "dkey", "left")
-    return predictions.withColumn("predicted", F.coalesce("predicted", commonest))
+    return documents.join(named, "dkey", "left").withColumn("predicted", F.coalesce("predicted", commonest))
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

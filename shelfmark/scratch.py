@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfmark.session import preferring
@@ -23,7 +24,7 @@ _STEPWISE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_tables_of_job: ContextVar[list["ScratchTable"] | None] = ContextVar("tables_of_job", default=None)
+_cleanups_of_job: ContextVar[list[Callable[[], object]] | None] = ContextVar("cleanups_of_job", default=None)
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
@@ -55,14 +56,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
+def _when_job_ends(cleanup: Callable[[], object]) -> None:
+    if (cleanups := _cleanups_of_job.get()) is not None:
+        cleanups.append(cleanup)
+
+
 class ScratchTable:
     """A result written once to the shared folder, with any aggregates measured during that write."""
 
     def __init__(self, rows: DataFrame, /, **metrics: Column):
         self._spark = rows.sparkSession
         self._path = scratch_folder(self._spark, "table")
-        if (tables := _tables_of_job.get()) is not None:
-            tables.append(self)
+        _when_job_ends(self.discard)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
@@ -85,23 +90,30 @@ def stash(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and leave them on the executors' disks. Unlike a stash, they keep their partitioning."""
+    _when_job_ends(rows.unpersist)
+    rows.persist(StorageLevel.DISK_ONLY).count()
+    return rows
+
+
 def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job of many steps store its result and then free all the other tables that it stashed."""
+    """Make a job of many steps store its result and then free all the other tables that it stashed or cached."""
 
     @functools.wraps(job)
     def run(*args, **kwargs) -> DataFrame:
         spark = next(given.sparkSession for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
-        tables: list[ScratchTable] = []
+        cleanups: list[Callable[[], object]] = []
         try:
             with preferring(spark, _STEPWISE_SETTINGS):
-                outer = _tables_of_job.set(tables)
+                outer = _cleanups_of_job.set(cleanups)
                 try:
                     result = job(*args, **kwargs)
                 finally:
-                    _tables_of_job.reset(outer)
+                    _cleanups_of_job.reset(outer)
                 return stash(result)
         finally:
-            for table in tables:
-                table.discard()
+            for cleanup in reversed(cleanups):
+                cleanup()
 
     return run

@@ -20,6 +20,9 @@ class Limit:
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.shelfmark.hotKeyRows", 200_000)
 
+# A table that stays in place during a job is dealt into blocks of about this many rows.
+BLOCK_ROWS = Limit("spark.shelfmark.blockRows", 1_000_000)
+
 # A table is broadcast only if its measured size stays below this.
 BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 32 << 20)
 
