@@ -3,36 +3,50 @@
 The model is a table with one row per phrase and its weight in each topic, learned and applied by joins. It grows with
 the vocabulary, and neither it nor a document is ever gathered in one place. A document is compared with the centres
 as they would be without it, so its rare phrases count in full and yet can't hold it in the topic that it started in.
+
+The documents' vectors are shuffled once, into blocks. In a pass, only one row per document and one per phrase and block
+travel.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.documents import document_phrases
-from shelfmark.operators.joins import Salting, lookup_table, salted_join
+from shelfmark.operators.blocks import BLOCK, KeyedBlocks
+from shelfmark.operators.documents import phrase_rows
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.scratch import ScratchTable, self_contained, stash
-from shelfmark.session import concurrently
+from shelfmark.scratch import ScratchTable, cached, self_contained, stash
 
 # Weights are summed as whole numbers of this unit, so that they don't depend on how documents are partitioned.
 _UNIT = 1e-6
 
 
-def _unit_vectors(held: DataFrame, documents: int) -> DataFrame:
+def _phrases_in_blocks(keywords: DataFrame) -> tuple[KeyedBlocks, DataFrame]:
+    """The distinct (dkey, phrase) pairs, in blocks by a hash of the key, the ``document``."""
+    rows = phrase_rows(keywords).select("dkey", F.xxhash64("dkey").alias("document"), "phrase")
+    blocks = KeyedBlocks.measure(rows, "document")
+    pairs = blocks.deal(rows, "phrase").drop("document").distinct()
+    return blocks, pairs.withColumn("document", F.xxhash64("dkey"))
+
+
+def _unit_vectors(blocks: KeyedBlocks, held: DataFrame, documents: int) -> DataFrame:
     """(document, phrase, weight). A phrase that no other document has brings none closer, and needs no row."""
     holders = held.groupBy("phrase").count().where("count > 1")
     rarity = F.log((1 + documents) / F.col("count")).alias("rarity")
-    weighted = held.join(lookup_table(holders.select("phrase", rarity)), "phrase")
+    weighted = blocks.look_up(held, holders.select("phrase", rarity), "phrase")
     length = F.sqrt(F.sum(F.ceil(F.pow("rarity", 2) / _UNIT)) * _UNIT).alias("length")
-    measured = weighted.join(lookup_table(weighted.groupBy("document").agg(length)), "document")
-    return measured.select("document", "phrase", F.ceil(F.col("rarity") / F.col("length") / _UNIT).alias("weight"))
+    measured = blocks.join(weighted, weighted.groupBy("document").agg(length))
+    weight = F.ceil(F.col("rarity") / F.col("length") / _UNIT).alias("weight")
+    return measured.select(BLOCK, "document", "phrase", weight)
 
 
 def _centres(members: DataFrame, topics: int) -> ScratchTable:
-    """Each phrase's summed weight in every topic, with the centres' lengths as metrics."""
+    """Each phrase's summed weight in every topic and the ``blocks`` that have it, with the lengths as metrics."""
     sums = {f"in_{topic}": F.expr(f"sum(if(topic = {topic}, weight, 0))") for topic in range(topics)}
-    centres = members.groupBy("phrase").agg(*(total.alias(name) for name, total in sums.items()))
+    parts = members.groupBy(BLOCK, "phrase").agg(*(total.alias(name) for name, total in sums.items()))
+    centres = parts.groupBy("phrase").agg(
+        F.collect_list(BLOCK).alias("blocks"), *(F.sum(name).alias(name) for name in sums)
+    )
     return ScratchTable(centres, **{name: F.expr(f"sqrt(sum(pow({name}, 2)))") for name in sums})
 
 
@@ -53,31 +67,31 @@ def keyword_topics(keywords: DataFrame, topics: int = 20, passes: int = 5) -> Da
     """
     if topics < 1 or passes < 1:
         raise ValueError("Choose at least one topic and one pass.")
-    ids = {"document": F.xxhash64("dkey"), "phrase": F.xxhash64("phrase")}
-    held = stash(document_phrases(keywords).withColumns(ids))
+    blocks, pairs = _phrases_in_blocks(keywords)
+    held = cached(pairs.withColumn("phrase", F.xxhash64("phrase")).sortWithinPartitions(BLOCK, "document"))
     dealt = F.pmod(F.bit_xor("phrase"), F.lit(topics)).cast("int").alias("dealt")
     documents = ScratchTable(held.groupBy("dkey", "document").agg(F.count("*").alias("phrases"), dealt), n=F.count("*"))
-    vectors = stash(_unit_vectors(held, documents.metrics["n"]))
-    by_document, by_phrase = concurrently(
-        keywords.sparkSession, lambda: Salting.measure(vectors, "document"), lambda: Salting.measure(vectors, "phrase")
-    )
+    vectors = cached(_unit_vectors(blocks, held, documents.metrics["n"]))
 
     assigned = documents.rows.select("document", F.col("dealt").alias("topic"))
     for _ in range(passes):
-        members = by_document.join(vectors, assigned)
+        members = blocks.join(vectors, assigned)
         centres = _centres(members, topics)
         closest = _closest_topic([centres.metrics[f"in_{topic}"] for topic in range(topics)])
-        compared = by_phrase.join(members, centres.rows.hint("merge"))
+        compared = blocks.meet(members, centres.rows.withColumn(BLOCK, F.explode("blocks")), "phrase")
         assigned = stash(compared.groupBy("document").agg(closest.alias("topic")))
         centres.discard()
     labelled = documents.rows.join(assigned, "document", "left")
     return labelled.select("dkey", "phrases", F.coalesce("topic", "dealt").alias("topic"))
 
 
+@self_contained
 def leading_phrases(keywords: DataFrame, assigned: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` phrases that best describe each topic: held by many of its documents, and by few others."""
-    members = salted_join(document_phrases(keywords), assigned.select("dkey", "topic"), "dkey", probe=keywords)
-    counts = members.groupBy("topic", "phrase").agg(F.count("*").alias("documents"))
+    blocks, pairs = _phrases_in_blocks(keywords)
+    members = blocks.join(pairs, assigned.select(F.xxhash64("dkey").alias("document"), "topic"))
+    parts = members.groupBy(BLOCK, "topic", "phrase").count().repartition("phrase")
+    counts = parts.groupBy("topic", "phrase").agg(F.sum("count").alias("documents"))
     exclusive = counts.withColumn("share", F.col("documents") / F.sum("documents").over(Window.partitionBy("phrase")))
     leaders = top_per_group(exclusive, "topic", [F.expr("documents * share").desc(), "phrase"], n)
     return leaders.select("topic", "place", "phrase", "documents", "share")

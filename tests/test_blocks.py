@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.learning import classification
+from shelfmark.learning import classification, topics
 from shelfmark.operators.blocks import BLOCK, KeyedBlocks
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -37,3 +37,13 @@ def test_features_are_shuffled_once(spark, no_broadcasts, tmp_path):
         assert classification.classify(documents, features).where("predicted = label").count() == 1000
 
     assert 0 < shuffled_rows(spark, tmp_path, job) < 200_000
+
+
+def test_phrases_are_shuffled_once_for_all_passes(spark, no_broadcasts, tmp_path):
+    phrase = "concat(id DIV 100 % 3, ' ', id % 100) AS keywords_lc"
+    keywords = spark.range(100_000).selectExpr("string(id DIV 100) AS dkey", phrase)
+
+    def job():
+        assert topics.keyword_topics(keywords, topics=4).where("phrases = 100").count() == 1000
+
+    assert 0 < shuffled_rows(spark, tmp_path, job) < 200_000
