@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Stages that use Python workers bound the session's Arrow batches unless it has
+a bound of its own. Their results are lazy, so only ``run`` can take that setting back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,16 @@ from shelfmark.llm import byte_bpe, language_id, line_dedup, mixing, near_dedup
 from shelfmark.llm.chunks import tokenizer_file
 from shelfmark.llm.corpus import read_documents
 from shelfmark.llm.queries import RANKS, SOURCE_WEIGHTS, is_held_out
-from shelfmark.scratch import ScratchTable
+from shelfmark.scratch import ScratchTable, stash
+from shelfmark.session import prefer, preferring
+
+# A batch exists several times outside the executor's heap, and Spark's default lets it grow to 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have no letters or resemble none of the labelled languages."""
+    prefer(spark, SMALL_BATCHES)
     return language_id.in_known_languages(docs, language_id.learn_profiles(docs.where(~is_held_out())))
 
 
@@ -26,6 +32,7 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    prefer(spark, SMALL_BATCHES)
     return near_dedup.without_near_duplicates(docs)
 
 
@@ -36,8 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, decoded_sha256): the token ids, and a digest of the bytes that they decode to."""
+    prefer(spark, SMALL_BATCHES)
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS))
-    return byte_bpe.encode_documents(docs, ranks).withColumns(
+    # With the ids stored in between, a task needs one Python worker instead of two.
+    return stash(byte_bpe.encode_documents(docs, ranks)).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(byte_bpe.decode("ids", ranks), 256)}
     )
 
@@ -54,9 +63,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet until the next one is."""
     docs, stored = read_documents(spark, data_dir), None
-    for _, stage in STAGES:
-        earlier, stored = stored, ScratchTable(stage(spark, docs, data_dir))
-        docs = stored.rows
-        if earlier:
-            earlier.discard()
+    with preferring(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            earlier, stored = stored, ScratchTable(stage(spark, docs, data_dir))
+            docs = stored.rows
+            if earlier:
+                earlier.discard()
     return docs

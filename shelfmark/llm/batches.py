@@ -1,6 +1,8 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+import functools
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +10,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over batches hand its memory back at the end. Its worker lives on beside later stages."""
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            # NumPy and Python use this allocator.
+            pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

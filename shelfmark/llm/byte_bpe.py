@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import ColumnOrName
-from shelfmark.llm.batches import binary_array, bounded, list_array, list_parts, offsets_of, raw_bytes, spans_of_size
+from shelfmark.llm.batches import (
+    binary_array,
+    bounded,
+    frugal,
+    list_array,
+    list_parts,
+    offsets_of,
+    raw_bytes,
+    spans_of_size,
+)
 from shelfmark.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder, safe_cuts
 from shelfmark.llm.corpus import occupy_cores
 
@@ -88,6 +97,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
     leftmost goes first. Null and repeated ids pass through, and an empty table gives no rows.
     """
 
+    @frugal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefixes = PrefixEncoder(ranks)
         encoder = ChunkEncoder(lambda chunks: [prefixes.encode(chunk).tobytes() for chunk in chunks])

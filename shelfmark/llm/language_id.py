@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.batches import bounded, ranges, run_starts
+from shelfmark.llm.batches import bounded, frugal, ranges, run_starts
 from shelfmark.llm.corpus import occupy_cores
 from shelfmark.operators.ranking import top_per_group
 
@@ -85,6 +85,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 2
     to every task, so more entries than ``max_languages`` full profiles hold are refused.
     """
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letter_table()
         for batch in bounded(batches, "text", _BATCH_BYTES):
@@ -110,6 +111,7 @@ def _guess(profiles: LanguageProfiles, document_ngrams: int) -> Column:
         return profiles.nearest(grams[np.argsort(-counts, kind="stable")[:document_ngrams]])
 
     @F.arrow_udf("lang_pred string, score double")
+    @frugal
     def guess_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = _letter_table()
         for texts in batches:

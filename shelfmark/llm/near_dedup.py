@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm import linking
-from shelfmark.llm.batches import bounded, matrix_rows, run_starts
+from shelfmark.llm.batches import bounded, frugal, matrix_rows, run_starts
 from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe, occupy_cores
 from shelfmark.operators.joins import lookup_table, sample_fraction
 from shelfmark.scratch import self_contained, stash
@@ -85,6 +85,7 @@ def _sketches(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     def bitmap(shingles: np.ndarray) -> np.ndarray:
         return np.packbits(np.bincount((shingles % bits).astype(np.int64), minlength=bits) & 1).view(np.int64)
 
+    @frugal
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
             sets = [similarity.shingles(text) for text in batch["text"].to_pylist()]
@@ -119,6 +120,7 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similarity: DocumentSimilarit
     posted = stash(sets.join(prefixes.select("node").distinct(), "node"))
     texts = stash(join_null_safe(docs, lookup_table(posted.select(*IDENTITY, "node")), IDENTITY).select("node", "text"))
 
+    @frugal
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "a_text", _BATCH_BYTES):
             similar = map(similarity.holds, batch["a_text"].to_pylist(), batch["b_text"].to_pylist())

@@ -47,12 +47,18 @@ def sibling_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkS
     return sibling
 
 
-@contextmanager
-def preferring(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use ``preferred`` for those settings that the session leaves unset."""
+def prefer(spark: SparkSession, preferred: Mapping[str, str]) -> list[str]:
+    """From now on, use ``preferred`` for those settings that the session leaves unset. Returns their keys."""
     unset = [key for key in preferred if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, preferred[key])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``preferred`` for those settings that the session leaves unset."""
+    unset = prefer(spark, preferred)
     try:
         yield
     finally:

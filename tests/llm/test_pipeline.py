@@ -1,13 +1,15 @@
 import hashlib
 import random
+import weakref
 
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from shelfmark.llm.batches import frugal
 from shelfmark.scratch import stash
 from tests.building import arrow_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.building import DOCUMENTS, documents, prose
 
 
@@ -36,6 +38,26 @@ def test_each_stage_takes_effect(spark):
     assert_rows([(row.doc_id, row.decoded_sha256) for row in tokenised], digests)
 
 
+def test_tokenising_needs_one_python_worker_per_task_and_small_batches(spark):
+    plan = physical_plan(corpus_pipeline.tokenise(spark, documents(spark, [(1, "some text")]), ""))
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
+    assert spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() == 4 << 20
+
+
+def test_a_finished_task_leaves_nothing_in_its_worker():
+    class Encoder:
+        pass
+
+    @frugal
+    def task(batches):
+        encoder = Encoder()
+        encoder.cache = encoder
+        yield weakref.ref(encoder)
+
+    (encoder,) = task(iter([]))
+    assert encoder() is None
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(arrow_table([], StructType.fromDDL(f"{DOCUMENTS}, n_chars long")), tmp_path / "documents.parquet")
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
