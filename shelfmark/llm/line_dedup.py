@@ -14,13 +14,15 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions import computed_once
 from shelfmark.llm import linking
 from shelfmark.llm.corpus import IDENTITY, identity, join_null_safe, occupy_cores
 from shelfmark.operators.joins import lookup_table, sample_fraction
 from shelfmark.scratch import self_contained, stash
 
 _RING = 1 << 32
-_INDEX_BITS = 30
+# The binary search for a cut has this many steps, which cover all but the longest lines.
+_SEARCH_BITS = 11
 _BYTES_PER_CHARACTER = 2
 # Two independent 64-bit hashes tell lines apart.
 _FINGERPRINT = ["line_hash", "line_check"]
@@ -67,13 +69,19 @@ class LineSimilarity:
 
     def post(self, lines: DataFrame) -> DataFrame:
         """(bucket, line_hash) for each band of each line."""
-        cuts = F.lit([band * _RING // self.bands for band in range(self.bands)])
+        cuts = f"array({', '.join(f'{band * _RING // self.bands}L' for band in range(self.bands))})"
         rings = lines.select("line_hash", F.sort_array(self.shingles("line", "crc32")).alias("ring"))
+        rings = self._with_seeded_buckets(rings)
+        # On a long ring, the search for a cut skips the stretches that end before it.
+        stretch = 1 << _SEARCH_BITS
+        ends = f"sequence({stretch - 1}, size(ring) - 1, {stretch})"
+        skipped = f"transform({cuts}, cut -> {stretch} * size(filter({ends}, last -> ring[last] < cut)))"
+        rings = rings.selectExpr("*", f"if(size(ring) < {stretch}, NULL, {skipped}) AS skips")
         # The seeded buckets follow the cuts, so that one pass over the lines yields both kinds of band.
-        each = F.posexplode(F.concat(cuts, "seeded")).alias("band", "cut")
-        bands = self._with_seeded_buckets(rings).select("line_hash", "ring", each, F.lit(0).alias("start"))
+        bands = rings.selectExpr("line_hash", "ring", "skips", f"posexplode(concat({cuts}, seeded)) AS (band, cut)")
+        bands = bands.withColumn("start", F.expr("ifnull(get(skips, band), 0)"))
         # A binary search for the cut, unrolled so that it stays in generated code.
-        for step in (1 << bit for bit in reversed(range(_INDEX_BITS))):
+        for step in (1 << bit for bit in reversed(range(_SEARCH_BITS))):
             bands = bands.withColumn("start", F.expr(f"if(get(ring, start | {step - 1}) < cut, start | {step}, start)"))
 
         # Removing repeats is costly and seldom needed, so it is tried on ever longer stretches of the ring.
@@ -101,8 +109,11 @@ class LineSimilarity:
         sets = linking.with_both(pairs, lines.select("node", "line")).select(
             "a", "b", F.explode(F.array(F.array(self.shingles("a_line"), self.shingles("b_line")))).alias("sets")
         )
-        jaccard = F.expr("size(array_intersect(sets[0], sets[1])) / size(array_union(sets[0], sets[1]))")
-        return sets.where(jaccard >= self.threshold).select("a", "b")
+        sets = sets.withColumn("shared", computed_once(F.expr("size(array_intersect(sets[0], sets[1]))")))
+        # Counting repeats can only enlarge the union, so most links are proven without building it.
+        at_least = F.expr("shared / (size(sets[0]) + size(sets[1]) - shared)")
+        jaccard = F.expr("shared / size(array_union(sets[0], sets[1]))")
+        return sets.where((at_least >= self.threshold) | (jaccard >= self.threshold)).select("a", "b")
 
 
 def _has_content(text: str) -> Column:

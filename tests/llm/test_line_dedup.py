@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def test_lines_with_few_shingles_share_a_band_at_the_threshold(spark, chars, rep
     assert len(pairs) > 3000 and met.select("line_hash").distinct().count() >= 0.997 * len(pairs)
 
 
+def test_a_band_holds_the_first_distinct_hashes_after_its_cut(spark):
+    chance = random.Random(7)
+    lines = [prose(chance, 3000)[:chars] for chars in (70, 300, 2054, 2055, 2056, 4103, 9000)]
+    lines += [prose(chance, 30) * repeats for repeats in (2, 3, 4, 60)]
+    bands = []
+    for number, line in enumerate(lines):
+        hashes = {zlib.crc32(line[at : at + 8].encode("utf-16-be")) for at in range(len(line) - 7)}
+        for band in range(12):
+            bands.append((number, band, sorted(hashes, key=lambda value: (value - band * 2**32 // 12) % 2**32)[:4]))
+    expected = frame(spark, bands, "line_hash long, band int, hashes array<long>")
+    postings = LineSimilarity().post(frame(spark, list(enumerate(lines)), "line_hash long, line string"))
+    assert_rows(postings, expected.select(F.xxhash64("band", "hashes"), "line_hash"))
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(5), 40_000)
     rows = [
