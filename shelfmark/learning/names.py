@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import computed_once
 from shelfmark.functions.encodings import repaired_mojibake
 from shelfmark.functions.folding import plain_form
+from shelfmark.operators.joins import lookup_table
 from shelfmark.scratch import stash
 
 SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
@@ -21,7 +22,8 @@ _FAMILY_FIRST = r"^([^,]+),\s*([^,]+)$"
 def _name_parts(authors: DataFrame) -> DataFrame:
     piece = F.regexp_replace("author", _PUNCTUATED_SUFFIX, " $1")
     listed = F.when(piece.rlike(_LIST_OF_FULL_NAMES), F.replace(piece, F.lit(","), F.lit(" &"))).otherwise(piece)
-    names = authors.select("author").distinct().withColumn("written", F.explode(F.split(listed, _BETWEEN_NAMES)))
+    pieces = authors.select("author").distinct().withColumn("names", F.split(listed, _BETWEEN_NAMES))
+    names = pieces.select("author", (F.size("names") == 1).alias("alone"), F.explode("names").alias("written"))
     bare = F.regexp_replace(F.coalesce(repaired_mojibake("written"), "written"), _NOT_PART_OF_A_NAME, "")
     names = names.withColumn("written", computed_once(F.regexp_replace(bare, _FAMILY_FIRST, "$2 $1")))
 
@@ -32,6 +34,7 @@ def _name_parts(authors: DataFrame) -> DataFrame:
     middle = F.array_join(F.slice(rest, 1, F.greatest(F.size(rest) - 1, F.lit(0))), " ")
     return names.select(
         "author",
+        "alone",
         "written",
         F.coalesce(F.get("words", 0), "author").alias("given"),
         F.nullif(middle, F.lit("")).alias("middle"),
@@ -43,7 +46,7 @@ def _name_parts(authors: DataFrame) -> DataFrame:
 def _contested(parts: DataFrame, group: str, part: str) -> DataFrame:
     """The groups in which ``part`` has several values."""
     varies = (F.min(part) != F.max(part)).alias(f"{part}_matters")
-    return parts.groupBy(group).agg(varies).where(f"{part}_matters")
+    return lookup_table(parts.dropna(subset=part).groupBy(group).agg(varies).where(f"{part}_matters"))
 
 
 def parsed_names(authors: DataFrame) -> DataFrame:
@@ -51,6 +54,7 @@ def parsed_names(authors: DataFrame) -> DataFrame:
 
     ``short_name`` is the initial and family name, and ``base_name`` the given and family name. ``name`` adds the
     ``middle`` names and the ``suffix`` wherever the collection has conflicting ones, so such spellings never share it.
+    A name is ``alone`` if its piece holds no other.
     """
     initial = F.when(F.isnull("family"), F.col("given")).otherwise(F.substring("given", 1, 1))
     forms = {"short_name": F.concat_ws(" ", initial, "family"), "base_name": F.concat_ws(" ", "given", "family")}
@@ -59,7 +63,7 @@ def parsed_names(authors: DataFrame) -> DataFrame:
     judged = judged.join(_contested(parts, "short_name", "suffix"), "short_name", "left")
     suffix = F.when(F.col("suffix_matters"), F.col("suffix"))
     name = F.concat_ws(" ", "given", F.when(F.col("middle_matters"), F.col("middle")), "family", suffix)
-    return judged.select("author", "written", *forms, name.alias("name"), "middle", suffix.alias("suffix"))
+    return judged.select("author", "alone", "written", *forms, name.alias("name"), "middle", suffix.alias("suffix"))
 
 
 def is_in_full() -> Column:

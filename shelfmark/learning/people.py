@@ -8,20 +8,22 @@
    who clearly dominates their name. Failing both, they are persons of their own.
 
 Conflicting middle names or suffixes are never joined. Mentions aren't compared in pairs: they meet by grouping on a
-short name and a clue.
+short name and a clue. The clues travel once, packed, to blocks of short names, and are weighed and compared there.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark import settings
+from shelfmark.functions.missing import is_known
 from shelfmark.functions.text import lower_case
 from shelfmark.learning.names import is_in_full, may_stand_for, parsed_names
+from shelfmark.operators.blocks import BLOCK, PIECES, Blocks, KeyedBlocks
 from shelfmark.operators.components import component_roots
-from shelfmark.operators.documents import document_authors, document_journals, phrase_rows
-from shelfmark.operators.joins import lookup_table, tiled_join
-from shelfmark.scratch import self_contained, stash
-from shelfmark.session import concurrently
+from shelfmark.operators.documents import document_authors, phrase_rows
+from shelfmark.operators.joins import lookup_table
+from shelfmark.scratch import ScratchTable, cached, self_contained, stash
+from shelfmark.session import concurrently, preferring
 
 # What a clue of each kind weighs if it occurs under one name only. A co-author is two clues, one for each form of name.
 CLUE_WEIGHTS = {"document": 1.0, "name": 0.5, "short_name": 0.5, "journal": 1.0, "phrase": 0.35}
@@ -39,89 +41,183 @@ _TOLD_APART = 0.3
 # Decimals add up alike in any order.
 _EXACT = "decimal(8, 5)"
 
+# What travels of each clue.
+_PACKED = ("most", "holders", "clue")
+
+# Looking a clue up in a document moves about as many bytes as listing this many. It never changes a result.
+_LOOKUP_COST = 4
+
+# A spelling, with all its forms, takes up as much of a block as this many rows of numbers.
+_ROWS_PER_SPELLING = 4
+
+# The stashed tables are mostly names and hex keys, which Spark's default codec hardly shrinks.
+_DENSE_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+
+def _key(kind: str, value: Column | str) -> Column:
+    return F.xxhash64(F.lit(kind), value)
+
 
 def _clue(kind: str, value: Column | str) -> list[Column]:
-    return [F.xxhash64(F.lit(kind), value).alias("clue"), F.lit(CLUE_WEIGHTS[kind]).alias("most")]
+    return [_key(kind, value).alias("clue"), F.lit(CLUE_WEIGHTS[kind]).alias("most")]
+
+
+def _digest() -> Column:
+    return F.md5(F.to_json(F.array("dkey", "name")))
+
 
+def _numbered(blocks: Blocks, spellings: DataFrame) -> DataFrame:
+    """Number each ``mention`` in the order of its digest, and mark the ``first`` of its spellings."""
+    stretch = F.shiftright(F.conv(F.substring(_digest(), 1, 8), 16, 10).cast("long") * blocks.count, 32)
+    dealt = blocks.send(spellings.withColumn(BLOCK, stretch.cast("int"))).withColumn("digest", _digest())
+    # Only equal rows tie in this order, so a block that is lost gets the same numbers again.
+    ordered = dealt.sortWithinPartitions(BLOCK, "digest", "author", "written")
+    rows = ordered.withColumn("row", F.monotonically_increasing_id())
+    numbered = rows.withColumn("mention", F.min("row").over(Window.partitionBy(BLOCK, "digest")))
+    return cached(numbered.withColumn("first", F.expr("row = mention")).drop("row", "digest"))
 
-def _document_clues(mentions: DataFrame, metadata: DataFrame, keywords: DataFrame) -> DataFrame:
-    """(dkey, clue, most, holders) for every clue that two mentions could share, with its number of documents."""
-    clues = stash(
-        mentions.select("dkey", F.inline(F.array(*(F.struct(*_clue(form, form)) for form in ("name", "short_name")))))
-        .union(document_journals(metadata).select("dkey", *_clue("journal", lower_case("journal"))))
+
+def _document_clues(spellings: DataFrame, metadata: DataFrame, keywords: DataFrame) -> tuple[KeyedBlocks, DataFrame]:
+    """(document, clue, most, holders) for every clue that two mentions could share, with its number of documents."""
+    names = F.inline(F.array(*(F.struct(*_clue(form, form)) for form in ("name", "short_name"))))
+    in_journals = metadata.where(is_known("dkey") & is_known("journal"))
+    listed = (
+        spellings.select("dkey", names)
+        .union(in_journals.select("dkey", *_clue("journal", lower_case("journal"))))
         .union(phrase_rows(keywords).select("dkey", *_clue("phrase", "phrase")))
-        .distinct()
+        .union(spellings.select("dkey", *_clue("document", "dkey")))
+        .select(_key("document", "dkey").alias("document"), "clue", "most")
     )
-    repeated = lookup_table(clues.groupBy("clue").agg(F.count("*").alias("holders")).where("holders > 1"))
-    itself = mentions.select("dkey", *_clue("document", "dkey"), F.lit(1).alias("holders")).distinct()
-    return stash(clues.join(repeated, "clue").unionByName(itself))
+    blocks = KeyedBlocks.measure(listed, "document")
+    clues, is_itself = cached(blocks.deal(listed, "clue").distinct()), F.expr("clue = document")
+    counts = clues.where(~is_itself).groupBy("clue").agg(F.count("*").cast("int").alias("holders"))
+    counted = blocks.look_up(clues, counts.where("holders > 1"), "clue", how="left")
+    useful = counted.where(F.isnotnull("holders") | is_itself).fillna({"holders": 1})
+    return blocks, cached(useful.sortWithinPartitions(BLOCK, "document", "most", "holders"))
 
 
-def _mention_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each mention with its document's clues, which are combined with its short name.
+def _workloads(mentions: DataFrame, clues: DataFrame) -> DataFrame:
+    """Per short name: its ``widest`` document if any is wide, whether to ``look_up`` clues there, and the ``size``.
 
-    The authors of a huge document aren't multiplied out with its clues. Each short name defers its widest document,
-    and only the clues of its other documents are looked up in that one. No clue that two documents share is missed.
+    The size is about the number of clues that are left to be listed for its mentions.
     """
-    sizes = clues.select("dkey").union(mentions.select("dkey")).groupBy("dkey").count()
-    wide = lookup_table(sizes.where(F.col("count") > settings.WIDE_GROUP.of(clues.sparkSession)))
-    in_wide = mentions.join(wide, "dkey").groupBy("short_name")
-    widest = lookup_table(in_wide.agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
-    deferred, direct = (mentions.join(widest, ["short_name", "dkey"], how) for how in ("left_semi", "left_anti"))
+    rows = clues.select("document").union(mentions.select("document"))
+    widths = stash(rows.groupBy("document").agg(F.count("*").alias("width")))
+    wide = lookup_table(widths.where(F.col("width") > settings.WIDE_GROUP.of(clues.sparkSession)))
+    in_wide = mentions.join(wide, "document").groupBy("short_name", "width", "dkey", "document").count()
+    widest = in_wide.groupBy("short_name").agg(F.max(F.struct("width", "dkey", "document", "count")).alias("top"))
+    totals = mentions.join(widths.hint("merge"), "document").groupBy("short_name").agg(F.sum("width").alias("total"))
+    spared, rest = F.expr("top.width * top.count"), F.expr("total - top.width * top.count")
+    look_up = F.coalesce(spared > _LOOKUP_COST * rest, F.lit(False))
+    size = F.when(look_up, 2 * rest).otherwise(F.col("total"))
+    return totals.join(widest, "short_name", "left").select(
+        "short_name", F.col("top.document").alias("widest"), look_up.alias("look_up"), size.alias("size")
+    )
+
+
+def _is_own_name() -> Column:
+    return F.col("clue").isin(F.col("name"), F.col("short_name"))
+
 
-    is_own_name = F.col("clue").isin(*(_clue(form, form)[0] for form in ("name", "short_name")))
-    listed = stash(tiled_join(clues, direct, "dkey").where(~is_own_name))
-    sought = listed.select("short_name", "clue").join(widest, "short_name").distinct()
-    found = sought.join(clues, ["dkey", "clue"]).join(deferred, ["short_name", "dkey"])
-    return listed.unionByName(found).withColumn("clue", F.xxhash64("short_name", "clue"))
+def _packed_clues(by_document: KeyedBlocks, clues: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each mention with its document's clues, in parallel arrays of bounded length."""
+    place = F.row_number().over(Window.partitionBy(BLOCK, "document").orderBy("most", "holders"))
+    numbered = clues.withColumn("pack", F.floor(place / settings.WIDE_GROUP.of(clues.sparkSession)))
+    gathered = F.sort_array(F.collect_list(F.struct(*_PACKED))).alias("all")
+    packs = numbered.groupBy(BLOCK, "document", "pack").agg(gathered)
+    packs = packs.select(BLOCK, "document", *(F.col("all")[field].alias(field) for field in _PACKED))
+    listed = by_document.join(packs, mentions.where("NOT (deferred AND look_up)"))
+
+    elsewhere = by_document.join(clues, mentions.where("look_up AND NOT deferred")).where(~_is_own_name())
+    sought = by_document.deal(elsewhere.select("short_name", F.col("widest").alias("document"), "clue"), "clue")
+    present = clues.join(sought.distinct().hint("merge"), [BLOCK, "document", "clue"])
+    found = present.join(mentions.where("deferred AND look_up"), ["short_name", "document"])
+    found = found.withColumns({field: F.array(field) for field in _PACKED})
+    return listed.unionByName(found).select("mention", "name", "short_name", "deferred", *_PACKED)
+
+
+def _mention_clues(spellings: DataFrame, metadata: DataFrame, keywords: DataFrame) -> tuple[KeyedBlocks, DataFrame]:
+    """Each mention with its document's clues, which are combined with its short name. A clue lies in one block.
+
+    The authors of a huge document aren't multiplied out with its clues. Each short name defers its widest document, of
+    whose clues only those of its other documents count. They are looked up there, unless listing all is cheaper. No
+    clue that two documents share is missed.
+    """
+    by_document, clues = _document_clues(spellings, metadata, keywords)
+    keys = {"document": _key("document", "dkey"), **{form: _key(form, form) for form in ("name", "short_name")}}
+    mentions = spellings.where("first").withColumns(keys).select("mention", "dkey", *keys)
+    workloads = stash(_workloads(mentions, clues))
+    by_name = KeyedBlocks.for_sizes(workloads, "short_name")
+    planned = mentions.drop("dkey").join(lookup_table(workloads.drop("size").dropna()), "short_name", "left")
+    planned = stash(planned.fillna({"look_up": False}).withColumn("deferred", F.expr("document <=> widest")))
+
+    # The clues of a very frequent short name go to several blocks, and so travel singly.
+    is_split = F.col(PIECES) > 1
+    parts = F.explode(F.sequence(F.lit(1), F.when(is_split, F.size("clue")).otherwise(1)))
+    cut = {field: F.when(is_split, F.slice(field, "part", 1)).otherwise(F.col(field)) for field in _PACKED}
+    packs = by_name.with_pieces(_packed_clues(by_document, clues, planned)).withColumn("part", parts).withColumns(cut)
+    unpacked = F.inline(F.arrays_zip(*_PACKED))
+    held = by_name.deal(packs, F.col("clue")[0]).select(BLOCK, "mention", "name", "short_name", "deferred", unpacked)
+    return by_name, held.where(F.col("deferred") | ~_is_own_name()).withColumn("clue", F.xxhash64("short_name", "clue"))
 
 
 def _shared_clues(held: DataFrame, documents: int) -> DataFrame:
-    """(mention, name, clue, weight, rarity) for the clues that several mentions of a short name have.
+    """(mention, hub, clue, weight, rarity) for the clues that several mentions of a short name have.
 
     The weight grows with the clue's information, as a share of what it takes to single out those mentions' documents.
+    The ``hub`` is the first mention of the same name that has the clue.
     """
-    sharers = lookup_table(held.groupBy("clue").agg(F.count("*").alias("sharers")).where("sharers > 1"))
+    sharing = Window.partitionBy(BLOCK, "clue")
+    counted = held.withColumns({"sharers": F.count("*").over(sharing), "unsought": F.min("deferred").over(sharing)})
     holders = F.least("holders", F.lit(documents))
     share = F.log(documents / holders) / F.log((documents + 1) / F.least("sharers", holders))
     factors = {"weight": F.pow(share, 2), "rarity": F.log((documents + 1) / holders)}
-    measures = {name: (F.col("most") * factor).cast(_EXACT) for name, factor in factors.items()}
-    return stash(held.join(sharers, "clue").withColumns(measures).select("mention", "name", "clue", *measures))
+    measures = [(F.col("most") * factor).cast(_EXACT).alias(name) for name, factor in factors.items()]
+    hub = F.min("mention").over(Window.partitionBy(BLOCK, "clue", "name")).alias("hub")
+    return cached(counted.where("sharers > 1 AND NOT unsought").select(BLOCK, "mention", hub, "clue", *measures))
 
 
 def _career_of(shared: DataFrame) -> DataFrame:
     """(mention, career) for the mentions that are tied to another. Each clue leads to the first mention that has it."""
-    hubs = lookup_table(shared.groupBy("name", "clue").agg(F.min("mention").alias("hub")))
-    met = shared.join(hubs, ["name", "clue"]).where("mention != hub").groupBy("mention", "hub")
+    met = shared.where("mention != hub").groupBy("mention", "hub")
     ties = met.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= LINK_WEIGHT)
-    roots = component_roots(ties.select("hub", F.explode(F.array("mention", "hub")).alias("mention")), "hub", "mention")
+    ends = ties.selectExpr("string(hub) AS hub", "explode(array(string(mention), string(hub))) AS mention")
+    roots = component_roots(ends, "hub", "mention").selectExpr("bigint(mention) AS mention", "bigint(root) AS root")
     return roots.join(lookup_table(roots.groupBy("root").agg(F.min("mention").alias("career"))), "root").drop("root")
 
 
 def _careers(spellings: DataFrame, career_clues: DataFrame, documents: int) -> DataFrame:
     """Each career's name, its number of ``documents``, and whether it ``stands`` as a person of that name."""
-    cohesion = career_clues.groupBy("career").agg(F.sum(F.expr("(mentions - 1) * rarity")).alias("cohesion"))
+    repeated = career_clues.where("mentions > 1")
+    cohesion = repeated.groupBy("career").agg(F.sum(F.expr("(mentions - 1) * rarity")).alias("cohesion"))
     described = spellings.groupBy("career", "name", "base_name", "short_name", "suffix").agg(
-        F.max("middle").alias("middle"), F.count_distinct("mention").alias("documents")
+        F.max("middle").alias("middle"), F.count_if("first").alias("documents")
     )
     careers = stash(described.join(cohesion, "career", "left"))
     names = careers.groupBy("name").agg(
         F.max(F.struct("documents", "career"))["career"].alias("largest"),
         (_CLUES_PER_NAME * F.log((documents + 1) / F.sum("documents"))).alias("worth"),
+        (F.count("*") > 1).alias("rivalled"),
     )
-    stands = F.expr("career = largest OR coalesce(cohesion > worth, false)")
-    return careers.join(lookup_table(names), "name").withColumn("stands", stands)
+    ranked = careers.join(lookup_table(names.where("rivalled").drop("rivalled")), "name", "left")
+    stands = F.expr("largest IS NULL OR career = largest OR coalesce(cohesion > worth, false)")
+    return ranked.withColumn("stands", stands).drop("largest", "worth", "cohesion")
 
 
 def _as_person() -> Column:
     return F.struct("documents", "career", "name", "middle", "suffix").alias("person")
 
 
-def _by_shared_work(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
+def _is_settled() -> Column:
+    return F.col("stands") & is_in_full()
+
+
+def _by_shared_work(blocks: Blocks, careers: DataFrame, career_clues: DataFrame) -> DataFrame:
     """(career, by_work) for the unsettled careers. Each clue speaks for the fully named person who has it most."""
-    held, settled = career_clues.join(careers, "career"), F.col("stands") & is_in_full()
-    owners = held.where(settled).groupBy("clue").agg(F.max(F.struct("mentions", _as_person()))["person"].alias("owner"))
-    offers = held.where(~settled).join(lookup_table(owners), "clue").where(may_stand_for(F.col("owner")))
+    held, settled = blocks.look_up(career_clues, careers, "career"), _is_settled()
+    claim = F.max(F.when(settled, F.struct("mentions", _as_person()))).over(Window.partitionBy(BLOCK, "clue"))
+    owned = held.withColumn("owner", claim["person"])
+    offers = owned.where(~settled & may_stand_for(F.col("owner")))
     sums = offers.groupBy("career", F.col("owner.career").alias("by_work")).agg(F.sum("weight").alias("weight"))
     best = F.max(F.struct("weight", "by_work"))["by_work"].alias("by_work")
     return sums.where(F.col("weight") >= CHOICE_WEIGHT).groupBy("career").agg(best)
@@ -141,15 +237,16 @@ def _dominant(careers: DataFrame, name_form: str, alias: str, told_apart: float
     return lookup_table(dominated.select(name_form, alias))
 
 
-def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
+def _decisions(blocks: Blocks, careers: DataFrame, career_clues: DataFrame) -> DataFrame:
     """Each career's ``person_id`` and the ``basis`` for it."""
     by_work, by_initial, by_name = concurrently(
         careers.sparkSession,
-        lambda: lookup_table(_by_shared_work(careers, career_clues)),
+        lambda: lookup_table(_by_shared_work(blocks, careers, career_clues)),
         lambda: _dominant(careers.where(is_in_full()), "short_name", "by_initial"),
         lambda: _dominant(careers, "base_name", "by_name", _TOLD_APART),
     )
-    offered = careers.join(by_work, "career", "left").join(by_initial, "short_name", "left")
+    offered = careers.where(~_is_settled()).join(by_work, "career", "left").join(by_initial, "short_name", "left")
+    offered = offered.join(by_name, "base_name", "left")
     rules = [
         (F.isnotnull("by_work") & is_in_full(), "by_work", "shared_work"),
         (F.isnotnull("by_work"), "by_work", "initial_and_shared_work"),
@@ -162,37 +259,51 @@ def _decisions(careers: DataFrame, career_clues: DataFrame) -> DataFrame:
         F.when(applies, F.struct(F.col(person).alias("person_id"), F.lit(basis).alias("basis")))
         for applies, person, basis in rules
     ]
-    return offered.join(by_name, "base_name", "left").select("career", F.inline(F.array(F.coalesce(*outcomes))))
+    everyone = offered.unionByName(careers.where(_is_settled()), allowMissingColumns=True)
+    return everyone.select("career", F.inline(F.array(F.coalesce(*outcomes))))
 
 
 @self_contained
-def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
-
-    ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
-    a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
-    """
-    spark, authors = metadata.sparkSession, stash(document_authors(metadata))
+def _people(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
+    spark, authors = metadata.sparkSession, ScratchTable(document_authors(metadata), rows=F.count("*"))
     names, documents = concurrently(
-        spark, lambda: lookup_table(parsed_names(authors)), authors.select("dkey").distinct().count
+        spark, lambda: lookup_table(parsed_names(authors.rows)), authors.rows.select("dkey").distinct().count
     )
-    spellings = stash(authors.join(names, "author").withColumn("mention", F.md5(F.to_json(F.array("dkey", "name")))))
-    mentions = spellings.select("mention", "dkey", "name", "short_name").distinct()
-    shared = _shared_clues(_mention_clues(mentions, _document_clues(spellings, metadata, keywords)), documents)
+    by_mention = Blocks.holding(spark, authors.metrics["rows"] * _ROWS_PER_SPELLING)
+    spellings = _numbered(by_mention, authors.rows.join(names, "author"))
+    by_name, held = _mention_clues(spellings, metadata, keywords)
+    shared = _shared_clues(held, documents)
 
-    tied = _career_of(shared)
+    tied = stash(_career_of(shared))
     spellings, shared = (
-        rows.join(tied, "mention", "left").withColumn("career", F.coalesce("career", "mention"))
-        for rows in (spellings, shared)
+        blocks.look_up(rows, tied, "mention", how="left").withColumn("career", F.coalesce("career", "mention"))
+        for blocks, rows in ((by_mention, spellings), (by_name, shared))
     )
-    career_clues = stash(shared.groupBy("career", "clue", "weight", "rarity").agg(F.count("*").alias("mentions")))
-    decided = lookup_table(_decisions(_careers(spellings, career_clues, documents), career_clues))
+    career_clues = shared.groupBy(BLOCK, "career", "clue", "weight", "rarity").agg(F.count("*").alias("mentions"))
+    career_clues = cached(career_clues)
+    decided = _decisions(by_name, stash(_careers(spellings, career_clues, documents)), career_clues)
 
-    people = spellings.join(decided, "career")
+    people = cached(by_mention.look_up(spellings, stash(decided), "career"))
     counts = people.groupBy("person_id", "written", (~is_in_full()).alias("is_short")).count()
     usual = F.min(F.struct("is_short", -F.col("count"), "written"))["written"].alias("person_name")
-    named = people.join(lookup_table(counts.groupBy("person_id").agg(usual)), "person_id")
-    return named.select("dkey", "author", "person_id", "person_name", "basis").distinct()
+    persons = counts.groupBy(F.col("person_id").alias("mention")).agg(usual)
+    founders = by_mention.look_up(people.where("first"), persons, "mention")
+    digest = F.unhex(_digest()).alias("digest")
+    persons = stash(founders.select(F.col("mention").alias("person_id"), digest, "person_name"))
+    columns = ["dkey", "author", lower_case(F.hex("digest")).alias("person_id"), "person_name", "basis"]
+    # Only a piece that holds several names can name a person twice.
+    single, several = (by_mention.look_up(people.where(kind), persons, "person_id") for kind in ("alone", "NOT alone"))
+    return single.select(columns).union(several.select(columns).distinct())
+
+
+def disambiguate_authors(metadata: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each document's ``author`` pieces with the ``person_id`` and usual ``person_name`` of whoever they name.
+
+    ``basis`` says how that was decided: ``shared_work`` or ``same_name``, and for an initial that was matched to
+    a full name ``initial_and_shared_work`` or ``likeliest_full_name``.
+    """
+    with preferring(metadata.sparkSession, _DENSE_TABLES):
+        return _people(metadata, keywords)
 
 
 def pair_accuracy(people: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.learning import classification, topics
+from shelfmark.learning import classification, people, topics
 from shelfmark.operators.blocks import BLOCK, KeyedBlocks
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -28,6 +28,20 @@ def test_blocks_split_a_hot_key_and_change_no_join_result(spark, large_scale, co
         assert_rows(joined.drop(BLOCK), rows.join(side, "k", how))
 
 
+def test_clues_are_not_shuffled_singly_for_each_author(spark, no_broadcasts, tmp_path):
+    """Ten made-up teams of five wrote 100 documents each, with 100 phrases: 500,000 pairs of mention and phrase."""
+    team = "array_join(transform(sequence(1, 5), n -> concat('Ann Lee', id % 10, n)), ';') AS author"
+    metadata = spark.range(1000).selectExpr("string(id) AS dkey", team, "'' AS journal")
+    phrase = "concat(id DIV 100 % 10, ' ', id % 100) AS keywords_lc"
+    keywords = spark.range(100_000).selectExpr("string(id DIV 100) AS dkey", phrase)
+
+    def job():
+        found = people.disambiguate_authors(metadata, keywords).collect()
+        assert len(found) == 5000 and len({row.person_id for row in found}) == 50
+
+    assert 0 < shuffled_rows(spark, tmp_path, job) < 500_000
+
+
 def test_features_are_shuffled_once(spark, no_broadcasts, tmp_path):
     documents = spark.range(1000).selectExpr("string(id) AS dkey", "'train' AS role", "string(id % 10) AS label")
     feature = "id DIV 100 % 10 * 100 + id % 100 AS feature"
