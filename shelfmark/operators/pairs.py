keyword_cooccurrence: bound the pairs that one task counts

Symptom: On large collections the tasks that count phrase pairs run short of memory and spill to disk.
Evidence: They keep a counter per pair, yet their number followed the input bytes: 0.04 GB gave 11.1 million counters in 12 tasks, with up to 101 MB in a task that makes pairs and 84 MB in one that adds them up.
Fix: Work out the number of pairs from the document sizes and use a task per million of them (spark.shelfmark.taskPairs), also in coauthor_pairs. Pairs are still summed before the shuffle, and the stored sizes also give the number of documents.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 726 s, shuffle 3.91 -> 3.88 GB, spill 0.16 -> 0.00 GB, read 4.64 -> 4.08 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 3300 -> 2733 s, shuffle 26.95 -> 25.80 GB, spill 0.68 -> 0.00 GB, read 27.58 -> 24.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 760 -> 695 s, shuffle 3.12 -> 2.97 GB, spill 0.05 -> 0.00 GB, read 4.45 -> 4.15 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -5,20 +5,40 @@ is added afterwards by looking them up. This is the prefix filter of set-similar
 Kaushik, 2006) with the documents ordered by size.
 """
 
+import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.operators.joins import Salting, salted_join, tiled_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
-from shelfmark.session import concurrently, full_width
+from shelfmark.session import concurrently, full_width, preferring
 
+# A pair is two 64-bit ids.
+_BYTES_PER_PAIR = 16
 
-def _tiles(members: DataFrame, width: int) -> DataFrame:
+
+def _total(rows: DataFrame, amount: str) -> int:
+    return rows.agg(F.sum(F.expr(amount))).first()[0] or 0
+
+
+def _tasks_for(spark: SparkSession, pairs: int) -> int:
+    return max(full_width(spark), math.ceil(pairs / settings.TASK_PAIRS.of(spark)))
+
+
+def _shuffle_settings(spark: SparkSession, pairs: int) -> dict[str, str]:
+    """Settings under which the tasks that add up ``pairs`` get about as few of them as the tasks that make them."""
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(_tasks_for(spark, pairs)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(settings.TASK_PAIRS.of(spark) * _BYTES_PER_PAIR),
+    }
+
+
+def _tiles(members: DataFrame, width: int, tasks: int) -> DataFrame:
     """Cut wide documents into blocks, and meet each block's ``openers`` with every block of ``partners``."""
     blocks = F.ceil(F.col("size") / width).cast("int")
     placed = members.withColumns({"blocks": blocks, "block": F.pmod(F.hash("member.id"), blocks)})
@@ -31,30 +51,38 @@ def _tiles(members: DataFrame, width: int) -> DataFrame:
     )
     # Tiles are small but much work. Left to itself, adaptive execution would merge them into a few tasks.
     tiles = openers.hint("merge").join(partners, ["dkey", "block"])
-    tiles = tiles.repartition(full_width(members.sparkSession), "dkey", "own_block", "block")
+    tiles = tiles.repartition(tasks, "dkey", "own_block", "block")
     return tiles.select("openers", "partners")
 
 
-def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> DataFrame:
+def document_sizes(memberships: DataFrame) -> DataFrame:
+    """The number of rows of each ``dkey``, as its ``size``."""
+    return memberships.groupBy("dkey").agg(F.count("*").alias("size"))
+
+
+def frequent_pairs(memberships: DataFrame, item: str, min_documents: int, sizes: DataFrame | None = None) -> DataFrame:
     """All pairs of items that share at least ``min_documents`` documents.
 
-    ``memberships`` are stored, distinct (dkey, item) rows. The result has ``<item>_a`` before ``<item>_b``, their
-    shared ``documents``, and each one's own ``documents_a`` and ``documents_b``.
+    ``memberships`` are stored, distinct (dkey, item) rows, and ``sizes`` their stored ``document_sizes`` if the caller
+    has them. The result has ``<item>_a`` before ``<item>_b``, their shared ``documents``, and each one's own
+    ``documents_a`` and ``documents_b``.
 
     Rarer items are dropped first. Each other item defers up to ``min_documents - 1`` of its widest documents, and two
     items that both defer a document aren't paired in it. A frequent pair shares more documents than both can
     defer, so it is found in another one, and the documents that both deferred are added to its count.
+
+    A task keeps a counter for every pair that it meets, so the number of tasks follows the pairs, not the rows.
     """
     spark = memberships.sparkSession
     width = settings.WIDE_GROUP.of(spark)
-    sizes = memberships.groupBy("dkey").agg(F.count("*").alias("size"))
-    # Wide documents are numbered, since every member carries those that it defers into the pairs.
-    by_document, by_item, wide = concurrently(
+    by_document, by_item, sizes = concurrently(
         spark,
         lambda: Salting.measure(memberships, "dkey"),
         lambda: Salting.measure(memberships, item),
-        lambda: stash(sizes.where(F.col("size") > width).withColumn("number", F.monotonically_increasing_id())),
+        lambda: sizes or stash(document_sizes(memberships)),
     )
+    # Wide documents are numbered, since every member carries those that it defers into the pairs.
+    wide = stash(sizes.where(F.col("size") > width).withColumn("number", F.monotonically_increasing_id()))
     in_wide, in_narrow = stash(by_document.join(memberships, wide)), by_document.join(memberships, wide, "left_anti")
     widest = top_per_group(in_wide, item, [F.desc("size"), "number"], min_documents - 1)
     frequent = memberships.groupBy(item).agg(F.count("*").alias("total")).where(F.col("total") >= min_documents)
@@ -64,10 +92,16 @@ def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> Dat
     def member(is_open: Column) -> Column:
         return F.struct("id", "deferred", F.coalesce(is_open, F.lit(True)).alias("open"))
 
-    narrow = by_item.join(in_narrow, items).groupBy("dkey").agg(F.collect_list(member(F.lit(True))).alias("openers"))
     is_open = ~F.array_contains("deferred", F.col("number"))
-    wide_members = by_item.join(in_wide, items).withColumn("member", member(is_open))
-    tiles = narrow.select("openers", F.col("openers").alias("partners")).union(_tiles(wide_members, width))
+    wide_members = stash(by_item.join(in_wide, items).select("dkey", "size", member(is_open).alias("member")))
+    per_document = wide_members.groupBy("dkey").agg((F.count_if("member.open") * F.count("*")).alias("pairs"))
+    wide_pairs = _total(per_document, "pairs")
+    narrow_pairs = _total(sizes.where(F.col("size") <= width), "size * (size - 1) DIV 2")
+
+    narrow = by_item.join(in_narrow, items).repartition(_tasks_for(spark, narrow_pairs), "dkey")
+    narrow = narrow.groupBy("dkey").agg(F.collect_list(member(F.lit(True))).alias("openers"))
+    tiles = narrow.select("openers", F.col("openers").alias("partners"))
+    tiles = tiles.union(_tiles(wide_members, width, _tasks_for(spark, wide_pairs)))
 
     both_deferred = [
         F.when(F.array_contains("b.deferred", F.get("a.deferred", place)), 1).otherwise(0)
@@ -81,6 +115,8 @@ def frequent_pairs(memberships: DataFrame, item: str, min_documents: int) -> Dat
         .agg((F.count("*") + F.max(sum(both_deferred, F.lit(0)))).alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
+    with preferring(spark, _shuffle_settings(spark, narrow_pairs + wide_pairs)):
+        pairs = stash(pairs)
 
     hot_ids = tuple(row.id for row in items.where(F.col(item).isin(*by_item.hot)).collect()) if by_item.hot else ()
     for side in ("first", "second"):

@@ -7,7 +7,7 @@ from shelfmark.functions.dates import LAST_YEAR
 from shelfmark.functions.ratios import ratio
 from shelfmark.operators.documents import document_journals, document_phrases, document_years, phrase_rows
 from shelfmark.operators.joins import Salting, salted_join
-from shelfmark.operators.pairs import frequent_pairs, journal_pairs
+from shelfmark.operators.pairs import document_sizes, frequent_pairs, journal_pairs
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import self_contained, stash
 
@@ -85,7 +85,8 @@ def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int
 def keyword_cooccurrence(keywords: DataFrame, min_documents: int = 3) -> DataFrame:
     """Pairs of phrases that share at least ``min_documents`` documents. ``lift`` is 1 for what chance would give."""
     phrases = stash(document_phrases(keywords))
-    all_documents = phrases.agg(F.count_distinct("dkey")).scalar()
+    sizes = stash(document_sizes(phrases))
+    all_documents = sizes.agg(F.count("*")).scalar()
     lift = ratio(F.col("documents").cast("double") * all_documents, F.expr("double(documents_a) * documents_b"))
-    pairs = frequent_pairs(phrases, "phrase", min_documents)
+    pairs = frequent_pairs(phrases, "phrase", min_documents, sizes)
     return pairs.select("phrase_a", "phrase_b", "documents", lift.alias("lift"))

@@ -32,6 +32,9 @@ INLINE_ENTRIES = Limit("spark.shelfmark.inlineEntries", 200)
 # The number of graph edges that one task holds in memory.
 TASK_EDGES = Limit("spark.shelfmark.taskEdges", 1_000_000)
 
+# The number of pairs of phrases or authors that one task counts.
+TASK_PAIRS = Limit("spark.shelfmark.taskPairs", 1_000_000)
+
 # Groups with more members than this are never held in one array or paired up directly.
 WIDE_GROUP = Limit("spark.shelfmark.wideGroup", 128)
 

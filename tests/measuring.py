@@ -7,8 +7,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
-    """The rows that ``job`` shuffles, by an event log that is written into the empty ``folder``."""
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Spark's metrics for each task of ``job``, by an event log that is written into the empty ``folder``."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -25,5 +25,9 @@ def shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], object])
         log.stop()
     with open(folder / "job", "rb") as events:
         tasks = [json.loads(event) for event in events if event.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-    metrics = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in metrics)
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+
+
+def shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The rows that ``job`` shuffles, by an event log that is written into the empty ``folder``."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, folder, job))

@@ -6,7 +6,7 @@ from datetime import date
 from shelfmark.operators.cleaning import best_records
 from shelfmark.operators.deliveries import delivery_diff
 from shelfmark.operators.metadata_quality import duplicate_groups, metadata_duplicates
-from shelfmark.operators.phrases import journal_signature_keywords
+from shelfmark.operators.phrases import journal_signature_keywords, keyword_cooccurrence
 from tests.building import keyword_frame, metadata_frame
 from tests.comparing import assert_rows
 
@@ -46,3 +46,11 @@ def test_signature_phrases_are_frequent_in_a_journal_and_rare_among_journals(spa
     keywords = keyword_frame(spark, [(dkey, None, phrase) for dkey, phrase in [*held, ("B1", "fern"), ("C1", "fern")]])
     expected = [("A", "moss", 2, 1, 2 * math.log(3)), *((journal, "fern", 1, 2, math.log(1.5)) for journal in "BC")]
     assert_rows(journal_signature_keywords(keywords, metadata, n=1), expected)
+
+
+def test_phrases_occur_together_once_per_document_and_never_under_a_missing_key(spark, any_scale):
+    held = [(dkey, phrase) for dkey in ("a", "b", "c", "N/A", "", None) for phrase in ("fern", "moss", "", None)]
+    held += [("d", "fern"), ("e", "reed"), ("f", None), *(("a", f"rare {number}") for number in range(8))]
+    keywords = keyword_frame(spark, [(dkey, None, phrase) for dkey, phrase in held * 2])
+    assert_rows(keyword_cooccurrence(keywords), [("fern", "moss", 3, 3 * 5 / (4 * 3))])
+    assert_rows(keyword_cooccurrence(keywords.where("dkey IS NULL")), [])

@@ -18,6 +18,7 @@ from shelfmark.scratch import stash
 from shelfmark.sources.collection import entries
 from tests.building import frame
 from tests.comparing import assert_rows, physical_plan
+from tests.measuring import task_metrics
 
 
 @pytest.fixture
@@ -92,6 +93,23 @@ def test_frequent_pairs_are_exact_with_many_wide_documents(spark, large_scale, m
     )
 
 
+@pytest.mark.parametrize("width", [128, 10], ids=["narrow", "wide"])
+def test_pairs_are_counted_in_as_many_tasks_as_their_number_needs(spark, configure, tmp_path, width):
+    limit, chance = 10_000, random.Random(0)
+    configure({settings.TASK_PAIRS.key: limit, settings.WIDE_GROUP.key: width})
+    # Spark merges partitions of under a megabyte, which is far more than this limit allows.
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"})
+    documents = [sorted(chance.sample(range(2000), 60)) for _ in range(200)]
+    shared = Counter(pair for items in documents for pair in itertools.combinations(items, 2))
+    rows = [(str(number), item) for number, items in enumerate(documents) for item in items]
+    memberships, found = stash(frame(spark, rows, "dkey string, item int")), []
+
+    tasks = task_metrics(spark, tmp_path, lambda: found.extend(frequent_pairs(memberships, "item", 3).collect()))
+    assert_rows([row[:3] for row in found], [(*pair, count) for pair, count in shared.items() if count >= 3])
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 3 * limit
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3 * limit
+
+
 def test_a_document_with_billions_of_pairs_is_not_multiplied_out(spark):
     """It holds all 100,000 items, and each item also shares one small document with one other item."""
     documents = "explode(array('huge', string(id DIV 2))) AS dkey"
