journal_signature_keywords: shuffle only the rows of wide documents

Symptom: A single document with many journals made the query shuffle whole tables again, 439 MB in all for 0.07 GB of input.
Evidence: All phrases were made distinct (84 MB) to find that document's 7, all counts were regrouped (37 MB) to add 63 candidates, and the journals were derived four times.
Fix: Pick out the wide documents before the distinct, add their candidates with an anti join and store the journals once; author_profiles shares the pairing code. The two lookup tables are broadcast only if they measure within spark.shelfmark.broadcastBytes, and are otherwise joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 486 s, shuffle 4.58 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 304 -> 247 MB; at 6 GB of input CPU 2074 -> 1353 s, shuffle 26.93 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 7.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 636 -> 457 s, shuffle 4.04 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.41 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 304 -> 252 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.operators.joins import Salting, salted_join, tiled_join
+from shelfmark.operators.joins import Salting, fits_broadcast, salted_join, tiled_join
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.scratch import stash
 from shelfmark.session import concurrently, full_width, preferring
@@ -159,20 +159,23 @@ def journal_pairs(
         return pairs.groupBy(owner, target).agg(F.count("*").alias("documents"))
 
     limit = settings.FAN_OUT.of(journals.sparkSession)
-    wide = journals.groupBy("dkey").count().where(F.col("count") > limit).select("dkey")
+    journals = stash(journals)
+    wide = stash(journals.groupBy("dkey").count().where(F.col("count") > limit).select("dkey"))
     if wide.isEmpty():
         return JournalPairs(counted(by_document.join(others, journals)).withColumn("in_deferred", F.lit(False)))
 
-    wide = stash(wide)
     owners, targets = (journals, others) if owner == "journal" else (others, journals)
-    wide_sides = [partial(stash, by_document.join(side, wide, "left_semi")) for side in (owners, targets)]
+    # Few keys need no salt, and without one Spark picks out their rows before it shuffles a side to make it distinct.
+    salting, keys = (Salting("dkey"), F.broadcast(wide)) if fits_broadcast(wide) else (by_document, wide)
+    wide_sides = [partial(stash, salting.join(side, keys, "left_semi")) for side in (owners, targets)]
     wide_owners, wide_targets = concurrently(journals.sparkSession, *wide_sides)
     sized = salted_join(wide_owners, wide_targets.groupBy("dkey").count(), "dkey")
     deferred = stash(sized.groupBy(owner).agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
 
     in_narrow = by_document.join(others, by_document.join(journals, wide, "left_anti"))
     in_wide = tiled_join(wide_targets, wide_owners.join(deferred, ["dkey", owner], "left_anti"), "dkey")
-    listed = salted_join(stash(counted(in_narrow.unionByName(in_wide))), deferred, owner, "left")
+    counts = stash(counted(in_narrow.unionByName(in_wide)))
+    listed = salted_join(counts, F.broadcast(deferred) if fits_broadcast(deferred) else deferred, owner, "left")
 
     found = wide_targets.withColumn("in_deferred", F.lit(True))
     looked_up = listed.where(F.isnotnull("dkey")).join(found, ["dkey", target], "left")

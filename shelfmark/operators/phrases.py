@@ -71,8 +71,9 @@ def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int
     if pairs.deferred is not None:
         # Of the phrases that a journal has from its deferred document alone, only the rarest can reach its list.
         rarest = top_per_group(salted_join(implied, spread, "phrase"), "dkey", ["journals", "phrase"], n)
-        alone = salted_join(pairs.deferred, rarest, "dkey").select("journal", "phrase", F.lit(1))
-        candidates = candidates.union(alone).groupBy("journal", "phrase").agg(F.max("documents").alias("documents"))
+        alone = salted_join(pairs.deferred, rarest, "dkey")
+        alone = alone.join(listed.where("in_deferred"), ["journal", "phrase"], "left_anti")
+        candidates = candidates.union(alone.select("journal", "phrase", F.lit(1)))
 
     all_journals = journals.agg(F.count_distinct("journal")).scalar()
     weight = F.col("documents") * F.log(ratio(all_journals, "journals"))

@@ -48,6 +48,19 @@ def test_signature_phrases_are_frequent_in_a_journal_and_rare_among_journals(spa
     assert_rows(journal_signature_keywords(keywords, metadata, n=1), expected)
 
 
+def test_signatures_ignore_repeats_and_missing_values_and_count_a_shared_document_once(spark, any_scale):
+    placed = [("shared", "A"), ("shared", "B"), ("a", "A"), ("c", "C"), ("c", None), ("d", "N/A"), ("e", "E")]
+    placed += [(None, "F"), ("", "F")]
+    held = [("shared", "moss"), ("shared", "fern")] * 15 + [("a", "moss"), ("c", "fern"), ("d", "moss")]
+    held += [("e", None), ("e", "blank"), (None, "moss"), ("", "moss")]
+    metadata = metadata_frame(spark, [{"dkey": dkey, "journal": journal} for dkey, journal in placed * 2])
+    keywords = keyword_frame(spark, [(dkey, None, phrase) for dkey, phrase in held * 2])
+    expected = [("A", "moss", 2, 2, 2 * math.log(1.5)), ("B", "moss", 1, 2, math.log(1.5))]
+    expected += [(journal, "fern", 1, 3, 0.0) for journal in "ABC"]
+    assert_rows(journal_signature_keywords(keywords, metadata), expected)
+    assert_rows(journal_signature_keywords(keywords.where("dkey IS NULL"), metadata), [])
+
+
 def test_phrases_occur_together_once_per_document_and_never_under_a_missing_key(spark, any_scale):
     held = [(dkey, phrase) for dkey in ("a", "b", "c", "N/A", "", None) for phrase in ("fern", "moss", "", None)]
     held += [("d", "fern"), ("e", "reed"), ("f", None), *(("a", f"rare {number}") for number in range(8))]

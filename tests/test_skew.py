@@ -18,7 +18,7 @@ from shelfmark.scratch import stash
 from shelfmark.sources.collection import entries
 from tests.building import frame
 from tests.comparing import assert_rows, physical_plan
-from tests.measuring import task_metrics
+from tests.measuring import shuffled_rows, task_metrics
 
 
 @pytest.fixture
@@ -126,6 +126,25 @@ def test_a_document_with_very_many_journals_is_not_multiplied_out(spark):
     assert_rows(signatures.groupBy("phrase", "journals").count(), [("A0", 50_000, 50_000), ("A1", 50_000, 50_000)])
 
 
+@pytest.fixture
+def signature_inputs(spark, configure):
+    """Keywords and metadata of 200 documents with 50 phrases and a journal each, and of one hot document."""
+    configure({settings.HOT_KEY_ROWS.key: 200, "spark.sql.autoBroadcastJoinThreshold": -1})
+    keywords = spark.range(10_500).selectExpr("string(least(id DIV 50, 200)) AS dkey", "string(id % 70) AS keywords_lc")
+    return keywords, spark.range(201).selectExpr("string(id) AS dkey", "concat('J', id) AS journal")
+
+
+def test_a_document_with_many_journals_has_no_other_rows_shuffled_again(spark, signature_inputs, tmp_path_factory):
+    keywords, metadata = signature_inputs
+
+    def shuffled(journals):
+        folder = tmp_path_factory.mktemp("events")
+        return shuffled_rows(spark, folder, lambda: phrases.journal_signature_keywords(keywords, journals))
+
+    more_journals = spark.range(12).selectExpr("'0' AS dkey", "concat('J', id) AS journal")
+    assert shuffled(metadata.union(more_journals)) - shuffled(metadata) < keywords.count() / 2
+
+
 def test_the_authors_of_a_huge_document_are_told_apart_without_pairing_them(spark):
     documents = "explode(array('huge', string(id DIV 2))) AS dkey"
     rows = spark.range(40_000).selectExpr(documents, "concat('Ann Lee', id) AS author", "'' AS journal")
