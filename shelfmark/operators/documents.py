journal_signature_keywords: drop repeats in the join's own shuffle

Symptom: Every phrase row crossed the network twice before it met its journal.
Evidence: One shuffle by document and phrase removed repeats (84 MB) and a second by document fed the join (84 MB), of 296 MB for 0.07 GB of input.
Fix: Shuffle by document once and drop repeats in the sort that the join needs anyway. Documents above spark.shelfmark.hotKeyRows are made distinct first and stay spread over several tasks; smaller ones go to one task each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 486 s, shuffle 4.58 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 304 -> 247 MB; at 6 GB of input CPU 2074 -> 1353 s, shuffle 26.93 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 7.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 636 -> 457 s, shuffle 4.04 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.41 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 304 -> 252 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.authors import author_pieces, is_name
 from shelfmark.functions.dates import LAST_YEAR, plausible_year
 from shelfmark.functions.missing import is_known
+from shelfmark.operators.joins import Salting
 
 
 def document_authors(metadata: DataFrame) -> DataFrame:
@@ -22,9 +23,10 @@ def phrase_rows(keywords: DataFrame) -> DataFrame:
     return keywords.where(is_known("dkey") & is_known("keywords_lc")).withColumnRenamed("keywords_lc", "phrase")
 
 
-def document_phrases(keywords: DataFrame) -> DataFrame:
-    """The distinct (dkey, phrase) pairs."""
-    return phrase_rows(keywords).select("dkey", "phrase").distinct()
+def document_phrases(keywords: DataFrame, by_document: Salting | None = None) -> DataFrame:
+    """The distinct (dkey, phrase) pairs. Given ``by_document``, they are laid out for its next join."""
+    pairs = phrase_rows(keywords).select("dkey", "phrase")
+    return by_document.distinct(pairs) if by_document else pairs.distinct()
 
 
 def document_journals(metadata: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
@@ -104,6 +104,22 @@ class Salting:
         slot = F.pmod(F.hash("*").cast("long") + F.spark_partition_id(), F.lit(self.slots)).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot(), slot).otherwise(0))
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows``, spread and sorted as ``join`` needs them, so that one shuffle serves for both.
+
+        The copies of a hot key's rows may be too many for one task, so those rows alone are made distinct beforehand.
+        """
+        values = [name for name in rows.columns if name != self.key]
+        if self.hot:
+            is_hot = self.is_hot().eqNullSafe(True)
+            hot = rows.where(is_hot).distinct().withColumn(SALT, F.pmod(F.hash("*"), F.lit(self.slots)))
+            rows = rows.where(~is_hot).withColumn(SALT, F.lit(0)).union(hot)
+        # These tasks sort the repeats too, so each gets half the usual share.
+        rows = rows.repartition(2 * full_width(rows.sparkSession), *self.columns)
+        # A window shares the sort of the join, where an aggregate would hold hash tables beside it.
+        copy = F.row_number().over(Window.partitionBy(*self.columns, *values).orderBy(self.key))
+        return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
     def replicate(self, side: DataFrame) -> DataFrame:
         """Copy each row of a hot key into all of its slots."""
         if not self.hot:

@@ -147,22 +147,30 @@ class JournalPairs(NamedTuple):
 
 
 def journal_pairs(
-    journals: DataFrame, others: DataFrame, owner: str, target: str, by_document: Salting
+    journals: DataFrame,
+    others: DataFrame,
+    owner: str,
+    target: str,
+    by_document: Salting,
+    laid_out: DataFrame | None = None,
 ) -> JournalPairs:
     """Pair the journals of each document with its authors or phrases.
 
     ``journals`` and ``others`` are distinct rows of ``dkey`` and one of ``owner`` and ``target``, and ``by_document``
     suits ``others``. Among the documents with many journals, each owner defers the one with most targets.
+
+    If ``others`` aren't stored, pass them also as ``laid_out`` by ``by_document.distinct``, which spares the join with
+    the journals a shuffle. Spark can't filter that form early, so wide documents are still picked out of ``others``.
     """
 
     def counted(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy(owner, target).agg(F.count("*").alias("documents"))
 
     limit = settings.FAN_OUT.of(journals.sparkSession)
-    journals = stash(journals)
+    journals, laid_out = stash(journals), laid_out or others
     wide = stash(journals.groupBy("dkey").count().where(F.col("count") > limit).select("dkey"))
     if wide.isEmpty():
-        return JournalPairs(counted(by_document.join(others, journals)).withColumn("in_deferred", F.lit(False)))
+        return JournalPairs(counted(by_document.join(laid_out, journals)).withColumn("in_deferred", F.lit(False)))
 
     owners, targets = (journals, others) if owner == "journal" else (others, journals)
     # Few keys need no salt, and without one Spark picks out their rows before it shuffles a side to make it distinct.
@@ -172,7 +180,7 @@ def journal_pairs(
     sized = salted_join(wide_owners, wide_targets.groupBy("dkey").count(), "dkey")
     deferred = stash(sized.groupBy(owner).agg(F.max(F.struct("count", "dkey"))["dkey"].alias("dkey")))
 
-    in_narrow = by_document.join(others, by_document.join(journals, wide, "left_anti"))
+    in_narrow = by_document.join(laid_out, by_document.join(journals, wide, "left_anti"))
     in_wide = tiled_join(wide_targets, wide_owners.join(deferred, ["dkey", owner], "left_anti"), "dkey")
     counts = stash(counted(in_narrow.unionByName(in_wide)))
     listed = salted_join(counts, F.broadcast(deferred) if fits_broadcast(deferred) else deferred, owner, "left")

@@ -56,7 +56,8 @@ def journal_signature_keywords(keywords: DataFrame, metadata: DataFrame, n: int
     A phrase's ``weight`` is the journal's ``documents`` that hold it, times the log of how rare it is among journals.
     """
     by_document = Salting.measure(keywords, "dkey")
-    pairs = journal_pairs(document_journals(metadata), document_phrases(keywords), "journal", "phrase", by_document)
+    phrases, laid_out = document_phrases(keywords), document_phrases(keywords, by_document)
+    pairs = journal_pairs(document_journals(metadata), phrases, "journal", "phrase", by_document, laid_out)
     listed = stash(pairs.listed)
 
     candidates = listed.drop("in_deferred")

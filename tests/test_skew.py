@@ -39,6 +39,17 @@ def test_even_exact_copies_of_a_hot_key_are_spread(skewed, large_scale):
     assert salting.spread(skewed).groupBy("k", SALT).count().agg(F.max("count")).first()[0] == 25
 
 
+def test_distinct_rows_are_joined_without_gathering_a_hot_key_s_copies(spark, skewed, large_scale, tmp_path):
+    varied = spark.range(300).selectExpr("if(id < 290, 'hot', 'k2') AS k", "nullif(id DIV 2, 149) AS v")
+    rows, side = skewed.union(varied), frame(spark, [("hot", 1), ("hot", 2), ("k2", 3), (None, 4)], "k string, w int")
+    measured = Salting.measure(rows, "k")
+    for salting in (measured, Salting("k", ("hot",), 3), Salting("k")):
+        assert_rows(salting.distinct(rows).drop(SALT), rows.distinct())
+        assert_rows(salting.join(salting.distinct(rows), side), rows.distinct().join(side, "k"))
+    tasks = task_metrics(spark, tmp_path, measured.distinct(skewed).collect)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 50
+
+
 def test_a_hot_key_that_lies_in_one_small_file_is_spread_over_its_slots(spark):
     rows = stash(spark.range(0, 1_500_000, 1, 1).selectExpr("if(id < 500000, 'hot', string(id % 50)) AS k", "id % 999"))
     salting = Salting.measure(rows, "k")
@@ -145,6 +156,13 @@ def test_a_document_with_many_journals_has_no_other_rows_shuffled_again(spark, s
     assert shuffled(metadata.union(more_journals)) - shuffled(metadata) < keywords.count() / 2
 
 
+def test_phrases_are_shuffled_once_to_lose_their_repeats_and_meet_their_journals(spark, signature_inputs, tmp_path):
+    keywords, metadata = signature_inputs
+    one_journal = metadata.withColumn("journal", F.lit("J"))
+    shuffled = shuffled_rows(spark, tmp_path, lambda: phrases.journal_signature_keywords(keywords, one_journal))
+    assert shuffled < 1.5 * keywords.count()
+
+
 def test_the_authors_of_a_huge_document_are_told_apart_without_pairing_them(spark):
     documents = "explode(array('huge', string(id DIV 2))) AS dkey"
     rows = spark.range(40_000).selectExpr(documents, "concat('Ann Lee', id) AS author", "'' AS journal")
